@@ -1,0 +1,20 @@
+"""Searching sorted arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_below(ordered: Column, value: Column, max_size: int, *, inclusive: bool = False) -> Column:
+    """How many elements of an ascending array are below `value`, found by binary search.
+
+    `max_size` bounds the array's length. With `inclusive`, equal elements count too.
+    """
+    strides = ", ".join(str(2**bit) for bit in reversed(range(max(max_size.bit_length(), 1))))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        element = F.get(ordered, passed + stride - 1)
+        return F.when(element <= value if inclusive else element < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)

@@ -1,0 +1,161 @@
+"""Ranks, medians and neighbours in groups of any size.
+
+A window function sorts each group in one task, which fails when a group is a whole year of the
+panel or the whole table. These operators first cut the sort order into slices at keys sampled
+from the data, use windows inside the slices only, and then account for what lies in the others.
+The sample decides how evenly the work is shared, never the result.
+
+All orders are ascending with nulls first. Each operator scans its input more than once, so pass a
+stored or materialized DataFrame.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from macropanel.functions.arrays import count_below
+from macropanel.functions.names import as_column, as_columns
+from macropanel.session import shuffle_partitions
+
+SLICES_PER_TASK = 16
+MAX_SLICES = 50_000
+MIN_ROWS_PER_SLICE = 32
+
+# Cuts travel as JSON text; these options keep every digit of a timestamp.
+_LOSSLESS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+class _Cuts:
+    """At most about `MAX_SLICES` sort keys of actual rows, in order, as a constant array."""
+
+    def __init__(self, df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]):
+        self._partition_by = partition_by
+        self.key = F.struct(*as_columns([*partition_by, *order_by]))
+        rows = max(df.count(), 1)
+        wanted = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+        sample = df.select(self.key.alias("key")).sample(min(wanted / rows, 1 / MIN_ROWS_PER_SLICE), seed=0)
+        as_text = F.to_json(F.sort_array(F.collect_list("key")), _LOSSLESS)
+        ((text, self._size),) = sample.agg(as_text, F.count("*")).collect()
+        self._array = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType), _LOSSLESS)
+
+    def assign(self, df: DataFrame, *, cut_starts_slice: bool = False) -> DataFrame:
+        """Adds `_key` and `_slice`. A row that equals a cut ends its slice, or starts the next."""
+        position = count_below(self._array, F.col("_key"), self._size, inclusive=cut_starts_slice)
+        return df.withColumn("_key", self.key).withColumn("_slice", position)
+
+    def lower(self) -> Column:
+        """The cut at the lower end of a row's slice."""
+        return F.get(self._array, F.col("_slice") - 1)
+
+    def upper(self) -> Column:
+        """The cut at the upper end of a row's slice."""
+        return F.get(self._array, F.col("_slice"))
+
+    def in_own_group(self, cut: Column) -> Column:
+        """Whether a cut exists and belongs to the row's group."""
+        same = (cut[name].eqNullSafe(as_column(name)) for name in self._partition_by)
+        return reduce(and_, same, cut.isNotNull())
+
+
+def with_rows_before(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Adds `rows_before`, the number of strictly smaller rows in the group, and `group_rows`.
+
+    `rows_before` + 1 is SQL's `rank()`, and `rows_before / (group_rows - 1)` its `percent_rank()`.
+    """
+    pieces, sizes = _pieces(df, partition_by, order_by)
+    located = _join_sizes(_rank_within_pieces(pieces, partition_by, order_by), sizes, partition_by)
+    return located.select(*as_columns(df.columns), *_group_positions())
+
+
+def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
+    """The `median` of each group's non-null values; groups without any are left out.
+
+    Of a group that spans several slices, only the slices that hold its middle are sorted.
+    """
+    values = df.select(*as_columns([*partition_by, value])).where(as_column(value).isNotNull())
+    pieces, sizes = _pieces(values, partition_by, [value])
+    located = _join_sizes(pieces, sizes, partition_by)
+    holds_middle = F.expr("_start <= _total div 2 AND _start + _size > (_total - 1) div 2")
+    middle = located.where(F.col("_total").isNull() | holds_middle)
+    ranked = _rank_within_pieces(middle, partition_by, [value]).select(*values.columns, *_group_positions())
+    lower = F.max(F.when(F.expr("rows_before <= (group_rows - 1) div 2"), as_column(value)))
+    upper = F.max(F.when(F.expr("rows_before <= group_rows div 2"), as_column(value)))
+    return ranked.groupBy(*as_columns(partition_by)).agg((lower / 2 + upper / 2).alias("median"))
+
+
+def distinct_with_neighbour(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], side: Literal["previous", "next"]
+) -> DataFrame:
+    """The distinct keys with their number of `copies` and their `neighbour` in the group's order.
+
+    `neighbour` is a struct of the key columns, and null at the group's end. Because a cut is the
+    key of an actual row, the neighbour across the edge of a slice is the cut itself.
+    """
+    cuts = _Cuts(df, partition_by, order_by)
+    keys = as_columns([*partition_by, *order_by])
+    distinct = df.groupBy(*keys).agg(F.count("*").alias("copies"))
+    window = Window.partitionBy("_slice", *as_columns(partition_by)).orderBy(*as_columns(order_by))
+    shift, edge = (F.lag, cuts.lower()) if side == "previous" else (F.lead, cuts.upper())
+    neighbour = F.coalesce(shift(cuts.key).over(window), F.when(cuts.in_own_group(edge), edge))
+    sliced = cuts.assign(distinct, cut_starts_slice=side == "next")
+    return sliced.select(*keys, "copies", neighbour.alias("neighbour"))
+
+
+def _pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows with the `_piece` of their group, and the position and size of pieces of cut groups.
+
+    Rows that equal a cut form a piece of their own. They all tie, so the piece needs no sorting
+    and is salted; a value frequent enough to overload a task is all but sure to be a cut. Only
+    groups that hold a cut have several pieces, which bounds the sizes by three rows per cut.
+    """
+    cuts = _Cuts(df, partition_by, order_by)
+    at_cut = cuts.upper().eqNullSafe(F.col("_key"))
+    pieces = cuts.assign(df).withColumns(
+        {
+            "_piece": F.col("_slice") * 2 + at_cut.cast("int"),
+            "_is_cut_group": cuts.in_own_group(cuts.lower()) | cuts.in_own_group(cuts.upper()),
+        }
+    )
+    groups = as_columns(partition_by)
+    # Grouping by a value that is null outside cut groups folds all other groups into one row.
+    cut_group = F.when(F.col("_is_cut_group"), F.struct(*groups, "_piece")).alias("_of")
+    counted = pieces.groupBy(cut_group).agg(F.count("*").alias("_size"))
+    of_group = Window.partitionBy(F.col("_of").isNull(), *(F.col("_of")[name] for name in partition_by))
+    up_to_piece = of_group.orderBy("_of._piece").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = counted.withColumns(
+        {
+            "_start": F.sum("_size").over(up_to_piece) - F.col("_size"),
+            "_total": F.sum("_size").over(up_to_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    return pieces.drop("_key", "_slice", "_is_cut_group"), sizes
+
+
+def _rank_within_pieces(pieces: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    salted = pieces.withColumn("_salt", F.col("_piece") % 2 * F.spark_partition_id())
+    window = Window.partitionBy(*as_columns(partition_by), "_piece", "_salt").orderBy(*as_columns(order_by))
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return salted.withColumns({"_rank": F.rank().over(window), "_rows": F.count("*").over(whole)})
+
+
+def _join_sizes(pieces: DataFrame, sizes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    own_piece = F.struct(*as_columns(partition_by), "_piece")
+    return pieces.join(F.broadcast(sizes), own_piece == F.col("_of"), "left")
+
+
+def _group_positions() -> list[Column]:
+    return [
+        F.expr("coalesce(_start, 0) + _rank - 1 AS rows_before"),
+        F.expr("coalesce(_total, _rows) AS group_rows"),
+    ]

@@ -1,0 +1,94 @@
+"""The Spark session, the shared folder that jobs write to, and small helpers around both."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Microsecond timestamps carry min/max statistics, so a filter on load_ts skips other loads.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings; without `master`, spark-submit decides."""
+    builder = SparkSession.builder.appName("macropanel")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="macropanel-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def fresh_folder(spark: SparkSession) -> str:
+    """A path inside the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/macropanel-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, where it outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle of this session starts with."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a file scan that has too few splits, ahead of costly parsing.
+
+    A scan that already fills the cluster is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, key)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A handful of Python rows, such as a report, as a DataFrame that needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
