@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 from macropanel.functions.names import ColumnOrName, as_column
 
@@ -43,6 +44,13 @@ def utc_clock(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), epoch)
 
 
+def clock_time(field: StructField) -> Column:
+    """A date or time column as a timestamp without time zone; instants are read off a UTC clock."""
+    if isinstance(field.dataType, TimestampType):
+        return utc_clock(field.name)
+    return as_column(field.name).cast("timestamp_ntz")
+
+
 def add_units(unit: str, count: Column | int, start: ColumnOrName) -> Column:
     """`start` plus `count` units as a timestamp, cut back to the month's last day where needed."""
     return F.timestamp_add(checked_unit(unit).upper(), F.lit(count), as_column(start))

@@ -19,6 +19,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(value: ColumnOrName) -> Column:
     """A column as it is, or the top-level column with exactly this name."""
     return F.col(quote(value)) if isinstance(value, str) else value

@@ -25,7 +25,7 @@ def _without(url: ColumnOrName, schemes: tuple[str, ...]) -> Column:
 
 def url_host(url: ColumnOrName) -> Column:
     """The text between the scheme and the first '/' or '?'."""
-    return F.regexp_extract(_without(url, _HOST_SCHEMES), r"\A[^/?]*", 0)
+    return F.substring_index(F.substring_index(_without(url, _HOST_SCHEMES), "/", 1), "?", 1)
 
 
 def url_path(url: ColumnOrName) -> Column:

@@ -25,3 +25,6 @@ TARGET = "target_gdp_pc_growth_next_year"
 
 FIRST_YEAR = 2020
 LAST_YEAR = 2025
+
+# What identifies an observation within one load of the raw table.
+OBSERVATION_KEY = ("country_iso3", "year", "indicator_code")

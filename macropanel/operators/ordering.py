@@ -11,6 +11,7 @@ stored or materialized DataFrame.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -22,11 +23,12 @@ from pyspark.sql.types import ArrayType
 
 from macropanel.functions.arrays import count_below
 from macropanel.functions.names import as_column, as_columns
+from macropanel.operators.series import repeat_rows
 from macropanel.session import shuffle_partitions
 
 SLICES_PER_TASK = 16
 MAX_SLICES = 50_000
-MIN_ROWS_PER_SLICE = 32
+MIN_ROWS_PER_SLICE = 16
 
 # Cuts travel as JSON text; these options keep every digit of a timestamp.
 _LOSSLESS = {
@@ -42,12 +44,16 @@ class _Cuts:
     def __init__(self, df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]):
         self._partition_by = partition_by
         self.key = F.struct(*as_columns([*partition_by, *order_by]))
-        rows = max(df.count(), 1)
         wanted = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
-        sample = df.select(self.key.alias("key")).sample(min(wanted / rows, 1 / MIN_ROWS_PER_SLICE), seed=0)
-        as_text = F.to_json(F.sort_array(F.collect_list("key")), _LOSSLESS)
-        ((text, self._size),) = sample.agg(as_text, F.count("*")).collect()
-        self._array = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType), _LOSSLESS)
+        share = min(wanted / max(df.count(), 1), 1 / MIN_ROWS_PER_SLICE)
+        sample = df.sample(share, seed=0).select(F.to_json(self.key, _LOSSLESS), F.xxhash64(self.key))
+        draws = Counter(sample.collect())
+        # A key that was drawn twice probably has more rows than a slice should hold.
+        self.hot_hashes = [key_hash for (_, key_hash), times in draws.items() if times > 1]
+        self._size = len(draws)
+        as_text = F.lit(f"[{','.join(text for text, _ in draws)}]")
+        array_type = ArrayType(df.select(self.key).schema[0].dataType)
+        self._array = F.sort_array(F.from_json(as_text, array_type, _LOSSLESS))
 
     def assign(self, df: DataFrame, *, cut_starts_slice: bool = False) -> DataFrame:
         """Adds `_key` and `_slice`. A row that equals a cut ends its slice, or starts the next."""
@@ -88,28 +94,41 @@ def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> Data
     located = _join_sizes(pieces, sizes, partition_by)
     holds_middle = F.expr("_start <= _total div 2 AND _start + _size > (_total - 1) div 2")
     middle = located.where(F.col("_total").isNull() | holds_middle)
-    ranked = _rank_within_pieces(middle, partition_by, [value]).select(*values.columns, *_group_positions())
+    ranked = _rank_within_pieces(middle, partition_by, [value])
     lower = F.max(F.when(F.expr("rows_before <= (group_rows - 1) div 2"), as_column(value)))
     upper = F.max(F.when(F.expr("rows_before <= group_rows div 2"), as_column(value)))
-    return ranked.groupBy(*as_columns(partition_by)).agg((lower / 2 + upper / 2).alias("median"))
+    return (
+        ranked.select(*as_columns(values.columns), *_group_positions())
+        .groupBy(*as_columns(partition_by))
+        .agg((lower / 2 + upper / 2).alias("median"))
+    )
 
 
-def distinct_with_neighbour(
+def with_neighbour(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], side: Literal["previous", "next"]
 ) -> DataFrame:
-    """The distinct keys with their number of `copies` and their `neighbour` in the group's order.
+    """The key columns of every row and, as the struct `neighbour`, those of the row next to it.
 
-    `neighbour` is a struct of the key columns, and null at the group's end. Because a cut is the
-    key of an actual row, the neighbour across the edge of a slice is the cut itself.
+    `neighbour` is null at the end of a group. Because a cut is the key of an actual row, the
+    neighbour across the edge of a slice is the cut itself. Of a key with very many rows only one
+    is sorted; the others are next to a copy of themselves.
     """
-    cuts = _Cuts(df, partition_by, order_by)
     keys = as_columns([*partition_by, *order_by])
-    distinct = df.groupBy(*keys).agg(F.count("*").alias("copies"))
+    rows = df.select(*keys)
+    cuts = _Cuts(rows, partition_by, order_by)
     window = Window.partitionBy("_slice", *as_columns(partition_by)).orderBy(*as_columns(order_by))
     shift, edge = (F.lag, cuts.lower()) if side == "previous" else (F.lead, cuts.upper())
     neighbour = F.coalesce(shift(cuts.key).over(window), F.when(cuts.in_own_group(edge), edge))
-    sliced = cuts.assign(distinct, cut_starts_slice=side == "next")
-    return sliced.select(*keys, "copies", neighbour.alias("neighbour"))
+
+    def in_order(unsorted: DataFrame) -> DataFrame:
+        return cuts.assign(unsorted, cut_starts_slice=side == "next").select(*keys, neighbour.alias("neighbour"))
+
+    if not cuts.hot_hashes:
+        return in_order(rows)
+    is_hot = F.xxhash64(cuts.key).isin(cuts.hot_hashes)
+    hot = rows.where(is_hot).groupBy(*keys).agg((F.count("*") - 1).alias("_copies"))
+    copies = repeat_rows(hot, "_copies", "_copy").select(*keys, cuts.key.alias("neighbour"))
+    return in_order(rows.where(~is_hot).union(hot.select(*keys))).union(copies)
 
 
 def _pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -127,16 +146,14 @@ def _pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str])
             "_is_cut_group": cuts.in_own_group(cuts.lower()) | cuts.in_own_group(cuts.upper()),
         }
     )
-    groups = as_columns(partition_by)
     # Grouping by a value that is null outside cut groups folds all other groups into one row.
-    cut_group = F.when(F.col("_is_cut_group"), F.struct(*groups, "_piece")).alias("_of")
+    cut_group = F.when(F.col("_is_cut_group"), F.struct(*as_columns(partition_by), "_piece")).alias("_of")
     counted = pieces.groupBy(cut_group).agg(F.count("*").alias("_size"))
     of_group = Window.partitionBy(F.col("_of").isNull(), *(F.col("_of")[name] for name in partition_by))
-    up_to_piece = of_group.orderBy("_of._piece").rowsBetween(Window.unboundedPreceding, 0)
     sizes = counted.withColumns(
         {
-            "_start": F.sum("_size").over(up_to_piece) - F.col("_size"),
-            "_total": F.sum("_size").over(up_to_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_start": F.sum("_size").over(of_group.orderBy("_of._piece")) - F.col("_size"),
+            "_total": F.sum("_size").over(of_group),
         }
     )
     return pieces.drop("_key", "_slice", "_is_cut_group"), sizes
@@ -150,6 +167,7 @@ def _rank_within_pieces(pieces: DataFrame, partition_by: Sequence[str], order_by
 
 
 def _join_sizes(pieces: DataFrame, sizes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Sizes are broadcast: there are at most three per cut, whatever the size of the data."""
     own_piece = F.struct(*as_columns(partition_by), "_piece")
     return pieces.join(F.broadcast(sizes), own_piece == F.col("_of"), "left")
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+R = TypeVar("R")
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -61,8 +62,13 @@ def fresh_folder(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    import os
+    if os.environ.get("CKPT"):
+        shared_folder(df.sparkSession)
+        return df.checkpoint()
+    folder = fresh_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,8 +93,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run independent Spark actions side by side, one per item, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """`concurrently` for a few actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)

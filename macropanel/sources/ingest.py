@@ -1,0 +1,136 @@
+"""From landed pages to the raw tables: typed rows, each stamped with its run."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from macropanel.functions.parsing import parse_number
+from macropanel.indicators import TRACKED_CODES
+from macropanel.operators.joins import join_skewed
+from macropanel.project import Project
+from macropanel.session import concurrently, materialize
+from macropanel.sources.pages import tried_pages
+from macropanel.sources.schemas import RAW_TABLES
+
+log = logging.getLogger(__name__)
+
+# The fields of the API's entries that are kept. Numbers are read as text, as some arrive quoted.
+COUNTRY_ENTRY = (
+    "struct<id: string, iso2Code: string, name: string, region: struct<id: string, value: string>,"
+    " incomeLevel: struct<value: string>, lendingType: struct<value: string>, capitalCity: string,"
+    " latitude: string, longitude: string>"
+)
+INDICATOR_ENTRY = (
+    "struct<indicator: struct<id: string, value: string>, country: struct<value: string>,"
+    " countryiso3code: string, date: string, value: string>"
+)
+
+# The region id by which the API marks groups of countries, such as "World".
+AGGREGATE_REGION = "NA"
+
+
+def country_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The countries on pages of the given runs, without aggregates, as rows of the raw table."""
+    return (
+        pages.join(runs, "run_id")
+        .select("load_ts", "run_id", F.inline("entries"))
+        .where(F.col("id").isNotNull() & ~F.col("region.id").eqNullSafe(AGGREGATE_REGION))
+        .select(
+            F.col("id").alias("country_iso3"),
+            F.col("iso2Code").alias("country_iso2"),
+            F.col("name").alias("country_name"),
+            F.col("region.value").alias("region"),
+            F.col("incomeLevel.value").alias("income_level"),
+            F.col("lendingType.value").alias("lending_type"),
+            F.col("capitalCity").alias("capital_city"),
+            parse_number("latitude").alias("capital_lat"),
+            parse_number("longitude").alias("capital_lon"),
+            "load_ts",
+            "run_id",
+        )
+    )
+
+
+def known_countries(country_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct country codes of each run, stored so that their size is known to joins."""
+    return materialize(country_rows(country_pages, runs).select("run_id", "country_iso3").distinct())
+
+
+def indicator_rows(
+    pages: DataFrame, runs: DataFrame, countries: DataFrame, codes: Sequence[str] = TRACKED_CODES
+) -> DataFrame:
+    """The observations that were asked for, as rows of the raw table plus their `fetch_id`.
+
+    An observation is kept if its series is among `codes`, its year is whole and lies within its
+    run's `start_year` to `end_year`, and its country is among that run's `countries`.
+    """
+    year = F.col("year")
+    observations = (
+        pages.join(runs, "run_id")
+        .select("fetch_id", *runs.columns, F.inline("entries"))
+        .select(
+            F.col("countryiso3code").alias("country_iso3"),
+            parse_number("date").alias("year"),
+            F.col("indicator.id").alias("indicator_code"),
+            parse_number("value").alias("value"),
+            F.col("indicator.value").alias("indicator_name"),
+            F.col("country.value").alias("country_name"),
+            "fetch_id",
+            *runs.columns,
+        )
+        .where(F.col("indicator_code").isin(*codes))
+        .where((year % 1 == 0) & year.between(F.col("start_year"), F.col("end_year")))
+        .withColumn("year", year.cast("bigint"))
+        .drop("start_year", "end_year")
+    )
+    return join_skewed(observations, countries, ["run_id", "country_iso3"], "left_semi")
+
+
+def pending_runs(project: Project, table: str) -> set[str]:
+    """The listed runs that a raw table does not hold yet: at most one id per row of `ingest_runs`."""
+    held = project.table(table).select("run_id").distinct()
+    return {run.run_id for run in project.table("ingest_runs").join(held, "run_id", "left_anti").collect()}
+
+
+def of_runs(rows: DataFrame, run_ids: Collection[str]) -> DataFrame:
+    """The rows of some runs, by a filter that lets the scan skip the files of all other runs."""
+    return rows.where(F.col("run_id").isin(sorted(run_ids)))
+
+
+def load_complete_runs(project: Project, codes: Sequence[str] = TRACKED_CODES) -> None:
+    """Append every fully fetched run to each raw table that lacks it, countries first.
+
+    A run is fully fetched if it has pages of both kinds and every page it tried has arrived. Each
+    append is all or nothing, so after a stop the next call adds exactly what is missing.
+    """
+    countries, indicators = (project.raw_table(name) for name in RAW_TABLES)
+    needs_countries, needs_indicators = concurrently(
+        project.spark, lambda name: pending_runs(project, name), RAW_TABLES
+    )
+    pending = needs_countries | needs_indicators
+    country_pages, indicator_pages = concurrently(
+        project.spark,
+        materialize,
+        [
+            tried_pages(of_runs(project.table("country_pages"), pending), COUNTRY_ENTRY),
+            tried_pages(of_runs(project.table("indicator_pages"), pending), INDICATOR_ENTRY),
+        ],
+    )
+    complete = set.intersection(*concurrently(project.spark, _gapless_runs, [country_pages, indicator_pages]))
+    log.info("Loading runs %s; not fully fetched: %s", sorted(complete), sorted(pending - complete))
+
+    runs = project.table("ingest_runs")
+    if due := complete & needs_countries:
+        countries.append(country_rows(of_runs(country_pages, due), runs))
+    if due := complete & needs_indicators:
+        known = known_countries(of_runs(country_pages, due), runs)
+        indicators.append(indicator_rows(of_runs(indicator_pages, due), runs, known, codes))
+
+
+def _gapless_runs(pages: DataFrame) -> set[str]:
+    gaps = pages.groupBy("run_id").agg(F.count_if(F.col("fetch_id").isNull()).alias("gaps"))
+    return {run.run_id for run in gaps.where("gaps = 0").collect()}
