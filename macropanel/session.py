@@ -62,10 +62,6 @@ def fresh_folder(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
-    import os
-    if os.environ.get("CKPT"):
-        shared_folder(df.sparkSession)
-        return df.checkpoint()
     folder = fresh_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
