@@ -1,5 +1,48 @@
 """The jobs. Each takes a session and a project, or just its data folder, and returns a DataFrame.
 
-Beside each module of jobs, a module ending in `_sql` states the same results in plain DuckDB SQL.
-The tests hold every job against its statement.
+Beside each module of jobs, a module ending in `_sql` states the same results in plain DuckDB SQL,
+under the job's name in upper case. The statements favour being obvious over being fast, and only
+the tests run them.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from macropanel.plans import (
+    checks,
+    dashboards,
+    derivations,
+    exploration,
+    forecasts,
+    history,
+    ingest,
+    models,
+    reshaping,
+    streams,
+    traffic,
+)
+
+JOB_MODULES = (
+    ingest,
+    models,
+    dashboards,
+    forecasts,
+    streams,
+    history,
+    checks,
+    exploration,
+    reshaping,
+    derivations,
+    traffic,
+)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in JOB_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}
