@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.forecast.dataset import Dataset
 from macropanel.forecast.linear import elastic_net
-from macropanel.session import concurrently, small_frame
+from macropanel.runtime import concurrently, small_frame
 
 
 def rolling_backtest(dataset: Dataset) -> DataFrame:

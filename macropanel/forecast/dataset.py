@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.indicators import FEATURES, TARGET
-from macropanel.session import materialize
+from macropanel.runtime import materialize
 
 # Hyperinflation and typing errors would dominate a fit, so models see at most this many spreads.
 OUTLIER_LIMIT = 3.0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from macropanel.forecast.dataset import Dataset, Scaling
 from macropanel.indicators import FEATURES
-from macropanel.session import small_frame
+from macropanel.runtime import small_frame
 
 ABSOLUTE_PENALTY = 0.025
 SQUARED_PENALTY = 0.0125

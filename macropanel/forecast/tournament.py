@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macropanel.forecast.dataset import Dataset, Scaling
 from macropanel.forecast.linear import elastic_net
 from macropanel.indicators import FEATURES, TARGET
-from macropanel.session import concurrently, small_frame
+from macropanel.runtime import concurrently, small_frame
 
 Algorithms = Mapping[str, Callable[[Scaling], Estimator]]
 
@@ -107,8 +107,9 @@ class Tournament:
         else:
             model = self._algorithms[algorithm](scaling).fit(scaling.vectors(self._fold.training))
         errors = model.transform(scaling.vectors(self._fold.validation)).selectExpr("label - prediction AS error")
-        scores = errors.selectExpr("count(*)", "sqrt(avg(error * error))", "avg(abs(error))").first()
-        return Contestant(name, algorithm, model.transform, *scores)
+        rows, rmse, mae = errors.selectExpr("count(*)", "sqrt(avg(error * error))", "avg(abs(error))").first()
+        # When all errors are equally large, only rounding tells the two apart.
+        return Contestant(name, algorithm, model.transform, rows, rmse, min(mae, rmse))
 
     def _loss_without_each_feature(self, contestant: Contestant) -> dict[str, float]:
         """How much the squared error rises if a feature goes missing; one pass tries them all."""

@@ -9,18 +9,19 @@ from macropanel.functions.arithmetic import (
     weighted_mean_present,
     width_bucket,
 )
-from macropanel.functions.dates import add_units, boundaries_crossed, utc_clock, utc_date, utc_hour
+from macropanel.functions.dates import add_units, boundaries_crossed, calendar_date, clock_time, utc_date, utc_hour
 from macropanel.functions.geo import haversine_distance
 from macropanel.functions.keys import surrogate_key
 from macropanel.functions.names import slug, slugify
-from macropanel.functions.parsing import finite, parse_boolean, parse_date, parse_integer, parse_number
+from macropanel.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number
 from macropanel.functions.urls import url_host, url_parameter, url_path
 
 __all__ = [
     "add_units",
     "boundaries_crossed",
+    "calendar_date",
+    "clock_time",
     "count_present",
-    "finite",
     "haversine_distance",
     "mean_present",
     "parse_boolean",
@@ -36,7 +37,6 @@ __all__ = [
     "url_host",
     "url_parameter",
     "url_path",
-    "utc_clock",
     "utc_date",
     "utc_hour",
     "weighted_mean_present",

@@ -1,10 +1,9 @@
-"""Calendar arithmetic. The `utc_` functions give the same answer in any session time zone."""
+"""Calendar arithmetic. Timestamps are read off a UTC clock, whatever the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
 
 from macropanel.functions.names import ColumnOrName, as_column
 
@@ -38,22 +37,22 @@ def utc_hour(instant: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(as_column(instant)) / 3600) * 3600)
 
 
-def utc_clock(instant: ColumnOrName) -> Column:
-    """What a UTC clock shows at a timestamp, as a timestamp without time zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(instant)), epoch)
+def clock_time(moment: ColumnOrName) -> Column:
+    """A date or time as a timestamp without time zone."""
+    moment, epoch = as_column(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(moment.cast("timestamp_ltz")), epoch)
+    return F.when(_is_instant(moment), on_utc_clock).otherwise(moment.cast("timestamp_ntz"))
 
 
-def clock_time(field: StructField) -> Column:
-    """A date or time column as a timestamp without time zone; instants are read off a UTC clock."""
-    if isinstance(field.dataType, TimestampType):
-        return utc_clock(field.name)
-    return as_column(field.name).cast("timestamp_ntz")
+def calendar_date(moment: ColumnOrName) -> Column:
+    """The date of a date or time."""
+    moment = as_column(moment)
+    return F.when(_is_instant(moment), utc_date(moment.cast("timestamp_ltz"))).otherwise(moment.cast("date"))
 
 
 def add_units(unit: str, count: Column | int, start: ColumnOrName) -> Column:
-    """`start` plus `count` units as a timestamp, cut back to the month's last day where needed."""
-    return F.timestamp_add(checked_unit(unit).upper(), F.lit(count), as_column(start))
+    """The `clock_time` of `start` plus `count` units, cut back to the month's last day where needed."""
+    return F.timestamp_add(checked_unit(unit).upper(), F.lit(count), clock_time(start))
 
 
 def add_date_units(unit: str, count: Column | int, start: ColumnOrName) -> Column:
@@ -75,16 +74,22 @@ def boundaries_crossed(unit: str, start: ColumnOrName, end: ColumnOrName) -> Col
     return _unit_number(unit, as_column(end)) - _unit_number(unit, as_column(start))
 
 
+def _is_instant(moment: Column) -> Column:
+    """Spark settles this while planning, so the branch that is not taken costs nothing."""
+    return F.typeof(moment) == "timestamp"
+
+
 def _unit_number(unit: str, moment: Column) -> Column:
     """Numbers the units of the calendar consecutively and returns the one that holds `moment`."""
+    date = calendar_date(moment)
     if unit in _MONTHS_IN:
-        return F.floor((F.year(moment) * 12 + F.month(moment) - 1) / _MONTHS_IN[unit])
-    day = F.unix_date(moment.cast("date")).cast("long")
+        return F.floor((F.year(date) * 12 + F.month(date) - 1) / _MONTHS_IN[unit])
+    day = F.unix_date(date).cast("long")
     if unit == "week":
         return F.floor((day + _DAYS_FROM_SUNDAY_TO_EPOCH) / 7)
     if unit == "day":
         return day
-    clock = moment.cast("timestamp_ntz")
+    clock = clock_time(moment)
     hour = day * 24 + F.hour(clock)
     if unit == "hour":
         return hour

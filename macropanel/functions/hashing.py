@@ -1,0 +1,35 @@
+"""Hashes that steer how work is shared out and sorted. No result depends on their being distinct."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from macropanel.functions.names import ColumnOrName, as_columns, quote
+
+
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of any number of columns, even none."""
+    return F.expr(_hash_sql(names))
+
+
+def has_hash_among(names: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether the `row_hash` is listed. As one piece of SQL, thousands of hashes are quick to plan."""
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    return F.expr(f"{_hash_sql(names)} IN ({listed})") if hashes else F.lit(False)
+
+
+def hash_first(keys: Sequence[ColumnOrName]) -> list[Column]:
+    """The keys of a window or grouping, led by their hash: the same groups, but sorted much faster.
+
+    Spark's sort compares the first eight bytes of the first key, and looks into the rows only when
+    those tie.
+    """
+    columns = as_columns(keys)
+    return [F.xxhash64(*columns), *columns] if columns else []
+
+
+def _hash_sql(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quote, names)) or 0})"

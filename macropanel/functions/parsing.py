@@ -17,31 +17,26 @@ _BOOLEAN = r"(?i:true|false)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def _parse(text: ColumnOrName, spelling: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A *+{spelling} *+\z"), text.try_cast(data_type))
-
-
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign, point and exponent, as a double."""
-    return finite(_parse(text, _NUMBER, "double"))
+    number = as_column(text).try_cast("double")
+    return F.when(_is_spelled(text, _NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """Decimal digits with an optional sign, as a bigint."""
-    return _parse(text, _INTEGER, "bigint")
+    return F.when(_is_spelled(text, _INTEGER), as_column(text).try_cast("bigint"))
 
 
 def parse_boolean(text: ColumnOrName) -> Column:
     """'true' or 'false' in any case."""
-    return _parse(text, _BOOLEAN, "boolean")
+    return F.when(_is_spelled(text, _BOOLEAN), as_column(text).try_cast("boolean"))
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """A date that exists, written as yyyy-mm-dd."""
-    return _parse(text, _DATE, "date")
+    return F.when(_is_spelled(text, _DATE), as_column(text).try_cast("date"))
+
+
+def _is_spelled(text: ColumnOrName, spelling: str) -> Column:
+    return as_column(text).rlike(rf"\A *+{spelling} *+\z")

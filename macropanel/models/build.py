@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from macropanel.models import panel
 from macropanel.models.expectations import build_checks
 from macropanel.models.risk import score_risk
-from macropanel.models.staging import COUNTRIES, INDICATORS
+from macropanel.models.staging import COUNTRIES, INDICATORS, STAGING_MODELS
 from macropanel.project import Project
 from macropanel.quality import Report, Suite
-from macropanel.session import side_by_side
+from macropanel.runtime import side_by_side
 
 
 def publish_models(project: Project) -> dict[str, DataFrame]:
@@ -19,7 +19,7 @@ def publish_models(project: Project) -> dict[str, DataFrame]:
     Every table is replaced whole, so a stopped build is finished by running it again.
     """
     replace = project.warehouse.replace
-    models = {staged.name: staged.publish(project) for staged in (COUNTRIES, INDICATORS)}
+    models = {name: staged.publish(project) for name, staged in STAGING_MODELS.items()}
     wide = replace("country_year_wide", panel.wide_panel(models[INDICATORS.name]))
 
     def training_tables() -> dict[str, DataFrame]:

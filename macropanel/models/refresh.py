@@ -11,13 +11,18 @@ from macropanel.sources.warehouse import Warehouse
 TABLE = "merged_panel"
 
 
+def panel_of(load: DataFrame) -> DataFrame:
+    """The measures of each country and year in one load of raw rows."""
+    return panel_by_load(load).drop("load_ts")
+
+
 def merge_load(warehouse: Warehouse, load: DataFrame, name: str = TABLE) -> DataFrame:
     """Merge the panel of one load of raw rows into the stored panel, which is empty at first.
 
     Returns the action for every key, as kept in `<name>_actions`. The stored panel is switched in
     one step and always ends up equal to the load's, so the merge may be stopped and repeated.
     """
-    wanted = panel_by_load(load).drop("load_ts")
+    wanted = panel_of(load)
     stored = warehouse.read(name) if warehouse.has(name) else wanted.limit(0)
     actions = warehouse.replace(f"{name}_actions", merge_actions(stored, wanted, PANEL_KEY))
     warehouse.replace(name, actions.where("action != 'delete'").drop("action"))

@@ -48,9 +48,8 @@ COUNTRIES = StagingModel(
     "raw_countries",
     ("country_name", "region", "income_level", "lending_type", "capital_city", "capital_lat", "capital_lon"),
 )
-INDICATORS = StagingModel(
-    "staged_indicators", "raw_indicators", ("year", "indicator_code", "indicator_name", "value")
-)
+INDICATORS = StagingModel("staged_indicators", "raw_indicators", ("year", "indicator_code", "indicator_name", "value"))
+STAGING_MODELS = {model.name: model for model in (COUNTRIES, INDICATORS)}
 
 
 def one_row_per_country(countries: DataFrame, attributes: Sequence[str]) -> DataFrame:

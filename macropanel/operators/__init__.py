@@ -1,21 +1,22 @@
 """Reusable operations on DataFrames. They know nothing about countries or indicators."""
 
 from macropanel.operators.columns import all_except, empty_to_null, slugify_columns
-from macropanel.operators.joins import join_skewed
+from macropanel.operators.joins import join_skewed, with_known_key, with_unknown_key
 from macropanel.operators.keyed import deduplicate, merge_actions
 from macropanel.operators.lookups import column_values, single_value, top_values
 from macropanel.operators.nearest import nearest_neighbours
-from macropanel.operators.ordering import exact_median, with_neighbour, with_rows_before
+from macropanel.operators.neighbours import with_neighbour
 from macropanel.operators.percentiles import approx_percent_ranks, percent_ranks
 from macropanel.operators.periods import with_lags, with_next
+from macropanel.operators.ranks import exact_median, with_rows_before
 from macropanel.operators.reshape import group_by_leading, pivot, pivot_columns, to_wide, unpivot
 from macropanel.operators.series import date_spine, expand_periods, generate_series, repeat_rows
 from macropanel.operators.snapshots import (
     first_snapshot,
     latest_snapshot,
-    load_sequence,
     previous_snapshot,
     revisions,
+    with_adjacent_loads,
 )
 from macropanel.operators.stacking import labelled, stack, union_all
 from macropanel.operators.statistics import approx_distinct_counts, correlations
@@ -37,7 +38,6 @@ __all__ = [
     "join_skewed",
     "labelled",
     "latest_snapshot",
-    "load_sequence",
     "merge_actions",
     "nearest_neighbours",
     "percent_ranks",
@@ -53,8 +53,11 @@ __all__ = [
     "top_values",
     "union_all",
     "unpivot",
+    "with_adjacent_loads",
+    "with_known_key",
     "with_lags",
     "with_neighbour",
     "with_next",
     "with_rows_before",
+    "with_unknown_key",
 ]

@@ -8,32 +8,29 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.names import as_column
-from macropanel.session import shuffle_partitions
+from macropanel.functions.names import as_column, as_columns, quote
+from macropanel.runtime import is_small, materialize, shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 MAX_HOT_KEYS = 1_000
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-def join_skewed(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-) -> DataFrame:
+
+def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """The same rows as `facts.join(lookup, keys, how)`, without sending a hot key to one task.
 
-    A lookup within the session's broadcast threshold is left to Spark, which then does not shuffle
-    `facts` at all. Beyond it, a sample of `facts` finds the hot keys. Their facts are dealt out
-    over all tasks, and their lookup rows are copied to each; all other keys join as usual.
+    A small lookup is left to Spark, which broadcasts it and does not shuffle `facts` at all.
+    Otherwise a sample of `facts` finds the hot keys. Their facts are dealt out over all tasks, and
+    their lookup rows are copied to each; all other keys join as usual.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return copies of unmatched lookup rows.")
     keys = list(keys)
-    if _is_broadcast_size(lookup):
+    if is_small(lookup):
         return facts.join(lookup, keys, how)
 
-    common = facts.select(*map(as_column, keys)).union(lookup.select(*map(as_column, keys))).schema
+    common = facts.select(*as_columns(keys)).union(lookup.select(*as_columns(keys))).schema
     key_hash = F.xxhash64(*(as_column(field.name).cast(field.dataType) for field in common))
     tasks = shuffle_partitions(facts.sparkSession)
     is_hot = key_hash.isin(_hot_hashes(facts, key_hash, min_share=0.25 / tasks))
@@ -43,10 +40,24 @@ def join_skewed(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_broadcast_size(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def with_known_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key occurs in `known`."""
+    return _by_membership(facts, known, list(keys), "left_semi", "left_anti")
+
+
+def with_unknown_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key has no null in it and yet does not occur in `known`."""
+    return _by_membership(facts, known, list(keys), "left_anti", "left_semi")
+
+
+def _by_membership(facts: DataFrame, known: DataFrame, keys: list[str], how: JoinType, opposite: JoinType) -> DataFrame:
+    """If the known keys are too many to broadcast, the unknown ones rarely are; so join with those."""
+    keyed = facts.dropna(subset=[quote(key) for key in keys])
+    known_keys = known.select(*as_columns(keys))
+    if is_small(known_keys):
+        return keyed.join(known_keys, keys, how)
+    unknown_keys = keyed.select(*as_columns(keys)).distinct().join(known_keys.distinct(), keys, "left_anti")
+    return join_skewed(keyed, materialize(unknown_keys), keys, opposite)
 
 
 def _hot_hashes(facts: DataFrame, key_hash: Column, min_share: float) -> list[int]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions.hashing import hash_first
 from macropanel.functions.names import ColumnOrName, as_columns, names_except
 
 
@@ -15,7 +16,7 @@ def deduplicate(df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[
 
     Spark keeps only each task's first row per key before it shuffles, so a hot key does no harm.
     """
-    window = Window.partitionBy(*as_columns(keys)).orderBy(*as_columns(order_by))
+    window = Window.partitionBy(*hash_first(keys)).orderBy(*as_columns(order_by))
     return df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
 
 

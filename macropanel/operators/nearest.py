@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.geo import haversine_distance
 from macropanel.operators.joins import join_skewed
-from macropanel.operators.ordering import with_neighbour
-from macropanel.session import materialize
+from macropanel.operators.neighbours import with_neighbour
+from macropanel.runtime import materialize
 
 # Kilometres are compared at this many decimals; smaller differences are ties.
 DECIMALS = 6

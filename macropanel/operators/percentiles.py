@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.names import as_columns, names_except, quote
 from macropanel.operators.joins import join_skewed
-from macropanel.operators.ordering import with_rows_before
+from macropanel.operators.ranks import with_rows_before
 from macropanel.operators.reshape import to_wide
-from macropanel.session import materialize
+from macropanel.runtime import materialize, materialize_if_large
 
 SEARCH_STEPS = 8
 QUANTILES = 2**SEARCH_STEPS - 1
@@ -30,7 +30,7 @@ def percent_ranks(df: DataFrame, within: Sequence[str], measures: Sequence[str])
     """
     ids = names_except(df.columns, measures)
     cells = F.posexplode(F.array(*as_columns(measures))).alias("_measure", "_value")
-    long = materialize(df).select(*as_columns(ids), cells)
+    long = materialize_if_large(df).select(*as_columns(ids), cells)
     ranked = with_rows_before(long, [*within, "_measure"], ["_value"]).withColumn(
         "_rank", F.expr("if(_value IS NULL, NULL, rows_before / greatest(group_rows - 1, 1))")
     )

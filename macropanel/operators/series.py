@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 
 from macropanel.functions.dates import DATE_UNITS, add_date_units, add_units, boundaries_crossed, checked_unit
 from macropanel.functions.names import ColumnOrName, as_column
-from macropanel.session import shuffle_partitions
+from macropanel.runtime import shuffle_partitions
 
 ROWS_PER_TASK = 50_000_000
 ROWS_PER_CHUNK = 10_000
@@ -25,7 +25,10 @@ def generate_series(spark: SparkSession, last: int) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, unit: str, start: date | Column, end: date | Column) -> DataFrame:
-    """`date_<unit>` from `start` in steps of one unit, stopping before the unit that holds `end`."""
+    """`date_<unit>` from `start` in steps of one unit, stopping before the unit that holds `end`.
+
+    Whole days from a date give dates; anything else gives timestamps without time zone.
+    """
     start, end = F.lit(start), F.lit(end)
     (steps,) = spark.sql("VALUES (0)").select(boundaries_crossed(unit, start, end)).first()
     numbers = generate_series(spark, steps or 0)

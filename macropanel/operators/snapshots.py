@@ -1,4 +1,8 @@
-"""Tables that grow by whole loads, where all rows of a load share one stamp."""
+"""Tables that grow by whole loads, where all rows of a load share one timestamp.
+
+A snapshot looks its timestamp up once and filters on the constant. However often it is then read,
+it stays the same load, and scans skip the files of all others by their statistics.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.operators.joins import join_skewed
+
 
 def latest_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the table's last load. A key that this load lacks is gone, whatever came before."""
-    return df.where(F.col(stamp) == df.select(F.max(stamp)).scalar())
+    return _snapshot(df, stamp, df.select(F.max(stamp).alias(stamp)))
 
 
 def first_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the table's first load."""
-    return df.where(F.col(stamp) == df.select(F.min(stamp)).scalar())
+    return _snapshot(df, stamp, df.select(F.min(stamp).alias(stamp)))
 
 
 def previous_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the load before the last; none if there is only one load."""
-    second = df.select(stamp).distinct().orderBy(F.desc(stamp)).offset(1).limit(1)
-    return df.where(F.col(stamp) == second.scalar())
+    return _snapshot(df, stamp, df.select(stamp).distinct().orderBy(F.desc(stamp)).offset(1).limit(1))
+
+
+def _snapshot(df: DataFrame, stamp: str, chosen: DataFrame) -> DataFrame:
+    (micros,) = chosen.select(F.unix_micros(stamp)).first() or (None,)
+    return df.where(F.col(stamp) == F.timestamp_micros(F.lit(micros).cast("bigint")))
 
 
-def load_sequence(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
-    """One row per load, with the stamps of its neighbours as `previous_<stamp>` and `next_<stamp>`.
+def with_adjacent_loads(df: DataFrame, history: DataFrame, stamp: str = "load_ts") -> DataFrame:
+    """Adds `previous_<stamp>` and `next_<stamp>`, the loads of `history` around each row's own.
 
-    Its size follows the number of loads, not of rows.
+    Only the list of loads is put in order, which has one entry per run of the ingest.
     """
-    stamps = df.select(stamp).distinct().agg(F.sort_array(F.collect_list(stamp)).alias("_stamps"))
-    return stamps.select("_stamps", F.posexplode("_stamps").alias("_at", stamp)).select(
+    stamps = history.select(stamp).distinct().agg(F.sort_array(F.collect_list(stamp)).alias("_stamps"))
+    loads = stamps.select("_stamps", F.posexplode("_stamps").alias("_at", stamp)).select(
         stamp,
         F.expr("get(_stamps, _at - 1)").alias(f"previous_{stamp}"),
         F.expr("get(_stamps, _at + 1)").alias(f"next_{stamp}"),
     )
+    return join_skewed(df, loads, [stamp])
 
 
 def revisions(df: DataFrame, keys: Sequence[str], value: str, stamp: str = "load_ts") -> DataFrame:
@@ -56,7 +67,7 @@ def revisions(df: DataFrame, keys: Sequence[str], value: str, stamp: str = "load
         .when(~old_value.eqNullSafe(new_value), "revised")
     )
     return (
-        df.join(load_sequence(df, stamp), stamp)
+        with_adjacent_loads(df, df, stamp)
         .select(*keys, value, F.inline(comparisons))
         .dropna(subset=[stamp, previous])
         .groupBy(stamp, previous, *keys)

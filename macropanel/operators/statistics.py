@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.names import as_columns, quote
-from macropanel.session import small_frame
+from macropanel.runtime import small_frame
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_REGISTER_BITS = 14

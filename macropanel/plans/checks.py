@@ -14,7 +14,7 @@ from macropanel.indicators import FIRST_YEAR, LAST_YEAR, MEASURE_CODES, OBSERVAT
 from macropanel.operators import first_snapshot, join_skewed, labelled, latest_snapshot, previous_snapshot, stack
 from macropanel.project import Project, Source, read_table
 from macropanel.quality import Check, Rule, Suite, broken_rows
-from macropanel.session import materialize
+from macropanel.runtime import materialize
 from macropanel.sources.schemas import SCHEMAS
 
 SERIES_KEY = ("run_id", "country_iso3", "indicator_code")
@@ -115,8 +115,8 @@ def check_not_constant(spark: SparkSession, source: Source) -> DataFrame:
 def check_at_least_one(spark: SparkSession, source: Source) -> DataFrame:
     """Find series, or a whole raw history, without a single value."""
     raw = read_table(spark, source, "raw_indicators")
-    scopes = {"series": SERIES_KEY, "table": ()}
-    return stack({scope: quality.AtLeastOne("value", key).findings(raw) for scope, key in scopes.items()}, label="scope")
+    rules = {"series": quality.AtLeastOne("value", SERIES_KEY), "table": quality.AtLeastOne("value")}
+    return stack({scope: rule.findings(raw) for scope, rule in rules.items()}, label="scope")
 
 
 def check_not_null_proportion(spark: SparkSession, source: Source) -> DataFrame:

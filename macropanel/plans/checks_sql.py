@@ -5,7 +5,8 @@ from macropanel.plans.models_sql import TRACKED_CODES, latest_load, previous_loa
 _FIRST_LOAD = "(SELECT * FROM raw_indicators QUALIFY dense_rank() OVER (ORDER BY load_ts) = 1)"
 _SERIES = "run_id, country_iso3, indicator_code"
 _ONE_SIDED = """
-SELECT 'a_minus_b' AS which_diff, * FROM (FROM a EXCEPT FROM b) UNION ALL SELECT 'b_minus_a', * FROM (FROM b EXCEPT FROM a)
+SELECT 'a_minus_b' AS which_diff, * FROM (FROM a EXCEPT FROM b)
+UNION ALL SELECT 'b_minus_a', * FROM (FROM b EXCEPT FROM a)
 """
 
 CHECK_SUITE = f"""
@@ -33,11 +34,13 @@ CHECK_NOT_NULL = " UNION ALL ".join(
 )
 
 CHECK_UNIQUE = f"""
-SELECT country_iso2, count(*) AS row_count FROM {latest_load("raw_countries")} GROUP BY ALL HAVING count(country_iso2) > 1
+SELECT country_iso2, count(*) AS row_count
+FROM {latest_load("raw_countries")} GROUP BY ALL HAVING count(country_iso2) > 1
 """
 
 CHECK_UNIQUE_COMBINATION = """
-SELECT country_iso3, year, indicator_code, count(*) AS row_count FROM archived_indicators GROUP BY ALL HAVING row_count > 1
+SELECT country_iso3, year, indicator_code, count(*) AS row_count
+FROM archived_indicators GROUP BY ALL HAVING row_count > 1
 """
 
 CHECK_EXPRESSION_IS_TRUE = """

@@ -10,7 +10,7 @@ from macropanel.models.risk import score_risk
 from macropanel.models.staging import COUNTRIES
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
-from macropanel.session import concurrently, materialize
+from macropanel.runtime import concurrently, materialize, materialize_if_large
 
 
 def risk_map_feed(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,7 +23,7 @@ def risk_map_feed(spark: SparkSession, source: Source) -> DataFrame:
 def risk_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the twenty riskiest countries of each year, with their place in the year before."""
     project = Project.of(spark, source)
-    risk = materialize(score_risk(latest_panel(project)))
+    risk = materialize_if_large(score_risk(latest_panel(project)))
     return project.warehouse.replace("risk_leaderboard", dashboards.leaderboard(risk))
 
 

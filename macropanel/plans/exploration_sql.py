@@ -45,7 +45,8 @@ FROM ({COUNTRY_YEAR_WIDE})
 """
 
 INFLATION_HISTOGRAM = """
-SELECT run_id, year, (CASE WHEN value < 0 THEN 0 WHEN value >= 16 THEN 9 ELSE floor(value / 2) + 1 END)::BIGINT AS bucket,
+SELECT run_id, year,
+       (CASE WHEN value < 0 THEN 0 WHEN value >= 16 THEN 9 ELSE floor(value / 2) + 1 END)::BIGINT AS bucket,
        count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
 FROM raw_indicators WHERE indicator_code = 'FP.CPI.TOTL.ZG' GROUP BY ALL
 """

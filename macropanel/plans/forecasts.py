@@ -10,7 +10,7 @@ from macropanel.forecast.linear import coefficients
 from macropanel.forecast.tournament import Tournament
 from macropanel.models import panel
 from macropanel.project import Project, Source
-from macropanel.session import concurrently
+from macropanel.runtime import concurrently
 
 _TOURNAMENT_TABLES = {
     "growth_model_leaderboard": Tournament.leaderboard,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macropanel.indicators import OBSERVATION_KEY
+from macropanel.models import refresh
 from macropanel.models.panel import panel_by_load
 from macropanel.models.risk import score_risk
-from macropanel.operators import load_sequence, revisions, stack
+from macropanel.operators import latest_snapshot, previous_snapshot, revisions, stack, with_adjacent_loads
 from macropanel.project import Project, Source, read_table
 
 
@@ -59,7 +60,7 @@ def risk_scores_by_load(spark: SparkSession, source: Source) -> DataFrame:
     scores = score_risk(panel_by_load(raw), within=["load_ts", "year"], keep=[])
     history = Window.partitionBy("country_code", "year").orderBy("load_ts")
     was_in_previous_load = F.lag("load_ts").over(history) == F.col("previous_load_ts")
-    return scores.join(load_sequence(raw), "load_ts").select(
+    return with_adjacent_loads(scores, raw).select(
         "load_ts",
         "country_code",
         "year",
@@ -68,3 +69,15 @@ def risk_scores_by_load(spark: SparkSession, source: Source) -> DataFrame:
         "risk_band",
         F.when(was_in_previous_load, F.lag("risk_band").over(history)).alias("previous_band"),
     )
+
+
+def wide_refresh_merge(spark: SparkSession, source: Source) -> DataFrame:
+    """Bring the stored panel up to the latest load, and tell for each country-year what that took.
+
+    A warehouse that has no stored panel yet starts from that of the load before.
+    """
+    project = Project.of(spark, source)
+    warehouse, raw = project.warehouse, project.table("raw_indicators")
+    if not warehouse.has(refresh.TABLE):
+        warehouse.replace(refresh.TABLE, refresh.panel_of(previous_snapshot(raw)))
+    return refresh.merge_load(warehouse, latest_snapshot(raw))

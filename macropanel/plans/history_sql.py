@@ -1,6 +1,7 @@
 """The comparisons between loads, stated in DuckDB SQL."""
 
-from macropanel.plans.models_sql import MEASURE_COLUMNS, scored
+from macropanel.indicators import MEASURES
+from macropanel.plans.models_sql import MEASURE_COLUMNS, latest_load, previous_load, scored
 
 _LOADS = "SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS previous_load_ts FROM raw_indicators GROUP BY load_ts"
 
@@ -50,3 +51,15 @@ SELECT now.load_ts, now.country_code, now.year, now.overall_components, now.risk
 FROM risk now JOIN ({_LOADS}) USING (load_ts)
 LEFT JOIN risk was ON was.load_ts = previous_load_ts AND was.country_code = now.country_code AND was.year = now.year
 """
+
+WIDE_REFRESH_MERGE = f"""
+WITH was AS (SELECT country_iso3, year, {MEASURE_COLUMNS} FROM {previous_load("raw_indicators")} GROUP BY ALL),
+     now AS (SELECT country_iso3, year, {MEASURE_COLUMNS} FROM {latest_load("raw_indicators")} GROUP BY ALL)
+SELECT country_iso3 AS country_code, year,
+       CASE WHEN was.year IS NULL THEN 'insert'
+            WHEN now.year IS NULL THEN 'delete'
+            WHEN {" OR ".join(f"was.{name} IS DISTINCT FROM now.{name}" for name in MEASURES)} THEN 'update'
+            ELSE 'unchanged' END AS action,
+       {", ".join(f"now.{name}" for name in MEASURES)}
+FROM was FULL JOIN now USING (country_iso3, year)
+"""

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.indicators import TRACKED_CODES
+from macropanel.ingest.audit import audit_requests
+from macropanel.ingest.rows import COUNTRY_ENTRY, country_rows, indicator_rows, known_countries
+from macropanel.ingest.runs import load_complete_runs, of_runs, parse_runs, pending_runs
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
-from macropanel.session import materialize, side_by_side, spread
-from macropanel.sources import ingest
+from macropanel.runtime import materialize, side_by_side, spread
 from macropanel.sources.csv_files import parse_csv_files
-from macropanel.sources.pages import audit_requests, tried_pages
+from macropanel.sources.pages import tried_pages
 from macropanel.sources.schemas import RAW_TABLES
 
 log = logging.getLogger(__name__)
@@ -29,8 +31,8 @@ def ingest_countries(spark: SparkSession, source: Source) -> DataFrame:
     """Append the countries on the landed pages of new runs to the raw table, and return the new rows."""
     project = Project.of(spark, source, history=False)
     target = project.raw_table("raw_countries")
-    fetches = ingest.of_runs(project.table("country_pages"), ingest.pending_runs(project, "raw_countries"))
-    return target.append(ingest.country_rows(tried_pages(fetches, ingest.COUNTRY_ENTRY), project.table("ingest_runs")))
+    fetches = of_runs(project.table("country_pages"), pending_runs(project, "raw_countries"))
+    return target.append(country_rows(tried_pages(fetches, COUNTRY_ENTRY), project.table("ingest_runs")))
 
 
 def ingest_indicators(
@@ -42,19 +44,17 @@ def ingest_indicators(
     """
     project = Project.of(spark, source, history=False)
     target = project.raw_table("raw_indicators")
-    pending = ingest.pending_runs(project, "raw_indicators")
+    country_pages, pages = parse_runs(project, pending_runs(project, "raw_indicators"))
     runs = project.table("ingest_runs")
     if years:
         runs = runs.withColumns({"start_year": F.lit(years[0]), "end_year": F.lit(years[1])})
-    country_pages = tried_pages(ingest.of_runs(project.table("country_pages"), pending), ingest.COUNTRY_ENTRY)
-    pages = tried_pages(ingest.of_runs(project.table("indicator_pages"), pending), ingest.INDICATOR_ENTRY)
-    return target.append(ingest.indicator_rows(pages, runs, ingest.known_countries(country_pages, runs), codes))
+    return target.append(indicator_rows(pages, runs, known_countries(country_pages), codes))
 
 
 def ingest_run(spark: SparkSession, source: Source) -> DataFrame:
     """Append every fully fetched run to both raw tables, and report what each table holds per run."""
     project = Project.of(spark, source)
-    ingest.load_complete_runs(project)
+    load_complete_runs(project)
 
     def contents(name: str) -> DataFrame:
         held = (

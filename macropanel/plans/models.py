@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from macropanel.ingest.runs import load_complete_runs
 from macropanel.models import panel
 from macropanel.models.build import check_models, publish_models
 from macropanel.models.expectations import release_checks
@@ -15,8 +15,7 @@ from macropanel.models.staging import COUNTRIES, INDICATORS
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
 from macropanel.quality import Report, Suite
-from macropanel.session import materialize, side_by_side
-from macropanel.sources.ingest import load_complete_runs
+from macropanel.runtime import materialize, side_by_side
 
 
 def staged_countries(spark: SparkSession, source: Source) -> DataFrame:

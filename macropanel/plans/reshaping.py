@@ -58,7 +58,8 @@ def unpivot_mixed_types(spark: SparkSession, source: Source) -> DataFrame:
 
 def union_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Stack the raw history and the archive with all their columns, labelling where each row is from."""
-    return operators.stack({name: read_table(spark, source, name) for name in ("raw_indicators", "archived_indicators")})
+    tables = {name: read_table(spark, source, name) for name in ("raw_indicators", "archived_indicators")}
+    return operators.stack(tables)
 
 
 def union_filtered(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +77,8 @@ def deduplicate_observations(spark: SparkSession, source: Source) -> DataFrame:
     """Keep one whole row per observation across all loads, the newest and then the greatest."""
     newest_first = [F.desc_nulls_last("load_ts"), F.desc_nulls_last("value")]
     tie_breaks = [F.asc_nulls_last(name) for name in ("indicator_name", "country_name", "run_id")]
-    return operators.deduplicate(read_table(spark, source, "raw_indicators"), OBSERVATION_KEY, newest_first + tie_breaks)
+    raw = read_table(spark, source, "raw_indicators")
+    return operators.deduplicate(raw, OBSERVATION_KEY, newest_first + tie_breaks)
 
 
 def select_all_except(spark: SparkSession, source: Source) -> DataFrame:

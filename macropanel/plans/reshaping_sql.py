@@ -73,7 +73,8 @@ FROM archived_indicators GROUP BY 1, 2
 NUMBER_SERIES = "SELECT row_number() OVER () AS generated_number FROM raw_indicators"
 
 PERIOD_MONTH_SPINE = """
-SELECT period_id, month_index, (valid_from + to_months(month_index::INT))::DATE AS date_month, country_iso3, income_level
+SELECT period_id, month_index, (valid_from + to_months(month_index::INT))::DATE AS date_month,
+       country_iso3, income_level
 FROM (
     SELECT *, unnest(range(date_diff('month', valid_from, coalesce(valid_to, DATE '2026-07-01')))) AS month_index
     FROM income_periods

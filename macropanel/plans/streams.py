@@ -1,4 +1,7 @@
-"""Jobs that stream in all files that have landed since their last run, and return the updated table."""
+"""Jobs that stream in all files that have landed since their last run, and return the updated table.
+
+Given an interval such as `every="1 minute"`, a job keeps looking for new files until it is stopped.
+"""
 
 from __future__ import annotations
 
@@ -11,24 +14,24 @@ from macropanel.streaming.pages import PageIngest
 from macropanel.streaming.runner import read_stream
 
 
-def stream_ingest_indicators(spark: SparkSession, source: Source) -> DataFrame:
+def stream_ingest_indicators(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
     """Stream observation pages into a raw indicator table, each page exactly once."""
     project = Project.of(spark, source)
     table = PageIngest(project.warehouse, project.table("country_pages"), project.table("ingest_runs"))
-    table.start(read_stream(project, "indicator_pages")).awaitTermination()
+    table.start(read_stream(project, "indicator_pages"), every).awaitTermination()
     return project.warehouse.read(table.name)
 
 
-def stream_latest_values(spark: SparkSession, source: Source) -> DataFrame:
+def stream_latest_values(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
     """Stream raw rows into the table of each observation's newest known value."""
     project = Project.of(spark, source)
     table = LatestValues(project.warehouse)
-    table.start(read_stream(project, "raw_indicators")).awaitTermination()
+    table.start(read_stream(project, "raw_indicators"), every).awaitTermination()
     return project.warehouse.read(table.name)
 
 
-def stream_load_monitor(spark: SparkSession, source: Source) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
     """Stream raw rows into the table of each run's volume and completeness."""
     project = Project.of(spark, source)
-    monitor.start_monitor(read_stream(project, "raw_indicators"), project.warehouse).awaitTermination()
+    monitor.start_monitor(read_stream(project, "raw_indicators"), project.warehouse, every=every).awaitTermination()
     return project.warehouse.read(monitor.TABLE)

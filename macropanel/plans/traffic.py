@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from macropanel.functions import url_host, url_parameter, url_path, utc_date
 from macropanel.operators import date_spine, pivot, stack, top_values
-from macropanel.project import Source, read_table
-from macropanel.session import small_frame
+from macropanel.project import Project, Source, read_table
+from macropanel.runtime import small_frame
 from macropanel.sources.discovery import find_tables
 from macropanel.sources.schemas import SCHEMAS
-from macropanel.sources.warehouse import Warehouse
 
 EVENTS = ("view", "filter", "download", "share")
 CAMPAIGN_PARAMETERS = ("utm_source", "utm_medium")
@@ -73,11 +72,11 @@ def top_column_values(spark: SparkSession, source: Source) -> DataFrame:
     return top_values(views, "referrer", TOP_REFERRERS, default="none")
 
 
-def stack_monthly_visits(warehouse: Warehouse) -> DataFrame:
-    """The visits in all monthly tables that a warehouse holds, found by their names; backups aside."""
-    found = find_tables(warehouse.spark, warehouse.database, "VISITS_%", exclude="%backup")
+def monthly_visits(spark: SparkSession, source: Source) -> DataFrame:
+    """Stack all monthly tables of visits in the warehouse's database, found by their names; backups aside."""
+    found = find_tables(spark, Project.of(spark, source).warehouse.database, "VISITS_%", exclude="%backup")
     months = {name.rpartition(".")[2].lower(): table for name, table in found.items()}
-    no_visits = small_frame(warehouse.spark, [], SCHEMAS["dashboard_visits"])
+    no_visits = small_frame(spark, [], SCHEMAS["dashboard_visits"])
     return stack(months or {"": no_visits}, exclude=["url", "referrer"])
 
 

@@ -7,26 +7,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.quality import Report
+from macropanel.runtime.files import exists
+from macropanel.sources.csv_files import read_csv_files
+from macropanel.sources.pages import read_page_files
 from macropanel.sources.schemas import RAW_TABLES, SCHEMAS
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 
+# Tables that may also lie as they landed, one file per row, in the folder `<data_dir>/<name>`.
+_LANDED_READERS = {
+    "indicator_pages": read_page_files,
+    "country_pages": read_page_files,
+    "correction_files": read_csv_files,
+}
+
 
 class Project:
-    """Input tables at `<data_dir>/<name>.parquet`, which are only read, and a warehouse.
+    """Input tables at `<data_dir>/<name>.parquet`, which jobs only read, and a warehouse.
 
     Without a warehouse, the first write opens a new one in the session's shared folder. Without
     `history`, the warehouse's raw tables start empty instead of from those in the input folder.
+    The outcomes of all checks that jobs run on the project are gathered in `report`.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, history: bool = True
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, history: bool = True):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.report = Report([])
         self._given_warehouse = warehouse
         self._history = history
         self._raw_tables: dict[str, AppendOnlyTable] = {}
-        self.report = Report([])
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, *, history: bool = True) -> Project:
@@ -39,7 +48,7 @@ class Project:
         return self._given_warehouse or Warehouse.scratch(self.spark)
 
     def path(self, name: str) -> str:
-        """The file or folder that holds an input table."""
+        """The Parquet file or folder that holds an input table."""
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
@@ -47,17 +56,19 @@ class Project:
         if name in self._raw_tables or (name in RAW_TABLES and self._given_warehouse):
             self.raw_table(name)
             return self.warehouse.read(name)
+        if name in _LANDED_READERS and not exists(self.spark, self.path(name)):
+            return _LANDED_READERS[name](self.spark, f"{self.data_dir}/{name}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def raw_table(self, name: str) -> AppendOnlyTable:
-        """Where new runs of a raw table go.
+        """Where new runs of a raw table go; it is created with its declared columns if it is missing.
 
         The history in the input folder is never copied or changed. The warehouse publishes it
         together with the new runs under the raw table's name.
         """
         if name not in self._raw_tables:
             new_runs = AppendOnlyTable(self.warehouse, f"{name}_ingested", SCHEMAS[name])
-            query = f"SELECT * EXCEPT (append_no) FROM {new_runs.sql_name}"
+            query = new_runs.query()
             if self._history:
                 self.warehouse.attach(f"{name}_history", self.path(name), new_runs.schema)
                 query += f" UNION ALL SELECT * FROM {self.warehouse.sql_name(f'{name}_history')}"

@@ -1,5 +1,6 @@
 """Data rules that return their evidence, and a suite that runs many of them as checks."""
 
+from macropanel.quality.declared import declared_suite
 from macropanel.quality.groups import (
     AcceptedValues,
     AtLeastOne,
@@ -54,4 +55,5 @@ __all__ = [
     "Unique",
     "UniqueCombination",
     "broken_rows",
+    "declared_suite",
 ]

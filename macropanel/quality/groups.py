@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.dates import add_units, clock_time, utc_clock
+from macropanel.functions.dates import add_units, clock_time
 from macropanel.functions.names import ColumnOrName, as_column, as_columns
 from macropanel.quality.rule import Rule
 
@@ -136,8 +136,8 @@ class Recency(Rule):
 
     def findings(self, df: DataFrame) -> DataFrame:
         newest = df.groupBy(*as_columns(self.group_by)).agg(F.max(as_column(self.column)).alias("most_recent"))
-        now = utc_clock(F.lit(self.as_of) if self.as_of else F.current_timestamp())
+        now = F.lit(self.as_of) if self.as_of else F.current_timestamp()
         grain = "date" if self.date_only else "timestamp_ntz"
         threshold = add_units(self.unit, -self.interval, now).cast(grain)
-        is_stale = clock_time(newest.schema["most_recent"]).cast(grain) < threshold
+        is_stale = clock_time("most_recent").cast(grain) < threshold
         return newest.where(is_stale).withColumn("threshold", threshold)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.dates import add_units, clock_time
 from macropanel.functions.names import as_column, as_columns, as_expression, slugify
-from macropanel.operators.ordering import with_neighbour
+from macropanel.operators.neighbours import with_neighbour
 from macropanel.quality.rule import Rule
 
 # How a range's upper bound must compare with the next range's lower bound under each policy.
@@ -38,8 +38,7 @@ class SequentialValues(Rule):
             .drop("neighbour")
         )
         if self.unit:
-            actual = clock_time(pairs.schema[self.column])
-            expected = add_units(self.unit, self.interval, clock_time(pairs.schema[previous]))
+            actual, expected = clock_time(self.column), add_units(self.unit, self.interval, previous)
         else:
             actual, expected = as_column(self.column), F.try_add(F.col(previous), F.lit(self.interval))
         return pairs.where(F.col(previous).isNotNull() & ~actual.eqNullSafe(expected))

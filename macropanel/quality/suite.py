@@ -10,13 +10,13 @@ from functools import reduce
 from operator import or_
 from typing import Literal
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.names import sql_string
+from macropanel.functions.names import slugify, sql_string
 from macropanel.quality.rule import RowRule, Rule
-from macropanel.session import concurrently, small_frame
+from macropanel.runtime import concurrently, small_frame
 from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class Check:
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a check ended. `failures` is None if the check does not fit its table."""
+    """How a check ended. `failures` is None if the check could not be evaluated on its table."""
 
     table: str
     name: str
@@ -94,12 +94,12 @@ class Suite:
     def __init__(
         self, name: str, tables: Mapping[str, DataFrame], checks: Sequence[Check], store: Warehouse | None = None
     ):
-        if len({(check.table, check.name) for check in checks}) < len(checks):
-            raise ValueError("The checks on a table need distinct names.")
         self.name = name
         self._tables = tables
         self._checks = checks
         self._store = store
+        if not checks or len(set(map(self.findings_view, checks))) < len(checks):
+            raise ValueError("A suite needs checks, and those on a table need distinct names.")
 
     def run(self) -> Report:
         """Evaluate every check and log its outcome."""
@@ -115,16 +115,16 @@ class Suite:
 
     def findings_view(self, check: Check) -> str:
         """The name under which a check's findings are stored."""
-        return f"{self.name}_{check.table}_{check.name}"
+        return slugify(f"{self.name}_{check.table}_{check.name}")
 
     def _evaluate(self, batch: Sequence[Check]) -> dict[Check, Outcome]:
         try:
             findings, measures = self._flag_rows(batch) if _counts_rows(batch[0]) else self._apply_rule(batch)
             verdicts = findings.agg(*map(_verdict, batch, measures)).first()
-        except AnalysisException:
+        except PySparkException:
             if len(batch) > 1:
                 return reduce(or_, (self._evaluate([check]) for check in batch))
-            log.exception("%s: the check %s does not fit the table %s", self.name, batch[0].name, batch[0].table)
+            log.exception("%s: cannot evaluate the check %s on %s", self.name, batch[0].name, batch[0].table)
             verdicts = [(None, "error")]
         return {check: Outcome(check.table, check.name, *verdict) for check, verdict in zip(batch, verdicts)}
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from macropanel.functions.names import ColumnOrName, as_column, as_columns, as_expression, names_except
-from macropanel.operators.joins import join_skewed
+from macropanel.operators.joins import with_unknown_key
 from macropanel.quality.rule import Rule
-from macropanel.session import small_frame
+from macropanel.runtime import small_frame
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,8 +34,7 @@ class Relationships(Rule):
     def findings(self, df: DataFrame) -> DataFrame:
         children = df.where(as_expression(self.child_where)).withColumn("_id", as_column(self.column))
         parents = self.parent.where(as_expression(self.parent_where)).select(as_column(self.field).alias("_id"))
-        orphans = join_skewed(children.where("_id IS NOT NULL"), parents.distinct(), ["_id"], "left_anti")
-        return orphans.drop("_id")
+        return with_unknown_key(children, parents, ["_id"]).drop("_id")
 
 
 @dataclass(frozen=True, eq=False)

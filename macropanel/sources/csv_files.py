@@ -23,9 +23,9 @@ _STRICT_PARSERS = {
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` and `content` of each file at `path`, ready for `parse_csv_files`."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("content"))
+    """The `file_id`, `file_name` and `content` of each CSV file at `path`, ready for `parse_csv_files`."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_name", "value AS content")
 
 
 def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:

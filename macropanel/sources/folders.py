@@ -1,28 +1,12 @@
-"""Write-once folders on any file system that Spark can reach."""
+"""Write-once folders."""
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def absolute(spark: SparkSession, path: str) -> str:
-    """`path` with its file system's scheme, so that it means the same to every reader."""
-    files, location = _locate(spark, path)
-    return files.makeQualified(location).toString()
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under `path`."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
+from macropanel.runtime.files import matching
 
 
 class NumberedWrites:
@@ -38,9 +22,7 @@ class NumberedWrites:
 
     def finished(self) -> dict[int, str]:
         """The folder of each successful write by its number, in ascending order."""
-        literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
-        files, pattern = _locate(self._spark, f"{literal_root}/[0-9]*-*/_SUCCESS")
-        folders = sorted(marker.getPath().getParent().toString() for marker in files.globStatus(pattern))
+        folders = (marker.rpartition("/")[0] for marker in matching(self._spark, self.root, "[0-9]*-*/_SUCCESS"))
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
     def write(self, rows: DataFrame, number: int | None = None) -> tuple[int, str]:

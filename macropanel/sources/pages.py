@@ -6,14 +6,11 @@ attempts also end in error pages, cut-off text and repeats.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.functions.names import names_except
-from macropanel.operators.joins import join_skewed
-from macropanel.session import materialize, spread
+from macropanel.runtime import spread
 
 PAGE_KEY = ("run_id", "request_id", "page_no")
 
@@ -23,8 +20,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unread",
 }
 
-# The opening bracket, a header without nested values, and the comma after it.
-_FLAT_HEADER = r'\A[ \t\r\n]*+\[([ \t\r\n]*+\{(?:"[^"\\]*+"|[^"{}\[\]]++)*+\}[ \t\r\n]*+),'
+# The opening bracket, a header without nested values, and the comma between it and a list.
+_FLAT_HEADER = r'\A[ \t\r\n]*+\[(\s*+\{(?:"[^"\\]*+"|[^"{}\[\]]++)*+\}\s*+),(?=\s*+\[)'
 _END_MARK = "end of body"
 
 _FILE_PATH = r"([^/]+)/([0-9]+)/([0-9]+)-([0-9]+)\.json\z"
@@ -38,12 +35,12 @@ def parse_fetches(fetches: DataFrame, entry_type: str) -> DataFrame:
 
     A Spark array cannot hold both a header and a list, so the usual body is relabelled as an
     object and read in a single pass. Any other body is read as a variant, which is slower but
-    takes every shape. Both get a closing mark, since Spark ignores text that follows a value.
+    takes every shape. Both must reach an added element, since Spark ignores text after a value.
     """
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    as_object = F.concat(F.regexp_replace(body, _FLAT_HEADER, '{"header":$1,"lists":['), F.lit(',"closed":true}'))
-    schema = f"header struct<pages: bigint>, lists array<array<{entry_type}>>, closed boolean, unread string"
-    is_usual = F.expr("_usual.closed IS NOT NULL AND _usual.unread IS NULL")
+    as_object = F.concat(F.regexp_replace(body, _FLAT_HEADER, '{"header":$1,"rest":[['), F.lit(",null]}"))
+    schema = f"header struct<pages: bigint>, rest array<array<array<{entry_type}>>>, unread string"
+    is_usual = F.expr("array_size(_usual.rest) <=> 2 AND _usual.unread IS NULL")
     as_variant = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
     is_other = F.try_variant_get("_other", "$[1]", "string").eqNullSafe(_END_MARK)
 
@@ -57,56 +54,29 @@ def parse_fetches(fetches: DataFrame, entry_type: str) -> DataFrame:
             *names_except(fetches.columns, ["body"]),
             (is_usual | is_other).alias("is_good"),
             either("_usual.header.pages", "$[0][0].pages", "bigint").alias("page_count"),
-            either("get(_usual.lists, 0)", "$[0][1]", f"array<{entry_type}>").alias("entries"),
+            either("_usual.rest[0][0]", "$[0][1]", f"array<{entry_type}>").alias("entries"),
         )
     )
 
 
+def good_fetch_id() -> Column:
+    """The id of a parsed fetch if it is good. Of a page's good fetches, the one with the least counts."""
+    return F.when(F.col("is_good"), F.col("fetch_id"))
+
+
 def tried_pages(fetches: DataFrame, entry_type: str) -> DataFrame:
     """One row per page that was tried, with the `fetch_id` and `entries` of its first good fetch.
 
     Both are null for a page that never arrived. Bodies are parsed where they are read; only the
     declared fields of their entries are shuffled.
     """
-    good_id = F.when(F.col("is_good"), F.col("fetch_id"))
+    good_id = good_fetch_id()
     parsed = parse_fetches(spread(fetches, "fetch_id"), entry_type)
     return parsed.groupBy(*PAGE_KEY).agg(
         F.min(good_id).alias("fetch_id"), F.min_by("entries", good_id).alias("entries")
     )
 
 
-def audit_requests(fetches: DataFrame, request: Sequence[str] = ("run_id", "request_id")) -> DataFrame:
-    """Per request, its failed attempts and the pages that its headers announce but that are missing."""
-    good_id = F.when(F.col("is_good"), F.col("fetch_id"))
-    pages = materialize(
-        parse_fetches(fetches, "struct<id: string>")
-        .groupBy(*request, "page_no")
-        .agg(
-            F.count("*").alias("fetches"),
-            F.count(good_id).alias("good_fetches"),
-            F.min_by(F.array_size("entries"), good_id).alias("entries"),
-            F.min_by("page_count", good_id).alias("page_count"),
-        )
-    )
-    announced = pages.groupBy(*request).agg(F.max("page_count").alias("expected_pages"))
-    is_delivered = F.col("good_fetches") > 0
-    expected = F.max("expected_pages")
-    found = F.count_if(is_delivered & F.col("page_no").between(1, F.col("expected_pages")))
-    return (
-        join_skewed(pages, announced, request)
-        .groupBy(*request)
-        .agg(
-            F.sum("fetches").alias("fetches"),
-            F.sum(F.col("fetches") - F.col("good_fetches")).alias("failed_fetches"),
-            F.count_if(is_delivered).alias("delivered_pages"),
-            F.sum(F.coalesce("entries", F.lit(0))).alias("entries"),
-            expected.alias("expected_pages"),
-            F.when(expected < 0, 0).otherwise(expected - found).alias("missing_pages"),
-        )
-        .withColumn("is_complete", F.col("missing_pages").eqNullSafe(0))
-    )
-
-
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches from one file per response, at `<folder>/<run_id>/<request_id>/<page_no>-<fetch_id>.json`."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)

@@ -3,7 +3,7 @@
 Rows are always written to a new folder first and named in the catalog afterwards, so readers see a
 write whole or not at all. The folders alone are enough to find every table again, which lets a job
 restart in a session whose catalog is empty. Replaced builds stay on disk for readers that are still
-using them; expire them with the storage's own retention rules. A table has one writer at a time.
+using them; `Warehouse.replaced_builds` lists them. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from macropanel.functions.names import as_column, quote, sql_string
-from macropanel.session import fresh_folder
-from macropanel.sources.folders import NumberedWrites, absolute
+from macropanel.runtime import fresh_folder
+from macropanel.runtime.files import absolute, matching
+from macropanel.sources.folders import NumberedWrites
 
 
 class Warehouse:
@@ -86,6 +87,11 @@ class Warehouse:
         """'view' or 'table', as the catalog has it."""
         return "view" if self.spark.catalog.getTable(self.sql_name(name)).tableType == "VIEW" else "table"
 
+    def replaced_builds(self) -> list[str]:
+        """The folders of all builds but each table's newest. Nothing that is published reads them."""
+        tables = (NumberedWrites(self.spark, root) for root in matching(self.spark, self.location, "*"))
+        return [folder for builds in tables for folder in list(builds.finished().values())[:-1]]
+
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
@@ -114,11 +120,16 @@ class AppendOnlyTable:
         """
         number, folder = self.writes.write(rows.select(*map(_conformed, self.schema)), number)
         self._add_partitions({number: folder})
-        return self.read().where(F.col("append_no") == number).drop("append_no")
+        return self.read(after=number - 1, up_to=number)
+
+    def read(self, *, after: int = -1, up_to: int | None = None) -> DataFrame:
+        """The rows of all appends, or of a range of their numbers."""
+        return self._spark.sql(self.query(after=after, up_to=up_to))
 
-    def read(self) -> DataFrame:
-        """All rows, with their `append_no`."""
-        return self._spark.table(self.sql_name)
+    def query(self, *, after: int = -1, up_to: int | None = None) -> str:
+        """`read` as SQL. It always filters partitions, for only then does Spark look up their true size."""
+        upper_bound = "" if up_to is None else f" AND append_no <= {up_to}"
+        return f"SELECT * EXCEPT (append_no) FROM {self.sql_name} WHERE append_no > {after}{upper_bound}"
 
     def _add_partitions(self, folders: dict[int, str]) -> None:
         if folders:

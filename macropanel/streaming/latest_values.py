@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from macropanel.functions.hashing import hash_first
 from macropanel.functions.names import quote
-from macropanel.sources.folders import size_in_bytes
+from macropanel.indicators import OBSERVATION_KEY
+from macropanel.runtime.files import size_in_bytes
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 from macropanel.streaming.runner import start
 
@@ -17,7 +19,6 @@ TABLE = "latest_values"
 FOLD_AT_SHARE = 0.25
 FOLD_AT_BATCHES = 500
 
-_KEY = ("country_iso3", "year", "indicator_code")
 _SCHEMA = (
     "country_iso3 string, year bigint, indicator_code string, value double, first_load_ts timestamp,"
     " last_load_ts timestamp, deliveries bigint"
@@ -43,13 +44,15 @@ class LatestValues:
     def __init__(self, warehouse: Warehouse, name: str = TABLE):
         self.name = name
         self._warehouse = warehouse
-        self._bases = warehouse.writes(f"{name}/bases")
+        self._bases = warehouse.writes(f"{name}_base")
         self._changes = AppendOnlyTable(warehouse, f"{name}_changes", _SCHEMA)
         self._publish()
 
     def upsert(self, raw: DataFrame, batch_id: int) -> None:
         """Take in some raw rows; a batch that is replayed changes nothing."""
-        rows = raw.selectExpr(*_KEY, "value", "load_ts first_load_ts", "load_ts last_load_ts", "1L deliveries")
+        rows = raw.selectExpr(
+            *OBSERVATION_KEY, "value", "load_ts AS first_load_ts", "load_ts AS last_load_ts", "1L AS deliveries"
+        )
         if batch_id > max(self._pending, default=self._folded_up_to):
             if self._is_fold_due():
                 self._bases.write(_merged(self._warehouse.spark.sql(self._parts).union(rows)), batch_id)
@@ -73,15 +76,13 @@ class LatestValues:
         self._folded_up_to, self._base = max(self._bases.finished().items(), default=(-1, None))
         changes = self._changes.writes.finished()
         self._pending = {batch: folder for batch, folder in changes.items() if batch > self._folded_up_to}
-        self._parts = (
-            f"SELECT * EXCEPT (append_no) FROM {self._changes.sql_name}"
-            f" WHERE append_no > {self._folded_up_to} AND append_no <= {max(changes, default=-1)}"
-        )
+        self._parts = self._changes.query(after=self._folded_up_to, up_to=max(changes, default=-1))
         if self._base:
             self._parts += f" UNION ALL SELECT * FROM parquet.{quote(self._base)}"
-        merged = f"SELECT {', '.join(_KEY + _MERGED)} FROM ({self._parts}) GROUP BY ALL"
+        merged = f"SELECT {', '.join(OBSERVATION_KEY + _MERGED)} FROM ({self._parts}) GROUP BY ALL"
         self._warehouse.publish_view(self.name, merged if self._pending else self._parts)
 
 
 def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(*map(F.expr, _MERGED))
+    key_hash, *key = hash_first(OBSERVATION_KEY)
+    return rows.groupBy(key_hash.alias("_hash"), *key).agg(*map(F.expr, _MERGED)).drop("_hash")

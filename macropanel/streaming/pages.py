@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macropanel.session import materialize
-from macropanel.sources.ingest import COUNTRY_ENTRY, INDICATOR_ENTRY, indicator_rows, known_countries
-from macropanel.sources.pages import tried_pages
+from macropanel.ingest.rows import COUNTRY_ENTRY, INDICATOR_ENTRY, indicator_rows, known_countries
+from macropanel.runtime import materialize, materialized, side_by_side
+from macropanel.sources.pages import PAGE_KEY, tried_pages
 from macropanel.sources.schemas import SCHEMAS
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 from macropanel.streaming.runner import start
@@ -18,41 +19,50 @@ TABLE = "streamed_raw_indicators"
 class PageIngest:
     """A raw indicator table, fed batch by batch, in which each page counts once.
 
-    The fetch of a page that counts may land after another one was already written. So a batch only
-    ever appends: first its rows, tagged with their fetch, then receipts for its pages. The
-    published table shows the rows of batches with receipts, less those of outranked fetches. The
-    work per batch is independent of the table's size, and the stream holds no state.
+    The fetch of a page that counts may land after another one was already written. Rather than
+    rewrite rows, a batch appends three things: its rows, tagged with their fetch; a receipt for
+    each of its pages; and the fetches that it shows to be outranked. The published table is the
+    rows less those of the few outranked fetches, and the stream itself holds no state.
     """
 
     def __init__(self, warehouse: Warehouse, country_fetches: DataFrame, runs: DataFrame, name: str = TABLE):
         self.name = name
         self._warehouse = warehouse
         self._runs = runs
-        self._countries = known_countries(tried_pages(country_fetches, COUNTRY_ENTRY), runs)
+        self._countries = materialize(known_countries(tried_pages(country_fetches, COUNTRY_ENTRY)))
         self._rows = AppendOnlyTable(warehouse, f"{name}_rows", f"{SCHEMAS['raw_indicators']}, fetch_id bigint")
         self._receipts = AppendOnlyTable(
             warehouse, f"{name}_receipts", "run_id string, request_id bigint, page_no int, fetch_id bigint"
         )
-        warehouse.publish_view(
-            name,
-            f"""
-            WITH ranked AS (
-                SELECT fetch_id, min(fetch_id) OVER (PARTITION BY run_id, request_id, page_no) AS first_id
-                FROM {self._receipts.sql_name}
-            )
-            SELECT * EXCEPT (fetch_id, append_no)
-            FROM {self._rows.sql_name}
-            LEFT ANTI JOIN (SELECT fetch_id FROM ranked WHERE fetch_id > first_id) USING (fetch_id)
-            WHERE append_no <= (SELECT max(append_no) FROM {self._receipts.sql_name})
-            """,
-        )
+        self._outranked = AppendOnlyTable(warehouse, f"{name}_outranked", "fetch_id bigint")
+        self._publish()
 
     def add_batch(self, fetches: DataFrame, batch_id: int) -> None:
         """Take in some fetches; a batch that is replayed changes nothing."""
-        pages = materialize(tried_pages(fetches, INDICATOR_ENTRY).where("fetch_id IS NOT NULL"))
-        self._rows.append(indicator_rows(pages, self._runs, self._countries), batch_id)
-        self._receipts.append(pages, batch_id)
+        with materialized(tried_pages(fetches, INDICATOR_ENTRY).where("fetch_id IS NOT NULL")) as pages:
+            side_by_side(
+                self._warehouse.spark,
+                lambda: self._rows.append(indicator_rows(pages, self._runs, self._countries), batch_id),
+                lambda: self._outranked.append(self._outranked_fetches(pages, batch_id), batch_id),
+            )
+            self._receipts.append(pages, batch_id)
+        self._publish()
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Feed the table from a stream of fetches."""
         return start(fetches, self.add_batch, self._warehouse, self.name, every=every)
+
+    def _outranked_fetches(self, pages: DataFrame, batch_id: int) -> DataFrame:
+        """For each page that had arrived before, the later of its new fetch and the one that counted."""
+        earlier = self._receipts.read(up_to=batch_id - 1).withColumnRenamed("fetch_id", "earlier_id")
+        contested = pages.join(earlier, list(PAGE_KEY)).groupBy("fetch_id").agg(F.min("earlier_id").alias("counted_id"))
+        return contested.select(F.greatest("fetch_id", "counted_id").alias("fetch_id"))
+
+    def _publish(self) -> None:
+        """Show the batches that are whole, which they are once their receipts are written."""
+        last = max(self._receipts.writes.finished(), default=-1)
+        self._warehouse.publish_view(
+            self.name,
+            f"SELECT * EXCEPT (fetch_id) FROM ({self._rows.query(up_to=last)})"
+            f" LEFT ANTI JOIN ({self._outranked.query(up_to=last)}) USING (fetch_id)",
+        )

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from macropanel.session import build_session
+from macropanel.runtime import build_session
+from macropanel.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_rows
-from tests.support.tables import write_tables
+from tests.support.tables import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny queries never repay the optimising compiler, nor their plans' descriptions.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -28,6 +33,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def large_data(spark):
+    """Makes every operator take its way for large data, in which nothing counts as small."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Runs a test once for each of the two ways that operators choose between."""
+    if request.param == "large":
+        request.getfixturevalue("large_data")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables in three sizes."""

@@ -57,7 +57,8 @@ LINKS = [
 ]
 
 CSV_HEADER = "country_iso3,year,indicator_code,value,is_estimate,noted_on,note"
-CSV_TEXTS = ["", '""', "AAA", " a ", "NULL", "#1", '"a,b"', '"say ""hi"""', '""""', '"a\r\n\nb"', "C:\\", '"C:\\"', '" "']
+CSV_TEXTS = ["", '""', "AAA", " a ", "NULL", "#1", "C:\\"]
+CSV_TEXTS += ['"a,b"', '"say ""hi"""', '""""', '"a\r\n\nb"', '"C:\\"', '" "']
 CSV_FIELDS = [
     (CSV_TEXTS, CSV_TEXTS),
     (["2024", " -7 ", '"+2020"', ""], ["2024.0", "x", " ", "9" * 20]),
