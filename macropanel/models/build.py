@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.models import panel
 from macropanel.models.expectations import build_checks
@@ -30,6 +30,17 @@ def publish_models(project: Project) -> dict[str, DataFrame]:
     return {**models, "country_year_wide": wide, **training, "risk_scores": risk}
 
 
-def check_models(models: dict[str, DataFrame]) -> Report:
-    """Run the declared checks on the result of `publish_models`."""
-    return Suite("model_tests", models, build_checks(models[COUNTRIES.name])).run()
+def check_models(project: Project, models: dict[str, DataFrame]) -> DataFrame:
+    """Run the declared checks on the result of `publish_models`; a failure blocks nothing.
+
+    The outcomes are added to the project's report, published as `model_tests`, and returned.
+    """
+    report = project.record(Suite("model_tests", models, build_checks(models[COUNTRIES.name])).run())
+    return project.warehouse.replace("model_tests", pass_or_fail(project.spark, report))
+
+
+def pass_or_fail(spark: SparkSession, report: Report) -> DataFrame:
+    """One row per check on a model."""
+    return report.to_frame(spark).selectExpr(
+        "table_name AS model", "check_name AS test_name", "failures", "if(status = 'pass', 'pass', 'fail') AS status"
+    )

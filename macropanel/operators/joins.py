@@ -53,10 +53,10 @@ def with_unknown_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) ->
 def _by_membership(facts: DataFrame, known: DataFrame, keys: list[str], how: JoinType, opposite: JoinType) -> DataFrame:
     """If the known keys are too many to broadcast, the unknown ones rarely are; so join with those."""
     keyed = facts.dropna(subset=[quote(key) for key in keys])
-    known_keys = known.select(*as_columns(keys))
+    known_keys = known.select(*as_columns(keys)).distinct()
     if is_small(known_keys):
         return keyed.join(known_keys, keys, how)
-    unknown_keys = keyed.select(*as_columns(keys)).distinct().join(known_keys.distinct(), keys, "left_anti")
+    unknown_keys = keyed.select(*as_columns(keys)).distinct().join(known_keys, keys, "left_anti")
     return join_skewed(keyed, materialize(unknown_keys), keys, opposite)
 
 

@@ -1,10 +1,10 @@
 """Exact nearest neighbours on the globe, without comparing all pairs.
 
-Points on the same spot are folded into one. The next spot on a Z-order curve through the cube
-around the globe bounds the distance to a spot's neighbour, and the spot searches only the grid
-cells within that radius. The grid follows the radius: fine in a cluster, coarse in an ocean. As
-the curve leaves any cube only once, few spots with a wide radius lie close together. So each cell
-is searched by few spots, and the work grows with the number of points times the grids in use.
+Points on the same spot are folded into one. The spots before and after it on a Z-order curve
+through the cube around the globe bound the distance to a spot's neighbour, and the spot searches
+only the grid cells within that radius. The grid follows the radius: fine in a cluster, coarse in
+an ocean. As the curve leaves any cube only once, few spots with a wide radius lie close together.
+So each cell is searched by few spots, and the work grows with the points times the grids in use.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ DECIMALS = 6
 
 # Lengths below are straight lines through a globe of radius 1. The margin, 2 mm, takes in all ties.
 _TIE_MARGIN = 3e-10
-_DIAMETER = 2.0
 _AXES = ("x", "y", "z")
 _BITS_PER_WORD = 20
 _GRID_STEP = 4.0
@@ -74,12 +73,15 @@ def _z_order(word: int) -> Column:
 
 def _with_search_radius(spots: DataFrame) -> DataFrame:
     """Adds a `radius` that surely holds the nearest spot, and the `cell` width of a grid to suit it."""
-    order = ["coarse", "fine", *spots.drop("coarse", "fine").columns]
+    spot = spots.drop("coarse", "fine").columns
+    steps = with_neighbour(spots, [], ["coarse", "fine", *spot], "next")
+    both_ends = F.array(F.struct(*spot), F.struct(*(f"neighbour.{name}" for name in spot)))
     return (
-        with_neighbour(spots, [], order, "next")
-        .withColumn("radius", F.coalesce(_chord_to("neighbour"), F.lit(_DIAMETER)) + _TIE_MARGIN)
+        steps.select(F.inline(both_ends), _chord_to("neighbour").alias("step"))
+        .where(F.col("first").isNotNull())
+        .groupBy(*spot)
+        .agg((F.zeroifnull(F.min("step")) + _TIE_MARGIN).alias("radius"))
         .withColumn("cell", F.pow(_GRID_STEP, F.ceil(F.log(_GRID_STEP, F.col("radius") * 2))))
-        .drop("coarse", "fine", "neighbour")
     )
 
 

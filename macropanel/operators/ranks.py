@@ -18,7 +18,9 @@ def with_rows_before(df: DataFrame, partition_by: Sequence[str], order_by: Seque
 
     `rows_before` + 1 is SQL's `rank()`, and `rows_before / (group_rows - 1)` its `percent_rank()`.
     """
-    return _positioned(df, partition_by, order_by)
+    if is_small(df):
+        return _positioned_by_window(df, partition_by, order_by)
+    return _positioned_by_slices(df, partition_by, order_by)
 
 
 def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
@@ -31,19 +33,16 @@ def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> Data
     lower = F.max(F.when(F.expr("rows_before <= (group_rows - 1) div 2"), as_column(value)))
     upper = F.max(F.when(F.expr("rows_before <= group_rows div 2"), as_column(value)))
     return (
-        _positioned(values, partition_by, [value], only_pieces=holds_middle)
+        _positioned_by_slices(values, partition_by, [value], only_pieces=holds_middle)
         .groupBy(*as_columns(partition_by))
         .agg((lower / 2 + upper / 2).alias("median"))
     )
 
 
-def _positioned(
+def _positioned_by_slices(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], only_pieces: str = "true"
 ) -> DataFrame:
-    """`with_rows_before`, which may leave out the pieces of cut groups that fail a condition."""
-    if is_small(df):
-        return _positioned_by_window(df, partition_by, order_by)
-
+    """Ranks inside each piece and adds where the piece starts. Pieces that fail `only_pieces` are left out."""
     pieces = _with_piece(df, Cuts(df, partition_by, order_by))
     own_piece = F.struct(*as_columns(partition_by), "_piece")
     located = pieces.join(F.broadcast(_piece_sizes(pieces, partition_by)), own_piece == F.col("_of"), "left")

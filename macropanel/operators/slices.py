@@ -61,9 +61,10 @@ class Cuts:
         A group that holds no cut is small and stays whole: its rows skip the search, and their
         slice is null.
         """
-        is_cut_group = has_hash_among(self._partition_by, {draw.group_hash for draw in self._draws})
         position = count_below(self._array, F.col("_key"), len(self._draws), inclusive=cut_starts_slice)
-        return df.withColumn("_key", self._key).withColumn("_slice", F.when(is_cut_group, position))
+        if self._partition_by:
+            position = F.when(has_hash_among(self._partition_by, {draw.group_hash for draw in self._draws}), position)
+        return df.withColumn("_key", self._key).withColumn("_slice", position)
 
     def with_edge(self, sliced: DataFrame, end: Literal["lower", "upper"]) -> DataFrame:
         """Adds `_edge`, the cut at one end of each row's slice. It may belong to another group."""

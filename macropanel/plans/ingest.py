@@ -52,7 +52,10 @@ def ingest_indicators(
 
 
 def ingest_run(spark: SparkSession, source: Source) -> DataFrame:
-    """Append every fully fetched run to both raw tables, and report what each table holds per run."""
+    """Append every fully fetched run to both raw tables, and report what each table holds per run.
+
+    The target is the project's warehouse, which cannot be opened without a location.
+    """
     project = Project.of(spark, source)
     load_complete_runs(project)
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macropanel.ingest.runs import load_complete_runs
 from macropanel.models import panel
-from macropanel.models.build import check_models, publish_models
+from macropanel.models.build import check_models, pass_or_fail, publish_models
 from macropanel.models.expectations import release_checks
 from macropanel.models.risk import score_risk, score_weighted_risk
 from macropanel.models.staging import COUNTRIES, INDICATORS
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
-from macropanel.quality import Report, Suite
+from macropanel.quality import Suite
 from macropanel.runtime import materialize, side_by_side
 
 
@@ -69,7 +70,7 @@ def build_models(spark: SparkSession, source: Source) -> DataFrame:
     """Publish and test all six models, and describe each as it was published."""
     project = Project.of(spark, source)
     models = publish_models(project)
-    failed = [outcome.table for outcome in project.record(check_models(models)).errors]
+    failed = check_models(project, models).groupBy("model").agg(F.expr("count_if(status = 'fail') AS failed_tests"))
 
     def description(name: str, model: DataFrame) -> DataFrame:
         year = "year" if "year" in model.columns else "bigint(NULL)"
@@ -80,16 +81,15 @@ def build_models(spark: SparkSession, source: Source) -> DataFrame:
             f"min({year}) AS first_year",
             f"max({year}) AS last_year",
             "max(date_loaded) AS date_loaded",
-            f"{failed.count(name)}L AS failed_tests",
         )
 
-    return labelled("model", {name: description(name, model) for name, model in models.items()})
+    return labelled("model", {name: description(name, model) for name, model in models.items()}).join(failed, "model")
 
 
 def model_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Publish all six models and report the outcome of each of their checks."""
     project = Project.of(spark, source)
-    return _pass_or_fail(spark, project.record(check_models(publish_models(project))))
+    return check_models(project, publish_models(project))
 
 
 def pages_to_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,7 +97,7 @@ def pages_to_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     project = Project.of(spark, source)
     load_complete_runs(project)
     models = publish_models(project)
-    project.record(check_models(models))
+    check_models(project, models)
     return models["risk_scores"]
 
 
@@ -115,15 +115,9 @@ def documented_model_tests(spark: SparkSession, source: Source) -> DataFrame:
     )
     models = {"feature_mart": mart, "risk_scores": risk, "staged_indicators": staged, "growth_targets": targets}
     report = project.record(Suite("documented_model_tests", models, release_checks(wide)).run())
-    outcomes = _pass_or_fail(spark, report).join(_row_counts(models), "model")
+    outcomes = pass_or_fail(spark, report).join(_row_counts(models), "model")
     return outcomes.select("model", "test_name", "checked", "failures", "status")
 
 
 def _row_counts(models: Mapping[str, DataFrame]) -> DataFrame:
     return labelled("model", {name: model.selectExpr("count(*) AS checked") for name, model in models.items()})
-
-
-def _pass_or_fail(spark: SparkSession, report: Report) -> DataFrame:
-    return report.to_frame(spark).selectExpr(
-        "table_name AS model", "check_name AS test_name", "failures", "if(status = 'pass', 'pass', 'fail') AS status"
-    )

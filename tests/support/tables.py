@@ -80,6 +80,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What `df.explain` would print."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a `with` block."""

@@ -1,13 +1,19 @@
-"""Every job whose result can be stated exactly gives the columns, types and rows of its statement."""
+"""Every job whose result can be stated exactly gives the columns, types and rows of its statement.
 
+On the awkward tables nothing counts as small, so the jobs run as they would on a cluster, and the
+plans of all their writes and results are examined too.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from macropanel.plans import JOBS
-from tests.support.tables import assert_same_table, run_sql
+from tests.support.tables import assert_same_table, plan_of, run_sql
 
 
 def _statement(name: str) -> str | None:
@@ -23,22 +29,48 @@ CASES = [
     if (folder, job) != ("empty_dir", "number_series")
 ]
 
+UNSCALABLE_STEPS = {
+    "all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python workers": r"EvalPython|InPandas|InArrow",
+    "a sort of all rows in one task": r"Sort .*\n.*Exchange SinglePartition",
+}
+
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def cluster_like(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, cluster_like):
     """Starts all selected cases, a few at a time, since one small job leaves most cores idle."""
     selected = [
         (item.callspec.params["folder"], item.callspec.params["job"])
         for item in request.session.items
         if item.function is test_job_matches_its_statement
     ]
+    paths = {folder: request.getfixturevalue(folder) for folder, _ in selected}
+    write = DataFrameWriter.parquet
+
+    def examined(df):
+        plan = plan_of(df) if df.sparkSession is cluster_like else ""
+        assert not [step for step, pattern in UNSCALABLE_STEPS.items() if re.search(pattern, plan)], plan
+        return df
+
+    def examine_and_write(writer, path):
+        examined(writer._df)
+        write(writer, path)
 
-    def run(folder: str, job: str):
-        return JOBS[job](spark, folder).toArrow(), run_sql(STATEMENTS[job], folder)
+    def run(folder, job):
+        result = JOBS[job](cluster_like if folder == "awkward_dir" else spark, paths[folder])
+        return examined(result).toArrow(), run_sql(STATEMENTS[job], paths[folder])
 
-    pool = ThreadPoolExecutor(4)
-    yield {(folder, job): pool.submit(run, request.getfixturevalue(folder), job) for folder, job in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", examine_and_write)
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("folder", "job"), CASES)
