@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.ingest.runs import load_complete_runs
 from macropanel.models import panel
 from macropanel.models.build import check_models, pass_or_fail, publish_models
 from macropanel.models.expectations import release_checks
@@ -92,15 +91,6 @@ def model_tests(spark: SparkSession, source: Source) -> DataFrame:
     return check_models(project, publish_models(project))
 
 
-def pages_to_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole flow: ingest the complete runs, publish and test all models, return the risk scores."""
-    project = Project.of(spark, source)
-    load_complete_runs(project)
-    models = publish_models(project)
-    check_models(project, models)
-    return models["risk_scores"]
-
-
 def documented_model_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Report the further checks that features, scores and targets should pass before their release."""
     project = Project.of(spark, source)

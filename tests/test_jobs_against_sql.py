@@ -80,6 +80,11 @@ def test_job_matches_its_statement(results, folder, job):
     assert expected.num_rows or folder == "empty_dir", "An empty result would prove little."
 
 
+def test_only_estimates_models_and_readers_of_the_warehouse_lack_a_statement():
+    inexact = {name for name, job in JOBS.items() if name.startswith("approx_") or job.__module__.endswith("forecasts")}
+    assert set(JOBS) - set(STATEMENTS) == inexact | {"monthly_visits"}
+
+
 def test_number_series_refuses_an_empty_table(spark, empty_dir):
     with pytest.raises(ValueError, match="must end at 1 or above"):
         JOBS["number_series"](spark, empty_dir)
