@@ -119,9 +119,9 @@ class Tournament:
             F.pow(F.col("label") - F.col("prediction"), 2).alias("loss"),
             scaling.standardised().alias("values"),
         )
-        blanked = intact.withColumn("blank", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)))).withColumn(
-            "features", array_to_vector(F.expr("transform(values, (value, at) -> if(at = blank, 0D, value))"))
-        )
+        others = ", ".join(f"if(blank = {at}, 0D, values[{at}])" for at in range(len(FEATURES)))
+        trials = intact.withColumn("blank", F.expr(f"explode(sequence(0, {len(FEATURES) - 1}))"))
+        blanked = trials.withColumn("features", array_to_vector(F.expr(f"array({others})")))
         rise = F.expr("greatest(sum(pow(label - prediction, 2) - loss), 0D)")
         return {FEATURES[at]: loss for at, loss in contestant.predict(blanked).groupBy("blank").agg(rise).collect()}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,19 @@ def surrogate_key(fields: Iterable[ColumnOrName], null_marker: str = NULL_MARKER
     if not texts:
         raise ValueError("A key needs at least one field.")
     return F.md5(F.concat_ws("-", *texts))
+
+
+def hash_first(keys: Sequence[ColumnOrName]) -> list[Column]:
+    """The keys of a window or grouping, led by their hash: the same groups, but sorted faster.
+
+    Spark's sort compares the first eight bytes of the first key, and looks into the rows only when
+    those tie.
+    """
+    columns = as_columns(keys)
+    return [F.xxhash64(*columns), *columns] if columns else []
+
+
+def group_key(group_by: Sequence[ColumnOrName]) -> Column:
+    """One value to join a group's rows on, even if the grouping columns are null or there are none."""
+    # A lone group gets a key that Spark cannot see to be constant, so that its join stays a hash join.
+    return F.struct(*as_columns(group_by)) if group_by else F.spark_partition_id() >= 0

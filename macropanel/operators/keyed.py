@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.hashing import hash_first
+from macropanel.functions.keys import hash_first
 from macropanel.functions.names import ColumnOrName, as_columns, names_except
 
 

@@ -3,51 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.hashing import hash_first
-from macropanel.functions.names import as_column, as_columns
+from macropanel.functions.keys import hash_first
+from macropanel.functions.names import as_columns
 from macropanel.operators.series import repeat_rows
-from macropanel.operators.slices import Cuts
+from macropanel.operators.slices import cut_into_slices
 from macropanel.runtime import materialize
 
-Side = Literal["previous", "next"]
 
-
-def with_neighbour(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], side: Side) -> DataFrame:
+def with_neighbour(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], side: Literal["previous", "next"]
+) -> DataFrame:
     """The key columns of every row and, as the struct `neighbour`, the `order_by` of the row next to it.
 
     `neighbour` is null at the end of a group. Because a cut is the key of an actual row, the
     neighbour across the edge of a slice is the cut itself, so one shuffle is enough. Of a key with
     very many rows only one is sorted; the others are counted, and are next to a copy of themselves.
     """
-    keys = as_columns([*partition_by, *order_by])
-    rows = df.select(*keys)
-    cuts = Cuts(rows, partition_by, order_by)
-    is_hot = cuts.has_hot_key()
-    if is_hot is None:
-        return _in_slices(rows, cuts, partition_by, order_by, side)
-
-    hot = materialize(rows.where(is_hot).groupBy(*keys).agg((F.count("*") - 1).alias("_copies")))
-    copies = repeat_rows(hot, "_copies", "_copy").select(*keys, F.struct(*as_columns(order_by)).alias("neighbour"))
-    return _in_slices(rows.where(~is_hot).union(hot.select(*keys)), cuts, partition_by, order_by, side).union(copies)
-
-
-def _in_slices(
-    rows: DataFrame, cuts: Cuts, partition_by: Sequence[str], order_by: Sequence[str], side: Side
-) -> DataFrame:
-    window = Window.partitionBy(*hash_first([*partition_by, "_slice"])).orderBy(*as_columns(order_by))
-    shift, end = (F.lag, "lower") if side == "previous" else (F.lead, "upper")
-    within_slice = shift(F.struct(*as_columns(order_by))).over(window)
-    sliced = cuts.assign(rows, cut_starts_slice=side == "next").withColumn("_within", within_slice)
-
-    edge = F.col("_edge")
-    is_own_edge = reduce(and_, (edge[name].eqNullSafe(as_column(name)) for name in partition_by), edge.isNotNull())
-    across_edge = F.when(is_own_edge, F.struct(*(edge[name].alias(name) for name in order_by)))
-    neighbour = F.coalesce("_within", across_edge).alias("neighbour")
-    return cuts.with_edge(sliced, end).select(*as_columns(rows.columns), neighbour)
+    keys, order, descending = as_columns([*partition_by, *order_by]), as_columns(order_by), side == "next"
+    sliced = cut_into_slices(df.select(*keys), partition_by, order_by, descending=descending)
+    in_slice = Window.partitionBy(*hash_first([*partition_by, "_slice"]))
+    window = in_slice.orderBy(*(column.desc() if descending else column for column in order))
+    neighbour = F.coalesce(F.lag(F.struct(*order)).over(window), "_cut_before").alias("neighbour")
+    if not sliced.has_hot_keys:
+        return sliced.rows.select(*keys, neighbour)
+
+    placed = [*keys, "_slice", "_cut_before"]
+    at_cuts = materialize(sliced.rows.where("_salt > 0").groupBy(*placed).agg((F.count("*") - 1).alias("_copies")))
+    to_sort = sliced.rows.where("_salt = 0").select(*placed).union(at_cuts.select(*placed))
+    copies = repeat_rows(at_cuts, "_copies", "_copy").select(*keys, F.struct(*order))
+    return to_sort.select(*keys, neighbour).union(copies)

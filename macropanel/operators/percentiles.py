@@ -9,64 +9,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.functions.keys import group_key
 from macropanel.functions.names import as_columns, names_except, quote
 from macropanel.operators.joins import join_skewed
-from macropanel.operators.ranks import with_rows_before
+from macropanel.operators.ranks import positioned_by_slices
 from macropanel.operators.reshape import to_wide
-from macropanel.runtime import materialize, materialize_if_large
+from macropanel.operators.search import with_elements_before
+from macropanel.runtime import is_small, materialize, materialize_if_large
 
-SEARCH_STEPS = 8
-QUANTILES = 2**SEARCH_STEPS - 1
+QUANTILES = 255
 SKETCH_ACCURACY = 1_000
 
 
 def percent_ranks(df: DataFrame, within: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Exact percent ranks in groups of any size. The other columns must identify each row.
+    """Exact percent ranks in groups of any size. The other columns must identify each row."""
+    rows, ids = materialize_if_large(df), names_except(df.columns, measures)
+    rank = _ranks_by_windows if is_small(rows) else _ranks_by_slices
+    return rank(rows, ids, within, measures)
 
-    All measures are ranked together in long form, so their number does not add shuffles.
-    """
-    ids = names_except(df.columns, measures)
-    cells = F.posexplode(F.array(*as_columns(measures))).alias("_measure", "_value")
-    long = materialize_if_large(df).select(*as_columns(ids), cells)
-    ranked = with_rows_before(long, [*within, "_measure"], ["_value"]).withColumn(
+
+def _ranks_by_slices(rows: DataFrame, ids: Sequence[str], within: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """No group meets in one task. All measures are ranked together in long form, in two shuffles."""
+    long = rows.select(*as_columns(ids), F.posexplode(F.array(*as_columns(measures))).alias("_measure", "_value"))
+    ranked = positioned_by_slices(long, [*within, "_measure"], ["_value"]).withColumn(
         "_rank", F.expr("if(_value IS NULL, NULL, rows_before / greatest(group_rows - 1, 1))")
     )
     return to_wide(ranked, ids, "_measure", "_rank", {name: at for at, name in enumerate(measures)})
 
 
+def _ranks_by_windows(rows: DataFrame, ids: Sequence[str], within: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sorts each group in one task, so this is only for a table that would fit one task as a whole."""
+    group = Window.partitionBy(*as_columns(within))
+    ranks = (
+        F.when(measure.isNotNull(), F.percent_rank().over(group.orderBy(measure))).alias(name)
+        for name, measure in zip(measures, as_columns(measures), strict=True)
+    )
+    return rows.select(*as_columns(ids), *ranks)
+
+
 def approx_percent_ranks(df: DataFrame, within: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Percent ranks within 0.006 of the exact ones, without sorting or shuffling the rows.
 
     Each group is summed up by a grid of quantiles per measure, in which every row finds its place
     by binary search. Equal values get equal ranks, and the order of values is kept.
     """
-    rows = materialize(df).withColumn("_group", F.struct(*as_columns(within), F.lit(0)))
+    rows = materialize(df).withColumn("_group", group_key(within))
     levels = ", ".join(f"{(step + 0.5) / QUANTILES}D" for step in range(QUANTILES))
-    numbered = list(enumerate(map(quote, measures)))
-    grids = rows.groupBy("_group").agg(
-        F.count("*").alias("_rows"),
-        *(F.expr(f"count({name}) AS _filled{at}") for at, name in numbered),
-        *(
-            F.expr(f"percentile_approx({name}, array({levels}), {SKETCH_ACCURACY}) AS _grid{at}")
-            for at, name in numbered
-        ),
-    )
-    placed = join_skewed(rows, materialize(grids), ["_group"])
-    placed = placed.withColumns({f"_below{at}": F.lit(0) for at, _ in numbered})
-    # One projection per step keeps the search in generated code, where a grid is never copied.
-    for stride in (2**step for step in reversed(range(SEARCH_STEPS))):
-        placed = placed.withColumns(
-            {
-                f"_below{at}": F.expr(f"_below{at} + if(_grid{at}[_below{at} + {stride - 1}] < {name}, {stride}, 0)")
-                for at, name in numbered
-            }
-        )
-    ranks = (
-        f"if({name} IS NULL, NULL, (_rows - _filled{at} + least(rint(_below{at} * _filled{at} / {QUANTILES}),"
-        f" _filled{at} - 1)) / greatest(_rows - 1, 1)) AS {name}"
-        for at, name in numbered
-    )
+    summaries, searches, ranks = ["count(*) AS _rows"], {}, []
+    for at, measure in enumerate(measures):
+        value, grid, filled, below = quote(measure), f"_grid{at}", f"_filled{at}", f"_below{at}"
+        summaries.append(f"count({value}) AS {filled}")
+        summaries.append(f"percentile_approx({value}, array({levels}), {SKETCH_ACCURACY}) AS {grid}")
+        searches[below] = (grid, measure)
+        smaller = f"least(rint({below} * {filled} / {QUANTILES}), {filled} - 1)"
+        ranks.append(f"if({value} IS NULL, NULL, (_rows - {filled} + {smaller}) / greatest(_rows - 1, 1)) AS {value}")
+
+    grids = materialize(rows.groupBy("_group").agg(*map(F.expr, summaries)))
+    placed = with_elements_before(join_skewed(rows, grids, ["_group"]), searches, QUANTILES)
     return placed.selectExpr(*map(quote, names_except(df.columns, measures)), *ranks)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.hashing import hash_first
+from macropanel.functions.keys import hash_first
 from macropanel.functions.names import as_column, as_columns, quote
-from macropanel.operators.slices import Cuts
+from macropanel.operators.slices import cut_into_slices
 from macropanel.runtime import is_small
 
 
@@ -20,7 +20,7 @@ def with_rows_before(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     """
     if is_small(df):
         return _positioned_by_window(df, partition_by, order_by)
-    return _positioned_by_slices(df, partition_by, order_by)
+    return positioned_by_slices(df, partition_by, order_by)
 
 
 def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
@@ -33,21 +33,31 @@ def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> Data
     lower = F.max(F.when(F.expr("rows_before <= (group_rows - 1) div 2"), as_column(value)))
     upper = F.max(F.when(F.expr("rows_before <= group_rows div 2"), as_column(value)))
     return (
-        _positioned_by_slices(values, partition_by, [value], only_pieces=holds_middle)
+        positioned_by_slices(values, partition_by, [value], only_pieces=holds_middle)
         .groupBy(*as_columns(partition_by))
         .agg((lower / 2 + upper / 2).alias("median"))
     )
 
 
-def _positioned_by_slices(
+def positioned_by_slices(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], only_pieces: str = "true"
 ) -> DataFrame:
-    """Ranks inside each piece and adds where the piece starts. Pieces that fail `only_pieces` are left out."""
-    pieces = _with_piece(df, Cuts(df, partition_by, order_by))
-    own_piece = F.struct(*as_columns(partition_by), "_piece")
-    located = pieces.join(F.broadcast(_piece_sizes(pieces, partition_by)), own_piece == F.col("_of"), "left")
-    wanted = located.where(f"_piece IS NULL OR ({only_pieces})")
-    return _positioned_by_window(wanted, [*partition_by, "_piece", "_salt"], order_by).selectExpr(
+    """`with_rows_before` for large input: a row's rank in its piece, plus the sizes of all earlier pieces.
+
+    A slice has two pieces, the rows below its cut and those that equal it. A value frequent enough
+    to overload a task is all but sure to be a cut; its rows tie, so they need not meet and are salted.
+    Pieces whose `_start`, `_size` and group `_total` fail the condition `only_pieces` are left out.
+    """
+    pieces = cut_into_slices(df, partition_by, order_by).rows.selectExpr("*", "2 * _slice + int(_salt > 0) AS _piece")
+    sizes = pieces.where("_piece IS NOT NULL").groupBy("_group", "_piece").agg(F.count("*").alias("_size"))
+    extents = sizes.selectExpr(
+        "*",
+        "sum(_size) OVER (PARTITION BY _group ORDER BY _piece) - _size AS _start",
+        "sum(_size) OVER (PARTITION BY _group) AS _total",
+    )
+    # With at most three pieces per cut, the extents are as safe to broadcast as the cuts.
+    located = pieces.join(F.broadcast(extents), ["_group", "_piece"], "left").where(f"_piece IS NULL OR {only_pieces}")
+    return _positioned_by_window(located, [*partition_by, "_piece", "_salt"], order_by).selectExpr(
         *map(quote, df.columns),
         "coalesce(_start, 0) + rows_before AS rows_before",
         "coalesce(_total, group_rows) AS group_rows",
@@ -59,26 +69,3 @@ def _positioned_by_window(df: DataFrame, partition_by: Sequence[str], order_by:
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows_before = F.rank().over(window).cast("bigint") - 1
     return df.withColumns({"rows_before": rows_before, "group_rows": F.count("*").over(whole)})
-
-
-def _with_piece(df: DataFrame, cuts: Cuts) -> DataFrame:
-    """Splits each slice in two `_piece`s: the rows below its upper cut, and those that equal it.
-
-    A value frequent enough to overload a task is all but sure to be a cut. Its rows tie with each
-    other, so they need not meet, and a `_salt` deals them out.
-    """
-    pieces = cuts.with_edge(cuts.assign(df), "upper").withColumn("_piece", F.expr("2 * _slice + int(_key <=> _edge)"))
-    return pieces.withColumn("_salt", F.col("_piece") % 2 * F.spark_partition_id())
-
-
-def _piece_sizes(pieces: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The `_size` and `_start` of each piece `_of` a cut group, and the group's `_total`.
-
-    There are at most three pieces per cut, whatever the size of the data, so they can be broadcast.
-    """
-    # Grouping by a value that is null outside cut groups folds all other groups into one row.
-    piece = F.when(F.col("_piece").isNotNull(), F.struct(*as_columns(partition_by), "_piece"))
-    of_group = Window.partitionBy(F.col("_of").isNull(), *(F.col("_of")[name] for name in partition_by))
-    start = F.sum("_size").over(of_group.orderBy("_of._piece")) - F.col("_size")
-    sizes = pieces.groupBy(piece.alias("_of")).agg(F.count("*").alias("_size"))
-    return sizes.withColumns({"_start": start, "_total": F.sum("_size").over(of_group)})

@@ -1,77 +1,73 @@
-"""Cutting a sort order into slices that each fit a task.
+"""Cutting sorted groups into slices that each fit a task.
 
 A window function sorts each group in one task, which fails when a group is a whole year of the
-panel or the whole table. The operators in `ranks` and `neighbours` therefore cut the order at keys
-drawn from the data, use windows inside the slices only, and then account for what lies in the
+panel or the whole table. The operators in `ranks` and `neighbours` therefore cut large groups at
+keys drawn from the data, use windows inside the slices only, and then account for what lies in the
 others. The draw decides how evenly the work is shared, never the result.
 
-All orders are ascending with nulls first. The input is scanned more than once, so it should be a
-stored or materialized table.
+Null is the smallest value. The input is scanned more than once, so it should be a stored or
+materialized table.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
-from typing import Literal
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from macropanel.functions.arrays import count_below
-from macropanel.functions.hashing import has_hash_among, row_hash
+from macropanel.functions.keys import group_key
 from macropanel.functions.names import as_columns
+from macropanel.operators.search import with_elements_before
 from macropanel.runtime import shuffle_partitions
 
 SLICES_PER_TASK = 16
-MAX_SLICES = 50_000
+MAX_SLICES = 100_000
 MIN_ROWS_PER_SLICE = 16
 
-# Cuts travel as JSON text; these options keep every digit of a timestamp.
-_LOSSLESS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-class Cuts:
-    """The sort keys of some actual rows, as a constant array of at most about `MAX_SLICES`."""
-
-    def __init__(self, df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]):
-        self._partition_by = partition_by
-        self._key_names = [*partition_by, *order_by]
-        self._key = F.struct(*as_columns(self._key_names))
-
-        wanted = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
-        sample = df.sample(min(wanted / max(df.count(), 1), 1 / MIN_ROWS_PER_SLICE), seed=0).select(
-            F.to_json(self._key, _LOSSLESS).alias("text"),
-            row_hash(self._key_names).alias("key_hash"),
-            row_hash(partition_by).alias("group_hash"),
-        )
-        self._draws = Counter(sample.collect())
-        as_text = F.lit(f"[{','.join(draw.text for draw in self._draws)}]")
-        array_type = ArrayType(df.select(self._key).schema[0].dataType)
-        self._array = F.sort_array(F.from_json(as_text, array_type, _LOSSLESS))
-
-    def assign(self, df: DataFrame, *, cut_starts_slice: bool = False) -> DataFrame:
-        """Adds `_key` and `_slice`. A row that equals a cut ends its slice, or starts the next.
-
-        A group that holds no cut is small and stays whole: its rows skip the search, and their
-        slice is null.
-        """
-        position = count_below(self._array, F.col("_key"), len(self._draws), inclusive=cut_starts_slice)
-        if self._partition_by:
-            position = F.when(has_hash_among(self._partition_by, {draw.group_hash for draw in self._draws}), position)
-        return df.withColumn("_key", self._key).withColumn("_slice", position)
-
-    def with_edge(self, sliced: DataFrame, end: Literal["lower", "upper"]) -> DataFrame:
-        """Adds `_edge`, the cut at one end of each row's slice. It may belong to another group."""
-        lower, upper = F.get(self._array, F.col("_slice") - 1), F.try_element_at(self._array, F.col("_slice") + 1)
-        return sliced.withColumn("_edge", lower if end == "lower" else upper)
-
-    def has_hot_key(self) -> Column | None:
-        """Whether a row's key was drawn twice, and so probably outgrows a slice; None if no key was."""
-        hashes = {draw.key_hash for draw, times in self._draws.items() if times > 1}
-        return has_hash_among(self._key_names, hashes) if hashes else None
+
+@dataclass(frozen=True)
+class Sliced:
+    """Rows that know their slice, and whether some key is so frequent that it was drawn twice.
+
+    The rows have these further columns:
+
+    - `_group` is the `group_key` of the grouping columns.
+    - `_slice` numbers the slices of a group. It is null in a group without a cut, which is small.
+    - `_cut_before` is the key of the last row ahead of the slice, or null in a group's first slice.
+    - `_salt` is above 0 in the rows that equal the cut at which their slice ends, and deals them out.
+    """
+
+    rows: DataFrame
+    has_hot_keys: bool
+
+
+def cut_into_slices(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], *, descending: bool = False
+) -> Sliced:
+    """Draw the cuts and find each row's place among those of its group, without a shuffle.
+
+    The cuts are broadcast: there are at most about `MAX_SLICES`, whatever the size of the data.
+    """
+    spark, group, key = df.sparkSession, group_key(partition_by), F.struct(*as_columns(order_by))
+    wanted = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    draw = (
+        df.sample(min(wanted / max(df.count(), 1), 1 / MIN_ROWS_PER_SLICE), seed=0)
+        .groupBy(*as_columns(partition_by))
+        .agg(F.sort_array(F.collect_set(key), asc=not descending).alias("_cuts"), F.count("*").alias("_draws"))
+        .select(group.alias("_group"), "_cuts", "_draws", F.expr("_draws > size(_cuts) AS _is_hot"))
+    )
+    # Fetching the cuts fixes them, so that every pass over the rows and every retry sees the same.
+    drawn = draw.toArrow()
+    cuts = spark.createDataFrame(drawn, draw.schema).select("_group", "_cuts")
+
+    beside_cuts = df.withColumns({"_group": group, "_key": key}).join(F.broadcast(cuts), "_group", "left")
+    most_cuts = max(drawn["_draws"].to_pylist(), default=0)
+    rows = with_elements_before(beside_cuts, {"_at": ("_cuts", "_key")}, most_cuts, descending=descending).selectExpr(
+        "* EXCEPT (_cuts, _key, _at)",
+        "if(_cuts IS NULL, NULL, _at) AS _slice",
+        "get(_cuts, _at - 1) AS _cut_before",
+        "if(_key <=> get(_cuts, _at), spark_partition_id() + 1, 0) AS _salt",
+    )
+    return Sliced(rows, any(drawn["_is_hot"].to_pylist()))

@@ -29,7 +29,10 @@ CORRECTION_COLUMNS = (
 
 
 def ingest_countries(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the countries on the landed pages of new runs to the raw table, and return the new rows."""
+    """Append the countries on the landed pages of new runs to the raw table, and return the new rows.
+
+    Unlike `ingest_run`, this and `ingest_indicators` take whatever pages of a run have arrived.
+    """
     project = Project.of(spark, source, history=False)
     target = project.raw_table("raw_countries")
     fetches = of_runs(project.table("country_pages"), pending_runs(project, "raw_countries"))
@@ -110,7 +113,7 @@ def rejected_corrections(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _correction_records(project: Project) -> DataFrame:
-    return parse_csv_files(spread(project.table("correction_files"), "file_id"), CORRECTION_COLUMNS)
+    return parse_csv_files(project.table("correction_files"), CORRECTION_COLUMNS)
 
 
 def _rejected(records: DataFrame) -> DataFrame:

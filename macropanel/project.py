@@ -67,6 +67,9 @@ class Project:
         together with the new runs under the raw table's name.
         """
         if name not in self._raw_tables:
+            # The catalog reads a missing folder as an empty table, from which empty models would be built.
+            if self._history and not exists(self.spark, self.path(name)):
+                raise FileNotFoundError(f"{self.path(name)} does not exist; start without history if that is right.")
             new_runs = AppendOnlyTable(self.warehouse, f"{name}_ingested", SCHEMAS[name])
             query = new_runs.query()
             if self._history:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StructField, StructType
 
 from macropanel.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number
+from macropanel.runtime import shuffle_partitions
 
 # Everything up to the next line end outside quotes. Blank lines match nothing and so are skipped.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
@@ -34,6 +35,9 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
     The header line, and with it any byte-order mark, is skipped, and an empty field is null. A
     record with the wrong number of fields or a field unfit for its type gets a `problem`; it
     affects no other record. The file's other columns, `record_no` and the `record` are kept.
+
+    Finding the records is cheap and parsing them is not, so they are dealt out in between; one
+    large file then does not hold up the load.
     """
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"_{position} string" for position in range(len(fields)))
@@ -44,9 +48,11 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
         problem = problem.when(text.isNotNull() & value.isNull(), f"unfit {name}")
 
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
+    file_columns = files.drop("content").columns
     return (
-        files.select(*files.drop("content").columns, records)
+        files.select(*file_columns, records)
         .where("record_no > 0")
+        .repartition(shuffle_partitions(files.sparkSession), *file_columns, "record_no")
         .withColumn("_texts", F.from_csv("record", f"{as_text}, _misshapen string", _DIALECT))
         .withColumns({**values, "problem": problem})
         .drop("_texts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macropanel.functions.hashing import hash_first
+from macropanel.functions.keys import hash_first
 from macropanel.functions.names import quote
 from macropanel.indicators import OBSERVATION_KEY
 from macropanel.runtime.files import size_in_bytes

@@ -1,5 +1,6 @@
 """The command line, from starting a run to checking what was published."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from macropanel.plans import JOBS
 from tests.support.rows import body, entry
 from tests.support.tables import rows_of
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def command(warehouse):
@@ -20,10 +23,12 @@ def command(warehouse):
     return run
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(JOBS)
+    documented = re.findall(r"^\| `(\w+)` \| (.*?) \|", (REPOSITORY / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert dict(documented) == listed
 
 
 def test_the_ingest_refuses_to_start_without_a_target(capsys, empty_dir):
@@ -61,6 +66,6 @@ def test_failed_checks_show_in_the_exit_status(command, awkward_dir):
 
 
 def test_the_example_checks_accept_the_sample_tables(command, warehouse, sample_dir):
-    example = Path(__file__).parents[1] / "examples" / "input_checks.toml"
+    example = REPOSITORY / "examples" / "input_checks.toml"
     assert command(sample_dir, "check", example, "--store-findings") == 0
     assert not warehouse.read("input_checks_income_periods_no_overlaps").isEmpty()

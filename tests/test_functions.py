@@ -2,14 +2,11 @@
 
 import hashlib
 import math
-from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from macropanel import functions
-from macropanel.functions.arrays import count_below
 from macropanel.functions.names import quote, sql_string
 from macropanel.runtime import small_frame
 from tests.support.tables import instant
@@ -157,13 +154,6 @@ def test_utc_dates_and_hours_ignore_the_session_time_zone(evaluate):
     assert evaluate(functions.utc_hour("t"), "t timestamp", moments) == hours
 
 
-@pytest.mark.parametrize(("inclusive", "bisect"), [(False, bisect_left), (True, bisect_right)])
-def test_binary_search_agrees_with_bisect(evaluate, inclusive, bisect):
-    rows = [([1, 1, 3, 4, 4, 4, 6, 8][:size], value) for size in range(9) for value in range(10)]
-    position = count_below(F.col("ordered"), F.col("value"), 8, inclusive=inclusive)
-    assert evaluate(position, "ordered array<int>, value int", rows) == [bisect(*row) for row in rows]
-
-
 def test_any_text_survives_as_a_sql_name_or_string(spark):
     text = "it's a `b.c` \\n"
     assert spark.sql(f"SELECT {sql_string(text)} AS {quote(text)}").first().asDict() == {text: text}

@@ -5,7 +5,7 @@ import pytest
 from macropanel.indicators import MEASURES, TARGET
 from macropanel.models import panel, refresh
 from macropanel.models.risk import score_risk, score_weighted_risk
-from macropanel.plans import history, models
+from macropanel.plans import history, ingest, models
 from macropanel.project import Project
 from macropanel.runtime import small_frame
 from macropanel.sources.schemas import SCHEMAS
@@ -98,6 +98,12 @@ def two_loads(tmp_path):
     )
 
 
+def test_a_mistyped_data_folder_does_not_empty_the_published_models(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_countries"):
+        models.build_models(spark, Project(spark, str(tmp_path / "nowhere"), warehouse))
+    assert not warehouse.has("country_year_wide")
+
+
 def test_a_staging_view_follows_the_raw_table(spark, warehouse, two_loads):
     project = Project(spark, two_loads, warehouse)
     assert models.staged_indicators(spark, project).count() == 3
@@ -112,11 +118,11 @@ def test_a_stopped_flow_keeps_the_old_scores_until_a_restart_replaces_them(spark
     assert {outcome.name for outcome in project.report.errors} == {"known_country"}
 
     with stopped_while_writing("risk_scores"):
-        models.pages_to_risk_scores(spark, project)
+        ingest.pages_to_risk_scores(spark, project)
     assert rows_of(warehouse.read("risk_scores").select("country_code")) == [("added",), ("kept",), ("revised",)]
 
     restarted = Project(spark, two_loads, reopened(warehouse))
-    assert rows_of(models.pages_to_risk_scores(spark, restarted).select("country_code")) == [("landed",)]
+    assert rows_of(ingest.pages_to_risk_scores(spark, restarted).select("country_code")) == [("landed",)]
     assert restarted.table("raw_indicators").count() == 7
     assert [outcome.status for outcome in restarted.report.outcomes] == ["pass"] * 27
 

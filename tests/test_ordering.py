@@ -9,7 +9,8 @@ from statistics import median
 import pytest
 
 from macropanel import operators
-from macropanel.operators.slices import Cuts
+from macropanel.operators.search import with_elements_before
+from macropanel.operators.slices import cut_into_slices
 from macropanel.runtime import materialize, small_frame
 from tests.support.tables import assert_same_rows, instant, rows_of
 
@@ -106,9 +107,17 @@ def test_neighbouring_instants_keep_their_microseconds(spark):
     assert_same_rows(found.selectExpr("moment", "neighbour.moment AS before"), zip(moments, [None, *moments]))
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_binary_search_agrees_with_counting(spark, sign):
+    rows = [([1, 1, 3, 4, 4, 4, 6, 8][::sign][:size], value) for size in range(9) for value in range(10)]
+    table = small_frame(spark, rows, "ordered array<int>, value int")
+    found = with_elements_before(table, {"before": ("ordered", "value")}, 8, descending=sign < 0).collect()
+    assert [row.before for row in found] == [sum(sign * x < sign * value for x in ordered) for ordered, value in rows]
+
+
 def test_no_slice_of_a_huge_group_is_large(spark):
     table = spark.range(100_000).selectExpr("if(id % 3 = 0, -1, id div 5) AS entity", "exp(id / 1000) AS value")
-    sliced = Cuts(table, ["entity"], ["value"]).assign(table)
+    sliced = cut_into_slices(table, ["entity"], ["value"]).rows
     sizes = Counter(rows_of(sliced.select("entity", "_slice")))
     assert max(sizes.values()) < 100_000 / 16
 
