@@ -24,7 +24,10 @@ BASELINE = "baseline_mean"
 ALGORITHMS: Algorithms = {
     "elastic net": elastic_net,
     "regression tree": lambda _: DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=20, seed=0),
-    "random forest": lambda _: RandomForestRegressor(numTrees=20, maxDepth=7, minInstancesPerNode=10, seed=0),
+    # Its trees differ by their features alone. Drawing rows would tie the outcome to their partitioning.
+    "random forest": lambda _: RandomForestRegressor(
+        numTrees=20, maxDepth=7, minInstancesPerNode=10, bootstrap=False, seed=0
+    ),
 }
 
 IMPORTANCE_METHOD = "rise in squared validation error when the feature is blanked"

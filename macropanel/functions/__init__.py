@@ -13,7 +13,7 @@ from macropanel.functions.dates import add_units, boundaries_crossed, calendar_d
 from macropanel.functions.geo import haversine_distance
 from macropanel.functions.keys import surrogate_key
 from macropanel.functions.names import slug, slugify
-from macropanel.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number
+from macropanel.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number, parse_whole_number
 from macropanel.functions.urls import url_host, url_parameter, url_path
 
 __all__ = [
@@ -28,6 +28,7 @@ __all__ = [
     "parse_date",
     "parse_integer",
     "parse_number",
+    "parse_whole_number",
     "safe_add",
     "safe_divide",
     "safe_subtract",

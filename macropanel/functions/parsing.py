@@ -23,6 +23,12 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(_is_spelled(text, _NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def parse_whole_number(text: ColumnOrName) -> Column:
+    """A number without a fraction, however it is spelled, as a bigint: '2024.0' fits, '2021.5' does not."""
+    number = as_column(text).try_cast("double")
+    return F.when(_is_spelled(text, _NUMBER) & (number == F.rint(number)), number.try_cast("bigint"))
+
+
 def parse_integer(text: ColumnOrName) -> Column:
     """Decimal digits with an optional sign, as a bigint."""
     return F.when(_is_spelled(text, _INTEGER), as_column(text).try_cast("bigint"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions import parse_number
+from macropanel.functions import parse_number, parse_whole_number
 from macropanel.indicators import TRACKED_CODES
 from macropanel.operators import join_skewed, with_known_key
 
@@ -56,13 +56,12 @@ def indicator_rows(
     An observation is kept if its series is among `codes`, its year is whole and lies within its
     run's `start_year` to `end_year`, and its country is among that run's `countries`.
     """
-    year = F.col("year")
     observations = (
         join_skewed(pages, runs, ["run_id"])
         .select("fetch_id", *runs.columns, F.inline("entries"))
         .select(
             F.col("countryiso3code").alias("country_iso3"),
-            parse_number("date").alias("year"),
+            parse_whole_number("date").alias("year"),
             F.col("indicator.id").alias("indicator_code"),
             parse_number("value").alias("value"),
             F.col("indicator.value").alias("indicator_name"),
@@ -71,8 +70,7 @@ def indicator_rows(
             *runs.columns,
         )
         .where(F.col("indicator_code").isin(*codes))
-        .where((year % 1 == 0) & year.between(F.col("start_year"), F.col("end_year")))
-        .withColumn("year", year.cast("bigint"))
+        .where(F.col("year").between(F.col("start_year"), F.col("end_year")))
         .drop("start_year", "end_year")
     )
     return with_known_key(observations, countries, ["run_id", "country_iso3"])

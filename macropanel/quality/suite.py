@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
 from typing import Literal
@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.functions.names import slugify, sql_string
+from macropanel.functions.names import slugify
 from macropanel.quality.rule import RowRule, Rule
 from macropanel.runtime import concurrently, small_frame
 from macropanel.sources.warehouse import Warehouse
@@ -110,7 +110,7 @@ class Suite:
         outcomes = reduce(or_, concurrently(spark, self._evaluate, batches.values()), {})
         report = Report([outcomes[check] for check in self._checks])
         for outcome in report.outcomes:
-            log.log(_LOG_LEVELS[outcome.status], "%s: %s", self.name, outcome)
+            log.log(_LOG_LEVELS[outcome.status], "%s: %s.%s has %s failures: %s", self.name, *astuple(outcome))
         return report
 
     def findings_view(self, check: Check) -> str:
@@ -118,6 +118,7 @@ class Suite:
         return slugify(f"{self.name}_{check.table}_{check.name}")
 
     def _evaluate(self, batch: Sequence[Check]) -> dict[Check, Outcome]:
+        """One action for checks that share their findings. If it fails, each is tried on its own."""
         try:
             findings, measures = self._flag_rows(batch) if _counts_rows(batch[0]) else self._apply_rule(batch)
             verdicts = findings.agg(*map(_verdict, batch, measures)).first()
@@ -129,11 +130,13 @@ class Suite:
         return {check: Outcome(check.table, check.name, *verdict) for check, verdict in zip(batch, verdicts)}
 
     def _flag_rows(self, batch: Sequence[Check]) -> tuple[DataFrame, list[str]]:
-        own = [f"array_contains(_broken, {sql_string(check.name)})" for check in batch]
-        rows = self._stored(batch, _flagged(self._tables[batch[0].table], batch), "* EXCEPT (_broken)", own)
-        return rows, [f"count_if({condition})" for condition in own]
+        """The findings of a table's row rules, and each check's measure over them."""
+        rows, flags = _flagged(self._tables[batch[0].table], batch)
+        stored = self._stored(batch, rows, f"* EXCEPT ({', '.join(flags)})", flags)
+        return stored, [f"count_if({flag})" for flag in flags]
 
     def _apply_rule(self, batch: Sequence[Check]) -> tuple[DataFrame, list[str]]:
+        """The findings of one rule, and the measure over them of each check that uses it."""
         first = batch[0]
         findings = first.rule.findings(self._tables[first.table].where(first.where))
         findings = self._stored(batch, findings, "*", ["true"] * len(batch))
@@ -153,15 +156,15 @@ class Suite:
 
 def broken_rows(df: DataFrame, checks: Sequence[Check], label: str = "check_name") -> DataFrame:
     """The findings of several row rules from one scan, with each check's name in `label`."""
-    flagged = _flagged(df, checks).withColumn(label, F.explode("_broken"))
-    return flagged.where(F.col(label).isNotNull()).drop("_broken")
+    rows, flags = _flagged(df, checks)
+    names = F.array(*(F.when(F.col(flag), check.name) for check, flag in zip(checks, flags, strict=True)))
+    return rows.withColumn(label, F.explode(names)).where(F.col(label).isNotNull()).drop(*flags)
 
 
-def _flagged(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows that break any of the row rules. `_broken` holds, per check, its name or a null."""
-    broken = {check.name: F.expr(check.where) & check.rule.is_broken() for check in checks}
-    names = F.array(*(F.when(condition, name) for name, condition in broken.items()))
-    return df.where(reduce(or_, broken.values())).withColumn("_broken", names)
+def _flagged(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, list[str]]:
+    """The rows that break any of the row rules, and the names of the added columns that tell which."""
+    flags = {f"_breaks_{at}": F.expr(check.where) & check.rule.is_broken() for at, check in enumerate(checks)}
+    return df.where(reduce(or_, flags.values())).withColumns(flags), list(flags)
 
 
 def _counts_rows(check: Check) -> bool:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StructField, StructType
 
 from macropanel.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number
-from macropanel.runtime import shuffle_partitions
 
 # Everything up to the next line end outside quotes. Blank lines match nothing and so are skipped.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
@@ -52,7 +51,7 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
     return (
         files.select(*file_columns, records)
         .where("record_no > 0")
-        .repartition(shuffle_partitions(files.sparkSession), *file_columns, "record_no")
+        .repartition(*file_columns, "record_no")
         .withColumn("_texts", F.from_csv("record", f"{as_text}, _misshapen string", _DIALECT))
         .withColumns({**values, "problem": problem})
         .drop("_texts")

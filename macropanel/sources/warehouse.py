@@ -55,12 +55,9 @@ class Warehouse:
             return self.attach(name, newest, self.spark.read.parquet(newest).schema)
         return self.spark.table(self.sql_name(name))
 
-    def replace(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Publish `rows` as the table's whole content and return them as stored.
-
-        A build that is given a `number` is written once, however often it is repeated.
-        """
-        _, folder = self.writes(name).write(rows, number)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish `rows` as the table's whole content and return them as stored."""
+        _, folder = self.writes(name).write(rows)
         return self.attach(name, folder, rows.schema)
 
     def attach(self, name: str, path: str, schema: StructType) -> DataFrame:

@@ -28,7 +28,11 @@ def load_health(raw: DataFrame) -> DataFrame:
 
 
 def start_monitor(raw: DataFrame, warehouse: Warehouse, name: str = TABLE, every: str | None = None) -> StreamingQuery:
-    """Replace the monitor table after every batch. The stream's state is one row per run and year."""
+    """Replace the monitor table after every batch.
+
+    The stream's state is one row per run and year. Spark keeps a state store for each shuffle
+    partition, so give this stream a session with only a few.
+    """
     health = load_health(raw)
     if not warehouse.has(name):
         warehouse.attach(name, f"{warehouse.location}/{name}/empty", health.schema)

@@ -15,7 +15,7 @@ from macropanel.plans import forecasts
 from macropanel.plans.models_sql import GROWTH_TARGETS
 from macropanel.project import Project
 from macropanel.runtime import small_frame
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, run_sql, settings
 
 
 def _rmse(errors) -> float:
@@ -55,6 +55,12 @@ def test_the_winner_clearly_beats_the_training_mean_on_the_held_out_year(publish
     assert board.rmse.iloc[0] <= 0.8 * board.rmse["baseline_mean"]
 
 
+def test_the_ranking_is_the_same_under_another_partitioning(spark, published, large_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = forecasts.growth_model_leaderboard(spark, large_dir)
+    assert_same_rows(again, published("model_leaderboard").itertuples(index=False))
+
+
 def test_every_row_is_scored_by_the_winner(published, training):
     scoring, winner = published("forecast_scoring"), published("model_leaderboard").query("is_best").iloc[0]
     assert set(scoring.model) == {winner.model}
@@ -118,11 +124,11 @@ def test_nothing_is_learned_from_the_held_out_year(spark):
     [[(2020, 1.0, 3.0)], [(2020, None, 1.0), (2020, None, 5.0)], [(2020, 0.1 * n, 0.1) for n in range(7)]],
     ids=["one row", "no features", "constant target"],
 )
-def test_with_nothing_to_learn_every_model_predicts_about_the_mean(spark, past):
+def test_with_nothing_to_learn_every_model_predicts_the_mean(spark, past):
     dataset = _dataset(spark, [*past, (2021, 9.0, 7.0), (2022, None, None)])
     mean = np.mean([target for *_, target in past])
     tournament = Tournament(dataset)
-    assert tournament.ranking[0].rmse <= 7 - mean + 1e-9
+    assert [contestant.rmse for contestant in tournament.ranking] == pytest.approx([7 - mean] * 4)
     assert all(math.isfinite(row.prediction) for row in tournament.scoring().collect())
     assert {row.importance for row in tournament.importance().collect()} == {0}
     assert [row.coefficient for row in coefficients(dataset).collect()] == pytest.approx([mean, *[0] * len(FEATURES)])

@@ -110,6 +110,7 @@ def test_slugs_are_the_same_in_python_and_in_spark(evaluate):
     [
         (functions.parse_number, {" -1.5e1 ": -15, "+.5": 0.5, "5.": 5}, ["1d", "1,2", "1\n", "."]),
         (functions.parse_number, {"1e308": 1e308}, ["NaN", "inf", "1e999"]),
+        (functions.parse_whole_number, {"2024.0": 2024, " 2.024e3": 2024}, ["2021.5", "2022Q3", "1e30", "1e999"]),
         (functions.parse_integer, {" +7 ": 7, "-0": 0}, ["7.0", "1e3", "9" * 20, "٣"]),
         (functions.parse_boolean, {" TRUE ": True, "false": False}, ["t", "yes", "1"]),
         (functions.parse_date, {" 2024-02-29 ": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "0000-01-01"]),
