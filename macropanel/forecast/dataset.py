@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from macropanel.runtime import materialize
 # Hyperinflation and typing errors would dominate a fit, so models see at most this many spreads.
 OUTLIER_LIMIT = 3.0
 
+SCALING_DIGITS = 10
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -41,9 +44,12 @@ class Scaling:
 
         def distance(name: str) -> str:
             moments = self.moments[name]
-            if not moments.spread:
+            if not moments.spread or not math.isfinite(moments.spread):
                 return "0D"
-            value = f"coalesce(({name} - ({moments.center!r}D)) / {moments.spread!r}D, 0D)"
+            # The last digits of a moment depend on the order of summing, and could tip a value over a tree's split.
+            decimals = SCALING_DIGITS - math.ceil(math.log10(moments.spread))
+            center, spread = round(moments.center, decimals), round(moments.spread, decimals)
+            value = f"coalesce(({name} - ({center!r}D)) / {spread!r}D, 0D)"
             return f"least(greatest({value}, {-limit}D), {limit}D)" if limit else value
 
         return F.expr(f"array({', '.join(map(distance, FEATURES))})")

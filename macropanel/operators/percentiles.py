@@ -32,12 +32,19 @@ def percent_ranks(df: DataFrame, within: Sequence[str], measures: Sequence[str])
 
 
 def _ranks_by_slices(rows: DataFrame, ids: Sequence[str], within: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """No group meets in one task. All measures are ranked together in long form, in two shuffles."""
+    """No group meets in one task. All measures are ranked together in long form, in two shuffles.
+
+    Counting the values that are not smaller needs no null cells, so these are not shuffled. Only the
+    first measure keeps its own, which brings every row back and gives the size of its group.
+    """
     long = rows.select(*as_columns(ids), F.posexplode(F.array(*as_columns(measures))).alias("_measure", "_value"))
-    ranked = positioned_by_slices(long, [*within, "_measure"], ["_value"]).withColumn(
-        "_rank", F.expr("if(_value IS NULL, NULL, rows_before / greatest(group_rows - 1, 1))")
-    )
-    return to_wide(ranked, ids, "_measure", "_rank", {name: at for at, name in enumerate(measures)})
+    cells = long.where("_value IS NOT NULL OR _measure = 0")
+    ranked = positioned_by_slices(cells, [*within, "_measure"], ["_value"])
+    counted = ranked.withColumn("_not_smaller", F.expr("if(_value IS NULL, NULL, group_rows - rows_before)"))
+    positions = {name: at for at, name in enumerate(measures)}
+    wide = to_wide(counted, ids, "_measure", "_not_smaller", positions, F.max("group_rows").alias("_rows"))
+    ranks = (f"(_rows - {name}) / greatest(_rows - 1, 1) AS {name}" for name in map(quote, measures))
+    return wide.selectExpr(*map(quote, ids), *ranks)
 
 
 def _ranks_by_windows(rows: DataFrame, ids: Sequence[str], within: Sequence[str], measures: Sequence[str]) -> DataFrame:

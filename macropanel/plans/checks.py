@@ -29,7 +29,11 @@ RECENCY_AS_OF = datetime(2026, 7, 7, 12, tzinfo=UTC)
 
 
 def check_suite(spark: SparkSession, source: Source) -> DataFrame:
-    """Run the routine checks on the raw history, store their failing rows, and report each outcome."""
+    """Run the routine checks on the raw history, store their failing rows, and report each outcome.
+
+    Up to `TOLERATED_FAILURES` are a warning and more an error, except that missing values only ever warn.
+    Callers find the errors in the result's `status` and in the project's report.
+    """
     project = Project.of(spark, source)
     table, lenient = "raw_indicators", {"error_if": f"> {TOLERATED_FAILURES}"}
     sent_once = quality.UniqueCombination(["run_id", *OBSERVATION_KEY])
@@ -76,7 +80,10 @@ def check_expression_is_true(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_accepted_range(spark: SparkSession, source: Source) -> DataFrame:
-    """Find implausible shares of internet users, months of reserves and inflation rates."""
+    """Find implausible shares of internet users, months of reserves and inflation rates.
+
+    Shares lie from 0 to 100, reserves strictly between 0 and 24 months, and inflation is at most 100%.
+    """
     table, in_range = "raw_indicators", quality.AcceptedRange
     checks = [
         Check(table, "online_share", in_range("value", 0, 100), _is("internet_users")),
@@ -139,7 +146,10 @@ def check_recency(spark: SparkSession, source: Source, *, as_of: datetime | None
 
 
 def check_sequential_years(spark: SparkSession, source: Source) -> DataFrame:
-    """Find gaps and repeats in the years of each series."""
+    """Find gaps and repeats in the years of each series.
+
+    A gap of any width gives one row, and so does each further copy of a year.
+    """
     return quality.SequentialValues("year", group_by=SERIES_KEY).findings(read_table(spark, source, "raw_indicators"))
 
 
@@ -157,7 +167,10 @@ def check_sequential_hours(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_exclusive_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """Find invalid, overlapping and gapped income periods of each country, under all three gap policies."""
+    """Find invalid, overlapping and gapped income periods of each country, under all three gap policies.
+
+    A period ends on the day before `valid_to`, and an open one is taken to run until 2099.
+    """
     rule = quality.ExclusiveRanges("valid_from", "coalesce(valid_to, DATE '2099-01-01')", group_by=["country_iso3"])
     return rule.findings_by_policy(read_table(spark, source, "income_periods"), quality.GAP_POLICIES)
 
@@ -183,7 +196,10 @@ def check_relationships_where(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_names_agree(spark: SparkSession, source: Source) -> DataFrame:
-    """Find observations that name their country otherwise than the same run's country list does."""
+    """Find observations that name their country otherwise than the same run's country list does.
+
+    Of several names that a run lists for a country, the greatest is expected. A missing name passes.
+    """
     raw, countries = (read_table(spark, source, name) for name in ("raw_indicators", "raw_countries"))
     key = ["run_id", "country_iso3"]
     listed = countries.groupBy(*key).agg(F.max("country_name").alias("expected"))
@@ -214,14 +230,20 @@ def check_table_equality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_equal_rowcount(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the archive's row counts per country and year with the first load's, and report the measure."""
+    """Compare the archive's row counts per country and year with the first load's, and report the measure.
+
+    All groups are returned. One that a side lacks is not in `fails`, but is in `fails_strict`.
+    """
     project = Project.of(spark, source)
     rule = quality.EqualRowCount(_first_load(project), group_by=["country_iso3", "year"])
     return _measured(project, "archived_indicators", project.table("archived_indicators"), "matches_first_load", rule)
 
 
 def check_fewer_rows_than(spark: SparkSession, source: Source) -> DataFrame:
-    """Check that each country has more filled values in the latest load than before, and report the measure."""
+    """Check that each country has more filled values in the latest load than before, and report the measure.
+
+    All countries are returned; those with a `row_count_delta` above 0 fail.
+    """
     project = Project.of(spark, source)
     raw, is_filled = project.table("raw_indicators"), F.col("value").isNotNull()
     rule = quality.FewerRowsThan(latest_snapshot(raw).where(is_filled), group_by=["country_iso3"])

@@ -14,34 +14,49 @@ from macropanel.runtime import concurrently, materialize, materialize_if_large
 
 
 def risk_map_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the map's table: each listed country-year's risk at the position of its capital."""
+    """Publish the map's table: each listed country-year's risk at the position of its capital.
+
+    Countries missing from the latest country list are left out, but still count in the ranking.
+    """
     project = Project.of(spark, source)
     feed = dashboards.map_feed(score_risk(latest_panel(project)), COUNTRIES.read(project))
     return project.warehouse.replace("risk_map_feed", feed)
 
 
 def risk_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the twenty riskiest countries of each year, with their place in the year before."""
+    """Publish the twenty riskiest countries of each year, with their place in the year before.
+
+    Only rated countries take part, and ties go to the least code. The earlier place may exceed twenty.
+    """
     project = Project.of(spark, source)
     risk = materialize_if_large(score_risk(latest_panel(project)))
     return project.warehouse.replace("risk_leaderboard", dashboards.leaderboard(risk))
 
 
 def country_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish one summary of growth and risk history per listed country."""
+    """Publish one summary of growth and risk history per listed country.
+
+    Risk figures cover the `labelled_years`, in which the country had enough measures to be rated.
+    """
     project = Project.of(spark, source)
     risk = score_risk(latest_panel(project), keep=["gdp_pc_growth"])
     return project.warehouse.replace("country_profile", dashboards.profiles(risk, COUNTRIES.read(project)))
 
 
 def regional_risk_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise risk by year, region and income level."""
+    """Summarise risk by year, region and income level.
+
+    Unlisted countries form a group with null classes, so that the counts add up to all scored rows.
+    """
     project = Project.of(spark, source)
     return dashboards.regional_summary(score_risk(latest_panel(project)), COUNTRIES.read(project))
 
 
 def risk_band_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how countries move between risk bands from one year to the next."""
+    """Count how countries move between risk bands from one year to the next.
+
+    A missing year breaks the chain. The shares of all moves out of a band in a year sum to 1.
+    """
     return dashboards.band_transitions(score_risk(latest_panel(Project.of(spark, source))))
 
 

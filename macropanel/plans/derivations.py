@@ -49,7 +49,11 @@ def null_safe_arithmetic(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def single_value_lookup(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare every inflation figure of the latest load with the highest one of the newest year."""
+    """Compare every inflation figure of the latest load with the highest one of the newest year.
+
+    That figure is the `benchmark`. `fallback` is the same lookup for land area, a series that a load may
+    lack; a lookup without any row gives `NO_SUCH_SERIES`.
+    """
     latest = operators.latest_snapshot(read_table(spark, source, "raw_indicators"))
 
     def series(code: str) -> DataFrame:

@@ -38,14 +38,17 @@ def indicator_profile(spark: SparkSession, source: Source) -> DataFrame:
     summary = staged.groupBy(*series).agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("country_code"))).alias("countries"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
     )
-    profile = summary.join(exact_median(staged, series, "value"), series, "left")
-    return profile.select(*summary.columns[:-1], F.col("median").alias("median_value"), "stddev_value")
+    # In the same aggregation, a distinct count would make Spark shuffle all of the above once per country.
+    coverage = staged.dropna(subset="value").groupBy(*series).agg(F.count_distinct("country_code").alias("countries"))
+    profile = summary.join(coverage, series, "left").join(exact_median(staged, series, "value"), series, "left")
+    counts = ["row_count", "value_count", F.zeroifnull("countries").alias("countries")]
+    statistics = ["min_value", "max_value", "mean_value", F.col("median").alias("median_value"), "stddev_value"]
+    return profile.select(*series, *counts, *statistics)
 
 
 def measure_correlations(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +69,10 @@ def approx_risk_subscores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_indicator_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate five quantiles of each tracked series in every load, to see distributions drift."""
+    """Estimate five quantiles of each tracked series in every load, to see distributions drift.
+
+    Each is an actual value whose rank is off by at most one in `QUANTILE_ACCURACY`.
+    """
     raw = read_table(spark, source, "raw_indicators")
     quantiles = F.percentile_approx("value", [percent / 100 for percent in WATCHED_PERCENTILES], QUANTILE_ACCURACY)
     return (
@@ -80,13 +86,19 @@ def approx_indicator_quantiles(spark: SparkSession, source: Source) -> DataFrame
 
 
 def approx_load_cardinalities(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct countries, series and observations of each run and of the whole history."""
+    """Estimate the distinct countries, series and observations of each run and of the whole history.
+
+    The row without a run is the whole history. The standard error is below 1%.
+    """
     keys = {"countries": ["country_iso3"], "indicators": ["indicator_code"], "observations": OBSERVATION_KEY}
     return approx_distinct_counts(read_table(spark, source, "raw_indicators"), "run_id", keys)
 
 
 def inflation_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each run's inflation figures per year in buckets of two points from 0 to 16 percent."""
+    """Count each run's inflation figures per year in buckets of two points from 0 to 16 percent.
+
+    Bucket 0 holds all that is below, bucket 9 all that is above, and missing values have a null bucket.
+    """
     return (
         read_table(spark, source, "raw_indicators")
         .where(F.col("indicator_code") == MEASURE_CODES["inflation"])
@@ -96,13 +108,19 @@ def inflation_histogram(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def panel_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List every observation that is expected of a listed country but has no value in the latest load."""
+    """List every observation that is expected of a listed country but has no value in the latest load.
+
+    The `reason` tells whether the source sent no row at all or only empty ones.
+    """
     project = Project.of(spark, source)
     return panel.missing_cells(INDICATORS.read(project), COUNTRIES.read(project), range(FIRST_YEAR, LAST_YEAR + 1))
 
 
 def nearest_capitals(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each country's peer on the map: the country whose capital is nearest to its own."""
+    """Find each country's peer on the map: the country whose capital is nearest to its own.
+
+    Countries without valid coordinates are left out. Ties go to the least code.
+    """
     on_globe = COUNTRIES.read(Project.of(spark, source)).where("abs(capital_lat) <= 90 AND abs(capital_lon) <= 180")
     capitals = one_row_per_country(on_globe, ["capital_lat", "capital_lon"])
     nearest = nearest_neighbours(capitals, "country_code", "capital_lat", "capital_lon")

@@ -25,12 +25,18 @@ def growth_model_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def growth_forecast_scoring(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the best model's prediction for every country-year, known outcome or not."""
+    """Publish the best model's prediction for every country-year, known outcome or not.
+
+    `split` tells whether the model was trained on a row, was judged on it, or truly forecasts it.
+    """
     return _publish_tournament(Project.of(spark, source), "growth_forecast_scoring")
 
 
 def growth_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish how much each feature matters to the best learned model."""
+    """Publish how much each feature matters to the best learned model.
+
+    A feature matters by how much worse the held-out year is predicted without it; the shares sum to 1.
+    """
     return _publish_tournament(Project.of(spark, source), "growth_feature_importance")
 
 

@@ -49,13 +49,19 @@ def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def snapshot_revisions(spark: SparkSession, source: Source) -> DataFrame:
-    """List the observations that the source added, withdrew or revised from each load to the next."""
+    """List the observations that the source added, withdrew or revised from each load to the next.
+
+    A value that is filled in or emptied counts as revised. The first load has nothing to differ from.
+    """
     changes = revisions(read_table(spark, source, "raw_indicators"), OBSERVATION_KEY, "value")
     return changes.withColumn("difference", F.col("new_value") - F.col("old_value"))
 
 
 def risk_scores_by_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every load as if it were the latest, beside the band that the load before gave."""
+    """Score every load as if it were the latest, beside the band that the load before gave.
+
+    This shows where revisions at the source, rather than events, moved a country to another band.
+    """
     raw = read_table(spark, source, "raw_indicators")
     scores = score_risk(panel_by_load(raw), within=["load_ts", "year"], keep=[])
     history = Window.partitionBy("country_code", "year").orderBy("load_ts")

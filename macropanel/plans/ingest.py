@@ -85,7 +85,10 @@ def pages_to_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def landed_page_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Show for each paged request whether all its pages arrived, before anything is loaded."""
+    """Show for each paged request whether all its pages arrived, before anything is loaded.
+
+    Pages that a header announces count as missing even if they were never tried.
+    """
     project = Project.of(spark, source)
     fetches = {kind: spread(project.table(f"{kind}_pages"), "fetch_id") for kind in ("country", "indicator")}
     return audit_requests(labelled("source", fetches), ["source", "run_id", "request_id"])

@@ -66,7 +66,10 @@ def weighted_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_models(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish and test all six models, and describe each as it was published."""
+    """Publish and test all six models, and describe each as it was published.
+
+    Failed tests are reported and block nothing. A stopped build is finished by running it again.
+    """
     project = Project.of(spark, source)
     models = publish_models(project)
     failed = check_models(project, models).groupBy("model").agg(F.expr("count_if(status = 'fail') AS failed_tests"))

@@ -33,7 +33,10 @@ def pivot_inflation_thresholds(spark: SparkSession, source: Source) -> DataFrame
 
 
 def pivot_discovered_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish each country's row counts for the most frequent series labels, and return that table's cells."""
+    """Publish each country's row counts for the most frequent series labels, and return that table's cells.
+
+    The columns of the published table `label_counts` depend on the data; the result's do not.
+    """
     project = Project.of(spark, source)
     latest = operators.latest_snapshot(project.table("raw_indicators"))
     labels = operators.column_values(latest, "indicator_name", where="indicator_name IS NOT NULL", limit=PIVOTED_LABELS)
@@ -74,7 +77,10 @@ def union_filtered(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def deduplicate_observations(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep one whole row per observation across all loads, the newest and then the greatest."""
+    """Keep one whole row per observation across all loads, the newest and then the greatest.
+
+    Unlike the latest load, this keeps withdrawn observations. A newer null beats an older number.
+    """
     newest_first = [F.desc_nulls_last("load_ts"), F.desc_nulls_last("value")]
     tie_breaks = [F.asc_nulls_last(name) for name in ("indicator_name", "country_name", "run_id")]
     raw = read_table(spark, source, "raw_indicators")
@@ -82,7 +88,10 @@ def deduplicate_observations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def select_all_except(spark: SparkSession, source: Source) -> DataFrame:
-    """Set each observation beside the name and classes that its run listed for the country."""
+    """Set each observation beside the name and classes that its run listed for the country.
+
+    The country's columns are renamed so that they clash with none. A country listed twice doubles its rows.
+    """
     project = Project.of(spark, source)
     observations, countries = project.table("raw_indicators"), project.table("raw_countries")
     keys = ["run_id", "country_iso3"]
@@ -106,7 +115,10 @@ def number_series(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def period_month_spine(spark: SparkSession, source: Source) -> DataFrame:
-    """Expand each income period into its months, so that it can be joined to monthly data."""
+    """Expand each income period into its months, so that it can be joined to monthly data.
+
+    Months are counted from the period's first day, and open periods run until `OPEN_PERIODS_END`.
+    """
     end = F.coalesce("valid_to", F.lit(OPEN_PERIODS_END).cast("date"))
     months = operators.expand_periods(read_table(spark, source, "income_periods"), "month", "valid_from", end)
     return months.select("period_id", "month_index", "date_month", "country_iso3", "income_level")

@@ -76,7 +76,8 @@ def test_medians_are_exact(table, rows):
 
 @pytest.mark.usefixtures("either_size")
 def test_percent_ranks_count_nulls_as_smaller(table, rows):
-    assert_same_rows(operators.percent_ranks(table, ["the group"], ["a.value"]), _percent_ranks(rows))
+    twice = operators.percent_ranks(table.selectExpr("*", "`a.value` AS copy"), ["the group"], ["a.value", "copy"])
+    assert_same_rows(twice, [(*row, row[-1]) for row in _percent_ranks(rows)])
 
 
 @pytest.mark.usefixtures("either_size")
