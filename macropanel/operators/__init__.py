@@ -13,8 +13,8 @@ from macropanel.operators.reshape import group_by_leading, pivot, pivot_columns,
 from macropanel.operators.series import date_spine, expand_periods, generate_series, repeat_rows
 from macropanel.operators.snapshots import (
     first_snapshot,
+    last_two_snapshots,
     latest_snapshot,
-    previous_snapshot,
     revisions,
     with_adjacent_loads,
 )
@@ -37,13 +37,13 @@ __all__ = [
     "group_by_leading",
     "join_skewed",
     "labelled",
+    "last_two_snapshots",
     "latest_snapshot",
     "merge_actions",
     "nearest_neighbours",
     "percent_ranks",
     "pivot",
     "pivot_columns",
-    "previous_snapshot",
     "repeat_rows",
     "revisions",
     "single_value",

@@ -16,21 +16,22 @@ from macropanel.operators.joins import join_skewed
 
 def latest_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the table's last load. A key that this load lacks is gone, whatever came before."""
-    return _snapshot(df, stamp, df.select(F.max(stamp).alias(stamp)))
+    return _load_at(df, stamp, df.select(F.max(F.unix_micros(stamp))).first()[0])
 
 
 def first_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the table's first load."""
-    return _snapshot(df, stamp, df.select(F.min(stamp).alias(stamp)))
+    return _load_at(df, stamp, df.select(F.min(F.unix_micros(stamp))).first()[0])
 
 
-def previous_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
-    """The rows of the load before the last; none if there is only one load."""
-    return _snapshot(df, stamp, df.select(stamp).distinct().orderBy(F.desc(stamp)).offset(1).limit(1))
+def last_two_snapshots(df: DataFrame, stamp: str = "load_ts") -> tuple[DataFrame, DataFrame]:
+    """The rows of the load before the last, which are none if there is only one, and those of the last."""
+    newest_first = df.select(F.unix_micros(stamp).alias("micros")).distinct().orderBy(F.desc("micros"))
+    latest, previous, *_ = [row.micros for row in newest_first.take(2)] + [None, None]
+    return _load_at(df, stamp, previous), _load_at(df, stamp, latest)
 
 
-def _snapshot(df: DataFrame, stamp: str, chosen: DataFrame) -> DataFrame:
-    (micros,) = chosen.select(F.unix_micros(stamp)).first() or (None,)
+def _load_at(df: DataFrame, stamp: str, micros: int | None) -> DataFrame:
     return df.where(F.col(stamp) == F.timestamp_micros(F.lit(micros).cast("bigint")))
 
 

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from macropanel import quality
 from macropanel.functions import utc_hour
 from macropanel.indicators import FIRST_YEAR, LAST_YEAR, MEASURE_CODES, OBSERVATION_KEY, TRACKED_CODES
-from macropanel.operators import first_snapshot, join_skewed, labelled, latest_snapshot, previous_snapshot, stack
+from macropanel.operators import first_snapshot, join_skewed, labelled, last_two_snapshots, latest_snapshot, stack
 from macropanel.project import Project, Source, read_table
-from macropanel.quality import Check, Rule, Suite, broken_rows
+from macropanel.quality import Check, ChecksFailed, Rule, Suite, broken_rows
 from macropanel.runtime import materialize
 from macropanel.sources.schemas import SCHEMAS
 
@@ -224,9 +224,9 @@ def check_equality_with_precision(spark: SparkSession, source: Source) -> DataFr
 def check_table_equality(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows in which the latest country list and the one before differ, and report the measure."""
     project = Project.of(spark, source)
-    countries = project.table("raw_countries")
-    rule = quality.Equality(previous_snapshot(countries), exclude_columns=["load_ts", "run_id"])
-    return _measured(project, "raw_countries", latest_snapshot(countries), "equals_previous_load", rule)
+    previous, latest = last_two_snapshots(project.table("raw_countries"))
+    rule = quality.Equality(previous, exclude_columns=["load_ts", "run_id"])
+    return _measured(project, "raw_countries", latest, "equals_previous_load", rule)
 
 
 def check_equal_rowcount(spark: SparkSession, source: Source) -> DataFrame:
@@ -245,9 +245,9 @@ def check_fewer_rows_than(spark: SparkSession, source: Source) -> DataFrame:
     All countries are returned; those with a `row_count_delta` above 0 fail.
     """
     project = Project.of(spark, source)
-    raw, is_filled = project.table("raw_indicators"), F.col("value").isNotNull()
-    rule = quality.FewerRowsThan(latest_snapshot(raw).where(is_filled), group_by=["country_iso3"])
-    return _measured(project, "raw_indicators", previous_snapshot(raw).where(is_filled), "coverage_grows", rule)
+    previous, latest = (load.where("value IS NOT NULL") for load in last_two_snapshots(project.table("raw_indicators")))
+    rule = quality.FewerRowsThan(latest, group_by=["country_iso3"])
+    return _measured(project, "raw_indicators", previous, "coverage_grows", rule)
 
 
 def check_column_set(spark: SparkSession, source: Source) -> DataFrame:
@@ -268,5 +268,7 @@ def _measured(project: Project, table: str, rows: DataFrame, name: str, rule: Ru
     """Store a rule's findings and return them; their measure is logged and added to the project's report."""
     check = Check(table, name, rule)
     suite = Suite("comparison", {table: rows}, [check], store=project.warehouse)
-    project.record(suite.run())
+    report = project.record(suite.run())
+    if report.outcomes[0].failures is None:
+        raise ChecksFailed(f"{table}.{name} could not be evaluated; the log tells why.")
     return project.warehouse.read(suite.findings_view(check))

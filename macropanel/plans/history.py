@@ -9,7 +9,7 @@ from macropanel.indicators import OBSERVATION_KEY
 from macropanel.models import refresh
 from macropanel.models.panel import panel_by_load
 from macropanel.models.risk import score_risk
-from macropanel.operators import latest_snapshot, previous_snapshot, revisions, stack, with_adjacent_loads
+from macropanel.operators import last_two_snapshots, revisions, stack, with_adjacent_loads
 from macropanel.project import Project, Source, read_table
 
 
@@ -83,7 +83,7 @@ def wide_refresh_merge(spark: SparkSession, source: Source) -> DataFrame:
     A warehouse that has no stored panel yet starts from that of the load before.
     """
     project = Project.of(spark, source)
-    warehouse, raw = project.warehouse, project.table("raw_indicators")
-    if not warehouse.has(refresh.TABLE):
-        warehouse.replace(refresh.TABLE, refresh.panel_of(previous_snapshot(raw)))
-    return refresh.merge_load(warehouse, latest_snapshot(raw))
+    previous, latest = last_two_snapshots(project.table("raw_indicators"))
+    if not project.warehouse.has(refresh.TABLE):
+        project.warehouse.replace(refresh.TABLE, refresh.panel_of(previous))
+    return refresh.merge_load(project.warehouse, latest)

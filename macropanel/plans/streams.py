@@ -17,7 +17,7 @@ from macropanel.streaming.runner import read_stream
 def stream_ingest_indicators(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
     """Stream observation pages into a raw indicator table, each page exactly once."""
     project = Project.of(spark, source)
-    table = PageIngest(project.warehouse, project.table("country_pages"), project.table("ingest_runs"))
+    table = PageIngest(project)
     table.start(read_stream(project, "indicator_pages"), every).awaitTermination()
     return project.warehouse.read(table.name)
 

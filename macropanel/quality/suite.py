@@ -122,7 +122,7 @@ class Suite:
         try:
             findings, measures = self._flag_rows(batch) if _counts_rows(batch[0]) else self._apply_rule(batch)
             verdicts = findings.agg(*map(_verdict, batch, measures)).first()
-        except PySparkException:
+        except (PySparkException, ValueError):
             if len(batch) > 1:
                 return reduce(or_, (self._evaluate([check]) for check in batch))
             log.exception("%s: cannot evaluate the check %s on %s", self.name, batch[0].name, batch[0].table)

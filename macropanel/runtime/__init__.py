@@ -2,7 +2,7 @@
 
 from macropanel.runtime.parallel import concurrently, side_by_side
 from macropanel.runtime.scratch import discard_materialized, fresh_folder, materialize, materialized
-from macropanel.runtime.session import build_session, small_frame
+from macropanel.runtime.session import build_session, overridden, small_frame
 from macropanel.runtime.sizing import is_small, materialize_if_large, shuffle_partitions, spread
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "materialize",
     "materialize_if_large",
     "materialized",
+    "overridden",
     "shuffle_partitions",
     "side_by_side",
     "small_frame",

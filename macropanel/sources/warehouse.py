@@ -9,6 +9,7 @@ using them; `Warehouse.replaced_builds` lists them. A table has one writer at a
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class Warehouse:
         self.location = absolute(spark, location)
         self.database = database or f"macropanel_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {sql_string(self.location)}")
+        if database and absolute(spark, unquote(spark.catalog.getDatabase(database).locationUri)) != self.location:
+            raise ValueError(f"The database {database} belongs to another location than {self.location}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -85,7 +88,7 @@ class Warehouse:
         return "view" if self.spark.catalog.getTable(self.sql_name(name)).tableType == "VIEW" else "table"
 
     def replaced_builds(self) -> list[str]:
-        """The folders of all builds but each table's newest. Nothing that is published reads them."""
+        """The folders of all builds but each table's newest. After a job has finished, nothing refers to them."""
         tables = (NumberedWrites(self.spark, root) for root in matching(self.spark, self.location, "*"))
         return [folder for builds in tables for folder in list(builds.finished().values())[:-1]]
 

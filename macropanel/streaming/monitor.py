@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.indicators import FIRST_YEAR, TRACKED_CODES
+from macropanel.runtime import overridden
 from macropanel.sources.warehouse import Warehouse
 from macropanel.streaming.runner import start
 
 TABLE = "load_monitor"
 
+# The state is one row per run and year, and each of its partitions writes files in every batch.
+STATE_PARTITIONS = 4
+
 
 def load_health(raw: DataFrame) -> DataFrame:
     """Per run and year, how many rows came, how many are filled or of untracked series, and a status."""
@@ -28,11 +32,7 @@ def load_health(raw: DataFrame) -> DataFrame:
 
 
 def start_monitor(raw: DataFrame, warehouse: Warehouse, name: str = TABLE, every: str | None = None) -> StreamingQuery:
-    """Replace the monitor table after every batch.
-
-    The stream's state is one row per run and year. Spark keeps a state store for each shuffle
-    partition, so give this stream a session with only a few.
-    """
+    """Replace the monitor table after every batch."""
     health = load_health(raw)
     if not warehouse.has(name):
         warehouse.attach(name, f"{warehouse.location}/{name}/empty", health.schema)
@@ -40,4 +40,6 @@ def start_monitor(raw: DataFrame, warehouse: Warehouse, name: str = TABLE, every
     def publish(rows: DataFrame, _batch_id: int) -> None:
         warehouse.replace(name, rows)
 
-    return start(health, publish, warehouse, name, every=every, mode="complete")
+    # A stream keeps the settings that it was started with.
+    with overridden(raw.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        return start(health, publish, warehouse, name, every=every, mode="complete")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.ingest.rows import COUNTRY_ENTRY, INDICATOR_ENTRY, indicator_rows, known_countries
+from macropanel.ingest.runs import of_runs
+from macropanel.project import Project
 from macropanel.runtime import materialize, materialized, side_by_side
 from macropanel.sources.pages import PAGE_KEY, tried_pages
 from macropanel.sources.schemas import SCHEMAS
-from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
+from macropanel.sources.warehouse import AppendOnlyTable
 from macropanel.streaming.runner import start
 
 TABLE = "streamed_raw_indicators"
@@ -23,13 +25,16 @@ class PageIngest:
     rewrite rows, a batch appends three things: its rows, tagged with their fetch; a receipt for
     each of its pages; and the fetches that it shows to be outranked. The published table is the
     rows less those of the few outranked fetches, and the stream itself holds no state.
+
+    A run must be listed, and its country pages must have landed, before its first observation page.
     """
 
-    def __init__(self, warehouse: Warehouse, country_fetches: DataFrame, runs: DataFrame, name: str = TABLE):
+    def __init__(self, project: Project, name: str = TABLE):
         self.name = name
-        self._warehouse = warehouse
-        self._runs = runs
-        self._countries = materialize(known_countries(tried_pages(country_fetches, COUNTRY_ENTRY)))
+        self._project = project
+        self._warehouse = warehouse = project.warehouse
+        self._countries: DataFrame | None = None
+        self._runs_of_countries: set[str] = set()
         self._rows = AppendOnlyTable(warehouse, f"{name}_rows", f"{SCHEMAS['raw_indicators']}, fetch_id bigint")
         self._receipts = AppendOnlyTable(
             warehouse, f"{name}_receipts", "run_id string, request_id bigint, page_no int, fetch_id bigint"
@@ -42,7 +47,7 @@ class PageIngest:
         with materialized(tried_pages(fetches, INDICATOR_ENTRY).where("fetch_id IS NOT NULL")) as pages:
             side_by_side(
                 self._warehouse.spark,
-                lambda: self._rows.append(indicator_rows(pages, self._runs, self._countries), batch_id),
+                lambda: self._rows.append(self._observations(pages), batch_id),
                 lambda: self._outranked.append(self._outranked_fetches(pages, batch_id), batch_id),
             )
             self._receipts.append(pages, batch_id)
@@ -52,6 +57,16 @@ class PageIngest:
         """Feed the table from a stream of fetches."""
         return start(fetches, self.add_batch, self._warehouse, self.name, every=every)
 
+    def _observations(self, pages: DataFrame) -> DataFrame:
+        """The rows on the pages. The country lists are parsed anew only when another run turns up."""
+        runs = self._project.table("ingest_runs")
+        present = runs.join(pages.select("run_id").distinct(), "run_id", "left_semi")
+        run_ids = {run.run_id for run in present.collect()}
+        if self._countries is None or not run_ids <= self._runs_of_countries:
+            country_pages = tried_pages(of_runs(self._project.table("country_pages"), run_ids), COUNTRY_ENTRY)
+            self._countries, self._runs_of_countries = materialize(known_countries(country_pages)), run_ids
+        return indicator_rows(pages, runs, self._countries)
+
     def _outranked_fetches(self, pages: DataFrame, batch_id: int) -> DataFrame:
         """For each page that had arrived before, the later of its new fetch and the one that counted."""
         earlier = self._receipts.read(up_to=batch_id - 1).withColumnRenamed("fetch_id", "earlier_id")

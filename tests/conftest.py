@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from macropanel.runtime import build_session
+from macropanel.runtime import build_session, overridden
 from macropanel.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_rows
-from tests.support.tables import settings, write_tables
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def large_data(spark):
     """Makes every operator take its way for large data, in which nothing counts as small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

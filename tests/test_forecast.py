@@ -14,8 +14,8 @@ from macropanel.indicators import FEATURES, TARGET
 from macropanel.plans import forecasts
 from macropanel.plans.models_sql import GROWTH_TARGETS
 from macropanel.project import Project
-from macropanel.runtime import small_frame
-from tests.support.tables import assert_same_rows, run_sql, settings
+from macropanel.runtime import overridden, small_frame
+from tests.support.tables import assert_same_rows, run_sql
 
 
 def _rmse(errors) -> float:
@@ -56,7 +56,7 @@ def test_the_winner_clearly_beats_the_training_mean_on_the_held_out_year(publish
 
 
 def test_the_ranking_is_the_same_under_another_partitioning(spark, published, large_dir):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         again = forecasts.growth_model_leaderboard(spark, large_dir)
     assert_same_rows(again, published("model_leaderboard").itertuples(index=False))
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel import operators
-from macropanel.runtime import small_frame
-from tests.support.tables import assert_same_rows, settings
+from macropanel.runtime import overridden, small_frame
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(facts, lookup, how):
 
 @pytest.mark.usefixtures("large_data")
 def test_a_hot_key_is_joined_by_many_tasks(spark, facts, lookup):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = operators.join_skewed(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks[7] >= 4

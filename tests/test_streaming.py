@@ -56,11 +56,23 @@ def test_the_first_good_fetch_of_a_page_counts_whenever_it_lands(spark, warehous
         landed = fetch(fetch_id, "new", [entry("AAA", 2024, "inflation", fetch_id)] * 2, status=status)
         write_file(Path(folder, "indicator_pages.parquet", f"{fetch_id}.parquet"), "indicator_pages", [landed])
     project = Project(spark, folder, warehouse)
-    table = pages.PageIngest(warehouse, project.table("country_pages"), project.table("ingest_runs"))
+    table = pages.PageIngest(project)
     table.start(read_stream(project, "indicator_pages", files_per_batch=1)).awaitTermination()
     assert_same_rows(warehouse.read(table.name), [observation("AAA", 2024, "inflation", 3.0, "new")] * 2)
 
 
+def test_a_running_stream_takes_in_a_run_that_started_after_it(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "data")
+    table = pages.PageIngest(Project(spark, folder, warehouse))
+    for batch_id, (run_id, country) in enumerate([("mid", "AAA"), ("new", "BBB")]):
+        started = {"ingest_runs": run(run_id), "country_pages": fetch(batch_id, run_id, [{"id": country}])}
+        for name, row in started.items():
+            write_file(Path(folder, f"{name}.parquet", f"{run_id}.parquet"), name, [row])
+        landed = fetch(batch_id, run_id, [entry(code, 2024, "inflation", 1.0) for code in ("AAA", "BBB")])
+        table.add_batch(small_frame(spark, [landed], SCHEMAS["indicator_pages"]), batch_id)
+    assert rows_of(warehouse.read(table.name).select("run_id", "country_iso3")) == [("mid", "AAA"), ("new", "BBB")]
+
+
 @pytest.mark.parametrize("fold_at_share", [0, 100], ids=["always folding", "never folding"])
 def test_late_and_replayed_rows_never_overwrite_a_newer_value(spark, warehouse, monkeypatch, fold_at_share):
     monkeypatch.setattr(latest_values, "FOLD_AT_SHARE", fold_at_share)

@@ -3,6 +3,8 @@
 import pytest
 
 from macropanel import quality
+from macropanel.plans.checks import check_equal_rowcount
+from macropanel.project import Project
 from macropanel.quality import Check, ChecksFailed, Suite, declared_suite
 from macropanel.quality.declared import RULES
 from macropanel.runtime import small_frame
@@ -48,12 +50,22 @@ def test_a_check_that_cannot_be_evaluated_stops_no_other(table):
     checks = [
         Check("t", "unknown_column", quality.NotNull("missing")),
         Check("t", "fails_midway", quality.ExpressionIsTrue("int(note) > 0")),
+        Check("t", "unlike_tables", quality.Equality(table.drop("note"))),
         Check("t", "sound", quality.NotNull("id")),
     ]
-    expected = {"unknown_column": (None, "error"), "fails_midway": (None, "error"), "sound": (0, "pass")}
+    expected = {check.name: (None, "error") for check in checks} | {"sound": (0, "pass")}
     assert _outcomes(Suite("s", {"t": table}, checks)) == expected
 
 
+def test_a_comparison_that_cannot_be_evaluated_does_not_return_older_findings(spark, awkward_dir, monkeypatch):
+    project = Project(spark, awkward_dir)
+    found = check_equal_rowcount(spark, project)
+    assert project.report.outcomes[0].failures == found.groupBy().sum("diff_count").first()[0] > 0
+    monkeypatch.setattr(quality.EqualRowCount, "findings", lambda _, rows: rows.select("dropped_column"))
+    with pytest.raises(ChecksFailed, match="could not be evaluated"):
+        check_equal_rowcount(spark, project)
+
+
 def test_only_errors_stop_the_caller(table):
     Suite("s", {"t": table}, [Check("t", "mild", quality.NotNull("note"), severity="warn")]).run().raise_on_error()
     with pytest.raises(ChecksFailed, match="t.grave"):

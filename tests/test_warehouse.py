@@ -6,12 +6,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from macropanel.runtime import discard_materialized, is_small, materialize, materialized, small_frame
+from macropanel.runtime import discard_materialized, is_small, materialize, materialized, overridden, small_frame
 from macropanel.runtime.scratch import shared_folder
 from macropanel.sources.discovery import find_tables, find_tables_by_prefix
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 from tests.support.stops import reopened, stopped_while_writing
-from tests.support.tables import rows_of, settings
+from tests.support.tables import rows_of
 
 
 def _folder_of(table) -> Path:
@@ -24,6 +24,12 @@ def test_a_warehouse_needs_a_location(spark, location):
         Warehouse(spark, location)
 
 
+def test_two_locations_cannot_share_a_database(spark, warehouse, tmp_path):
+    Warehouse(spark, f"{warehouse.location}/", warehouse.database)
+    with pytest.raises(ValueError, match="another location"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_a_build_replaces_rows_and_columns_but_spares_running_readers(spark, warehouse):
     first = warehouse.replace("numbers", spark.range(2))
     warehouse.replace("numbers", spark.range(5, 6))
@@ -103,6 +109,6 @@ def test_only_intermediate_results_are_discarded(spark):
 def test_a_cluster_gets_no_local_scratch_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": ""}), pytest.raises(RuntimeError, match="all executors share"):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": ""}), pytest.raises(RuntimeError, match="all executors share"):
             shared_folder(spark)
