@@ -53,11 +53,15 @@ def with_unknown_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) ->
 def _by_membership(facts: DataFrame, known: DataFrame, keys: list[str], how: JoinType, opposite: JoinType) -> DataFrame:
     """If the known keys are too many to broadcast, the unknown ones rarely are; so join with those."""
     keyed = facts.dropna(subset=[quote(key) for key in keys])
-    known_keys = known.select(*as_columns(keys)).distinct()
+    columns = as_columns(keys)
+    known_keys = known.select(*columns).distinct()
     if is_small(known_keys):
         return keyed.join(known_keys, keys, how)
-    unknown_keys = keyed.select(*as_columns(keys)).distinct().join(known_keys, keys, "left_anti")
-    return join_skewed(keyed, materialize(unknown_keys), keys, opposite)
+
+    # Spark would move an anti join ahead of the facts' aggregation, and so shuffle every row of a hot key.
+    sightings = keyed.select(*columns, F.lit(False).alias("_is_known")).union(known.select(*columns, F.lit(True)))
+    unknown_keys = sightings.groupBy(*columns).agg(F.bool_or("_is_known").alias("_is_known")).where("NOT _is_known")
+    return join_skewed(keyed, materialize(unknown_keys.select(*columns)), keys, opposite)
 
 
 def _hot_hashes(facts: DataFrame, key_hash: Column, min_share: float) -> list[int]:

@@ -15,7 +15,8 @@ from macropanel.plans import forecasts
 from macropanel.plans.models_sql import GROWTH_TARGETS
 from macropanel.project import Project
 from macropanel.runtime import overridden, small_frame
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.rows import observation
+from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 
 def _rmse(errors) -> float:
@@ -105,6 +106,35 @@ def test_the_backtest_replays_every_year_but_the_first(spark, large_dir, labelle
     assert years[-1].model_rmse <= 0.8 * years[-1].mean_rmse
 
 
+@pytest.fixture(scope="module")
+def persistent_growth_dir(tmp_path_factory):
+    """Countries whose growth carries over from year to year, with gaps, repeats and wild inflation figures."""
+    random, rows = Random(7), [observation(code, 2024, "inflation", None) for code in ("blank", "blank too")]
+    for country in map(str, range(150)):
+        growth = random.gauss(2, 3)
+        for year in range(2020, 2025):
+            growth = 0.9 * growth + random.gauss(0.2, 0.5)
+            reported = None if random.random() < 0.05 else growth
+            rows += [observation(country, year, "gdp_pc_growth", reported)] * random.choice([1, 1, 3])
+            rows.append(observation(country, year, "inflation", random.choice([None, 1e9, *range(20)])))
+    return write_tables(tmp_path_factory.mktemp("growth"), raw_indicators=rows)
+
+
+def test_a_known_law_is_learned_despite_odd_rows(spark, persistent_growth_dir):
+    scoring = forecasts.growth_forecast_scoring(spark, persistent_growth_dir).toArrow().to_pandas()
+    train, held_out = (scoring[scoring.split == split] for split in ("train", "validation"))
+    assert len(scoring) == 150 * 5 + 2
+    assert _rmse(held_out.residual) < 0.5 * _rmse(held_out.actual - train.actual.mean())
+    first_blank, second_blank = scoring.prediction[scoring.country_code.str.startswith("blank")]
+    assert first_blank == second_blank
+
+
+def test_importance_goes_to_the_cause_and_never_to_an_empty_feature(spark, persistent_growth_dir):
+    ranked = forecasts.growth_feature_importance(spark, persistent_growth_dir).orderBy("position").collect()
+    assert ranked[0].feature == "gdp_pc_growth"
+    assert {row.importance for row in ranked if row.filled_rows == 0} == {0}
+
+
 def _dataset(spark, rows) -> Dataset:
     """Rows of year, growth and target, with all other features missing."""
     schema = f"country_code int, year bigint, {' double, '.join(FEATURES)} double, {TARGET} double"

@@ -1,14 +1,16 @@
 """Joins with hot keys, and nearest neighbours, against the plain way of computing them."""
 
 import math
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from macropanel import operators
+from macropanel.operators import joins
 from macropanel.runtime import overridden, small_frame
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -50,6 +52,15 @@ def test_known_and_unknown_keys_split_the_rows_that_have_a_key(facts, lookup, kn
     assert_same_rows(operators.with_unknown_key(facts, lookup, ["key"]), facts.dropna().join(lookup, "key", "anti"))
 
 
+@pytest.mark.usefixtures("large_data")
+def test_unknown_keys_are_found_without_shuffling_a_row_per_fact(facts, lookup, monkeypatch):
+    stored = []
+    monkeypatch.setattr(joins, "materialize", lambda keys: stored.append(keys) or keys)
+    operators.with_unknown_key(facts, lookup, ["key"])
+    below_shuffles = re.findall(r"Exchange .*\n\W*(\w+)", plan_of(stored[0]))
+    assert below_shuffles == ["HashAggregate"]
+
+
 def _kilometres(lat1, lon1, lat2, lon2):
     half_sines = [math.sin(math.radians(difference) / 2) ** 2 for difference in (lat2 - lat1, lon2 - lon1)]
     haversine = half_sines[0] + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * half_sines[1]
