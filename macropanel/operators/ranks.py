@@ -23,30 +23,48 @@ def with_rows_before(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     return positioned_by_slices(df, partition_by, order_by)
 
 
+def positioned_by_slices(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """`with_rows_before` for large input: a row's rank in its piece, plus the sizes of all earlier pieces.
+
+    The rows that equal a cut all tie, so they need not meet in one task and are salted.
+    """
+    pieces = _in_pieces(df, partition_by, order_by)
+    return _positioned_by_window(pieces, [*partition_by, "_piece", "_salt"], order_by).selectExpr(
+        *map(quote, df.columns),
+        "coalesce(_start, 0) + rows_before AS rows_before",
+        "coalesce(_total, group_rows) AS group_rows",
+    )
+
+
 def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
     """The `median` of each group's non-null values; groups without any are left out.
 
-    Of a group that spans several slices, only those that hold its middle are shuffled and sorted.
+    Of a group that was cut, only the distinct values of the pieces that hold its middle are shuffled.
     """
-    values = df.select(*as_columns([*partition_by, value])).where(as_column(value).isNotNull())
-    holds_middle = "_start <= _total div 2 AND _start + _size > (_total - 1) div 2"
-    lower = F.max(F.when(F.expr("rows_before <= (group_rows - 1) div 2"), as_column(value)))
-    upper = F.max(F.when(F.expr("rows_before <= group_rows div 2"), as_column(value)))
-    return (
-        positioned_by_slices(values, partition_by, [value], only_pieces=holds_middle)
-        .groupBy(*as_columns(partition_by))
-        .agg((lower / 2 + upper / 2).alias("median"))
+    group, number = as_columns(partition_by), as_column(value)
+    pieces = _in_pieces(df.select(*group, number).where(number.isNotNull()), partition_by, [value])
+    candidates = (
+        pieces.where("_piece IS NULL OR (_start <= _total div 2 AND _start + _size > (_total - 1) div 2)")
+        .groupBy(*group, "_piece", "_start", "_total", number)
+        .agg(F.count("*").alias("_times"))
+    )
+    piece = Window.partitionBy(*group, "_piece")
+    placed = candidates.withColumns(
+        {
+            "_before": F.zeroifnull("_start") + F.sum("_times").over(piece.orderBy(number)) - F.col("_times"),
+            "_total": F.coalesce("_total", F.sum("_times").over(piece)),
+        }
     )
+    lower = F.max(F.when(F.expr("_before <= (_total - 1) div 2"), number))
+    upper = F.max(F.when(F.expr("_before <= _total div 2"), number))
+    return placed.groupBy(*group).agg((lower / 2 + upper / 2).alias("median"))
 
 
-def positioned_by_slices(
-    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], only_pieces: str = "true"
-) -> DataFrame:
-    """`with_rows_before` for large input: a row's rank in its piece, plus the sizes of all earlier pieces.
+def _in_pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Adds each row's `_piece`, its `_start` and `_size`, and the group's `_total`; all null if it is not cut.
 
     A slice has two pieces, the rows below its cut and those that equal it. A value frequent enough
-    to overload a task is all but sure to be a cut; its rows tie, so they need not meet and are salted.
-    Pieces whose `_start`, `_size` and group `_total` fail the condition `only_pieces` are left out.
+    to overload a task is all but sure to be a cut, and so gets a piece to itself.
     """
     pieces = cut_into_slices(df, partition_by, order_by).rows.selectExpr("*", "2 * _slice + int(_salt > 0) AS _piece")
     sizes = pieces.where("_piece IS NOT NULL").groupBy("_group", "_piece").agg(F.count("*").alias("_size"))
@@ -56,12 +74,7 @@ def positioned_by_slices(
         "sum(_size) OVER (PARTITION BY _group) AS _total",
     )
     # With at most three pieces per cut, the extents are as safe to broadcast as the cuts.
-    located = pieces.join(F.broadcast(extents), ["_group", "_piece"], "left").where(f"_piece IS NULL OR {only_pieces}")
-    return _positioned_by_window(located, [*partition_by, "_piece", "_salt"], order_by).selectExpr(
-        *map(quote, df.columns),
-        "coalesce(_start, 0) + rows_before AS rows_before",
-        "coalesce(_total, group_rows) AS group_rows",
-    )
+    return pieces.join(F.broadcast(extents), ["_group", "_piece"], "left")
 
 
 def _positioned_by_window(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -74,6 +74,11 @@ def test_medians_are_exact(table, rows):
     assert_same_rows(operators.exact_median(table, ["the group"], "a.value"), expected)
 
 
+def test_the_median_of_a_whole_table_may_lie_between_two_hot_values(spark):
+    table = spark.range(4000).selectExpr("double(id % 2) AS value")
+    assert rows_of(operators.exact_median(table, [], "value")) == [(0.5,)]
+
+
 @pytest.mark.usefixtures("either_size")
 def test_percent_ranks_count_nulls_as_smaller(table, rows):
     twice = operators.percent_ranks(table.selectExpr("*", "`a.value` AS copy"), ["the group"], ["a.value", "copy"])
