@@ -26,10 +26,13 @@ SLICES_PER_TASK = 16
 MAX_SLICES = 100_000
 MIN_ROWS_PER_SLICE = 16
 
+# A key that is drawn again this many times fills about a quarter of a task by itself.
+HOT_REPEATS = SLICES_PER_TASK // 4
+
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows that know their slice, and whether some key is so frequent that it was drawn twice.
+    """Rows that know their slice, and whether some keys are frequent enough to need care.
 
     The rows have these further columns:
 
@@ -56,7 +59,7 @@ def cut_into_slices(
         df.sample(min(wanted / max(df.count(), 1), 1 / MIN_ROWS_PER_SLICE), seed=0)
         .groupBy(*as_columns(partition_by))
         .agg(F.sort_array(F.collect_set(key), asc=not descending).alias("_cuts"), F.count("*").alias("_draws"))
-        .select(group.alias("_group"), "_cuts", "_draws", F.expr("_draws > size(_cuts) AS _is_hot"))
+        .select(group.alias("_group"), "_cuts", "_draws", F.expr("_draws - size(_cuts) AS _repeats"))
     )
     # Fetching the cuts fixes them, so that every pass over the rows and every retry sees the same.
     drawn = draw.toArrow()
@@ -68,6 +71,7 @@ def cut_into_slices(
         "* EXCEPT (_cuts, _key, _at)",
         "if(_cuts IS NULL, NULL, _at) AS _slice",
         "get(_cuts, _at - 1) AS _cut_before",
+        # Spark moves no filter past the partition id, which keeps it from copying the search into filters.
         "if(_key <=> get(_cuts, _at), spark_partition_id() + 1, 0) AS _salt",
     )
-    return Sliced(rows, any(drawn["_is_hot"].to_pylist()))
+    return Sliced(rows, max(drawn["_repeats"].to_pylist(), default=0) >= HOT_REPEATS)
