@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from macropanel.functions.names import ColumnOrName, as_columns
 
@@ -38,3 +39,12 @@ def group_key(group_by: Sequence[ColumnOrName]) -> Column:
     """One value to join a group's rows on, even if the grouping columns are null or there are none."""
     # A lone group gets a key that Spark cannot see to be constant, so that its join stays a hash join.
     return F.struct(*as_columns(group_by)) if group_by else F.spark_partition_id() >= 0
+
+
+def row_salt(df: DataFrame) -> Column:
+    """A number that deals out the rows of a hot key, whether they differ or come from different partitions.
+
+    Unlike a random number, it is the same when a task is retried.
+    """
+    plain = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
+    return F.xxhash64(F.spark_partition_id(), *as_columns(plain))

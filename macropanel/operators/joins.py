@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.keys import row_salt
 from macropanel.functions.names import as_column, as_columns, quote
-from macropanel.runtime import is_small, materialize, shuffle_partitions
+from macropanel.runtime import is_small, materialize, shuffle_partitions, small_frame
 
 SAMPLED_SHARE = 0.01
-MAX_HOT_KEYS = 1_000
+MIN_SIGHTINGS = 2
+PARTS_PER_TASK = 4
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -21,8 +24,8 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     """The same rows as `facts.join(lookup, keys, how)`, without sending a hot key to one task.
 
     A small lookup is left to Spark, which broadcasts it and does not shuffle `facts` at all.
-    Otherwise a sample of `facts` finds the hot keys. Their facts are dealt out over all tasks, and
-    their lookup rows are copied to each; all other keys join as usual.
+    Otherwise a sample of `facts` finds the hot keys. Their facts are dealt into parts, as many as
+    their share needs, and their lookup rows are copied to each; all other keys join as usual.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return copies of unmatched lookup rows.")
@@ -32,11 +35,15 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
 
     common = facts.select(*as_columns(keys)).union(lookup.select(*as_columns(keys))).schema
     key_hash = F.xxhash64(*(as_column(field.name).cast(field.dataType) for field in common))
-    tasks = shuffle_partitions(facts.sparkSession)
-    is_hot = key_hash.isin(_hot_hashes(facts, key_hash, min_share=0.25 / tasks))
-    # Unlike a random number, the number of its input partition is the same when a task is retried.
-    dealt = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    hot = _hot_keys(facts, key_hash)
+    if not hot:
+        return facts.join(lookup, keys, how)
+
+    salts = F.broadcast(small_frame(facts.sparkSession, hot.items(), "_hash bigint, _salts int"))
+    dealt, copied = (side.join(salts, key_hash == F.col("_hash"), "left") for side in (facts, lookup))
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = dealt.withColumn("_salt", F.pmod(row_salt(facts), count).cast("int")).drop(*salts.columns)
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop(*salts.columns)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -64,9 +71,14 @@ def _by_membership(facts: DataFrame, known: DataFrame, keys: list[str], how: Joi
     return join_skewed(keyed, materialize(unknown_keys.select(*columns)), keys, opposite)
 
 
-def _hot_hashes(facts: DataFrame, key_hash: Column, min_share: float) -> list[int]:
-    """The hashes of the most frequent keys. A key that is missed is only joined less evenly."""
-    counts = facts.sample(SAMPLED_SHARE, seed=0).select(key_hash.alias("hash")).rollup("hash").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Into how many parts to deal each key, by its hash, that would fill more than a part of a task.
+
+    There are fewer such keys than `PARTS_PER_TASK` times the tasks. A key that the sample misses is
+    only joined less evenly.
+    """
+    parts = PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    counts = facts.select(key_hash.alias("hash")).sample(SAMPLED_SHARE, seed=0).rollup("hash").count()
+    frequent = dict(counts.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count")).limit(parts + 1).collect())
     total = frequent.pop(None, 0)
-    return [hashed for hashed, rows in frequent.items() if rows >= total * min_share]
+    return {hashed: math.ceil(parts * rows / total) for hashed, rows in frequent.items() if parts * rows > total}
