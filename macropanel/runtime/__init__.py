@@ -1,11 +1,19 @@
 """What jobs need around Spark: a session, shared scratch space, size checks and concurrent actions."""
 
 from macropanel.runtime.parallel import concurrently, side_by_side
-from macropanel.runtime.scratch import discard_materialized, fresh_folder, materialize, materialized
+from macropanel.runtime.scratch import (
+    Store,
+    discard_materialized,
+    fresh_folder,
+    materialize,
+    materialized,
+    temporary_tables,
+)
 from macropanel.runtime.session import build_session, overridden, small_frame
 from macropanel.runtime.sizing import is_small, materialize_if_large, shuffle_partitions, spread
 
 __all__ = [
+    "Store",
     "build_session",
     "concurrently",
     "discard_materialized",
@@ -19,4 +27,5 @@ __all__ = [
     "side_by_side",
     "small_frame",
     "spread",
+    "temporary_tables",
 ]

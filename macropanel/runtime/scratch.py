@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.runtime.files import locate
+from macropanel.runtime.session import overridden
+
+Store = Callable[[DataFrame], DataFrame]
 
 # The folders that this process wrote intermediate results to. No other folder is ever removed.
 _own_folders: set[str] = set()
@@ -54,6 +57,16 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         _discard(df.sparkSession, folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps of a long computation, which keeps their use of disk from adding up.
+
+    The shuffle files of a step go as soon as its table is written, and the tables when the block ends.
+    """
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}), ExitStack() as tables:
+        yield lambda df: tables.enter_context(materialized(df))
+
+
 def discard_materialized(spark: SparkSession) -> None:
     """Remove all that this process has materialized. Call it when no job's result is needed any more."""
     for folder in list(_own_folders):
