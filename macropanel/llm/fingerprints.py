@@ -89,7 +89,8 @@ def _digest_words(digest: Column) -> Column:
 
 def _digest_byte(words: Column, lane: Column) -> Column:
     word = F.get(words, (lane / _LANES_PER_WORD).cast("int"))
-    return F.call_function("shiftright", word, 8 * (lane % _LANES_PER_WORD)).bitwiseAND(255)
+    bytes_after = _LANES_PER_WORD - 1 - lane % _LANES_PER_WORD
+    return F.call_function("shiftright", word, 8 * bytes_after).bitwiseAND(255)
 
 
 def _wrapped(value: Column) -> Column:
