@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# Python refuses to read a number of thousands of digits, and eight are beyond every code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -58,7 +61,7 @@ class Element:
 def parse_body(html: str) -> Element:
     """The whole page under one `body` element, whether or not it has, or closes, such a tag."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.open[0]
 
