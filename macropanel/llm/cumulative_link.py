@@ -6,15 +6,15 @@ can only fall (McCullagh, "Regression Models for Ordinal Data", 1980).
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
-from macropanel.llm.text_features import Features
-
-MAX_STEPS = 400
+MAX_STEPS = 60
 TOLERANCE = 1e-4
-MIN_THRESHOLD_GAP = 1e-3
+ROWS_PER_PRODUCT = 2_048
+# The absolute penalty is rounded off within this distance of 0, so that it has a curvature.
+SMOOTHING = 0.3
+# An example that lies far inside its grade bends the loss by less than this, and is left out of the curvature.
+FLAT = 1e-6
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -22,64 +22,76 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit(features: Features, levels: np.ndarray, width: int, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
-    """The `width` weights and the thresholds of greatest likelihood, under an elastic-net penalty on the weights.
+def fit(matrix: np.ndarray, levels: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and thresholds of greatest likelihood under an elastic-net penalty, by damped Newton steps.
 
-    `levels` numbers the grades of the texts from 0, without a gap.
+    `matrix` has a row for each example, and `levels` numbers their grades from 0, without a gap.
     """
-    count = levels.max()
-
-    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, edges = parameters[:width], np.concatenate([[-np.inf], parameters[width:], [np.inf]])
-        scores = np.bincount(features.texts, features.values * weights[features.keys], len(levels))
-        lower, upper = edges[levels] - scores, edges[levels + 1] - scores
-        # sigmoid(upper) - sigmoid(lower), as a product of three factors that keeps its precision.
-        between = -np.expm1(lower - upper)
-        loss = np.sum(np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(between))
-        by_lower, by_upper = _sigmoid(lower) + 1 / between - 1, _sigmoid(upper) - 1 / between
-        by_weight = np.bincount(features.keys, features.values * -(by_lower + by_upper)[features.texts], width)
-        by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
-        return loss + l2 * weights @ weights / 2, np.append(by_weight + l2 * weights, by_threshold)
-
-    def constrain(parameters: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        weights, gaps = parameters[:width], MIN_THRESHOLD_GAP * np.arange(count)
-        shrunk = np.sign(weights) * np.maximum(np.abs(weights) - l1 * steps[:width], 0)
-        return np.append(shrunk, np.maximum.accumulate(parameters[width:] - gaps) + gaps)
-
+    objective, width = _Objective(matrix, levels, l1, l2), matrix.shape[1]
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    start = np.append(np.zeros(width), np.log(shares / (1 - shares)))
-    # A feature's step is the shorter, the more of it and of its company there is.
-    company = np.bincount(features.texts, features.values, len(levels)) + 1
-    by_feature = np.bincount(features.keys, features.values * company[features.texts], width)
-    curvatures = np.append(by_feature + l2, np.full(count, company.sum()))
-    best = _minimise(loss_and_gradient, constrain, start, curvatures)
-    return best[:width], best[width:]
-
-
-def _minimise(
-    loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    constrain: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    start: np.ndarray,
-    curvatures: np.ndarray,
-) -> np.ndarray:
-    """Accelerated proximal gradient descent, which finds its own step and drops its momentum when it overshoots."""
-    current, ahead, scale, streak = start, start, 1.0, 0
+    parameters = np.append(np.zeros(width), np.log(shares / (1 - shares)))
+    loss = objective.loss(parameters)
     for _ in range(MAX_STEPS):
-        loss, gradient = loss_and_gradient(ahead)
-        scale *= 1.2
-        while True:
-            steps = scale / curvatures
-            moved = constrain(ahead - steps * gradient, steps)
-            move = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + move @ (gradient + move / steps / 2) + 1e-9:
-                break
-            scale /= 2
-        progress, current = moved - current, moved
-        if np.abs(progress).max(initial=0) < TOLERANCE:
+        gradient, curvature = objective.derivatives(parameters)
+        step = np.linalg.solve(curvature, gradient)
+        if gradient @ step < TOLERANCE * min(loss, 100):
             break
-        streak = streak + 1 if (move / steps) @ progress > 0 else 0
-        ahead = constrain(moved + streak / (streak + 3) * progress, 0 * steps)
-    return current
+        while (lowered := objective.loss(parameters - step)) > loss:
+            step /= 2
+        parameters, loss = parameters - step, lowered
+    return parameters[:width], parameters[width:]
+
+
+class _Objective:
+    """The penalised negative log-likelihood of the parameters, which are the weights followed by the thresholds.
+
+    The probability of a grade is sigmoid(upper) - sigmoid(lower), where these are the thresholds around
+    it less the score. It is written as sigmoid(upper) * sigmoid(-lower) * between, to keep its precision.
+    """
+
+    def __init__(self, matrix: np.ndarray, levels: np.ndarray, l1: float, l2: float):
+        self._matrix, self._levels, self._l1, self._l2 = matrix, levels, l1, l2
+        has_level = np.eye(levels.max() + 1)[levels]
+        self._is_lower, self._is_upper = has_level[:, 1:], has_level[:, :-1]
+
+    def loss(self, parameters: np.ndarray) -> float:
+        """It is infinite where the thresholds are out of order, so no step can lead there."""
+        weights, lower, upper = self._margins(parameters)
+        if (lower >= upper).any():
+            return np.inf
+        surprise = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(-np.expm1(lower - upper))
+        return surprise.sum() + np.sum(self._l1 * np.hypot(weights, SMOOTHING) + self._l2 * weights**2 / 2)
+
+    def derivatives(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient, and the Hessian with the absolute penalty replaced by a parabola that touches it."""
+        weights, lower, upper = self._margins(parameters)
+        below, above, between = _sigmoid(lower), _sigmoid(-upper), -np.expm1(lower - upper)
+        is_lower, is_upper, gap = self._is_lower, self._is_upper, self._is_upper - self._is_lower
+        ridge = self._l1 / np.hypot(weights, SMOOTHING) + self._l2
+        by_weight = self._by_feature(above - below) + ridge * weights
+        by_threshold = below @ is_lower - above @ is_upper - (1 / between - 1) @ gap
+
+        bends = is_lower * (below * (1 - below))[:, None] + is_upper * (above * (1 - above))[:, None]
+        across = -self._by_feature(bends)
+        among_thresholds = np.diag(bends.sum(axis=0)) + gap.T * ((1 - between) / between**2) @ gap
+        among_weights = np.diag(ridge) + self._gram(bends.sum(axis=1))
+        return np.append(by_weight, by_threshold), np.block([[among_weights, across], [across.T, among_thresholds]])
+
+    def _margins(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights, thresholds = np.split(parameters, [self._matrix.shape[1]])
+        scores = self._matrix @ weights.astype(self._matrix.dtype)
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        return weights, edges[self._levels] - scores, edges[self._levels + 1] - scores
+
+    def _by_feature(self, by_example: np.ndarray) -> np.ndarray:
+        return self._matrix.T @ by_example.astype(self._matrix.dtype)
+
+    def _gram(self, bends: np.ndarray) -> np.ndarray:
+        bending, total = np.flatnonzero(bends > FLAT), np.zeros(self._matrix.shape[1:] * 2)
+        for rows in np.array_split(bending, len(bending) // ROWS_PER_PRODUCT + 1):
+            scaled = self._matrix[rows] * np.sqrt(bends[rows, None])
+            total += scaled.T @ scaled
+        return total
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from macropanel.llm import cumulative_link
 from macropanel.llm.batches import Columns, map_batches, with_computed
 from macropanel.llm.labelled import labelled_sample
 from macropanel.llm.ragged import as_lists
-from macropanel.llm.text_features import Features, hashed_features
+from macropanel.llm.text_features import hashed_features
 from macropanel.runtime import temporary_tables
 
 MIN_DOCS_PER_FEATURE = 3
@@ -47,7 +47,7 @@ def fit_quality_model(
     max_examples: int = 20_000,
     max_features: int = 1_000,
     l1: float = 0.02,
-    l2: float = 1e-4,
+    l2: float = 0.001,
 ) -> QualityModel:
     """Learns from the `text` of the documents whose `doc_id` has an integer `grade` in `ratings`; higher is better.
 
@@ -63,9 +63,8 @@ def fit_quality_model(
         vocabulary = _telling_features(examples, counts, max_features)
         labels, matrix = _fetch_matrix(examples, vocabulary)
     grades, levels = np.unique(labels, return_inverse=True)
-    weights, thresholds = cumulative_link.fit(matrix, levels, len(vocabulary), l1, l2)
-    used = np.flatnonzero(weights)
-    return QualityModel(grades.tolist(), thresholds.tolist(), vocabulary[used].tolist(), weights[used].tolist())
+    weights, thresholds = cumulative_link.fit(matrix, levels, l1, l2)
+    return QualityModel(grades.tolist(), thresholds.tolist(), vocabulary.tolist(), weights.tolist())
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: int, *, min_probability: float = 0.5) -> DataFrame:
@@ -113,7 +112,9 @@ def _telling_features(examples: DataFrame, counts: dict[int, int], most: int) ->
     return pd.Index([row.feature for row in ranked.limit(most).collect()], np.int64)
 
 
-def _fetch_matrix(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, Features]:
+def _fetch_matrix(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The labels and the features of the examples, in the order of their ids."""
+
     def sparse_rows(batch: pa.RecordBatch) -> Columns:
         features = hashed_features(batch["text"], vocabulary)
         offsets = np.searchsorted(features.texts, np.arange(len(batch) + 1))
@@ -122,5 +123,6 @@ def _fetch_matrix(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray
     rows = map_batches(examples, sparse_rows, "doc_id long, label int, keys array<int>, values array<float>")
     table = rows.toArrow().sort_by("doc_id")
     keys, values = table["keys"].combine_chunks(), table["values"].combine_chunks()
-    parts = (keys.value_parent_indices(), keys.flatten().cast(pa.int64()), values.flatten())
-    return table["label"].to_numpy(), Features(*(part.to_numpy() for part in parts))
+    matrix = np.zeros((len(table), len(vocabulary)), np.float32)
+    matrix[keys.value_parent_indices().to_numpy(), keys.flatten().to_numpy()] = values.flatten().to_numpy()
+    return table["label"].to_numpy(), matrix

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from macropanel.llm import corpus, cumulative_link, jobs
 from macropanel.llm.labelled import labelled_sample
 from macropanel.llm.quality_classifier import QualityModel, fit_quality_model, grade_documents
-from macropanel.llm.text_features import Features
 from macropanel.runtime import small_frame
 from tests.llm.texts import ODD_ROWS, documents, words
 from tests.support.tables import assert_same_rows
@@ -39,8 +38,7 @@ def test_known_weights_and_thresholds_are_recovered():
     random, weights, thresholds = np.random.default_rng(0), np.array([3.0, -2.0, 0.0]), np.array([-1.0, 0.5, 2.0])
     values = random.random((20_000, 3))
     levels = np.searchsorted(thresholds, values @ weights + random.logistic(size=len(values)))
-    features = Features(*np.indices(values.shape).reshape(2, -1), values.ravel())
-    fitted_weights, fitted_thresholds = cumulative_link.fit(features, levels, 3, l1=0.01, l2=0.01)
+    fitted_weights, fitted_thresholds = cumulative_link.fit(values, levels, l1=0.01, l2=0.01)
     assert fitted_weights == pytest.approx(weights, abs=0.12)
     assert fitted_thresholds == pytest.approx(thresholds, abs=0.12)
 
