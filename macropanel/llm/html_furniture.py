@@ -42,8 +42,9 @@ def empty_furniture(body: Element) -> None:
     for element in elements:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        marks = _marks(element) - ({"header"} if element in in_article else set())
-        if marks and element not in wrappers:
+        marks = _marks(element)
+        heads_article = marks == {"header"} and (element in in_article or is_title(element))
+        if marks and not heads_article and element not in wrappers:
             element.children.clear()
 
 
@@ -52,6 +53,15 @@ def is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
+def is_title(element: Element) -> bool:
+    """Whether this is a main heading, alone or in a header of its own, other than the site's or a link to it."""
+    parts = element.elements()
+    if element.tag == "h1":
+        return not any(part.tag == "a" for part in parts)
+    is_nested = element.parent is not None and element.parent.tag != "body"
+    return is_nested and len(parts) == 1 and parts[0].tag == "h1" and is_title(parts[0])
+
+
 def _is_hidden(element: Element) -> bool:
     attributes = element.attributes
     is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from macropanel.llm.batches import text_or_empty, with_computed
-from macropanel.llm.html_furniture import empty_furniture, is_main
+from macropanel.llm.html_furniture import empty_furniture, is_main, is_title
 from macropanel.llm.html_tree import BLOCKS, HEADINGS, Element, parse_body, text_blocks
 
-# A further container continues the article only if its density sum is at least this share of the greatest.
-CONTINUATION_SHARE = 0.2
+# A container can hold a part of the article only if its density sum is at least this share of the greatest.
+SUBSTANTIAL_SHARE = 0.2
 
 _PARAGRAPHS = HEADINGS | {"blockquote", "p", "pre"}
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -107,21 +107,20 @@ def _composite(counts: Density, page_link_share: float) -> float:
 
 
 def _densest(densities: dict[Element, Density]) -> Element:
-    """The container with the greatest density sum, within the main content if the page declares any."""
-    in_main, in_article = set(), set()
+    """The container with the greatest density sum, within the main content and under the title if there are any.
+
+    Without that restriction, a long thread of unmarked comments would outweigh a short article.
+    """
+    containers = [element for element in densities if element.tag in _CONTAINERS]
+    least_sum = SUBSTANTIAL_SHARE * max(densities[element].children for element in containers)
+    substantial = [one for one in containers if one.tag == "article" or densities[one].children >= least_sum]
+    in_main, under_title = set(), {element for element in substantial if any(map(is_title, element.elements()))}
     for element in (element for element, density in densities.items() if density.characters):
         if element.parent in in_main or is_main(element):
             in_main.add(element)
-        if element.parent in in_article or _is_titled_article(element):
-            in_article.add(element)
-    containers = [element for element in densities if element.tag in _CONTAINERS]
-    return max(containers, key=lambda element: (element in in_main, element in in_article, densities[element].children))
-
-
-def _is_titled_article(element: Element) -> bool:
-    if element.tag != "article":
-        return False
-    return any(below.tag == "h1" for child in element.elements() for below in (child, *child.elements()))
+        if element.parent in under_title:
+            under_title.add(element)
+    return max(containers, key=lambda one: (one in in_main, one in under_title, densities[one].children))
 
 
 def _with_continuations(core: Element, threshold: float, densities: dict[Element, Density]) -> list[Element]:
@@ -130,7 +129,7 @@ def _with_continuations(core: Element, threshold: float, densities: dict[Element
     These are paragraphs and headings, and substantial containers of the same kind as the path's own.
     """
     before, after = [], []
-    least_sum = CONTINUATION_SHARE * densities[core].children
+    least_sum = SUBSTANTIAL_SHARE * densities[core].children
     for step in (element for element in core.path() if element.parent):
         siblings = step.parent.elements()
         place = siblings.index(step)
@@ -138,8 +137,8 @@ def _with_continuations(core: Element, threshold: float, densities: dict[Element
             for part in candidates:
                 density = densities[part]
                 is_alike = part.tag == step.tag and part.attributes.get("class") == step.attributes.get("class")
-                is_title = side is before and part.tag == "h1" and not density.link_characters
                 is_text = part.tag in _PARAGRAPHS and step.parent.tag != "body"
-                if is_title or (density.own >= threshold and (is_text or (is_alike and density.children >= least_sum))):
+                goes_on = density.own >= threshold and (is_text or (is_alike and density.children >= least_sum))
+                if goes_on or (side is before and is_title(part)):
                     side.append(part)
     return [*reversed(before), core, *after]

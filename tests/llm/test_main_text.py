@@ -33,6 +33,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td colspan=3>All rights reserved</table>",
     "longer comments": f"<div>{STORY}</div><div id='readerComments'>{_paragraphs([NOISE] * 30)}</div>",
     "unmarked comments": f"<article>{STORY}</article><section>{f'<article><p>{NOISE}</article>' * 30}</section>",
+    "nothing marked but a title": f"<div><div>{STORY}</div><div>{f'<div><p>{NOISE}</div>' * 20}</div></div>",
+    "header of a post": (
+        f"<header><h1>Site</h1></header><div><div class=post-header><h1>Title</h1></div>"
+        f"<div class=post-body>{_paragraphs(BLOCKS)}</div></div>"
+    ),
     "split by an advert": (
         f"<div><h1>Title</h1><div class=part>{_paragraphs(BLOCKS[:3])}</div><div class=x1>{NOISE}</div>"
         f"<div class=part>{_paragraphs(BLOCKS[3:])}</div></div>{LINKS}"
@@ -89,8 +94,8 @@ def test_odd_pages_keep_their_rows_and_other_columns(spark):
         (3, _paragraphs(BLOCKS * 3_000), "\n".join(BLOCKS * 3_000)),
         (4, f"<p>&#{'9' * 5_000};&#xD800;", "��"),
     ]
-    table = with_clashing_columns(small_frame(spark, [(n, page, "old") for n, page, _ in pages], "n int, html string, text string"))
-    extracted = extract_main_text(table)
+    table = small_frame(spark, [(n, page, "old") for n, page, _ in pages], "n int, html string, text string")
+    extracted = extract_main_text(with_clashing_columns(table))
     assert_same_rows(extracted.drop("html"), [(n, *["mine"] * len(CLASHING_NAMES), text) for n, _, text in pages])
     assert extract_main_text(table.where("false")).collect() == []
 
