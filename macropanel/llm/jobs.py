@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm import corpus
+from macropanel.llm.fingerprints import with_fingerprint
 from macropanel.llm.main_text import extract_main_text
 from macropanel.llm.near_duplicates import near_duplicate_groups
 from macropanel.llm.packing import CutRules, pack_sequences
@@ -40,6 +41,11 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, which is equal for those with the same paragraphs in any order."""
+    return with_fingerprint(_texts(spark, folder)).drop("text")
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the corpus as token files, and reports the place and checksum of every document as read back."""
     target = fresh_folder(spark)
@@ -80,3 +86,17 @@ def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.read_documents(spark, folder).select("doc_id", "text")
+
+
+JOBS = (
+    page_articles,
+    quality_grades,
+    rule_verdicts,
+    document_fingerprints,
+    near_duplicate_components,
+    passage_removals,
+    document_token_counts,
+    sampled_segmentations,
+    stored_token_ids,
+    packed_pieces,
+)

@@ -25,7 +25,7 @@ from macropanel.operators import join_skewed
 from macropanel.runtime import materialize, temporary_tables
 
 # These decide which side of the join a pre-token takes, never a count.
-SURVEYED_DOCS = 10_000
+SAMPLED_DOCS = 10_000
 COMMON_PRE_TOKENS = 400_000
 MAX_COMMON_BYTES = 32
 
@@ -73,7 +73,7 @@ def _common_piece_counts(texts: DataFrame, definition: Broadcast[bytes], most: i
         pre_tokens, _ = load_byte_bpe(definition.value).pre_tokens(batch["text"])
         return pre_tokens.value_counts().flatten()
 
-    sample = texts.select("text").sample(SURVEYED_DOCS / max(texts.count(), SURVEYED_DOCS), seed=0)
+    sample = texts.select("text").sample(SAMPLED_DOCS / max(texts.count(), SAMPLED_DOCS), seed=0)
     frequent = (
         map_batches(sample, sightings, "pre_token binary, times long")
         .where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)

@@ -39,7 +39,8 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
     chosen = cheapest_cuts(positions, penalties, 10)
     assert (chosen[0], chosen[-1]) == (0, last)
-    assert cost(chosen) == min(cost([0, *inner, last]) for n in range(last) for inner in combinations(range(1, last), n))
+    choices = (inner for count in range(last) for inner in combinations(range(1, last), count))
+    assert cost(chosen) == min(cost([0, *inner, last]) for inner in choices)
 
 
 def test_cuts_prefer_documents_to_sentences_and_sentences_to_words(spark, bpe_path):

@@ -63,7 +63,7 @@ def test_the_fixed_rules_are_strict_at_their_limits_and_the_first_learned_rule_i
     numbers = [str(number) for number in range(100)]
     texts = [numbers[:19], numbers[:20], numbers[:9] + numbers[:51], numbers[:9] + numbers[:50], words(30, 0)]
     docs = documents(spark, enumerate([*map(" ".join, texts), " ".join(words(30, 0)).upper()]))
-    assert [tuple(row) for row in apply_quality_rules(docs, rules).select("base_failed", "failed_rule", "kept").collect()] == [
+    assert apply_quality_rules(docs, rules).select("base_failed", "failed_rule", "kept").collect() == [
         (True, None, False),
         (False, None, True),
         (False, None, True),
