@@ -1,5 +1,6 @@
 """What jobs need around Spark: a session, shared scratch space, size checks and concurrent actions."""
 
+from macropanel.runtime.buckets import materialize_bucketed
 from macropanel.runtime.parallel import concurrently, side_by_side
 from macropanel.runtime.scratch import (
     Store,
@@ -20,6 +21,7 @@ __all__ = [
     "fresh_folder",
     "is_small",
     "materialize",
+    "materialize_bucketed",
     "materialize_if_large",
     "materialized",
     "overridden",

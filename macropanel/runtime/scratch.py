@@ -38,19 +38,26 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/macropanel-{uuid.uuid4().hex}"
 
 
+def own_folder(spark: SparkSession) -> str:
+    """A `fresh_folder` for an intermediate result, which `discard_materialized` will remove."""
+    folder = fresh_folder(spark)
+    _own_folders.add(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage.
 
     Unlike a checkpoint, the result is Parquet: later passes read only the columns they need, and
     joins are planned on its true size.
     """
-    return _write(df, fresh_folder(df.sparkSession))
+    return _write(df, own_folder(df.sparkSession))
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, so that a stream does not pile up results."""
-    folder = fresh_folder(df.sparkSession)
+    folder = own_folder(df.sparkSession)
     try:
         yield _write(df, folder)
     finally:
@@ -74,7 +81,6 @@ def discard_materialized(spark: SparkSession) -> None:
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
-    _own_folders.add(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

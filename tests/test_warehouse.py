@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from macropanel.runtime import discard_materialized, is_small, materialize, materialized, overridden, small_frame
+from macropanel.runtime.buckets import materialize_bucketed
 from macropanel.runtime.scratch import shared_folder
 from macropanel.sources.discovery import find_tables, find_tables_by_prefix
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 from tests.support.stops import reopened, stopped_while_writing
-from tests.support.tables import rows_of
+from tests.support.tables import plan_of, rows_of
 
 
 def _folder_of(table) -> Path:
@@ -106,6 +107,14 @@ def test_only_intermediate_results_are_discarded(spark):
     assert rows_of(published) == [(0,)]
 
 
+@pytest.mark.usefixtures("large_data")
+def test_a_bucketed_result_is_joined_where_it_lies_and_leaves_no_table_behind(spark):
+    before = spark.catalog.listTables()
+    joined = materialize_bucketed(spark.range(100), "id").join(spark.range(5).selectExpr("2 * id AS id"), "id")
+    assert plan_of(joined).count("Exchange") == 1
+    assert rows_of(joined) == [(0,), (2,), (4,), (6,), (8,)] and spark.catalog.listTables() == before
+
+
 def test_a_cluster_gets_no_local_scratch_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
