@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, sub
@@ -30,8 +31,9 @@ def safe_subtract(values: Iterable[ColumnOrName]) -> Column:
 
 
 def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, or null where the denominator is 0."""
-    return F.try_divide(as_column(numerator), as_column(denominator))
+    """The quotient, or null where the denominator is 0 or the quotient is not a finite number."""
+    quotient = F.try_divide(as_column(numerator), as_column(denominator))
+    return F.when(F.abs(quotient) < math.inf, quotient)
 
 
 def count_present(values: Iterable[ColumnOrName]) -> Column:
@@ -42,14 +44,14 @@ def count_present(values: Iterable[ColumnOrName]) -> Column:
 def mean_present(values: Iterable[ColumnOrName]) -> Column:
     """The mean of a row's non-null values, or null if it has none."""
     columns = as_columns(values)
-    return safe_divide(safe_add(columns), count_present(columns))
+    return F.try_divide(safe_add(columns), count_present(columns))
 
 
 def weighted_mean_present(weights: Mapping[str, float]) -> Column:
     """The weighted mean of a row's non-null values; a missing value's weight is left out."""
     weighted = [as_column(name) * weight for name, weight in weights.items()]
     present = [F.when(as_column(name).isNotNull(), weight) for name, weight in weights.items()]
-    return safe_divide(safe_add(weighted), safe_add(present))
+    return F.try_divide(safe_add(weighted), safe_add(present))
 
 
 def width_bucket(

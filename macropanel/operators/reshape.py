@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
@@ -39,19 +40,27 @@ def pivot_columns(
     """One aggregate per value, over `then_value` where `compare(column, value)` and else `else_value`.
 
     By default that counts the rows with each value. Unlike with `GroupedData.pivot`, an absent
-    combination gives 0 and a row can match several values. Values with the same name share a column.
+    combination gives 0 and a row can match several values. The value None matches the null rows and
+    is called "null". Values with the same slug share a column; other names that Spark could not tell
+    apart, such as "view" and "View", are numbered from the second on.
     """
     matches: dict[str, Column] = {}
-    for value in values:
-        name = f"{prefix}{value}{suffix}"
-        name = slugify(name) if slug_names else name
-        match = compare(as_column(column), value)
+    for value in dict.fromkeys(values):
+        name = f"{prefix}{'null' if value is None else value}{suffix}"
+        name = slugify(name) if slug_names else _unused(name, matches)
+        match = as_column(column).isNull() if value is None else compare(as_column(column), value)
         matches[name] = matches[name] | match if name in matches else match
     return [
         aggregate(F.when(match, then_value).otherwise(else_value)).alias(name) for name, match in matches.items()
     ]
 
 
+def _unused(name: str, taken: Iterable[str]) -> str:
+    lowered = {other.lower() for other in taken}
+    candidates = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+    return next(candidate for candidate in candidates if candidate.lower() not in lowered)
+
+
 def pivot(
     df: DataFrame, keys: Sequence[ColumnOrName], column: ColumnOrName, values: Iterable[Any], **options: Any
 ) -> DataFrame:

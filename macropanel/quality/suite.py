@@ -10,7 +10,6 @@ from functools import reduce
 from operator import or_
 from typing import Literal
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ class Check:
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a check ended. `failures` is None if the check could not be evaluated on its table."""
+    """How a check ended. `failures` is rounded away from 0, and None if the check could not be evaluated."""
 
     table: str
     name: str
@@ -84,7 +83,7 @@ class Report:
 
 
 class Suite:
-    """Checks on some tables, none of which stops another.
+    """Checks on some tables, none of which stops another, not even by crashing or by lacking its table.
 
     All row rules on a table share one scan, checks with the same rule object and filter share its
     findings, and the rest runs side by side. Given a warehouse, the suite also stores each check's
@@ -106,7 +105,7 @@ class Suite:
         batches = defaultdict(list)
         for check in self._checks:
             batches[check.table if _counts_rows(check) else (check.table, check.rule, check.where)].append(check)
-        spark = next(iter(self._tables.values())).sparkSession
+        spark = next((table.sparkSession for table in self._tables.values()), None) or SparkSession.active()
         outcomes = reduce(or_, concurrently(spark, self._evaluate, batches.values()), {})
         report = Report([outcomes[check] for check in self._checks])
         for outcome in report.outcomes:
@@ -122,7 +121,7 @@ class Suite:
         try:
             findings, measures = self._flag_rows(batch) if _counts_rows(batch[0]) else self._apply_rule(batch)
             verdicts = findings.agg(*map(_verdict, batch, measures)).first()
-        except (PySparkException, ValueError):
+        except Exception:
             if len(batch) > 1:
                 return reduce(or_, (self._evaluate([check]) for check in batch))
             log.exception("%s: cannot evaluate the check %s on %s", self.name, batch[0].name, batch[0].table)
@@ -175,4 +174,5 @@ def _verdict(check: Check, measure: str) -> Column:
     failures = f"coalesce({measure}, 0)"
     is_error = f"{failures} {check.error_if}" if check.severity == "error" else "false"
     status = f"CASE WHEN {is_error} THEN 'error' WHEN {failures} {check.warn_if} THEN 'warn' ELSE 'pass' END"
-    return F.expr(f"struct(bigint({failures}) AS failures, {status} AS status)")
+    whole = f"bigint(if({failures} < 0, floor({failures}), ceil({failures})))"
+    return F.expr(f"struct({whole} AS failures, {status} AS status)")

@@ -43,6 +43,11 @@ def test_division_by_zero_or_null_gives_null(evaluate):
     assert evaluate(functions.safe_divide("a", "b"), "a double, b double", rows) == [3.5, *[None] * 5]
 
 
+def test_a_quotient_that_overflows_is_null(evaluate):
+    rows = [(50.0, 1e-308), (-50.0, 1e-308), (1.0, 1e-308)]
+    assert evaluate(functions.safe_divide("a", "b"), "a double, b double", rows) == [None, None, 1 / 1e-308]
+
+
 def test_means_leave_out_missing_values(evaluate):
     schema, rows = "a double, b double", [(10.0, 40.0), (None, 40.0), (None, None)]
     assert evaluate(functions.count_present(["a", "b"]), schema, rows) == [2, 1, 0]

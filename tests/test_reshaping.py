@@ -35,6 +35,11 @@ def test_pivot_values_with_the_same_slug_share_a_column(loans):
     assert wide.first().asDict() == {"grant": 3, "states": 1}
 
 
+def test_a_pivot_over_discovered_values_counts_nulls_and_can_be_stored(loans, warehouse):
+    wide = warehouse.replace("kinds", operators.pivot(loans, [], "kind", operators.column_values(loans, "kind")))
+    assert wide.first().asDict() == {"Grant": 2, "null": 1, "State's": 1, "grant_2": 1}
+
+
 def test_unpivot_casts_mixed_types_and_keeps_nulls(spark):
     schema = "Id int, Gone int, `is.open` boolean, since date"
     table = small_frame(spark, [(1, 0, True, None), (2, 0, None, date(2020, 1, 31))], schema)

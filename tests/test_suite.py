@@ -121,3 +121,16 @@ def test_every_rule_can_be_declared():
     exported = (getattr(quality, name) for name in quality.__all__)
     rules = {value for value in exported if isinstance(value, type) and issubclass(value, quality.Rule)}
     assert set(RULES.values()) == rules - {quality.Rule, quality.RowRule}
+
+
+def test_an_unreadable_table_costs_no_other_check_its_outcome(spark, table, tmp_path):
+    (tmp_path / "damaged.parquet").write_bytes(b"made up, and no Parquet file")
+    tables = {"damaged": spark.read.schema("id int").parquet(str(tmp_path)), "healthy": table}
+    checks = [Check(name, name, quality.Unique("id"), severity="warn") for name in (*tables, "absent")]
+    expected = {"damaged": (None, "error"), "healthy": (1, "warn"), "absent": (None, "error")}
+    assert _outcomes(Suite("mixed", tables, checks)) == expected
+
+
+def test_a_fractional_measure_is_rounded_up_after_the_thresholds_apply(table):
+    share = Check("t", "share", quality.NotNull("note"), measure="count(*) / 5", error_if="> 0.5")
+    assert _outcomes(Suite("fractions", {"t": table}, [share])) == {"share": (1, "warn")}
