@@ -18,17 +18,20 @@ from macropanel.operators.joins import join_skewed
 from macropanel.operators.ranks import positioned_by_slices
 from macropanel.operators.reshape import to_wide
 from macropanel.operators.search import with_elements_before
-from macropanel.runtime import is_small, materialize, materialize_if_large
+from macropanel.runtime import is_small, materialize
 
 QUANTILES = 255
 SKETCH_ACCURACY = 1_000
 
 
 def percent_ranks(df: DataFrame, within: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Exact percent ranks in groups of any size. The other columns must identify each row."""
-    rows, ids = materialize_if_large(df), names_except(df.columns, measures)
-    rank = _ranks_by_windows if is_small(rows) else _ranks_by_slices
-    return rank(rows, ids, within, measures)
+    """Exact percent ranks in groups of any size. Every row stays, repeated ones too."""
+    ids = names_except(df.columns, measures)
+    # Once stored, the number of a row is the same in every pass and every retry.
+    rows = df if is_small(df) else materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    if is_small(rows):
+        return _ranks_by_windows(rows, ids, within, measures)
+    return _ranks_by_slices(rows, ["_row", *ids], within, measures).drop("_row")
 
 
 def _ranks_by_slices(rows: DataFrame, ids: Sequence[str], within: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.keys import group_key
+from macropanel.functions.keys import group_key, row_salt
 from macropanel.functions.names import as_columns
 from macropanel.operators.search import with_elements_before
 from macropanel.runtime import shuffle_partitions
@@ -67,11 +67,13 @@ def cut_into_slices(
 
     beside_cuts = df.withColumns({"_group": group, "_key": key}).join(F.broadcast(cuts), "_group", "left")
     most_cuts = max(drawn["_draws"].to_pylist(), default=0)
-    rows = with_elements_before(beside_cuts, {"_at": ("_cuts", "_key")}, most_cuts, descending=descending).selectExpr(
-        "* EXCEPT (_cuts, _key, _at)",
-        "if(_cuts IS NULL, NULL, _at) AS _slice",
-        "get(_cuts, _at - 1) AS _cut_before",
-        # Spark moves no filter past the partition id, which keeps it from copying the search into filters.
-        "if(_key <=> get(_cuts, _at), spark_partition_id() + 1, 0) AS _salt",
+    placed = with_elements_before(beside_cuts, {"_at": ("_cuts", "_key")}, most_cuts, descending=descending)
+    # Spark moves no filter past the salt, which keeps it from copying the search into filters.
+    salt = F.pmod(row_salt(df), F.lit(wanted)) + 1
+    rows = placed.select(
+        F.expr("* EXCEPT (_cuts, _key, _at)"),
+        F.expr("if(_cuts IS NULL, NULL, _at) AS _slice"),
+        F.expr("get(_cuts, _at - 1) AS _cut_before"),
+        F.when(F.expr("_key <=> get(_cuts, _at)"), salt).otherwise(0).alias("_salt"),
     )
     return Sliced(rows, max(drawn["_repeats"].to_pylist(), default=0) >= HOT_REPEATS)

@@ -133,3 +133,10 @@ def test_ordering_an_empty_table_gives_nothing(table):
     empty = table.where("id < 0")
     assert operators.with_rows_before(empty, ["the group"], ["a.value"]).count() == 0
     assert operators.with_neighbour(empty, [], ["id"], "next").count() == 0
+
+
+@pytest.mark.usefixtures("either_size")
+def test_percent_ranks_keep_rows_whose_other_columns_repeat(spark):
+    table = small_frame(spark, [("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), ("b", 3.0)], "id string, value double")
+    expected = [("a", 0.25), ("a", 0.5), ("a", 0.5), ("a", None), ("b", 1.0)]
+    assert_same_rows(operators.percent_ranks(table, [], ["value"]), expected)
