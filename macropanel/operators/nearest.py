@@ -5,6 +5,9 @@ through the cube around the globe bound the distance to a spot's neighbour, and
 only the grid cells within that radius. The grid follows the radius: fine in a cluster, coarse in
 an ocean. As the curve leaves any cube only once, few spots with a wide radius lie close together.
 So each cell is searched by few spots, and the work grows with the points times the grids in use.
+
+That fails for crowds of distinct spots so close that they all tie. Their members instead look only at
+the least keys of a cell, and go on into its halves only while a better key might hide there.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.geo import haversine_distance
+from macropanel.functions.geo import EARTH_RADIUS_MILES, UNITS_PER_MILE, haversine_distance
 from macropanel.operators.joins import join_skewed
 from macropanel.operators.neighbours import with_neighbour
 from macropanel.runtime import materialize
@@ -28,6 +31,12 @@ _TIE_MARGIN = 3e-10
 _AXES = ("x", "y", "z")
 _BITS_PER_WORD = 20
 _GRID_STEP = 4.0
+_CELL = tuple(f"cell_{axis}" for axis in _AXES)
+_SPOT = ("lat", "lon", "first", "second")
+
+# The widths of the cells in which crowds are searched, from 3 mm down to what coordinates can resolve.
+_CROWD_CELLS = tuple(2.0**-bits for bits in range(31, 51))
+_ROUNDING_ERROR = 2e-15
 
 
 def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
@@ -86,26 +95,82 @@ def _with_search_radius(spots: DataFrame) -> DataFrame:
 
 
 def _nearest_other_spot(spots: DataFrame) -> DataFrame:
-    """Adds the best candidate on another spot as `nearest`; there are at most 18 grids."""
-    grids = spots.select(F.collect_set("cell")).scalar()
-    residents = (
-        spots.select(F.struct("first", "lat", "lon", *_AXES).alias("other"), grids.alias("grids"))
-        .select("other", F.explode("grids").alias("cell"))
-        .withColumns({f"cell_{axis}": F.floor(F.col("other")[axis] / F.col("cell")) for axis in _AXES})
+    """Each spot with its best candidate on another spot as `nearest`."""
+    is_crowded = F.col("radius") < 2 * _TIE_MARGIN
+    nearest = _search_grids(spots.where(~is_crowded), spots)
+    crowded = spots.where(is_crowded)
+    return nearest if crowded.isEmpty() else nearest.union(_search_crowds(crowded, spots))
+
+
+def _search_grids(searchers: DataFrame, spots: DataFrame) -> DataFrame:
+    """Compares each searcher with all spots within its radius; there are at most 18 grids."""
+    grids = searchers.select(F.collect_set("cell")).scalar()
+    residents = spots.select(_as_other(), grids.alias("grids")).select("other", F.explode("grids").alias("cell"))
+    housed = residents.withColumns(_cell_of_other(F.col("cell")))
+    return (
+        join_skewed(housed, _in_touched_cells(searchers), ["cell", *_CELL])
+        .where(_chord_to("other") <= F.col("radius"))
+        .groupBy(*_SPOT)
+        .agg(F.min(_other_as_candidate()).alias("nearest"))
     )
-    searches = spots
-    for axis in _AXES:
+
+
+def _search_crowds(searchers: DataFrame, spots: DataFrame) -> DataFrame:
+    """Branch and bound over ever finer cells: none holds anything better than its least key at its nearest edge."""
+    widest = F.lit(2 * _CROWD_CELLS[0])
+    searches = _in_touched_cells(searchers.withColumn("cell", widest)).select(*_SPOT, *_AXES, *_CELL)
+    residents = spots.select(_as_other()).withColumns(_cell_of_other(widest))
+    nearby = materialize(join_skewed(residents, searches.select(*_CELL).distinct(), _CELL, "left_semi").select("other"))
+    best = searchers.select(*_SPOT, F.lit(None).alias("nearest"))
+    for width in _CROWD_CELLS:
+        half = F.struct(*(index.alias(name) for name, index in _cell_of_other(F.lit(width)).items()))
+        ranked = nearby.withColumn("half", half).withColumn(
+            "place", F.row_number().over(Window.partitionBy("half").orderBy("other.first"))
+        )
+        # The least key may be the searcher's own, and a third one shows that the cell has more.
+        leaders = ranked if width == _CROWD_CELLS[-1] else ranked.where("place <= 3")
+        visits = materialize(
+            join_skewed(searches, leaders.withColumns(_cell_of_other(F.lit(2 * width))), _CELL)
+            .groupBy(*_SPOT, *_AXES, "half")
+            .agg(
+                F.min(_other_as_candidate()).alias("candidate"),
+                F.max(F.when(F.col("place") == 3, F.col("other.first"))).alias("unseen_above"),
+            )
+        )
+        found = best.union(visits.select(*_SPOT, "candidate"))
+        best = materialize(found.groupBy(*_SPOT).agg(F.min("nearest").alias("nearest")))
+        hope = _candidate(F.col("unseen_above"), _least_km_to("half", width))
+        promising = visits.where("unseen_above IS NOT NULL").join(best.select("first", "nearest"), "first")
+        searches = materialize(promising.where(hope < F.col("nearest")).select(*_SPOT, *_AXES, "half.*"))
+        if searches.isEmpty():
+            break
+    return best
+
+
+def _in_touched_cells(searchers: DataFrame) -> DataFrame:
+    for axis, name in zip(_AXES, _CELL):
         touched = f"explode(sequence(floor(({axis} - radius) / cell), floor(({axis} + radius) / cell)))"
-        searches = searches.withColumn(f"cell_{axis}", F.expr(touched))
+        searchers = searchers.withColumn(name, F.expr(touched))
+    return searchers
+
+
+def _as_other() -> Column:
+    return F.struct("first", "lat", "lon", *_AXES).alias("other")
 
+
+def _cell_of_other(width: Column) -> dict[str, Column]:
+    return {name: F.floor(F.col("other")[axis] / width) for axis, name in zip(_AXES, _CELL)}
+
+
+def _other_as_candidate() -> Column:
     km = haversine_distance("lat", "lon", F.col("other.lat"), F.col("other.lon"), "km")
-    elsewhere = F.when(F.col("other.first") != F.col("first"), _candidate(F.col("other.first"), km))
-    return (
-        join_skewed(residents, searches, ["cell", *(f"cell_{axis}" for axis in _AXES)])
-        .where(_chord_to("other") <= F.col("radius"))
-        .groupBy("lat", "lon", "first", "second")
-        .agg(F.min(elsewhere).alias("nearest"))
-    )
+    return F.when(F.col("other.first") != F.col("first"), _candidate(F.col("other.first"), km))
+
+
+def _least_km_to(cell: str, width: float) -> Column:
+    offsets = (F.abs(F.col(axis) - (F.col(cell)[name] + 0.5) * width) for axis, name in zip(_AXES, _CELL))
+    chord = reduce(F.hypot, (F.greatest(offset - width / 2, F.lit(0.0)) for offset in offsets))
+    return F.greatest(chord - _ROUNDING_ERROR, F.lit(0.0)) * EARTH_RADIUS_MILES * UNITS_PER_MILE["km"]
 
 
 def _chord_to(spot: str) -> Column:

@@ -4,11 +4,12 @@ import math
 import re
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from macropanel import operators
-from macropanel.operators import joins
+from macropanel.operators import joins, nearest
 from macropanel.runtime import overridden, small_frame
 from tests.support.tables import assert_same_rows, plan_of
 
@@ -39,6 +40,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, facts, lookup):
     assert tasks[8] == 1
 
 
+@pytest.mark.usefixtures("large_data")
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark, facts, lookup):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = operators.join_skewed(facts.repartition("key"), lookup, ["key"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct().count()
+    assert tasks >= 4
+
+
 def test_joins_that_salting_would_falsify_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="unmatched lookup rows"):
         operators.join_skewed(facts, lookup, ["key"], "full")
@@ -88,6 +97,30 @@ def test_nearest_neighbours_agree_with_comparing_all_pairs(spark, places):
     assert_same_rows(operators.nearest_neighbours(points, "id", "y", "x"), expected)
 
 
+@pytest.mark.parametrize("layout", ["scattered", "in the order of their keys"])
+def test_thousands_of_points_within_two_millimetres_are_not_all_compared(spark, monkeypatch, layout):
+    count, pairs = 6_000, []
+    places = np.array([48.0, 11.0]) + np.random.default_rng(0).random((count, 2)) * 1.3e-8
+    places = np.sort(places, axis=0) if layout != "scattered" else places
+    lat, lon = places.T
+    expected = []
+    for key in range(count):
+        east = np.cos(np.radians(48)) * np.radians(lon - lon[key])
+        distances = np.round(np.hypot(np.radians(lat - lat[key]), east) * 3961 * 1.60934, 6)
+        distances[key] = np.inf
+        expected.append((key, int(np.argmin(distances))))
+
+    def counting_join(*arguments):
+        joined = operators.join_skewed(*arguments)
+        pairs.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(nearest, "join_skewed", counting_join)
+    points = small_frame(spark, zip(range(count), lat.tolist(), lon.tolist()), "id int, y double, x double")
+    assert_same_rows(operators.nearest_neighbours(points, "id", "y", "x").drop("distance_km"), expected)
+    assert sum(pairs) < 300 * count
+
+
 def test_a_lone_point_has_no_neighbour(spark):
     point = small_frame(spark, [(1, 0.0, 0.0)], "id int, y double, x double")
     assert operators.nearest_neighbours(point, "id", "y", "x").count() == 0
