@@ -8,6 +8,7 @@ from macropanel.operators.nearest import nearest_neighbours
 from macropanel.operators.neighbours import with_neighbour
 from macropanel.operators.percentiles import approx_percent_ranks, percent_ranks
 from macropanel.operators.periods import with_lags, with_next
+from macropanel.operators.profiles import describe_values
 from macropanel.operators.ranks import exact_median, with_rows_before
 from macropanel.operators.reshape import group_by_leading, pivot, pivot_columns, to_wide, unpivot
 from macropanel.operators.series import date_spine, expand_periods, generate_series, repeat_rows
@@ -29,6 +30,7 @@ __all__ = [
     "correlations",
     "date_spine",
     "deduplicate",
+    "describe_values",
     "empty_to_null",
     "exact_median",
     "expand_periods",

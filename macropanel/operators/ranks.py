@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.keys import hash_first
@@ -28,7 +28,7 @@ def positioned_by_slices(df: DataFrame, partition_by: Sequence[str], order_by: S
 
     The rows that equal a cut all tie, so they need not meet in one task and are salted.
     """
-    pieces = _in_pieces(df, partition_by, order_by)
+    pieces = _in_pieces(df, partition_by, order_by, F.count("*"))
     return _positioned_by_window(pieces, [*partition_by, "_piece", "_salt"], order_by).selectExpr(
         *map(quote, df.columns),
         "coalesce(_start, 0) + rows_before AS rows_before",
@@ -36,17 +36,18 @@ def positioned_by_slices(df: DataFrame, partition_by: Sequence[str], order_by: S
     )
 
 
-def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> DataFrame:
-    """The `median` of each group's non-null values; groups without any are left out.
+def exact_median(df: DataFrame, partition_by: Sequence[str], value: str, times: str | None = None) -> DataFrame:
+    """The `median` of each group's non-null values, each counted `times` times; groups without any are left out.
 
     Of a group that was cut, only the distinct values of the pieces that hold its middle are shuffled.
     """
     group, number = as_columns(partition_by), as_column(value)
-    pieces = _in_pieces(df.select(*group, number).where(number.isNotNull()), partition_by, [value])
+    values = df.select(*group, number, (as_column(times) if times else F.lit(1)).alias("_times"))
+    pieces = _in_pieces(values.where(number.isNotNull()), partition_by, [value], F.sum("_times"))
     candidates = (
         pieces.where("_piece IS NULL OR (_start <= _total div 2 AND _start + _size > (_total - 1) div 2)")
         .groupBy(*group, "_piece", "_start", "_total", number)
-        .agg(F.count("*").alias("_times"))
+        .agg(F.sum("_times").alias("_times"))
     )
     piece = Window.partitionBy(*group, "_piece")
     placed = candidates.withColumns(
@@ -60,14 +61,14 @@ def exact_median(df: DataFrame, partition_by: Sequence[str], value: str) -> Data
     return placed.groupBy(*group).agg((lower / 2 + upper / 2).alias("median"))
 
 
-def _in_pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _in_pieces(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], size: Column) -> DataFrame:
     """Adds each row's `_piece`, its `_start` and `_size`, and the group's `_total`; all null if it is not cut.
 
     A slice has two pieces, the rows below its cut and those that equal it. A value frequent enough
     to overload a task is all but sure to be a cut, and so gets a piece to itself.
     """
     pieces = cut_into_slices(df, partition_by, order_by).rows.selectExpr("*", "2 * _slice + int(_salt > 0) AS _piece")
-    sizes = pieces.where("_piece IS NOT NULL").groupBy("_group", "_piece").agg(F.count("*").alias("_size"))
+    sizes = pieces.where("_piece IS NOT NULL").groupBy("_group", "_piece").agg(size.alias("_size"))
     extents = sizes.selectExpr(
         "*",
         "sum(_size) OVER (PARTITION BY _group ORDER BY _piece) - _size AS _start",

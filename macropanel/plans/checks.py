@@ -150,7 +150,8 @@ def check_sequential_years(spark: SparkSession, source: Source) -> DataFrame:
 
     A gap of any width gives one row, and so does each further copy of a year.
     """
-    return quality.SequentialValues("year", group_by=SERIES_KEY).findings(read_table(spark, source, "raw_indicators"))
+    rule = quality.SequentialValues("year", group_by=SERIES_KEY, few_values=True)
+    return rule.findings(read_table(spark, source, "raw_indicators"))
 
 
 def check_sequential_ids(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,7 @@ from macropanel.operators import (
     approx_distinct_counts,
     approx_percent_ranks,
     correlations,
-    exact_median,
+    describe_values,
     nearest_neighbours,
 )
 from macropanel.project import Project, Source, read_table
@@ -35,19 +35,10 @@ def indicator_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every series and year of the latest load: coverage, range, mean, exact median, spread."""
     staged = INDICATORS.read(Project.of(spark, source))
     series = ["indicator_code", "year"]
-    summary = staged.groupBy(*series).agg(
-        F.count("*").alias("row_count"),
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-    )
-    # In the same aggregation, a distinct count would make Spark shuffle all of the above once per country.
     coverage = staged.dropna(subset="value").groupBy(*series).agg(F.count_distinct("country_code").alias("countries"))
-    profile = summary.join(coverage, series, "left").join(exact_median(staged, series, "value"), series, "left")
+    profile = describe_values(staged, series, "value").join(coverage, series, "left")
     counts = ["row_count", "value_count", F.zeroifnull("countries").alias("countries")]
-    statistics = ["min_value", "max_value", "mean_value", F.col("median").alias("median_value"), "stddev_value"]
+    statistics = (F.col(name).alias(f"{name}_value") for name in ("min", "max", "mean", "median", "stddev"))
     return profile.select(*series, *counts, *statistics)
 
 

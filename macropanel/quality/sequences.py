@@ -6,12 +6,14 @@ import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.dates import add_units, clock_time
+from macropanel.functions.keys import hash_first
 from macropanel.functions.names import as_column, as_columns, as_expression, slugify
 from macropanel.operators.neighbours import with_neighbour
+from macropanel.operators.series import repeat_rows
 from macropanel.quality.rule import Rule
 
 # How a range's upper bound must compare with the next range's lower bound under each policy.
@@ -22,26 +24,42 @@ GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required":
 class SequentialValues(Rule):
     """Each value of a group is the one before plus `interval`, counted in `unit`s for dates and times.
 
-    Both gaps and repeats break the rule. Nulls and a group's first value pass.
+    Both gaps and repeats break the rule. Nulls and a group's first value pass. `few_values` promises
+    that no group has many distinct values, as with years, and makes the rule read its table only once.
     """
 
     column: str
     interval: int | float = 1
     unit: str | None = None
     group_by: Sequence[str] = ()
+    few_values: bool = False
 
     def findings(self, df: DataFrame) -> DataFrame:
-        previous = f"previous_{slugify(self.column)}"
-        pairs = (
-            with_neighbour(df.where(as_column(self.column).isNotNull()), self.group_by, [self.column], "previous")
-            .withColumn(previous, F.col("neighbour")[self.column])
-            .drop("neighbour")
-        )
+        filled = df.where(as_column(self.column).isNotNull())
+        if self.few_values:
+            return self._from_counts(filled)
+        pairs = with_neighbour(filled, self.group_by, [self.column], "previous")
+        return pairs.withColumn(self._previous, F.col("neighbour")[self.column]).drop("neighbour").where(self._breaks())
+
+    def _from_counts(self, filled: DataFrame) -> DataFrame:
+        """Equal values are counted before the shuffle; all but the first of them follow a copy of themselves."""
+        value, keys = as_column(self.column), as_columns([*self.group_by, self.column])
+        before = F.lag(value).over(Window.partitionBy(*hash_first(self.group_by)).orderBy(value))
+        counted = filled.groupBy(*keys).agg(F.count("*").alias("_copies")).withColumn(self._previous, before)
+        suspects = repeat_rows(counted.where(self._breaks() | (F.col("_copies") > 1)), "_copies", "_copy")
+        previous = F.when(F.col("_copy") == 0, F.col(self._previous)).otherwise(value)
+        return suspects.select(*keys, previous.alias(self._previous)).where(self._breaks())
+
+    @property
+    def _previous(self) -> str:
+        return f"previous_{slugify(self.column)}"
+
+    def _breaks(self) -> Column:
         if self.unit:
-            actual, expected = clock_time(self.column), add_units(self.unit, self.interval, previous)
+            actual, expected = clock_time(self.column), add_units(self.unit, self.interval, self._previous)
         else:
-            actual, expected = as_column(self.column), F.try_add(F.col(previous), F.lit(self.interval))
-        return pairs.where(F.col(previous).isNotNull() & ~actual.eqNullSafe(expected))
+            actual, expected = as_column(self.column), F.try_add(F.col(self._previous), F.lit(self.interval))
+        return F.col(self._previous).isNotNull() & ~actual.eqNullSafe(expected)
 
 
 @dataclass(frozen=True, eq=False)

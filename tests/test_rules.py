@@ -40,6 +40,8 @@ FAILURES_IN_READINGS = [
     (quality.NotNullProportion("note", at_least=0.5, at_most=0.5, group_by=["site"]), 1),
     (quality.SequentialValues("level", interval=2), 1),
     (quality.SequentialValues("level", group_by=["site"]), 2),
+    (quality.SequentialValues("level", interval=2, few_values=True), 1),
+    (quality.SequentialValues("level", group_by=["site"], few_values=True), 2),
 ]
 
 
