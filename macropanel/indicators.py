@@ -1,20 +1,32 @@
 """The indicator series that the panel tracks, and the years it covers by default."""
 
-# Column name of each measure and the code of its series at the data source.
-MEASURE_CODES = {
-    "gdp_pc_growth": "NY.GDP.PCAP.KD.ZG",
-    "gdp_growth": "NY.GDP.MKTP.KD.ZG",
-    "inflation": "FP.CPI.TOTL.ZG",
-    "gov_debt_gdp": "GC.DOD.TOTL.GD.ZS",
-    "ext_debt_gni": "DT.DOD.DECT.GN.ZS",
-    "debt_service_exports": "DT.TDS.DECT.EX.ZS",
-    "reserves_months_imports": "FI.RES.TOTL.MO",
-    "unemployment": "SL.UEM.TOTL.ZS",
-    "trade_gdp": "NE.TRD.GNFS.ZS",
-    "fdi_inflows_gdp": "BX.KLT.DINV.WD.GD.ZS",
-    "internet_users": "IT.NET.USER.ZS",
-}
+from typing import NamedTuple
 
+
+class Indicator(NamedTuple):
+    """A measure's column name, the code of its series at the data source, its theme, and a name for readers."""
+
+    measure: str
+    code: str
+    theme: str
+    label: str
+
+
+TRACKED = (
+    Indicator("gdp_pc_growth", "NY.GDP.PCAP.KD.ZG", "growth_macro", "Yearly growth of output per head (%)"),
+    Indicator("gdp_growth", "NY.GDP.MKTP.KD.ZG", "growth_macro", "Yearly growth of output (%)"),
+    Indicator("inflation", "FP.CPI.TOTL.ZG", "growth_macro", "Yearly rise of consumer prices (%)"),
+    Indicator("gov_debt_gdp", "GC.DOD.TOTL.GD.ZS", "internal_risk", "Public debt against output (%)"),
+    Indicator("ext_debt_gni", "DT.DOD.DECT.GN.ZS", "external_risk", "Foreign debt against national income (%)"),
+    Indicator("debt_service_exports", "DT.TDS.DECT.EX.ZS", "external_risk", "Debt payments against exports (%)"),
+    Indicator("reserves_months_imports", "FI.RES.TOTL.MO", "external_risk", "Imports that reserves cover (months)"),
+    Indicator("unemployment", "SL.UEM.TOTL.ZS", "support", "Share of the workforce without a job (%)"),
+    Indicator("trade_gdp", "NE.TRD.GNFS.ZS", "support", "Exports and imports against output (%)"),
+    Indicator("fdi_inflows_gdp", "BX.KLT.DINV.WD.GD.ZS", "support", "Direct investment from abroad against output (%)"),
+    Indicator("internet_users", "IT.NET.USER.ZS", "support", "Share of people who are online (%)"),
+)
+
+MEASURE_CODES = {indicator.measure: indicator.code for indicator in TRACKED}
 MEASURES = tuple(MEASURE_CODES)
 TRACKED_CODES = tuple(MEASURE_CODES.values())
 

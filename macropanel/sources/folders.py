@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +19,42 @@ class NumberedWrites:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._finished: dict[int, str] | None = None
         self.root = root
 
-    def finished(self) -> dict[int, str]:
-        """The folder of each successful write by its number, in ascending order."""
-        folders = (marker.rpartition("/")[0] for marker in matching(self._spark, self.root, "[0-9]*-*/_SUCCESS"))
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    def finished(self) -> Mapping[int, str]:
+        """The folder of each successful write by its number.
 
-    def write(self, rows: DataFrame, number: int | None = None) -> tuple[int, str]:
-        """Write `rows` under the next number, or under a given one unless that write is finished."""
-        finished = self.finished()
+        The root is listed once, and this object's own writes are added as they finish. So a stream,
+        as the only writer of its tables, pays no more for a late batch than for an early one.
+        """
+        if self._finished is None:
+            folders = (marker.rpartition("/")[0] for marker in matching(self._spark, self.root, "[0-9]*-*/_SUCCESS"))
+            self._finished = {int(_name_parts(folder)[0]): folder for folder in folders}
+        return self._finished
+
+    def last(self) -> int:
+        """The greatest number of a finished write, or -1."""
+        return max(self.finished(), default=-1)
+
+    def last_label(self) -> str | None:
+        """The label that the last write was given, if there is one."""
+        return "-".join(_name_parts(self.finished().get(self.last(), ""))[2:]) or None
+
+    def write(self, rows: DataFrame, number: int | None = None, label: str | None = None) -> tuple[int, str]:
+        """Write `rows` under the next number, or under a given one unless that write is finished.
+
+        The label becomes part of the folder's name, and so is there exactly when the rows are.
+        """
         if number is None:
-            number = max(finished, default=-1) + 1
-        if number not in finished:
-            finished[number] = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:12]}"
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.parquet(finished[number])
-        return number, finished[number]
+            self._finished = None
+            number = self.last() + 1
+        if number not in self.finished():
+            folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:12]}" + (f"-{label}" if label else "")
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            self._finished[number] = folder
+        return number, self.finished()[number]
+
+
+def _name_parts(folder: str) -> list[str]:
+    return folder.rpartition("/")[2].split("-")

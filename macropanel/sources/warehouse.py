@@ -4,11 +4,14 @@ Rows are always written to a new folder first and named in the catalog afterward
 write whole or not at all. The folders alone are enough to find every table again, which lets a job
 restart in a session whose catalog is empty. Replaced builds stay on disk for readers that are still
 using them; `Warehouse.replaced_builds` lists them. A table has one writer at a time.
+Tables and views that `descriptions` knows are always published with their comments.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection, Mapping
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +21,11 @@ from pyspark.sql.types import StructField, StructType
 from macropanel.functions.names import as_column, quote, sql_string
 from macropanel.runtime import fresh_folder
 from macropanel.runtime.files import absolute, matching
+from macropanel.sources.descriptions import DESCRIPTIONS
 from macropanel.sources.folders import NumberedWrites
 
+PARTITIONS_PER_STATEMENT = 500
+
 
 class Warehouse:
     """The tables under `location`. Without `database`, the catalog name derives from the location."""
@@ -58,29 +64,41 @@ class Warehouse:
             return self.attach(name, newest, self.spark.read.parquet(newest).schema)
         return self.spark.table(self.sql_name(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish `rows` as the table's whole content and return them as stored."""
-        _, folder = self.writes(name).write(rows)
+    def replace(self, name: str, rows: DataFrame, basis: str | None = None) -> DataFrame:
+        """Publish `rows` as the table's whole content and return them as stored.
+
+        `basis` is a short word for what the rows were made from, by which later jobs can tell if they are current.
+        """
+        _, folder = self.writes(name).write(rows, label=basis)
         return self.attach(name, folder, rows.schema)
 
+    def basis(self, name: str) -> str | None:
+        """The basis that a table was last published with, if any."""
+        return self.writes(name).last_label()
+
     def attach(self, name: str, path: str, schema: StructType) -> DataFrame:
         """Publish Parquet files as a table where they lie, without copying them."""
-        table, schema = self.sql_name(name), schema.toNullable()
+        table, schema = self.sql_name(name), _described(name, schema.toNullable())
         location = f"LOCATION {sql_string(absolute(self.spark, path))}"
         if self._in_catalog(name):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and was not published by a warehouse.")
-            if self.spark.table(table).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
+            if self.spark.table(table).schema.toDDL() == schema.toDDL():
                 self.spark.sql(f"ALTER TABLE {table} SET {location}")
                 return self.spark.table(table)
             # Dropping an external table forgets its name and leaves its files alone.
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {location}")
+        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {_comment_clause(name)} {location}")
         return self.spark.table(table)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Publish a SQL query under a name; it is evaluated anew on every read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+        heading = self.sql_name(name)
+        if name in DESCRIPTIONS:
+            texts, columns = DESCRIPTIONS[name].columns, self.spark.sql(query).columns
+            commented = (f"{quote(column)} COMMENT {sql_string(texts.get(column, ''))}" for column in columns)
+            heading += f" ({', '.join(commented)})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {heading} {_comment_clause(name)} AS {query}")
         return self.spark.table(self.sql_name(name))
 
     def kind(self, name: str) -> str:
@@ -131,12 +149,27 @@ class AppendOnlyTable:
         upper_bound = "" if up_to is None else f" AND append_no <= {up_to}"
         return f"SELECT * EXCEPT (append_no) FROM {self.sql_name} WHERE append_no > {after}{upper_bound}"
 
-    def _add_partitions(self, folders: dict[int, str]) -> None:
-        if folders:
-            partitions = (f"PARTITION (append_no = {n}) LOCATION {sql_string(f)}" for n, f in folders.items())
+    def read_appends(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of some appends; the folders of all others are not even listed."""
+        return self._spark.table(self.sql_name).where(F.col("append_no").isin(sorted(numbers))).drop("append_no")
+
+    def _add_partitions(self, folders: Mapping[int, str]) -> None:
+        for some in batched(folders.items(), PARTITIONS_PER_STATEMENT):
+            partitions = (f"PARTITION (append_no = {n}) LOCATION {sql_string(f)}" for n, f in some)
             self._spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
+def _described(name: str, schema: StructType) -> StructType:
+    """The columns with the comments that belong to this table, in place of any that came with the rows."""
+    texts = DESCRIPTIONS[name].columns if name in DESCRIPTIONS else {}
+    comments = {column: {"comment": text} for column, text in texts.items()}
+    return StructType([StructField(field.name, field.dataType, metadata=comments.get(field.name)) for field in schema])
+
+
+def _comment_clause(name: str) -> str:
+    return f"COMMENT {sql_string(DESCRIPTIONS[name].text)}" if name in DESCRIPTIONS else ""
+
+
 def _conformed(field: StructField) -> Column:
     """The column in its declared type. Parquet tables do not enforce NOT NULL, so this does."""
     value = as_column(field.name).cast(field.dataType)

@@ -16,9 +16,9 @@ def stopped_while_writing(table: str) -> Iterator[None]:
     """Within the block, a write to `table` leaves its files but is not marked as done, and the job dies."""
     write = NumberedWrites.write
 
-    def write_or_stop(self, rows, number=None):
+    def write_or_stop(self, rows, number=None, label=None):
         if table not in self.root.split("/"):
-            return write(self, rows, number)
+            return write(self, rows, number, label)
         unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         unmarked.parquet(f"{self.root}/{number or len(self.finished()):010d}-stopped")
         raise RuntimeError("The job was stopped.")
