@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from macropanel.indicators import FEATURES, TARGET
 from macropanel.runtime import materialize
 
-# Hyperinflation and typing errors would dominate a fit, so models see at most this many spreads.
+# Hyperinflation and typing errors would dominate a fit, so by default models see at most this many spreads.
 OUTLIER_LIMIT = 3.0
 
 SCALING_DIGITS = 10
@@ -30,16 +30,20 @@ class Moments:
 
 @dataclass(frozen=True)
 class Scaling:
-    """All that is learned from training rows ahead of a model: the moments of features and target."""
+    """All that is learned from training rows ahead of a model: the moments of features and target.
+
+    Features are clipped at `limit` spreads from their center, unless that is 0.
+    """
 
     moments: Mapping[str, Moments]
+    limit: float
 
     @property
     def target(self) -> Moments:
         """The target's moments; every training row has one."""
         return self.moments[TARGET]
 
-    def standardised(self, limit: float | None = OUTLIER_LIMIT) -> Column:
+    def standardised(self) -> Column:
         """The features as an array of distances from the center; 0 if missing or without spread."""
 
         def distance(name: str) -> str:
@@ -50,13 +54,13 @@ class Scaling:
             decimals = SCALING_DIGITS - math.ceil(math.log10(moments.spread))
             center, spread = round(moments.center, decimals), round(moments.spread, decimals)
             value = f"coalesce(({name} - ({center!r}D)) / {spread!r}D, 0D)"
-            return f"least(greatest({value}, {-limit}D), {limit}D)" if limit else value
+            return f"least(greatest({value}, {-self.limit}D), {self.limit}D)" if self.limit else value
 
         return F.expr(f"array({', '.join(map(distance, FEATURES))})")
 
-    def vectors(self, rows: DataFrame, limit: float | None = OUTLIER_LIMIT) -> DataFrame:
+    def vectors(self, rows: DataFrame) -> DataFrame:
         """The rows with the `features` and `label` that MLlib expects."""
-        return rows.withColumns({"features": array_to_vector(self.standardised(limit)), "label": F.col(TARGET)})
+        return rows.withColumns({"features": array_to_vector(self.standardised()), "label": F.col(TARGET)})
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,10 @@ class Fold:
 class Dataset:
     """The panel's features and targets, stored once because training passes over them many times."""
 
-    def __init__(self, panel: DataFrame):
+    def __init__(self, panel: DataFrame, outlier_limit: float = OUTLIER_LIMIT):
+        if not 0 <= outlier_limit < math.inf:
+            raise ValueError("The outlier limit is a number of spreads, or 0 for no clipping.")
+        self.outlier_limit = outlier_limit
         self.spark = panel.sparkSession
         self.rows = materialize(panel.select("country_code", "year", *FEATURES, TARGET))
         self._labelled = self.rows.where(F.col(TARGET).isNotNull())
@@ -81,16 +88,17 @@ class Dataset:
     def fold(self, year: int) -> Fold:
         """The fold that validates on a labelled year other than the first."""
         training = self._labelled.where(F.col("year") < year)
-        return Fold(year, training, self._labelled.where(F.col("year") == year), _learn_scaling(training))
+        scaling = Scaling(_moments(training), self.outlier_limit)
+        return Fold(year, training, self._labelled.where(F.col("year") == year), scaling)
 
     def last_fold(self) -> Fold | None:
         """The fold of the last labelled year; None if no earlier year is there to train on."""
         return self.fold(self.labelled_years[-1]) if len(self.labelled_years) > 1 else None
 
 
-def _learn_scaling(training: DataFrame) -> Scaling:
+def _moments(training: DataFrame) -> dict[str, Moments]:
     columns = (*FEATURES, TARGET)
     cells = training.selectExpr(f"posexplode(array({', '.join(columns)})) AS (at, value)")
     spread = F.expr("if(min(value) = max(value), 0D, stddev_pop(value))")
     summary = cells.groupBy("at").agg(F.count("value"), F.avg("value"), spread)
-    return Scaling({columns[at]: Moments(*moments) for at, *moments in summary.collect()})
+    return {columns[at]: Moments(*moments) for at, *moments in summary.collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -31,10 +33,10 @@ def elastic_net(scaling: Scaling) -> LinearRegression:
 
 
 def coefficients(dataset: Dataset) -> DataFrame:
-    """The intercept and each standardised feature's coefficient, learned before the last labelled year."""
+    """The intercept and the coefficient of each standardised, unclipped feature, learned before the last year."""
     terms = []
     if fold := dataset.last_fold():
-        model = elastic_net(fold.scaling).fit(fold.scaling.vectors(fold.training, limit=None))
+        model = elastic_net(fold.scaling).fit(replace(fold.scaling, limit=0).vectors(fold.training))
         terms.append(("intercept", None, None, model.intercept))
         for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True):
             terms.append((name, fold.scaling.moments[name].center, fold.scaling.moments[name].spread, weight))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +16,8 @@ from macropanel.forecast.linear import elastic_net
 from macropanel.indicators import FEATURES, TARGET
 from macropanel.runtime import concurrently, small_frame
 
-Algorithms = Mapping[str, Callable[[Scaling], Estimator]]
+Algorithm = Callable[[Scaling], Estimator]
+Algorithms = Mapping[str, Algorithm]
 
 BASELINE = "baseline_mean"
 
@@ -33,31 +34,35 @@ ALGORITHMS: Algorithms = {
 IMPORTANCE_METHOD = "rise in squared validation error when the feature is blanked"
 
 
-@dataclass(frozen=True)
-class Contestant:
-    """A trained model with its errors on the validation rows."""
+class Contestant(NamedTuple):
+    """A trained model's name and kind, and its errors on the validation rows."""
 
     name: str
     algorithm: str
-    predict: Callable[[DataFrame], DataFrame]
     validation_rows: int
     rmse: float
     mae: float
 
 
+class Verdict(NamedTuple):
+    """What a tournament leaves behind: the contestants, best first, and the best model that was learned."""
+
+    ranking: list[Contestant]
+    best_learned: Transformer | None
+
+
 class Tournament:
     """Trains every algorithm on all years but the last labelled one, and ranks them on that year.
 
-    Predicting the training mean takes part as a baseline. Without training rows nobody does.
+    Predicting the training mean takes part as a baseline. Without training rows nobody does. Given
+    the `verdict` of an earlier tournament on the same dataset, nothing is trained.
     """
 
-    def __init__(self, dataset: Dataset, algorithms: Algorithms = ALGORITHMS):
+    def __init__(self, dataset: Dataset, algorithms: Algorithms = ALGORITHMS, verdict: Verdict | None = None):
         self._dataset = dataset
-        self._algorithms = algorithms
         self._fold = dataset.last_fold()
-        entries = [(BASELINE, "training mean"), *((f"candidate_{n}", name) for n, name in enumerate(algorithms, 1))]
-        contestants = concurrently(dataset.spark, lambda entry: self._compete(*entry), entries if self._fold else [])
-        self.ranking = sorted(contestants, key=lambda contestant: (contestant.rmse, contestant.name))
+        self.verdict = verdict or self._hold(algorithms)
+        self.ranking = self.verdict.ranking
 
     def leaderboard(self) -> DataFrame:
         """One row per contestant, best first."""
@@ -76,8 +81,9 @@ class Tournament:
         """The winner's prediction for every row, including those whose outcome is not known yet."""
         rows, actual = self._dataset.rows, F.col(TARGET)
         if self.ranking:
-            winner = self.ranking[0]
-            rows = winner.predict(self._fold.scaling.vectors(rows)).withColumn("model", F.lit(winner.name))
+            winner, scaling = self.ranking[0], self._fold.scaling
+            model = _Constant(scaling.target.center) if winner.name == BASELINE else self.verdict.best_learned
+            rows = model.transform(scaling.vectors(rows)).withColumn("model", F.lit(winner.name))
         else:
             rows = rows.selectExpr("*", "string(NULL) AS model", "double(NULL) AS prediction")
         is_held_out = F.col("year") == max(self._dataset.labelled_years, default=None)
@@ -94,7 +100,7 @@ class Tournament:
     def importance(self) -> DataFrame:
         """Each feature's share in what the best learned model gains from its features."""
         rows = []
-        if best := next((contestant for contestant in self.ranking if contestant.name != BASELINE), None):
+        if best := self.verdict.best_learned:
             losses = self._loss_without_each_feature(best)
             total = sum(losses.values()) or 1.0
             shares = sorted((-loss / total, name) for name, loss in losses.items())
@@ -103,21 +109,32 @@ class Tournament:
         schema = "feature string, filled_rows bigint, method string, importance double, position bigint"
         return small_frame(self._dataset.spark, rows, schema)
 
-    def _compete(self, name: str, algorithm: str) -> Contestant:
+    def _hold(self, algorithms: Algorithms) -> Verdict:
+        if self._fold is None:
+            return Verdict([], None)
+        limit = self._dataset.outlier_limit
+        clipping = f" on features clipped at {limit:g} spreads" if limit else ""
+        entries = [(BASELINE, "training mean", None)]
+        entries += [(f"candidate_{n}", name + clipping, algorithms[name]) for n, name in enumerate(algorithms, 1)]
+        models = dict(concurrently(self._dataset.spark, lambda entry: self._compete(*entry), entries))
+        ranking = sorted(models, key=lambda contestant: (contestant.rmse, contestant.name))
+        return Verdict(ranking, next((models[entry] for entry in ranking if entry.name != BASELINE), None))
+
+    def _compete(self, name: str, algorithm: str, estimator: Algorithm | None) -> tuple[Contestant, Transformer]:
         scaling = self._fold.scaling
-        if name == BASELINE:
+        if estimator is None:
             model = _Constant(scaling.target.center)
         else:
-            model = self._algorithms[algorithm](scaling).fit(scaling.vectors(self._fold.training))
+            model = estimator(scaling).fit(scaling.vectors(self._fold.training))
         errors = model.transform(scaling.vectors(self._fold.validation)).selectExpr("label - prediction AS error")
         rows, rmse, mae = errors.selectExpr("count(*)", "sqrt(avg(error * error))", "avg(abs(error))").first()
         # When all errors are equally large, only rounding tells the two apart.
-        return Contestant(name, algorithm, model.transform, rows, rmse, min(mae, rmse))
+        return Contestant(name, algorithm, rows, rmse, min(mae, rmse)), model
 
-    def _loss_without_each_feature(self, contestant: Contestant) -> dict[str, float]:
+    def _loss_without_each_feature(self, model: Transformer) -> dict[str, float]:
         """How much the squared error rises if a feature goes missing; one pass tries them all."""
         scaling = self._fold.scaling
-        intact = contestant.predict(scaling.vectors(self._fold.validation)).select(
+        intact = model.transform(scaling.vectors(self._fold.validation)).select(
             "label",
             F.pow(F.col("label") - F.col("prediction"), 2).alias("loss"),
             scaling.standardised().alias("values"),
@@ -126,7 +143,7 @@ class Tournament:
         trials = intact.withColumn("blank", F.expr(f"explode(sequence(0, {len(FEATURES) - 1}))"))
         blanked = trials.withColumn("features", array_to_vector(F.expr(f"array({others})")))
         rise = F.expr("greatest(sum(pow(label - prediction, 2) - loss), 0D)")
-        return {FEATURES[at]: loss for at, loss in contestant.predict(blanked).groupBy("blank").agg(rise).collect()}
+        return {FEATURES[at]: loss for at, loss in model.transform(blanked).groupBy("blank").agg(rise).collect()}
 
 
 class _Constant(Transformer):

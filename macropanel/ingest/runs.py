@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from macropanel.indicators import FIRST_YEAR, LAST_YEAR, TRACKED_CODES
 from macropanel.ingest.rows import COUNTRY_ENTRY, INDICATOR_ENTRY, country_rows, indicator_rows, known_countries
 from macropanel.project import Project
-from macropanel.runtime import concurrently, materialize, small_frame
+from macropanel.runtime import concurrently, side_by_side, small_frame
 from macropanel.sources.pages import tried_pages
 from macropanel.sources.schemas import RAW_TABLES, SCHEMAS
 
@@ -43,30 +43,41 @@ def pending_runs(project: Project, table: str) -> set[str]:
     return {run.run_id for run in project.table("ingest_runs").join(held, "run_id", "left_anti").collect()}
 
 
-def of_runs(rows: DataFrame, run_ids: Collection[str]) -> DataFrame:
+def run_ids(rows: DataFrame) -> set[str]:
+    """The runs that the rows belong to."""
+    return {row.run_id for row in rows.select("run_id").distinct().collect()}
+
+
+def of_runs(rows: DataFrame, runs: Collection[str]) -> DataFrame:
     """The rows of some runs."""
-    return rows.where(F.col("run_id").isin(sorted(run_ids)))
+    return rows.where(F.col("run_id").isin(sorted(runs)))
 
 
-def parse_runs(project: Project, run_ids: Collection[str]) -> list[DataFrame]:
+def parse_runs(project: Project, runs: Collection[str]) -> list[DataFrame]:
     """The country pages and the indicator pages that some runs tried, each parsed just once."""
-    country_pages = tried_pages(of_runs(project.table("country_pages"), run_ids), COUNTRY_ENTRY)
-    indicator_pages = tried_pages(of_runs(project.table("indicator_pages"), run_ids), INDICATOR_ENTRY)
-    return concurrently(project.spark, materialize, [country_pages, indicator_pages])
+    return side_by_side(
+        project.spark,
+        lambda: tried_pages(of_runs(project.table("country_pages"), runs), COUNTRY_ENTRY),
+        lambda: tried_pages(of_runs(project.table("indicator_pages"), runs), INDICATOR_ENTRY),
+    )
+
+
+def complete_runs(country_pages: DataFrame, indicator_pages: DataFrame) -> set[str]:
+    """The runs that are fully fetched: they have pages of both kinds, and every page they tried has arrived."""
+    return set.intersection(*concurrently(country_pages.sparkSession, _gapless_runs, [country_pages, indicator_pages]))
 
 
 def load_complete_runs(project: Project, codes: Sequence[str] = TRACKED_CODES) -> None:
     """Append every fully fetched run to each raw table that lacks it, countries first.
 
-    A run is fully fetched if it has pages of both kinds and every page it tried has arrived. Each
-    append is all or nothing, so after a stop the next call adds exactly what is missing.
+    Each append is all or nothing, so after a stop the next call adds exactly what is missing.
     """
     spark, runs = project.spark, project.table("ingest_runs")
     countries, indicators = map(project.raw_table, RAW_TABLES)
     needs_countries, needs_indicators = concurrently(spark, lambda name: pending_runs(project, name), RAW_TABLES)
     pending = needs_countries | needs_indicators
     country_pages, indicator_pages = parse_runs(project, pending)
-    complete = set.intersection(*concurrently(spark, _gapless_runs, [country_pages, indicator_pages]))
+    complete = complete_runs(country_pages, indicator_pages)
     log.info("Loading runs %s; not fully fetched: %s", sorted(complete), sorted(pending - complete))
 
     if due := complete & needs_countries:

@@ -1,46 +1,112 @@
-"""Publishing the six models in a warehouse, each after those it reads, and testing them."""
+"""Publishing the six models in a warehouse, each after the one it reads, and reusing them while they are current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from macropanel.models import panel
-from macropanel.models.expectations import build_checks
 from macropanel.models.risk import score_risk
 from macropanel.models.staging import COUNTRIES, INDICATORS, STAGING_MODELS
+from macropanel.operators.snapshots import Load, latest_load
 from macropanel.project import Project
-from macropanel.quality import Report, Suite
 from macropanel.runtime import side_by_side
 
+WIDE, FEATURES, TARGETS, RISK = "country_year_wide", "country_year_features", "growth_targets", "risk_scores"
+
+
+@dataclass(frozen=True)
+class TableModel:
+    """A table that is derived from one other model."""
+
+    parent: str
+    derive: Callable[[DataFrame], DataFrame]
+
+
+# Parents come before their children.
+TABLE_MODELS = {
+    WIDE: TableModel(INDICATORS.name, panel.wide_panel),
+    FEATURES: TableModel(WIDE, panel.features),
+    TARGETS: TableModel(FEATURES, panel.targets),
+    RISK: TableModel(WIDE, score_risk),
+}
+MODELS = (*STAGING_MODELS, *TABLE_MODELS)
+
+
+class Build:
+    """The models as of one load. However many a job uses, each raw table's latest load is looked up once."""
+
+    def __init__(self, project: Project):
+        self.project = project
+        self._warehouse = project.warehouse
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        """The rows of `staged_countries`."""
+        return COUNTRIES.read(self.project)
+
+    @cached_property
+    def basis(self) -> str:
+        """What the tables of this build are marked with. A load that a stream still adds to gets a new one."""
+        return f"{self._load.micros}_{self._load.row_count}_{self.project.streamed_batches()}"
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table is published from this load."""
+        return self._warehouse.basis(name) == self.basis
+
+    def rows(self, name: str) -> DataFrame:
+        """A model: read if it is current, published anew if it is outdated, and just derived if it never was."""
+        if name in STAGING_MODELS:
+            return self.countries if name == COUNTRIES.name else INDICATORS.from_load(self._load.rows)
+        return self.table(name) if self._warehouse.has(name) else self._derived(name)
 
-def publish_models(project: Project) -> dict[str, DataFrame]:
-    """Publish two staging views and four tables, and return them by name as they were published.
+    def table(self, name: str) -> DataFrame:
+        """A model as published from this load, which it is now unless it was before."""
+        return self._warehouse.read(name) if self.is_current(name) else self.publish(name)
 
-    Every table is replaced whole, so a stopped build is finished by running it again.
-    """
-    replace = project.warehouse.replace
-    models = {name: staged.publish(project) for name, staged in STAGING_MODELS.items()}
-    wide = replace("country_year_wide", panel.wide_panel(models[INDICATORS.name]))
+    def publish(self, name: str) -> DataFrame:
+        """Replace one table, current or not."""
+        return self._warehouse.replace(name, self._derived(name), self.basis)
 
-    def training_tables() -> dict[str, DataFrame]:
-        features = replace("country_year_features", panel.features(wide))
-        return {"country_year_features": features, "growth_targets": replace("growth_targets", panel.targets(features))}
+    def publish_all(self) -> dict[str, DataFrame]:
+        """Publish two staging views and four tables, and return the rows of each by name.
 
-    training, risk = side_by_side(project.spark, training_tables, lambda: replace("risk_scores", score_risk(wide)))
-    return {**models, "country_year_wide": wide, **training, "risk_scores": risk}
+        The views follow the raw tables; their rows here stay those of this load. Every table is
+        replaced whole, so a stopped build is finished by running it again.
+        """
+        for staged in STAGING_MODELS.values():
+            staged.publish(self.project)
+        side_by_side(self.project.spark, lambda: self.publish(WIDE), lambda: self.countries)
+        side_by_side(self.project.spark, lambda: [*map(self.publish, (FEATURES, TARGETS))], lambda: self.publish(RISK))
+        return {name: self.rows(name) if name in STAGING_MODELS else self._warehouse.read(name) for name in MODELS}
 
+    @cached_property
+    def _load(self) -> Load:
+        return latest_load(self.project.table(INDICATORS.raw_table))
 
-def check_models(project: Project, models: dict[str, DataFrame]) -> DataFrame:
-    """Run the declared checks on the result of `publish_models`; a failure blocks nothing.
+    def _derived(self, name: str) -> DataFrame:
+        return TABLE_MODELS[name].derive(self.rows(TABLE_MODELS[name].parent))
 
-    The outcomes are added to the project's report, published as `model_tests`, and returned.
-    """
-    report = project.record(Suite("model_tests", models, build_checks(models[COUNTRIES.name])).run())
-    return project.warehouse.replace("model_tests", pass_or_fail(project.spark, report))
 
+def publish_selected(project: Project, names: Collection[str]) -> None:
+    """Publish some models, parents first, each from its parent as it then stands, even if that is outdated."""
+    warehouse = project.warehouse
+    if unknown := sorted(set(names) - set(MODELS)):
+        raise ValueError(f"There is no model {', '.join(unknown)}; choose from {', '.join(MODELS)}.")
+    tables = {name: model for name, model in TABLE_MODELS.items() if name in names}
+    for name, model in tables.items():
+        if model.parent in TABLE_MODELS and model.parent not in names and not warehouse.has(model.parent):
+            raise LookupError(f"{name} is built from {model.parent}, which is not published; select that too.")
 
-def pass_or_fail(spark: SparkSession, report: Report) -> DataFrame:
-    """One row per check on a model."""
-    return report.to_frame(spark).selectExpr(
-        "table_name AS model", "check_name AS test_name", "failures", "if(status = 'pass', 'pass', 'fail') AS status"
-    )
+    # A view holds no rows, so naming it again for a child changes nothing.
+    for name, staged in STAGING_MODELS.items():
+        if name in names or any(model.parent == name for model in tables.values()):
+            staged.publish(project)
+    for name, model in tables.items():
+        if model.parent in STAGING_MODELS:
+            Build(project).publish(name)
+        else:
+            warehouse.replace(name, model.derive(warehouse.read(model.parent)), warehouse.basis(model.parent))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from macropanel.models.panel import PANEL_KEY, with_classes
 from macropanel.models.risk import HIGH, SCORE_DECIMALS, is_rated
 from macropanel.models.staging import one_row_per_country
-from macropanel.operators import with_next, with_rows_before
+from macropanel.operators import join_skewed, with_next
+from macropanel.runtime import materialize, materialize_if_large
 
 LEADERBOARD_PLACES = 20
 
@@ -25,24 +26,34 @@ def map_feed(risk: DataFrame, countries: DataFrame) -> DataFrame:
 def leaderboard(risk: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """The riskiest rated countries of each year, with their place among all in the year before.
 
-    `risk` is scanned several times and should be stored.
+    Nothing is ranked whole. Spark keeps the first few of each task before it shuffles, and for those
+    who remain it is enough to count who was ahead of them. `risk` is scanned three times for that.
     """
-    rated = risk.where(is_rated()).withColumn("_safety", -F.round("risk_overall_score", SCORE_DECIMALS))
-    history = Window.partitionBy("country_code").orderBy("year")
-    previous = F.when(F.lag("year").over(history) == F.col("year") - 1, F.lag("position").over(history))
-    return (
-        with_rows_before(rated, ["year"], ["_safety", "country_code"])
-        .selectExpr("year", "rows_before + 1 AS position", "country_code", "risk_overall_score", "risk_band")
-        .withColumn("previous_position", previous)
-        .where(F.col("position") <= places)
+    standing = F.struct((-F.round("risk_overall_score", SCORE_DECIMALS)).alias("safety"), "country_code")
+    rated = risk.where(is_rated()).withColumn("standing", standing)
+    position = F.row_number().over(Window.partitionBy("year").orderBy("standing"))
+    leaders = materialize(rated.withColumn("position", position).where(F.col("position") <= places))
+
+    year_before = rated.select("country_code", F.try_add("year", F.lit(1)).alias("year"), "standing")
+    earlier = year_before.join(leaders.select(*PANEL_KEY), list(PANEL_KEY), "left_semi")
+    own_standings = materialize_if_large(earlier.withColumnRenamed("standing", "own"))
+    previous = (
+        join_skewed(year_before.drop("country_code"), own_standings, ["year"])
+        .where("standing <= own")
+        .groupBy(*PANEL_KEY)
+        .agg(F.count("*").alias("previous_position"))
+    )
+    return leaders.join(previous, list(PANEL_KEY), "left").select(
+        "year", F.col("position").cast("bigint"), "country_code", "risk_overall_score", "risk_band", "previous_position"
     )
 
 
-def profiles(risk: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each listed country's history in one row; `risk` must also hold `gdp_pc_growth`."""
+def profiles(wide: DataFrame, risk: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each listed country's history of growth and risk in one row."""
+    stacked = risk.unionByName(wide.select("country_code", "gdp_pc_growth"), allowMissingColumns=True)
     rated_year = F.when(is_rated(), F.col("year"))
-    history = risk.groupBy("country_code").agg(
-        F.count("*").alias("years"),
+    history = stacked.groupBy("country_code").agg(
+        F.count("risk_band").alias("years"),
         F.avg("gdp_pc_growth").alias("mean_gdp_pc_growth"),
         F.count(rated_year).alias("labelled_years"),
         F.count_if(F.col("risk_band") == HIGH).alias("high_years"),

@@ -25,8 +25,11 @@ from macropanel.quality import (
 _RECENT_YEAR = {f"year_from_{FIRST_YEAR}": AcceptedRange("year", min_value=FIRST_YEAR)}
 
 
-def build_checks(staged_countries: DataFrame) -> list[Check]:
-    """The checks that run with every build: keys, required columns, known countries and ranges."""
+def build_checks(staged_countries: DataFrame | None) -> list[Check]:
+    """The checks that run with every build: keys, required columns, known countries and ranges.
+
+    Without a country list, the checks that need one end in error.
+    """
     known = {"known_country": Relationships("country_code", staged_countries, "country_code")}
     keyed = {**_not_null(*PANEL_KEY), "unique_key": UniqueCombination(PANEL_KEY)}
     observation = (*PANEL_KEY, "indicator_code")

@@ -27,7 +27,11 @@ class StagingModel:
 
     def from_raw(self, raw: DataFrame) -> DataFrame:
         """The staged rows of any table with the raw table's columns."""
-        return latest_snapshot(raw).where("country_iso3 IS NOT NULL").selectExpr(*self._columns())
+        return self.from_load(latest_snapshot(raw))
+
+    def from_load(self, load: DataFrame) -> DataFrame:
+        """The staged rows of one load that was looked up before."""
+        return load.where("country_iso3 IS NOT NULL").selectExpr(*self._columns())
 
     def publish(self, project: Project) -> DataFrame:
         """Publish the model as a view, which follows the raw table as runs are appended."""

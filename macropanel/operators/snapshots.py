@@ -7,6 +7,7 @@ it stays the same load, and scans skip the files of all others by their statisti
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ from pyspark.sql import functions as F
 from macropanel.operators.joins import join_skewed
 
 
+class Load(NamedTuple):
+    """The rows of a load, its timestamp in microseconds, which an empty table lacks, and its size."""
+
+    rows: DataFrame
+    micros: int | None
+    row_count: int
+
+
+def latest_load(df: DataFrame, stamp: str = "load_ts") -> Load:
+    """`latest_snapshot` together with what tells it from other loads, and from itself before it grew."""
+    sizes = df.groupBy(F.unix_micros(stamp).alias("micros")).count()
+    micros, row_count = sizes.orderBy(F.desc("micros")).first() or (None, 0)
+    return Load(_load_at(df, stamp, micros), micros, row_count)
+
+
 def latest_snapshot(df: DataFrame, stamp: str = "load_ts") -> DataFrame:
     """The rows of the table's last load. A key that this load lacks is gone, whatever came before."""
     return _load_at(df, stamp, df.select(F.max(F.unix_micros(stamp))).first()[0])

@@ -1,16 +1,13 @@
-"""Jobs that serve the risk dashboards."""
+"""Jobs that serve the risk dashboards. They read the published models while those are current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.models import dashboards
-from macropanel.models.panel import latest_panel
-from macropanel.models.risk import score_risk
-from macropanel.models.staging import COUNTRIES
+from macropanel.models.build import Build
+from macropanel.models.marts import DASHBOARDS, publish_dashboard, publish_dashboards
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
-from macropanel.runtime import concurrently, materialize, materialize_if_large
 
 
 def risk_map_feed(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,9 +15,7 @@ def risk_map_feed(spark: SparkSession, source: Source) -> DataFrame:
 
     Countries missing from the latest country list are left out, but still count in the ranking.
     """
-    project = Project.of(spark, source)
-    feed = dashboards.map_feed(score_risk(latest_panel(project)), COUNTRIES.read(project))
-    return project.warehouse.replace("risk_map_feed", feed)
+    return publish_dashboard(Build(Project.of(spark, source)), "risk_map_feed")
 
 
 def risk_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,9 +23,7 @@ def risk_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
 
     Only rated countries take part, and ties go to the least code. The earlier place may exceed twenty.
     """
-    project = Project.of(spark, source)
-    risk = materialize_if_large(score_risk(latest_panel(project)))
-    return project.warehouse.replace("risk_leaderboard", dashboards.leaderboard(risk))
+    return publish_dashboard(Build(Project.of(spark, source)), "risk_leaderboard")
 
 
 def country_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,9 +31,7 @@ def country_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Risk figures cover the `labelled_years`, in which the country had enough measures to be rated.
     """
-    project = Project.of(spark, source)
-    risk = score_risk(latest_panel(project), keep=["gdp_pc_growth"])
-    return project.warehouse.replace("country_profile", dashboards.profiles(risk, COUNTRIES.read(project)))
+    return publish_dashboard(Build(Project.of(spark, source)), "country_profile")
 
 
 def regional_risk_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,8 +39,7 @@ def regional_risk_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     Unlisted countries form a group with null classes, so that the counts add up to all scored rows.
     """
-    project = Project.of(spark, source)
-    return dashboards.regional_summary(score_risk(latest_panel(project)), COUNTRIES.read(project))
+    return DASHBOARDS["regional_risk_summary"](Build(Project.of(spark, source)))
 
 
 def risk_band_transitions(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,20 +47,10 @@ def risk_band_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
     A missing year breaks the chain. The shares of all moves out of a band in a year sum to 1.
     """
-    return dashboards.band_transitions(score_risk(latest_panel(Project.of(spark, source))))
+    return DASHBOARDS["risk_band_transitions"](Build(Project.of(spark, source)))
 
 
 def build_dashboards(spark: SparkSession, source: Source) -> DataFrame:
     """Publish all five dashboard tables from a single scoring of risk, and report their sizes."""
-    project = Project.of(spark, source)
-    warehouse, countries = project.warehouse, COUNTRIES.read(project)
-    risk = materialize(score_risk(latest_panel(project), keep=["gdp_pc_growth"]))
-    tables = {
-        "risk_map_feed": dashboards.map_feed(risk, countries),
-        "risk_leaderboard": dashboards.leaderboard(risk),
-        "country_profile": dashboards.profiles(risk, countries),
-        "regional_risk_summary": dashboards.regional_summary(risk, countries),
-        "risk_band_transitions": dashboards.band_transitions(risk),
-    }
-    concurrently(spark, lambda name: warehouse.replace(name, tables[name]), tables)
-    return labelled("table_name", {name: warehouse.read(name).selectExpr("count(*) AS row_count") for name in tables})
+    tables = publish_dashboards(Build(Project.of(spark, source)))
+    return labelled("table_name", {name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()})

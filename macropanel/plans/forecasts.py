@@ -1,64 +1,54 @@
-"""Jobs that train, compare and apply models of next period's growth per head."""
+"""Jobs that train, compare and apply models of next period's growth per head.
+
+Models see features that are clipped at `outlier_limit` spreads from their mean; 0 turns that off.
+The first four jobs share one stored tournament for each load, so they always agree on the winner.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.forecast.backtest import rolling_backtest
-from macropanel.forecast.dataset import Dataset
+from macropanel.forecast.dataset import OUTLIER_LIMIT
 from macropanel.forecast.linear import coefficients
-from macropanel.forecast.tournament import Tournament
-from macropanel.models import panel
+from macropanel.forecast.publishing import publish_forecasts, training_data
+from macropanel.models.build import Build
 from macropanel.project import Project, Source
-from macropanel.runtime import concurrently
-
-_TOURNAMENT_TABLES = {
-    "growth_model_leaderboard": Tournament.leaderboard,
-    "growth_forecast_scoring": Tournament.scoring,
-    "growth_feature_importance": Tournament.importance,
-}
 
 
-def growth_model_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
+def growth_model_leaderboard(spark: SparkSession, source: Source, *, outlier_limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Publish how three algorithms and a baseline do on the last labelled year."""
-    return _publish_tournament(Project.of(spark, source), "growth_model_leaderboard")
+    return publish_forecasts(Build(Project.of(spark, source)), ["growth_model_leaderboard"], outlier_limit)[0]
 
 
-def growth_forecast_scoring(spark: SparkSession, source: Source) -> DataFrame:
+def growth_forecast_scoring(spark: SparkSession, source: Source, *, outlier_limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Publish the best model's prediction for every country-year, known outcome or not.
 
     `split` tells whether the model was trained on a row, was judged on it, or truly forecasts it.
     """
-    return _publish_tournament(Project.of(spark, source), "growth_forecast_scoring")
+    return publish_forecasts(Build(Project.of(spark, source)), ["growth_forecast_scoring"], outlier_limit)[0]
 
 
-def growth_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
+def growth_feature_importance(
+    spark: SparkSession, source: Source, *, outlier_limit: float = OUTLIER_LIMIT
+) -> DataFrame:
     """Publish how much each feature matters to the best learned model.
 
     A feature matters by how much worse the held-out year is predicted without it; the shares sum to 1.
     """
-    return _publish_tournament(Project.of(spark, source), "growth_feature_importance")
+    return publish_forecasts(Build(Project.of(spark, source)), ["growth_feature_importance"], outlier_limit)[0]
 
 
-def build_forecasts(spark: SparkSession, source: Source) -> DataFrame:
+def build_forecasts(spark: SparkSession, source: Source, *, outlier_limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Publish leaderboard, predictions and importances of one and the same tournament; return the first."""
-    return _publish_tournament(Project.of(spark, source), *_TOURNAMENT_TABLES)
+    return publish_forecasts(Build(Project.of(spark, source)), outlier_limit=outlier_limit)[0]
 
 
-def growth_rolling_backtest(spark: SparkSession, source: Source) -> DataFrame:
+def growth_rolling_backtest(spark: SparkSession, source: Source, *, outlier_limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Retrain for every year on the years before it, and compare the error with two naive forecasts."""
-    return rolling_backtest(_dataset(Project.of(spark, source)))
+    return rolling_backtest(training_data(Build(Project.of(spark, source)), outlier_limit))
 
 
 def growth_linear_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit the sparse linear model and list its coefficients with the scaling they apply to."""
-    return coefficients(_dataset(Project.of(spark, source)))
-
-
-def _dataset(project: Project) -> Dataset:
-    return Dataset(panel.with_target(panel.features(panel.latest_panel(project))))
-
-
-def _publish_tournament(project: Project, *names: str) -> DataFrame:
-    tournament, replace = Tournament(_dataset(project)), project.warehouse.replace
-    return concurrently(project.spark, lambda name: replace(name, _TOURNAMENT_TABLES[name](tournament)), names)[0]
+    """Fit the sparse linear model on unclipped features and list its coefficients with their scaling."""
+    return coefficients(training_data(Build(Project.of(spark, source))))

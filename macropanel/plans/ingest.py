@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from macropanel.indicators import TRACKED_CODES
 from macropanel.ingest.audit import audit_requests
 from macropanel.ingest.rows import COUNTRY_ENTRY, country_rows, indicator_rows, known_countries
-from macropanel.ingest.runs import load_complete_runs, of_runs, parse_runs, pending_runs
-from macropanel.models.build import check_models, publish_models
+from macropanel.ingest.runs import complete_runs, load_complete_runs, of_runs, parse_runs, pending_runs
+from macropanel.models.build import Build
+from macropanel.models.testing import check_models
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
 from macropanel.runtime import materialize, side_by_side, spread
@@ -28,39 +29,63 @@ CORRECTION_COLUMNS = (
 )
 
 
-def ingest_countries(spark: SparkSession, source: Source) -> DataFrame:
-    """Append the countries on the landed pages of new runs to the raw table, and return the new rows.
+def ingest_countries(spark: SparkSession, source: Source, *, unfinished: bool = False) -> DataFrame:
+    """Append the countries of new, fully fetched runs to the raw table, and return the new rows.
 
-    Unlike `ingest_run`, this and `ingest_indicators` take whatever pages of a run have arrived.
+    With `unfinished`, this and `ingest_indicators` take whatever pages of a run have arrived. Such a
+    run then counts as loaded, and the rest of its pages never follows.
     """
     project = Project.of(spark, source, history=False)
-    target = project.raw_table("raw_countries")
-    fetches = of_runs(project.table("country_pages"), pending_runs(project, "raw_countries"))
-    return target.append(country_rows(tried_pages(fetches, COUNTRY_ENTRY), project.table("ingest_runs")))
+    target, pending = project.raw_table("raw_countries"), pending_runs(project, "raw_countries")
+    if unfinished:
+        pages = tried_pages(of_runs(project.table("country_pages"), pending), COUNTRY_ENTRY)
+    else:
+        pages, indicator_pages = parse_runs(project, pending)
+        pages = of_runs(pages, complete_runs(pages, indicator_pages))
+    return target.append(country_rows(pages, project.table("ingest_runs")))
 
 
 def ingest_indicators(
-    spark: SparkSession, source: Source, *, codes: Sequence[str] = TRACKED_CODES, years: tuple[int, int] | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    codes: Sequence[str] = TRACKED_CODES,
+    years: tuple[int, int] | None = None,
+    unfinished: bool = False,
 ) -> DataFrame:
-    """Append the observations on the landed pages of new runs to the raw table, and return the new rows.
+    """Append the observations of new, fully fetched runs to the raw table, and return the new rows.
 
     Only the series in `codes` are kept, for the years that each run asked for or else for `years`.
     """
     project = Project.of(spark, source, history=False)
     target = project.raw_table("raw_indicators")
     country_pages, pages = parse_runs(project, pending_runs(project, "raw_indicators"))
+    if not unfinished:
+        pages = of_runs(pages, complete_runs(country_pages, pages))
     runs = project.table("ingest_runs")
     if years:
         runs = runs.withColumns({"start_year": F.lit(years[0]), "end_year": F.lit(years[1])})
     return target.append(indicator_rows(pages, runs, known_countries(country_pages), codes))
 
 
+def ingest_landed_countries(spark: SparkSession, source: Source) -> DataFrame:
+    """Append the countries on all landed pages of new runs, even of runs that gave up, and return the new rows."""
+    return ingest_countries(spark, source, unfinished=True)
+
+
+def ingest_landed_indicators(
+    spark: SparkSession, source: Source, *, codes: Sequence[str] = TRACKED_CODES, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """Append the observations on all landed pages of new runs, even of runs that gave up, and return the new rows."""
+    return ingest_indicators(spark, source, codes=codes, years=years, unfinished=True)
+
+
 def ingest_run(spark: SparkSession, source: Source) -> DataFrame:
     """Append every fully fetched run to both raw tables, and report what each table holds per run.
 
-    The target is the project's warehouse, which cannot be opened without a location.
+    It refuses to start unless the project was given a warehouse.
     """
-    project = Project.of(spark, source)
+    project = Project.with_target(source)
     load_complete_runs(project)
 
     def contents(name: str) -> DataFrame:
@@ -75,11 +100,16 @@ def ingest_run(spark: SparkSession, source: Source) -> DataFrame:
     return labelled("table_name", {name: contents(name) for name in RAW_TABLES})
 
 
+def rehearse_ingest(spark: SparkSession, source: Source) -> DataFrame:
+    """Run the ingest into a new scratch warehouse, to see what it would add to the input's history."""
+    return ingest_run(spark, Project.of(spark, source).rehearsal())
+
+
 def pages_to_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The whole flow: ingest the complete runs, publish and test all models, return the risk scores."""
     project = Project.of(spark, source)
     load_complete_runs(project)
-    models = publish_models(project)
+    models = Build(project).publish_all()
     check_models(project, models)
     return models["risk_scores"]
 

@@ -23,7 +23,7 @@ def _number(text: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({text}), '[0-9eE.+-]+') AND isfinite({value}) THEN {value} END"
 
 
-INGEST_COUNTRIES = f"""
+INGEST_LANDED_COUNTRIES = f"""
 SELECT entry ->> 'id' AS country_iso3, entry ->> 'iso2Code' AS country_iso2, entry ->> 'name' AS country_name,
        entry ->> '$.region.value' AS region, entry ->> '$.incomeLevel.value' AS income_level,
        entry ->> '$.lendingType.value' AS lending_type, entry ->> 'capitalCity' AS capital_city,
@@ -33,14 +33,14 @@ FROM {_entries("country_pages")}
 WHERE country_iso3 IS NOT NULL AND (entry ->> '$.region.id') IS DISTINCT FROM 'NA'
 """
 
-INGEST_INDICATORS = f"""
+INGEST_LANDED_INDICATORS = f"""
 SELECT country_iso3, year::BIGINT AS year, indicator_code, value, indicator_name, country_name, load_ts, run_id
 FROM (
     SELECT *, entry ->> 'countryiso3code' AS country_iso3, {_number("entry ->> 'date'")} AS year,
            entry ->> '$.indicator.id' AS indicator_code, {_number("entry ->> 'value'")} AS value,
            entry ->> '$.indicator.value' AS indicator_name, entry ->> '$.country.value' AS country_name
     FROM {_entries("indicator_pages")}
-) SEMI JOIN ({INGEST_COUNTRIES}) USING (run_id, country_iso3)
+) SEMI JOIN ({INGEST_LANDED_COUNTRIES}) USING (run_id, country_iso3)
 WHERE year = floor(year) AND year BETWEEN start_year AND end_year AND indicator_code IN ({TRACKED_CODES})
 """
 
@@ -49,6 +49,10 @@ _COMPLETE_RUNS = " INTERSECT ".join(
     for fetches in ("country_pages", "indicator_pages")
 )
 
+INGEST_COUNTRIES = f"SELECT * FROM ({INGEST_LANDED_COUNTRIES}) WHERE run_id IN ({_COMPLETE_RUNS})"
+
+INGEST_INDICATORS = f"SELECT * FROM ({INGEST_LANDED_INDICATORS}) WHERE run_id IN ({_COMPLETE_RUNS})"
+
 
 def _extended(table: str, landed: str) -> str:
     return f"""(
@@ -59,10 +63,10 @@ def _extended(table: str, landed: str) -> str:
     )"""
 
 
-_ALL_COUNTRIES = _extended("raw_countries", INGEST_COUNTRIES)
-_ALL_INDICATORS = _extended("raw_indicators", INGEST_INDICATORS)
+_ALL_COUNTRIES = _extended("raw_countries", INGEST_LANDED_COUNTRIES)
+_ALL_INDICATORS = _extended("raw_indicators", INGEST_LANDED_INDICATORS)
 
-INGEST_RUN = f"""
+REHEARSE_INGEST = f"""
 SELECT table_name, run_id, load_ts, count(*) AS row_count, count(DISTINCT country_iso3) AS countries, appended
 FROM ({_ALL_COUNTRIES} UNION ALL BY NAME {_ALL_INDICATORS}) GROUP BY ALL
 """

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.models import panel
-from macropanel.models.build import check_models, pass_or_fail, publish_models
+from macropanel.indicators import TARGET
+from macropanel.models import catalog, panel
+from macropanel.models.build import FEATURES, MODELS, RISK, TABLE_MODELS, TARGETS, WIDE, Build, publish_selected
 from macropanel.models.expectations import release_checks
+from macropanel.models.marts import publish_feature_mart
 from macropanel.models.risk import score_risk, score_weighted_risk
 from macropanel.models.staging import COUNTRIES, INDICATORS
+from macropanel.models.testing import check_models, check_published_models, pass_or_fail
 from macropanel.operators import labelled
 from macropanel.project import Project, Source
 from macropanel.quality import Suite
-from macropanel.runtime import materialize, side_by_side
+from macropanel.runtime import materialize, side_by_side, small_frame
+
+# The column by which a glance at each table shows what it was built from.
+_TELLING_VALUES = {WIDE: "gdp_pc_growth", FEATURES: "d_gdp_pc_growth", TARGETS: TARGET, RISK: "risk_overall_score"}
 
 
 def staged_countries(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,39 +36,33 @@ def staged_indicators(spark: SparkSession, source: Source) -> DataFrame:
 
 def country_year_wide(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the panel: one row per country and year, one column per tracked measure."""
-    project = Project.of(spark, source)
-    return project.warehouse.replace("country_year_wide", panel.latest_panel(project))
+    return Build(Project.of(spark, source)).publish(WIDE)
 
 
 def country_year_features(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the panel with the previous value and the change of each core measure."""
-    project = Project.of(spark, source)
-    return project.warehouse.replace("country_year_features", panel.features(panel.latest_panel(project)))
+    return Build(Project.of(spark, source)).publish(FEATURES)
 
 
 def growth_targets(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the training table: the features of each row whose next growth per head is known."""
-    project = Project.of(spark, source)
-    return project.warehouse.replace("growth_targets", panel.targets(panel.features(panel.latest_panel(project))))
+    return Build(Project.of(spark, source)).publish(TARGETS)
 
 
 def feature_mart(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the features together with each country's region and income level."""
-    project = Project.of(spark, source)
-    mart = panel.with_classes(panel.features(panel.latest_panel(project)), COUNTRIES.read(project))
-    return project.warehouse.replace("feature_mart", mart)
+    return publish_feature_mart(Build(Project.of(spark, source)))
 
 
 def risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Publish each country-year's internal, external and overall risk with its flag and band."""
-    project = Project.of(spark, source)
-    return project.warehouse.replace("risk_scores", score_risk(panel.latest_panel(project)))
+    return Build(Project.of(spark, source)).publish(RISK)
 
 
 def weighted_risk_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the risk scores under fixed weights and stricter coverage rules."""
     project = Project.of(spark, source)
-    return project.warehouse.replace("weighted_risk_scores", score_weighted_risk(panel.latest_panel(project)))
+    return project.warehouse.replace("weighted_risk_scores", score_weighted_risk(Build(project).rows(WIDE)))
 
 
 def build_models(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +71,7 @@ def build_models(spark: SparkSession, source: Source) -> DataFrame:
     Failed tests are reported and block nothing. A stopped build is finished by running it again.
     """
     project = Project.of(spark, source)
-    models = publish_models(project)
+    models = Build(project).publish_all()
     failed = check_models(project, models).groupBy("model").agg(F.expr("count_if(status = 'fail') AS failed_tests"))
 
     def description(name: str, model: DataFrame) -> DataFrame:
@@ -88,10 +88,55 @@ def build_models(spark: SparkSession, source: Source) -> DataFrame:
     return labelled("model", {name: description(name, model) for name, model in models.items()}).join(failed, "model")
 
 
+def build_selected_models(spark: SparkSession, source: Source, *, models: Sequence[str] = MODELS) -> DataFrame:
+    """Rebuild only the chosen models, each from its published parent, and show a value of every published row.
+
+    No other model is touched, and a child of an outdated parent is outdated too. An unselected parent
+    that is not published stops the job before it writes anything.
+    """
+    project = Project.of(spark, source)
+    publish_selected(project, models)
+    tables = {
+        name: project.warehouse.read(name).select(*panel.PANEL_KEY, "date_loaded", F.col(value).alias("value"))
+        for name, value in _TELLING_VALUES.items()
+        if project.warehouse.has(name)
+    }
+    nothing = small_frame(spark, [], "country_code string, year bigint, date_loaded date, value double")
+    return labelled("model", tables or {"": nothing})
+
+
 def model_tests(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish all six models and report the outcome of each of their checks."""
+    """Report the outcome of each check on the six models, after publishing those that are missing."""
+    project = Project.of(spark, source)
+    publish_selected(project, [name for name in TABLE_MODELS if not project.warehouse.has(name)])
+    return check_published_models(project).drop("checked")
+
+
+def published_model_tests(spark: SparkSession, source: Source) -> DataFrame:
+    """Report the outcome of each check on the six models as they stand, without building any.
+
+    A check that needs a missing or unreadable model has the status 'error'.
+    """
+    return check_published_models(Project.of(spark, source))
+
+
+def model_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish a catalog of the raw tables and models: columns, types, lineage, sizes and descriptions.
+
+    Models that are missing or outdated are published first.
+    """
+    project = Project.of(spark, source)
+    publish_selected(project, [COUNTRIES.name, INDICATORS.name])
+    build = Build(project)
+    for name in TABLE_MODELS:
+        build.table(name)
+    return project.warehouse.replace("model_catalog", catalog.column_catalog(project.warehouse))
+
+
+def indicator_dictionary(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the tracked indicators with readable labels and themes, the source's own name and the latest year."""
     project = Project.of(spark, source)
-    return check_models(project, publish_models(project))
+    return project.warehouse.replace("indicator_dictionary", catalog.indicator_entries(INDICATORS.read(project)))
 
 
 def documented_model_tests(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """The models and the outcomes of their checks, stated in DuckDB SQL."""
 
-from macropanel.indicators import CORE_MEASURES, MEASURE_CODES
+from macropanel.indicators import CORE_MEASURES, MEASURE_CODES, TRACKED
 
 TRACKED_CODES = ", ".join(f"'{code}'" for code in MEASURE_CODES.values())
 MEASURE_COLUMNS = ", ".join(
@@ -179,8 +179,30 @@ def _description(model: str) -> str:
     """
 
 
-MODEL_TESTS = f"{_MODELS} SELECT * EXCLUDE (checked) FROM ({_outcomes(_BUILD_TESTS)})"
+# This one reads six relations that are named after the models, rather than the input tables.
+CHECKS_ON_MODELS = _outcomes(_BUILD_TESTS)
+
+MODEL_TESTS = f"{_MODELS} SELECT * EXCLUDE (checked) FROM ({CHECKS_ON_MODELS})"
 
 DOCUMENTED_MODEL_TESTS = f"{_MODELS} {_outcomes(_RELEASE_TESTS)}"
 
-BUILD_MODELS = f"{_MODELS}, outcomes AS ({_outcomes(_BUILD_TESTS)}) {'UNION ALL'.join(map(_description, _BUILD_TESTS))}"
+BUILD_MODELS = f"{_MODELS}, outcomes AS ({CHECKS_ON_MODELS}) {'UNION ALL'.join(map(_description, _BUILD_TESTS))}"
+
+BUILD_SELECTED_MODELS = _MODELS + " UNION ALL ".join(
+    f"SELECT '{model}' AS model, country_code, year, date_loaded, {value} AS value FROM {model}"
+    for model, value in {
+        "country_year_wide": "gdp_pc_growth",
+        "country_year_features": "d_gdp_pc_growth",
+        "growth_targets": "target_gdp_pc_growth_next_year",
+        "risk_scores": "risk_overall_score",
+    }.items()
+)
+
+INDICATOR_DICTIONARY = f"""
+WITH staged AS ({STAGED_INDICATORS})
+SELECT code AS indicator_code, measure, label, theme,
+       (SELECT indicator_name FROM staged WHERE staged.indicator_code = code AND indicator_name != ''
+        GROUP BY indicator_name ORDER BY count(*) DESC, indicator_name LIMIT 1) AS source_name,
+       (SELECT max(year) FROM staged WHERE staged.indicator_code = code AND value IS NOT NULL) AS latest_year
+FROM (VALUES {", ".join(str(tuple(indicator)) for indicator in TRACKED)}) AS tracked(measure, code, theme, label)
+"""

@@ -15,11 +15,13 @@ from macropanel.streaming.runner import read_stream
 
 
 def stream_ingest_indicators(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
-    """Stream observation pages into a raw indicator table, each page exactly once."""
-    project = Project.of(spark, source)
-    table = PageIngest(project)
-    table.start(read_stream(project, "indicator_pages"), every).awaitTermination()
-    return project.warehouse.read(table.name)
+    """Stream observation pages into the raw indicator table, each page exactly once.
+
+    A run's rows are there as soon as their pages are, so staging shows a run that is still arriving.
+    """
+    project = Project.of(spark, source, history=False)
+    PageIngest(project).start(read_stream(project, "indicator_pages"), every).awaitTermination()
+    return project.table("raw_indicators")
 
 
 def stream_latest_values(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:

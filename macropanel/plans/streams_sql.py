@@ -1,9 +1,9 @@
 """What the streamed tables hold once all input has arrived, stated in DuckDB SQL."""
 
-from macropanel.plans.ingest_sql import INGEST_INDICATORS
+from macropanel.plans.ingest_sql import INGEST_LANDED_INDICATORS
 from macropanel.plans.models_sql import TRACKED_CODES
 
-STREAM_INGEST_INDICATORS = INGEST_INDICATORS
+STREAM_INGEST_INDICATORS = INGEST_LANDED_INDICATORS
 
 STREAM_LATEST_VALUES = """
 SELECT country_iso3, year, indicator_code, first(value ORDER BY load_ts DESC, value DESC NULLS LAST) AS value,

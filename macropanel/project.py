@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.quality import Report
 from macropanel.runtime.files import exists
+from macropanel.sources import streamed
 from macropanel.sources.csv_files import read_csv_files
 from macropanel.sources.pages import read_page_files
 from macropanel.sources.schemas import RAW_TABLES, SCHEMAS
@@ -36,49 +37,84 @@ class Project:
         self._given_warehouse = warehouse
         self._history = history
         self._raw_tables: dict[str, AppendOnlyTable] = {}
+        self._streamed: streamed.StreamedRows | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, *, history: bool = True) -> Project:
         """A project as it is, or a new one for a folder."""
         return source if isinstance(source, Project) else cls(spark, source, history=history)
 
+    @classmethod
+    def with_target(cls, source: Source) -> Project:
+        """The project of a job whose work would be lost in a scratch warehouse."""
+        if not isinstance(source, Project) or source._given_warehouse is None:
+            raise ValueError("This job needs a target location; pass a Project with a Warehouse.")
+        return source
+
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where jobs publish their tables and views."""
         return self._given_warehouse or Warehouse.scratch(self.spark)
 
+    def rehearsal(self) -> Project:
+        """The same input with a new scratch warehouse, to try a job without touching the real one."""
+        return Project(self.spark, self.data_dir, Warehouse.scratch(self.spark), history=self._history)
+
     def path(self, name: str) -> str:
         """The Parquet file or folder that holds an input table."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def landing_folder(self, name: str) -> str:
+        """Where the plain files of an input table lie if it has no Parquet form."""
+        return f"{self.data_dir}/{name}"
+
     def table(self, name: str) -> DataFrame:
         """An input table. A raw table includes the runs that were ingested into the warehouse."""
         if name in self._raw_tables or (name in RAW_TABLES and self._given_warehouse):
             self.raw_table(name)
             return self.warehouse.read(name)
         if name in _LANDED_READERS and not exists(self.spark, self.path(name)):
-            return _LANDED_READERS[name](self.spark, f"{self.data_dir}/{name}")
+            return _LANDED_READERS[name](self.spark, self.landing_folder(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def raw_table(self, name: str) -> AppendOnlyTable:
         """Where new runs of a raw table go; it is created with its declared columns if it is missing.
 
         The history in the input folder is never copied or changed. The warehouse publishes it
-        together with the new runs under the raw table's name.
+        together with the new runs, streamed ones too, under the raw table's name.
         """
         if name not in self._raw_tables:
             # The catalog reads a missing folder as an empty table, from which empty models would be built.
             if self._history and not exists(self.spark, self.path(name)):
                 raise FileNotFoundError(f"{self.path(name)} does not exist; start without history if that is right.")
-            new_runs = AppendOnlyTable(self.warehouse, f"{name}_ingested", SCHEMAS[name])
-            query = new_runs.query()
-            if self._history:
-                self.warehouse.attach(f"{name}_history", self.path(name), new_runs.schema)
-                query += f" UNION ALL SELECT * FROM {self.warehouse.sql_name(f'{name}_history')}"
-            self.warehouse.publish_view(name, query)
-            self._raw_tables[name] = new_runs
+            self._raw_tables[name] = AppendOnlyTable(self.warehouse, f"{name}_ingested", SCHEMAS[name])
+            if name == "raw_indicators" and streamed.StreamedRows.are_in(self.warehouse):
+                self._streamed = streamed.StreamedRows(self.warehouse)
+            self._publish_raw(name)
         return self._raw_tables[name]
 
+    def streamed_rows(self) -> streamed.StreamedRows:
+        """Where the stream of pages writes; from now on that is a part of `raw_indicators`."""
+        self.raw_table("raw_indicators")
+        if self._streamed is None:
+            self._streamed = streamed.StreamedRows(self.warehouse)
+            self._publish_raw("raw_indicators")
+        return self._streamed
+
+    def streamed_batches(self) -> int:
+        """How many batches of the stream of pages `raw_indicators` shows."""
+        return self._streamed.receipts.writes.last() + 1 if self._streamed else 0
+
+    def _publish_raw(self, name: str) -> None:
+        new_runs, others = self._raw_tables[name], []
+        if self._history:
+            self.warehouse.attach(f"{name}_history", self.path(name), new_runs.schema)
+            others.append(f"{name}_history")
+        if name == "raw_indicators" and self._streamed:
+            others.append(streamed.VIEW)
+        queries = [new_runs.query(), *(f"SELECT * FROM {self.warehouse.sql_name(other)}" for other in others)]
+        self.warehouse.publish_view(name, " UNION ALL ".join(queries))
+
     def record(self, report: Report) -> Report:
         """Add a suite's outcomes to `self.report`, where the caller of a job finds all of them."""
         self.report = Report([*self.report.outcomes, *report.outcomes])

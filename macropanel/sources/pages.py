@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from macropanel.functions.names import names_except
-from macropanel.runtime import spread
+from macropanel.operators import join_skewed
+from macropanel.runtime import Store, materialize, spread
 
 PAGE_KEY = ("run_id", "request_id", "page_no")
 
@@ -64,22 +66,28 @@ def good_fetch_id() -> Column:
     return F.when(F.col("is_good"), F.col("fetch_id"))
 
 
-def tried_pages(fetches: DataFrame, entry_type: str) -> DataFrame:
+def tried_pages(fetches: DataFrame, entry_type: str, store: Store = materialize) -> DataFrame:
     """One row per page that was tried, with the `fetch_id` and `entries` of its first good fetch.
 
-    Both are null for a page that never arrived. Bodies are parsed where they are read; only the
-    declared fields of their entries are shuffled.
+    Both are null for a page that never arrived. Bodies are parsed where they are read, and the
+    declared fields of their entries are stored, so the result is cheap to read again. Entries are not
+    shuffled: the few pages without exactly one good fetch are found from the narrow columns.
     """
-    good_id = good_fetch_id()
     parsed = parse_fetches(spread(fetches, "fetch_id"), entry_type)
-    return parsed.groupBy(*PAGE_KEY).agg(
-        F.min(good_id).alias("fetch_id"), F.min_by("entries", good_id).alias("entries")
-    )
+    tried = store(parsed.select(*PAGE_KEY, good_fetch_id().alias("fetch_id"), "entries"))
+    pages = tried.groupBy(*PAGE_KEY).agg(F.min("fetch_id").alias("first_id"), F.count("fetch_id").alias("good"))
+    irregular = store(pages.where("good != 1"))
+    arrived = join_skewed(tried.where("fetch_id IS NOT NULL"), irregular, PAGE_KEY, "left")
+    counted = arrived.where("first_id IS NULL OR fetch_id = first_id").select(*tried.columns)
+    return counted.unionByName(irregular.where("good = 0").select(*PAGE_KEY), allowMissingColumns=True)
+
 
+def read_page_files(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
+    """Fetches from one file per response, at `<folder>/<run_id>/<request_id>/<page_no>-<fetch_id>.json`.
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetches from one file per response, at `<folder>/<run_id>/<request_id>/<page_no>-<fetch_id>.json`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    Given a stream `reader`, they come as a stream.
+    """
+    files = (reader or spark.read).text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     run_id, request_id, page_no, fetch_id = (
         F.regexp_extract("_metadata.file_path", _FILE_PATH, group) for group in (1, 2, 3, 4)
     )

@@ -38,3 +38,4 @@ SCHEMAS = {
 
 # The append-only tables that the ingest extends, in the order in which it writes them.
 RAW_TABLES = ("raw_countries", "raw_indicators")
+PAGE_TABLES = ("country_pages", "indicator_pages")

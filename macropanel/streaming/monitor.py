@@ -33,12 +33,13 @@ def load_health(raw: DataFrame) -> DataFrame:
 
 def start_monitor(raw: DataFrame, warehouse: Warehouse, name: str = TABLE, every: str | None = None) -> StreamingQuery:
     """Replace the monitor table after every batch."""
-    health = load_health(raw)
+    health, builds = load_health(raw), warehouse.writes(name)
     if not warehouse.has(name):
         warehouse.attach(name, f"{warehouse.location}/{name}/empty", health.schema)
 
     def publish(rows: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(name, rows)
+        _, folder = builds.write(rows, builds.last() + 1)
+        warehouse.attach(name, folder, health.schema)
 
     # A stream keeps the settings that it was started with.
     with overridden(raw.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):

@@ -2,82 +2,77 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.ingest.rows import COUNTRY_ENTRY, INDICATOR_ENTRY, indicator_rows, known_countries
-from macropanel.ingest.runs import of_runs
+from macropanel.ingest.runs import of_runs, run_ids
 from macropanel.project import Project
-from macropanel.runtime import materialize, materialized, side_by_side
+from macropanel.runtime import Store, materialize, side_by_side, temporary_tables
+from macropanel.sources import streamed
 from macropanel.sources.pages import PAGE_KEY, tried_pages
-from macropanel.sources.schemas import SCHEMAS
-from macropanel.sources.warehouse import AppendOnlyTable
 from macropanel.streaming.runner import start
 
-TABLE = "streamed_raw_indicators"
-
 
 class PageIngest:
-    """A raw indicator table, fed batch by batch, in which each page counts once.
-
-    The fetch of a page that counts may land after another one was already written. Rather than
-    rewrite rows, a batch appends three things: its rows, tagged with their fetch; a receipt for
-    each of its pages; and the fetches that it shows to be outranked. The published table is the
-    rows less those of the few outranked fetches, and the stream itself holds no state.
+    """Feeds the raw indicator table batch by batch, so that each page counts once.
 
-    A run must be listed, and its country pages must have landed, before its first observation page.
+    A run belongs to whichever ingest meets it first. The stream leaves out the runs that the table
+    has from elsewhere, and the batch ingest takes a run with streamed rows as loaded. A run must be
+    listed, and its country pages must have landed, before its first observation page.
     """
 
-    def __init__(self, project: Project, name: str = TABLE):
-        self.name = name
+    def __init__(self, project: Project):
         self._project = project
-        self._warehouse = warehouse = project.warehouse
+        self._target = project.streamed_rows()
         self._countries: DataFrame | None = None
         self._runs_of_countries: set[str] = set()
-        self._rows = AppendOnlyTable(warehouse, f"{name}_rows", f"{SCHEMAS['raw_indicators']}, fetch_id bigint")
-        self._receipts = AppendOnlyTable(
-            warehouse, f"{name}_receipts", "run_id string, request_id bigint, page_no int, fetch_id bigint"
-        )
-        self._outranked = AppendOnlyTable(warehouse, f"{name}_outranked", "fetch_id bigint")
-        self._publish()
+        self._foreign_runs: set[str] = set()
+        self._batches_of_run: defaultdict[str, set[int]] = defaultdict(set)
+        receipts = project.spark.table(self._target.receipts.sql_name)
+        for run_id, batch_id in receipts.select("run_id", "append_no").distinct().collect():
+            self._batches_of_run[run_id].add(batch_id)
 
     def add_batch(self, fetches: DataFrame, batch_id: int) -> None:
         """Take in some fetches; a batch that is replayed changes nothing."""
-        with materialized(tried_pages(fetches, INDICATOR_ENTRY).where("fetch_id IS NOT NULL")) as pages:
+        target = self._target
+        with temporary_tables(fetches.sparkSession) as store:
+            arrived = tried_pages(fetches, INDICATOR_ENTRY, store).where("fetch_id IS NOT NULL")
+            runs = self._own(run_ids(arrived))
+            pages = of_runs(arrived, runs)
             side_by_side(
-                self._warehouse.spark,
-                lambda: self._rows.append(self._observations(pages), batch_id),
-                lambda: self._outranked.append(self._outranked_fetches(pages, batch_id), batch_id),
+                self._project.spark,
+                lambda: target.rows.append(self._observations(pages, runs, store), batch_id),
+                lambda: target.outranked.append(self._outranked_fetches(pages, runs, batch_id), batch_id),
             )
-            self._receipts.append(pages, batch_id)
-        self._publish()
+            target.receipts.append(pages, batch_id)
+        for run_id in runs:
+            self._batches_of_run[run_id].add(batch_id)
+        target.publish()
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Feed the table from a stream of fetches."""
-        return start(fetches, self.add_batch, self._warehouse, self.name, every=every)
+        return start(fetches, self.add_batch, self._project.warehouse, streamed.VIEW, every=every)
 
-    def _observations(self, pages: DataFrame) -> DataFrame:
+    def _own(self, runs: set[str]) -> set[str]:
+        """Those of the runs that are the stream's. The table is asked only about runs that are new to it."""
+        if new := runs - self._batches_of_run.keys() - self._foreign_runs:
+            self._foreign_runs |= run_ids(of_runs(self._project.table("raw_indicators"), new))
+        return runs - self._foreign_runs
+
+    def _observations(self, pages: DataFrame, runs: set[str], store: Store) -> DataFrame:
         """The rows on the pages. The country lists are parsed anew only when another run turns up."""
-        runs = self._project.table("ingest_runs")
-        present = runs.join(pages.select("run_id").distinct(), "run_id", "left_semi")
-        run_ids = {run.run_id for run in present.collect()}
-        if self._countries is None or not run_ids <= self._runs_of_countries:
-            country_pages = tried_pages(of_runs(self._project.table("country_pages"), run_ids), COUNTRY_ENTRY)
-            self._countries, self._runs_of_countries = materialize(known_countries(country_pages)), run_ids
-        return indicator_rows(pages, runs, self._countries)
+        if self._countries is None or not runs <= self._runs_of_countries:
+            country_pages = tried_pages(of_runs(self._project.table("country_pages"), runs), COUNTRY_ENTRY, store)
+            self._countries, self._runs_of_countries = materialize(known_countries(country_pages)), runs
+        return indicator_rows(pages, self._project.table("ingest_runs"), self._countries)
 
-    def _outranked_fetches(self, pages: DataFrame, batch_id: int) -> DataFrame:
+    def _outranked_fetches(self, pages: DataFrame, runs: set[str], batch_id: int) -> DataFrame:
         """For each page that had arrived before, the later of its new fetch and the one that counted."""
-        earlier = self._receipts.read(up_to=batch_id - 1).withColumnRenamed("fetch_id", "earlier_id")
+        batches = {batch for run_id in runs for batch in self._batches_of_run.get(run_id, ()) if batch < batch_id}
+        earlier = of_runs(self._target.receipts.read_appends(batches), runs).withColumnRenamed("fetch_id", "earlier_id")
         contested = pages.join(earlier, list(PAGE_KEY)).groupBy("fetch_id").agg(F.min("earlier_id").alias("counted_id"))
         return contested.select(F.greatest("fetch_id", "counted_id").alias("fetch_id"))
-
-    def _publish(self) -> None:
-        """Show the batches that are whole, which they are once their receipts are written."""
-        last = max(self._receipts.writes.finished(), default=-1)
-        self._warehouse.publish_view(
-            self.name,
-            f"SELECT * EXCEPT (fetch_id) FROM ({self._rows.query(up_to=last)})"
-            f" LEFT ANTI JOIN ({self._outranked.query(up_to=last)}) USING (fetch_id)",
-        )

@@ -1,4 +1,4 @@
-"""Starting streams that read landing Parquet files and keep their progress in a warehouse."""
+"""Starting streams that read landing files and keep their progress in a warehouse."""
 
 from __future__ import annotations
 
@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from macropanel.project import Project
-from macropanel.sources.schemas import SCHEMAS
+from macropanel.runtime.files import exists
+from macropanel.sources.pages import read_page_files
+from macropanel.sources.schemas import PAGE_TABLES, SCHEMAS
 from macropanel.sources.warehouse import Warehouse
 
 # Bounds how much work a failure can undo while a stream catches up with a large backlog.
 FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips files that are dated a week before the newest, such as a moved-in backfill.
+MAX_FILE_AGE = "36500d"
+
 
 def read_stream(project: Project, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """An input table as a stream of its files, with the declared schema."""
-    # A stream's path must be a folder or a pattern; this pattern matches a lone file as well.
-    pattern = project.path(f"{{{name}}}")
-    return project.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    """An input table as a stream of its Parquet files or landed pages, however old, with the declared schema."""
+    reader = project.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    if exists(project.spark, project.path(name)):
+        # A stream's path must be a folder or a pattern; this pattern matches a lone file as well.
+        return reader.schema(SCHEMAS[name]).parquet(project.path(f"{{{name}}}"))
+    if name in PAGE_TABLES and exists(project.spark, project.landing_folder(name)):
+        return read_page_files(project.spark, project.landing_folder(name), reader)
+    raise FileNotFoundError(f"{project.path(name)} does not exist, so there is nothing to stream.")
 
 
 def start(

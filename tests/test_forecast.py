@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 
 from macropanel.forecast.backtest import rolling_backtest
 from macropanel.forecast.dataset import Dataset
@@ -16,6 +17,7 @@ from macropanel.plans.models_sql import GROWTH_TARGETS
 from macropanel.project import Project
 from macropanel.runtime import overridden, small_frame
 from tests.support.rows import observation
+from tests.support.stops import reopened
 from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 
@@ -172,3 +174,20 @@ def test_without_training_rows_there_is_no_model(spark, rows):
     assert all(report.isEmpty() for report in reports)
     unscored = [("validation", 2.0, None, None, None), ("forecast", None, None, None, None)] if rows else []
     assert_same_rows(tournament.scoring().drop("country_code", "year"), unscored)
+
+
+def test_scoring_and_importance_use_the_stored_winner_until_the_clipping_changes(
+    spark, warehouse, persistent_growth_dir, monkeypatch
+):
+    board = forecasts.growth_model_leaderboard(spark, Project(spark, persistent_growth_dir, warehouse))
+    winner, later = board.where("is_best").first(), Project(spark, persistent_growth_dir, reopened(warehouse))
+    assert winner.algorithm.endswith("clipped at 3 spreads")
+    with monkeypatch.context() as patch:
+        patch.setattr(Estimator, "fit", lambda *_: pytest.fail("A model was trained again."))
+        scoring = forecasts.growth_forecast_scoring(spark, later).where("split = 'validation'").collect()
+        assert forecasts.growth_feature_importance(spark, later).count() == len(FEATURES)
+    assert {row.model for row in scoring} == {winner.model}
+    assert _rmse([row.residual for row in scoring]) == pytest.approx(winner.rmse)
+
+    unclipped = forecasts.growth_model_leaderboard(spark, later, outlier_limit=0)
+    assert "elastic net" in {row.algorithm for row in unclipped.collect()}

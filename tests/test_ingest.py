@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +16,7 @@ from macropanel.sources.pages import parse_fetches
 from tests.support.awkward import CSV_HEADER, awkward_rows
 from tests.support.rows import entry, fetch, listed_country, observation, run
 from tests.support.stops import reopened, stopped_while_writing
-from tests.support.tables import assert_same_rows, rows_of, write_tables
+from tests.support.tables import assert_same_rows, rows_of, write_file, write_tables
 
 # Made-up page bodies, most of them damaged on purpose.
 GOOD_BODY = '[{"page":1,"pages":2},[{"id":"a\\"]"},{"id":null}]]'
@@ -133,3 +134,20 @@ def test_repeating_the_ingest_of_one_table_doubles_no_rows(spark, warehouse, lan
 @pytest.mark.parametrize("choice", [{"codes": [MEASURE_CODES["gdp_growth"]]}, {"years": (2021, 2021)}])
 def test_series_and_years_can_be_chosen(spark, landed_dir, choice):
     assert_same_rows(ingest.ingest_indicators(spark, landed_dir, **choice), LANDED_OBSERVATIONS[1:])
+
+
+def test_the_ingest_refuses_to_run_into_a_scratch_warehouse(spark, landed_dir):
+    for source in (landed_dir, Project(spark, landed_dir)):
+        with pytest.raises(ValueError, match="target location"):
+            ingest.ingest_run(spark, source)
+
+
+def test_an_aborted_run_is_not_scored_and_loads_once_its_pages_arrive(spark, warehouse, landed_dir):
+    assert_same_rows(ingest.ingest_indicators(spark, Project(spark, landed_dir, warehouse)), LANDED_OBSERVATIONS)
+    scores = ingest.pages_to_risk_scores(spark, Project(spark, landed_dir, warehouse))
+    assert rows_of(scores.select("year")) == [(2021,), (2024,)]
+
+    retry = fetch(6, "new", [entry("AAA", 2022, "inflation", 3.0)], page_no=2)
+    write_file(Path(landed_dir, "indicator_pages.parquet", "retry.parquet"), "indicator_pages", [retry])
+    scores = ingest.pages_to_risk_scores(spark, Project(spark, landed_dir, warehouse))
+    assert rows_of(scores.select("year")) == [(2022,), (2024,)]

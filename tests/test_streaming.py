@@ -1,17 +1,20 @@
 """Streams give the batch result in any order and batching, across stops and replays."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 
-from macropanel.plans import streams, streams_sql
+from macropanel.plans import ingest, models, streams, streams_sql
 from macropanel.project import Project
 from macropanel.runtime import small_frame
+from macropanel.sources import folders, streamed
 from macropanel.sources.schemas import SCHEMAS
 from macropanel.streaming import latest_values, monitor, pages
 from macropanel.streaming.runner import read_stream
 from tests.support.awkward import awkward_rows
-from tests.support.rows import LOAD_TIMES, entry, fetch, observation, run
+from tests.support.rows import LOAD_TIMES, body, entry, fetch, observation, run
 from tests.support.stops import reopened, stopped_while_writing
 from tests.support.tables import assert_same_rows, rows_of, run_sql, write_file, write_tables
 
@@ -19,7 +22,7 @@ from tests.support.tables import assert_same_rows, rows_of, run_sql, write_file,
 @pytest.mark.parametrize(
     ("job", "source", "target", "last_write"),
     [
-        (streams.stream_ingest_indicators, "indicator_pages", pages.TABLE, f"{pages.TABLE}_receipts"),
+        (streams.stream_ingest_indicators, "indicator_pages", "raw_indicators", f"{streamed.VIEW}_receipts"),
         (streams.stream_latest_values, "raw_indicators", latest_values.TABLE, f"{latest_values.TABLE}_changes"),
         (streams.stream_load_monitor, "raw_indicators", monitor.TABLE, monitor.TABLE),
     ],
@@ -28,7 +31,7 @@ def test_a_stream_stopped_in_a_batch_ends_as_if_it_had_not_been(
     spark, warehouse, tmp_path, job, source, target, last_write
 ):
     rows, statement = awkward_rows(seed=3), getattr(streams_sql, job.__name__.upper())
-    folder = write_tables(tmp_path / "data", **{**rows, source: rows[source][::2]})
+    folder = write_tables(tmp_path / "data", **{**rows, "raw_indicators": [], source: rows[source][::2]})
     before = rows_of(job(spark, Project(spark, folder, warehouse)))
     assert_same_rows(before, run_sql(statement, folder))
 
@@ -56,9 +59,8 @@ def test_the_first_good_fetch_of_a_page_counts_whenever_it_lands(spark, warehous
         landed = fetch(fetch_id, "new", [entry("AAA", 2024, "inflation", fetch_id)] * 2, status=status)
         write_file(Path(folder, "indicator_pages.parquet", f"{fetch_id}.parquet"), "indicator_pages", [landed])
     project = Project(spark, folder, warehouse)
-    table = pages.PageIngest(project)
-    table.start(read_stream(project, "indicator_pages", files_per_batch=1)).awaitTermination()
-    assert_same_rows(warehouse.read(table.name), [observation("AAA", 2024, "inflation", 3.0, "new")] * 2)
+    pages.PageIngest(project).start(read_stream(project, "indicator_pages", files_per_batch=1)).awaitTermination()
+    assert_same_rows(warehouse.read("raw_indicators"), [observation("AAA", 2024, "inflation", 3.0, "new")] * 2)
 
 
 def test_a_running_stream_takes_in_a_run_that_started_after_it(spark, warehouse, tmp_path):
@@ -70,7 +72,8 @@ def test_a_running_stream_takes_in_a_run_that_started_after_it(spark, warehouse,
             write_file(Path(folder, f"{name}.parquet", f"{run_id}.parquet"), name, [row])
         landed = fetch(batch_id, run_id, [entry(code, 2024, "inflation", 1.0) for code in ("AAA", "BBB")])
         table.add_batch(small_frame(spark, [landed], SCHEMAS["indicator_pages"]), batch_id)
-    assert rows_of(warehouse.read(table.name).select("run_id", "country_iso3")) == [("mid", "AAA"), ("new", "BBB")]
+    stored = warehouse.read("raw_indicators").select("run_id", "country_iso3")
+    assert rows_of(stored) == [("mid", "AAA"), ("new", "BBB")]
 
 
 @pytest.mark.parametrize("fold_at_share", [0, 100], ids=["always folding", "never folding"])
@@ -83,3 +86,83 @@ def test_late_and_replayed_rows_never_overwrite_a_newer_value(spark, warehouse,
         table.upsert(batch, batch_id)
     stored = warehouse.read(table.name).select("value", "first_load_ts", "last_load_ts", "deliveries")
     assert rows_of(stored) == [(None, LOAD_TIMES["old"], LOAD_TIMES["new"], 3)]
+
+
+STREAMS = [
+    (streams.stream_ingest_indicators, "indicator_pages"),
+    (streams.stream_latest_values, "raw_indicators"),
+    (streams.stream_load_monitor, "raw_indicators"),
+]
+
+
+@pytest.mark.parametrize(("job", "source"), STREAMS)
+def test_a_file_dated_a_year_back_is_taken_in(spark, warehouse, tmp_path, job, source):
+    rows = awkward_rows(seed=4)
+    folder = write_tables(tmp_path / "data", **{**rows, "raw_indicators": [], source: rows[source][::2]})
+    job(spark, Project(spark, folder, warehouse))
+    backfill = Path(folder, f"{source}.parquet", "backfill.parquet")
+    write_file(backfill, source, rows[source][1::2])
+    os.utime(backfill, (time.time() - 365 * 86_400,) * 2)
+    statement = getattr(streams_sql, job.__name__.upper())
+    assert_same_rows(job(spark, Project(spark, folder, warehouse)), run_sql(statement, folder))
+
+
+def test_landed_json_files_are_streamed_and_a_missing_input_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing to stream"):
+        streams.stream_ingest_indicators(spark, str(tmp_path))
+    write_file(tmp_path / "ingest_runs.parquet", "ingest_runs", [run("new")])
+    landed = {"country_pages": [{"id": "AAA"}], "indicator_pages": [entry("AAA", 2024, "inflation", 2.5)]}
+    for kind, entries in landed.items():
+        (tmp_path / kind / "new" / "1").mkdir(parents=True)
+        (tmp_path / kind / "new" / "1" / "1-1.json").write_text(body(entries))
+    rows = streams.stream_ingest_indicators(spark, str(tmp_path))
+    assert_same_rows(rows, [observation("AAA", 2024, "inflation", 2.5, "new")])
+
+
+def test_streamed_rows_reach_staging_and_each_run_has_one_owner(spark, warehouse, tmp_path):
+    folder = write_tables(
+        tmp_path / "data",
+        ingest_runs=[run("mid"), run("new")],
+        country_pages=[fetch(1, "mid", [{"id": "AAA"}]), fetch(2, "new", [{"id": "AAA"}])],
+        indicator_pages=[fetch(1, "mid", [entry("AAA", 2024, "inflation", 1.0)])],
+    )
+    ingest.ingest_run(spark, Project(spark, folder, warehouse))
+    for page_no, year in enumerate([2023, 2024], 1):
+        landed = [fetch(1 + page_no, "new", [entry("AAA", year, "inflation", 2.0)], page_no)]
+        write_file(Path(folder, "indicator_pages.parquet", f"{year}.parquet"), "indicator_pages", landed)
+        streams.stream_ingest_indicators(spark, Project(spark, folder, warehouse))
+        if page_no == 1:
+            models.country_year_wide(spark, Project(spark, folder, warehouse))
+
+    restarted = Project(spark, folder, reopened(warehouse))
+    held = ingest.ingest_run(spark, restarted).where("table_name = 'raw_indicators'")
+    assert rows_of(held.select("run_id", "row_count")) == [("mid", 1), ("new", 2)]
+    assert rows_of(models.staged_indicators(spark, restarted).select("year", "value")) == [(2023, 2.0), (2024, 2.0)]
+    assert models.risk_scores(spark, restarted).count() == 2, "The panel of the half-streamed load was reused."
+
+
+@pytest.mark.parametrize(("job", "source"), STREAMS)
+def test_more_batches_list_no_more_folders(spark, tmp_path, monkeypatch, job, source):
+    listings, matching = [], folders.matching
+    monkeypatch.setattr(folders, "matching", lambda *arguments: listings[-1].append(arguments) or matching(*arguments))
+    monkeypatch.setattr(streams, "read_stream", lambda *arguments: read_stream(*arguments, files_per_batch=1))
+    for batches in (0, 3):
+        folder = write_tables(tmp_path / str(batches))
+        for number in range(batches):
+            write_file(Path(folder, f"{source}.parquet", f"{number}.parquet"), source, awkward_rows(number)[source][:3])
+        listings.append([])
+        job(spark, folder)
+    assert len(listings[0]) == len(listings[1])
+
+
+def test_a_batch_reads_no_receipts_of_other_runs(spark, warehouse, tmp_path):
+    lists = [fetch(1, "mid", [{"id": "AAA"}]), fetch(2, "new", [{"id": "AAA"}])]
+    folder = write_tables(tmp_path / "data", ingest_runs=[run("mid"), run("new")], country_pages=lists)
+    table = pages.PageIngest(Project(spark, folder, warehouse))
+    for batch_id, (fetch_id, run_id) in enumerate([(1, "mid"), (3, "new"), (2, "new")]):
+        landed = fetch(fetch_id, run_id, [entry("AAA", 2024, "inflation", fetch_id)])
+        table.add_batch(small_frame(spark, [landed], SCHEMAS["indicator_pages"]), batch_id)
+        # The first run's receipts are corrupted on purpose, so that reading them would fail.
+        for receipt in tmp_path.glob(f"warehouse/{streamed.VIEW}_receipts/appends/0000000000-*/*.parquet"):
+            receipt.write_bytes(b"unreadable")
+    assert rows_of(warehouse.read("raw_indicators").select("run_id", "value")) == [("mid", 1.0), ("new", 2.0)]
