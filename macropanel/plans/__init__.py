@@ -21,12 +21,14 @@ from macropanel.plans import (
     history,
     ingest,
     models,
+    refreshes,
     reshaping,
     streams,
     traffic,
 )
 
 JOB_MODULES = (
+    refreshes,
     ingest,
     models,
     dashboards,

@@ -80,9 +80,11 @@ def test_job_matches_its_statement(results, folder, job):
     assert expected.num_rows or folder == "empty_dir", "An empty result would prove little."
 
 
-def test_only_estimates_models_and_readers_of_the_warehouse_lack_a_statement():
-    inexact = {name for name, job in JOBS.items() if name.startswith("approx_") or job.__module__.endswith("forecasts")}
-    assert set(JOBS) - set(STATEMENTS) == inexact | {"monthly_visits"}
+def test_only_estimates_models_and_jobs_on_a_given_warehouse_lack_a_statement():
+    learning = {name for name, job in JOBS.items() if job.__module__.endswith(("forecasts", "refreshes"))}
+    inexact = learning | {name for name in JOBS if name.startswith("approx_")}
+    on_warehouse = {"ingest_run", "model_catalog", "monthly_visits", "published_model_tests"}
+    assert set(JOBS) - set(STATEMENTS) == inexact | on_warehouse
 
 
 def test_number_series_refuses_an_empty_table(spark, empty_dir):
