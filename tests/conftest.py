@@ -55,6 +55,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
