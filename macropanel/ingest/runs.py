@@ -38,9 +38,11 @@ def start_run(project: Project, start_year: int = FIRST_YEAR, end_year: int = LA
 
 
 def pending_runs(project: Project, table: str) -> set[str]:
-    """The listed runs that a raw table does not hold yet."""
-    held = project.table(table).select("run_id").distinct()
-    return {run.run_id for run in project.table("ingest_runs").join(held, "run_id", "left_anti").collect()}
+    """The listed runs that a raw table does not hold yet, and that the stream of pages has not begun to load."""
+    held = project.table(table).select("run_id")
+    if table == "raw_indicators" and project.streamed:
+        held = held.union(project.streamed.receipts.read().select("run_id"))
+    return {run.run_id for run in project.table("ingest_runs").join(held.distinct(), "run_id", "left_anti").collect()}
 
 
 def run_ids(rows: DataFrame) -> set[str]:

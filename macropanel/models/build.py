@@ -51,7 +51,8 @@ class Build:
     @cached_property
     def basis(self) -> str:
         """What the tables of this build are marked with. A load that a stream still adds to gets a new one."""
-        return f"{self._load.micros}_{self._load.row_count}_{self.project.streamed_batches()}"
+        load, streamed = self._load, self.project.streamed
+        return f"{load.micros}_{load.row_count}_{streamed.receipts.writes.last() + 1 if streamed else 0}"
 
     def is_current(self, name: str) -> bool:
         """Whether a table is published from this load."""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.quality import Report
 from macropanel.runtime.files import exists
-from macropanel.sources import streamed
 from macropanel.sources.csv_files import read_csv_files
 from macropanel.sources.pages import read_page_files
 from macropanel.sources.schemas import RAW_TABLES, SCHEMAS
+from macropanel.sources.streamed import STREAMED_VIEW, StreamedRows
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 
 # Tables that may also lie as they landed, one file per row, in the folder `<data_dir>/<name>`.
@@ -27,7 +27,8 @@ class Project:
 
     Without a warehouse, the first write opens a new one in the session's shared folder. Without
     `history`, the warehouse's raw tables start empty instead of from those in the input folder.
-    The outcomes of all checks that jobs run on the project are gathered in `report`.
+    The outcomes of all checks that jobs run on the project are gathered in `report`. Once
+    `raw_indicators` has been opened, `streamed` is the part of it that a stream wrote, if any did.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, history: bool = True):
@@ -37,7 +38,7 @@ class Project:
         self._given_warehouse = warehouse
         self._history = history
         self._raw_tables: dict[str, AppendOnlyTable] = {}
-        self._streamed: streamed.StreamedRows | None = None
+        self.streamed: StreamedRows | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, *, history: bool = True) -> Project:
@@ -88,30 +89,26 @@ class Project:
             if self._history and not exists(self.spark, self.path(name)):
                 raise FileNotFoundError(f"{self.path(name)} does not exist; start without history if that is right.")
             self._raw_tables[name] = AppendOnlyTable(self.warehouse, f"{name}_ingested", SCHEMAS[name])
-            if name == "raw_indicators" and streamed.StreamedRows.are_in(self.warehouse):
-                self._streamed = streamed.StreamedRows(self.warehouse)
+            if name == "raw_indicators" and StreamedRows.are_in(self.warehouse):
+                self.streamed = StreamedRows(self.warehouse)
             self._publish_raw(name)
         return self._raw_tables[name]
 
-    def streamed_rows(self) -> streamed.StreamedRows:
+    def open_stream(self) -> StreamedRows:
         """Where the stream of pages writes; from now on that is a part of `raw_indicators`."""
         self.raw_table("raw_indicators")
-        if self._streamed is None:
-            self._streamed = streamed.StreamedRows(self.warehouse)
+        if self.streamed is None:
+            self.streamed = StreamedRows(self.warehouse)
             self._publish_raw("raw_indicators")
-        return self._streamed
-
-    def streamed_batches(self) -> int:
-        """How many batches of the stream of pages `raw_indicators` shows."""
-        return self._streamed.receipts.writes.last() + 1 if self._streamed else 0
+        return self.streamed
 
     def _publish_raw(self, name: str) -> None:
         new_runs, others = self._raw_tables[name], []
         if self._history:
             self.warehouse.attach(f"{name}_history", self.path(name), new_runs.schema)
             others.append(f"{name}_history")
-        if name == "raw_indicators" and self._streamed:
-            others.append(streamed.VIEW)
+        if name == "raw_indicators" and self.streamed:
+            others.append(STREAMED_VIEW)
         queries = [new_runs.query(), *(f"SELECT * FROM {self.warehouse.sql_name(other)}" for other in others)]
         self.warehouse.publish_view(name, " UNION ALL ".join(queries))
 

@@ -6,7 +6,7 @@ from macropanel.runtime.files import exists
 from macropanel.sources.schemas import SCHEMAS
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 
-VIEW = "streamed_raw_indicators"
+STREAMED_VIEW = "streamed_raw_indicators"
 
 
 class StreamedRows:
@@ -20,23 +20,24 @@ class StreamedRows:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.rows = AppendOnlyTable(warehouse, f"{VIEW}_rows", f"{SCHEMAS['raw_indicators']}, fetch_id bigint")
-        self.outranked = AppendOnlyTable(warehouse, f"{VIEW}_outranked", "fetch_id bigint")
+        tagged_rows = f"{SCHEMAS['raw_indicators']}, fetch_id bigint"
+        self.rows = AppendOnlyTable(warehouse, f"{STREAMED_VIEW}_rows", tagged_rows)
+        self.outranked = AppendOnlyTable(warehouse, f"{STREAMED_VIEW}_outranked", "fetch_id bigint")
         self.receipts = AppendOnlyTable(
-            warehouse, f"{VIEW}_receipts", "run_id string, request_id bigint, page_no int, fetch_id bigint"
+            warehouse, f"{STREAMED_VIEW}_receipts", "run_id string, request_id bigint, page_no int, fetch_id bigint"
         )
         self.publish()
 
     @staticmethod
     def are_in(warehouse: Warehouse) -> bool:
         """Whether a stream has ever written to this warehouse."""
-        return exists(warehouse.spark, f"{warehouse.location}/{VIEW}_receipts")
+        return exists(warehouse.spark, f"{warehouse.location}/{STREAMED_VIEW}_receipts")
 
     def publish(self) -> None:
         """Show the batches that are whole, which they are once their receipts are written."""
         last = self.receipts.writes.last()
         self._warehouse.publish_view(
-            VIEW,
+            STREAMED_VIEW,
             f"SELECT * EXCEPT (fetch_id) FROM ({self.rows.query(up_to=last)})"
             f" LEFT ANTI JOIN ({self.outranked.query(up_to=last)}) USING (fetch_id)",
         )

@@ -12,8 +12,8 @@ from macropanel.ingest.rows import COUNTRY_ENTRY, INDICATOR_ENTRY, indicator_row
 from macropanel.ingest.runs import of_runs, run_ids
 from macropanel.project import Project
 from macropanel.runtime import Store, materialize, side_by_side, temporary_tables
-from macropanel.sources import streamed
 from macropanel.sources.pages import PAGE_KEY, tried_pages
+from macropanel.sources.streamed import STREAMED_VIEW
 from macropanel.streaming.runner import start
 
 
@@ -21,13 +21,13 @@ class PageIngest:
     """Feeds the raw indicator table batch by batch, so that each page counts once.
 
     A run belongs to whichever ingest meets it first. The stream leaves out the runs that the table
-    has from elsewhere, and the batch ingest takes a run with streamed rows as loaded. A run must be
+    has from elsewhere, and the batch ingest leaves out those with streamed pages. A run must be
     listed, and its country pages must have landed, before its first observation page.
     """
 
     def __init__(self, project: Project):
         self._project = project
-        self._target = project.streamed_rows()
+        self._target = project.open_stream()
         self._countries: DataFrame | None = None
         self._runs_of_countries: set[str] = set()
         self._foreign_runs: set[str] = set()
@@ -55,7 +55,7 @@ class PageIngest:
 
     def start(self, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Feed the table from a stream of fetches."""
-        return start(fetches, self.add_batch, self._project.warehouse, streamed.VIEW, every=every)
+        return start(fetches, self.add_batch, self._project.warehouse, STREAMED_VIEW, every=every)
 
     def _own(self, runs: set[str]) -> set[str]:
         """Those of the runs that are the stream's. The table is asked only about runs that are new to it."""

@@ -9,8 +9,9 @@ import pytest
 from macropanel.plans import ingest, models, streams, streams_sql
 from macropanel.project import Project
 from macropanel.runtime import small_frame
-from macropanel.sources import folders, streamed
+from macropanel.sources import folders
 from macropanel.sources.schemas import SCHEMAS
+from macropanel.sources.streamed import STREAMED_VIEW
 from macropanel.streaming import latest_values, monitor, pages
 from macropanel.streaming.runner import read_stream
 from tests.support.awkward import awkward_rows
@@ -22,7 +23,7 @@ from tests.support.tables import assert_same_rows, rows_of, run_sql, write_file,
 @pytest.mark.parametrize(
     ("job", "source", "target", "last_write"),
     [
-        (streams.stream_ingest_indicators, "indicator_pages", "raw_indicators", f"{streamed.VIEW}_receipts"),
+        (streams.stream_ingest_indicators, "indicator_pages", "raw_indicators", f"{STREAMED_VIEW}_receipts"),
         (streams.stream_latest_values, "raw_indicators", latest_values.TABLE, f"{latest_values.TABLE}_changes"),
         (streams.stream_load_monitor, "raw_indicators", monitor.TABLE, monitor.TABLE),
     ],
@@ -163,6 +164,6 @@ def test_a_batch_reads_no_receipts_of_other_runs(spark, warehouse, tmp_path):
         landed = fetch(fetch_id, run_id, [entry("AAA", 2024, "inflation", fetch_id)])
         table.add_batch(small_frame(spark, [landed], SCHEMAS["indicator_pages"]), batch_id)
         # The first run's receipts are corrupted on purpose, so that reading them would fail.
-        for receipt in tmp_path.glob(f"warehouse/{streamed.VIEW}_receipts/appends/0000000000-*/*.parquet"):
+        for receipt in tmp_path.glob(f"warehouse/{STREAMED_VIEW}_receipts/appends/0000000000-*/*.parquet"):
             receipt.write_bytes(b"unreadable")
     assert rows_of(warehouse.read("raw_indicators").select("run_id", "value")) == [("mid", 1.0), ("new", 2.0)]
