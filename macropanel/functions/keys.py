@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import BinaryType, DateType, IntegralType, StringType, TimestampType
 
 from macropanel.functions.names import ColumnOrName, as_columns
 
@@ -44,7 +44,8 @@ def group_key(group_by: Sequence[ColumnOrName]) -> Column:
 def row_salt(df: DataFrame) -> Column:
     """A number that deals out the rows of a hot key, whether they differ or come from different partitions.
 
-    Unlike a random number, it is the same when a task is retried.
+    Unlike a random number, it is the same when a task is retried. So it leaves out floating-point
+    columns, whose last digits may depend on the order in which they were summed.
     """
-    plain = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
-    return F.xxhash64(F.spark_partition_id(), *as_columns(plain))
+    exact = (BinaryType, DateType, IntegralType, StringType, TimestampType)
+    return F.xxhash64(F.spark_partition_id(), *as_columns(f.name for f in df.schema if isinstance(f.dataType, exact)))
