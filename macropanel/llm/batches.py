@@ -59,8 +59,7 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in _bounded(batch)):
-            arrays = [_as_array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+            yield _as_batch(columns, fields)
 
     _supply_executors(df.sparkSession)
     return df.mapInArrow(run, struct)
@@ -84,26 +83,24 @@ def map_groups(
 
 
 def with_computed(
-    df: DataFrame,
-    function: Callable[..., Columns],
-    schema: str,
-    inputs: Sequence[Column] = (),
-    keep: Sequence[str] = (),
+    df: DataFrame, function: Callable[..., Columns], schema: str, inputs: Sequence[Column] = ()
 ) -> DataFrame:
-    """Adds the columns that `function` computes from `text`, or from other `inputs`.
+    """Adds the columns that `function` computes from batches of `text`, or of other `inputs`.
 
-    They replace columns of the same name, as with `DataFrame.withColumns`. All other columns stay, or
-    only those in `keep`.
+    They replace columns of the same name. All other columns stay, and never travel to Python.
     """
     added = StructType.fromDDL(schema)
-    arguments = [column.alias(f"argument_{number}") for number, column in enumerate(inputs or [text_or_empty()])]
-    # As one struct, the other columns cannot be mistaken for an argument whatever they are called.
-    carried = F.struct(*as_columns(names_except(keep or df.columns, added.names))).alias("carried")
-    packed = df.select(carried, *arguments)
-    result = map_batches(
-        packed, lambda batch: [batch[0], *function(*batch.columns[1:])], StructType([packed.schema[0], *added])
-    )
-    return result.select("carried.*", *added.names)
+    fields = to_arrow_schema(added)
+
+    def compute(*arguments: pa.Array) -> pa.Array:
+        parts = _bounded(pa.record_batch({str(number): argument for number, argument in enumerate(arguments)}))
+        return pa.concat_batches([_as_batch(function(*part.columns), fields) for part in parts]).to_struct_array()
+
+    _supply_executors(df.sparkSession)
+    # Spark would otherwise call the function a second time for a filter on its results.
+    computed = F.arrow_udf(compute, added).asNondeterministic()(*(inputs or [text_or_empty()]))
+    others, holder = as_columns(names_except(df.columns, added.names)), added.names[0]
+    return df.select(*others, computed.alias(holder)).select(*others, f"{holder}.*")
 
 
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -120,8 +117,12 @@ def _slices(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatc
     return (batch.slice(start, stop - start) for start, stop in pairwise(run_offsets(labels).tolist()))
 
 
-def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
-    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    arrays = [
+        values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+        for values, field in zip(columns, fields, strict=True)
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
 def _supply_executors(spark: SparkSession) -> None:

@@ -41,7 +41,6 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFra
         lambda texts, references: _cut(texts, references, min_words),
         ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items()),
         [F.col("text"), F.col("blocks")],
-        keep=["row"],
     )
     return cut.select("row.*", *_FINDINGS).select(*as_columns(docs.columns + names_except(_FINDINGS, docs.columns)))
 
