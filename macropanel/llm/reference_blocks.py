@@ -36,6 +36,7 @@ def reference_blocks(texts: DataFrame, width: int) -> DataFrame:
     """For each `doc_id` that repeats `width` words of a smaller one, the `blocks` that hold all it repeats.
 
     A block is a struct of its document `source_id`, its first word's place `source_start`, and its `words`.
+    `texts` is joined on `doc_id` twice, and should be bucketed by it.
     """
     with temporary_tables(texts.sparkSession) as store:
         stretches = store(_stretches(texts, width))
@@ -43,11 +44,10 @@ def reference_blocks(texts: DataFrame, width: int) -> DataFrame:
             (F.min("doc_id") < F.max("doc_id")).alias("is_shared"), (F.min("hash") < F.max("hash")).alias("varies")
         )
         shared = store(join_skewed(stretches, store(anchors.where("is_shared").drop("is_shared")), ["anchor"]))
-        involved = store(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
         matched = store(_beside_first(shared, ["anchor", "hash"], store))
         to_refine = matched.where("varies AND (source_id IS NULL OR (doc_id = source_id AND start = source_start))")
-        windows = store(_windows(involved, to_refine, width))
+        windows = store(_windows(texts, to_refine, width))
         repeats = matched.unionByName(_beside_first(windows, ["hash"], store), allowMissingColumns=True)
         needs = repeats.where("source_id < doc_id").selectExpr(
             "doc_id",
@@ -55,7 +55,7 @@ def reference_blocks(texts: DataFrame, width: int) -> DataFrame:
             f"""explode(sequence(source_start div {WINDOWS_PER_BLOCK},
                                  (source_start + coalesce(windows, 1) - 1) div {WINDOWS_PER_BLOCK})) AS block""",
         )
-        return materialize(_fetch(store(needs.distinct()), involved, width))
+        return materialize(_fetch(store(needs.distinct()), texts, width))
 
 
 def _stretches(texts: DataFrame, width: int) -> DataFrame:
@@ -120,4 +120,4 @@ def _fetch(needs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     )
     handed = join_skewed(needs, blocks, ["source_id", "block"])
     block = F.struct("source_id", "source_start", "words")
-    return handed.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    return handed.groupBy("doc_id").agg(F.sort_array(F.collect_set(block)).alias("blocks"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.names import as_columns, names_except
-from macropanel.llm.batches import Columns, id_and_text, text_or_empty, with_computed
+from macropanel.llm.batches import Columns, text_or_empty, with_computed
 from macropanel.llm.lempel_ziv import long_factors
 from macropanel.llm.reference_blocks import reference_blocks
 from macropanel.llm.words import Words
+from macropanel.runtime import materialize_bucketed
 
 _FACTOR = "struct<start: long, length: long, source_id: long, source_start: long>"
 _FINDINGS = {"text": "string", "n_words": "long", "n_removed": "long", "factors": f"array<{_FACTOR}>"}
@@ -33,11 +34,13 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFra
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
-    blocks = reference_blocks(id_and_text(docs).dropna(subset="doc_id"), min_words)
     others = names_except(docs.columns, _FINDINGS)
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), F.struct(*as_columns(others)).alias("row"))
+    # This is the only shuffle of the texts, though three joins need them.
+    identified = materialize_bucketed(rows.where("doc_id IS NOT NULL"), "doc_id")
+    referenced = identified.join(reference_blocks(identified.drop("row"), min_words), "doc_id", "left")
     cut = with_computed(
-        rows.join(blocks, "doc_id", "left"),
+        referenced.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True),
         lambda texts, references: _cut(texts, references, min_words),
         ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items()),
         [F.col("text"), F.col("blocks")],
