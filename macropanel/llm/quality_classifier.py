@@ -121,8 +121,10 @@ def _fetch_matrix(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray
         return [batch["doc_id"], batch["label"], as_lists(features.keys, offsets), as_lists(features.values, offsets)]
 
     rows = map_batches(examples, sparse_rows, "doc_id long, label int, keys array<int>, values array<float>")
-    table = rows.toArrow().sort_by("doc_id")
-    keys, values = table["keys"].combine_chunks(), table["values"].combine_chunks()
+    table = rows.toArrow()
+    doc_ids, order = np.unique(table["doc_id"].to_numpy(), return_index=True)
     matrix = np.zeros((len(table), len(vocabulary)), np.float32)
-    matrix[keys.value_parent_indices().to_numpy(), keys.flatten().to_numpy()] = values.flatten().to_numpy()
-    return table["label"].to_numpy(), matrix
+    for batch in table.to_batches(cumulative_link.ROWS_PER_PRODUCT):
+        places = np.repeat(np.searchsorted(doc_ids, batch["doc_id"]), batch["keys"].value_lengths())
+        matrix[places, batch["keys"].flatten().to_numpy()] = batch["values"].flatten().to_numpy()
+    return table["label"].to_numpy()[order], matrix
