@@ -2,11 +2,11 @@
 
 Circles are dealt into tiles of bounded size. A task compares the full sets of a tile with each other,
 and reports only enough links to connect what it found alike. A circle of several tiles is settled if
-that made it one component. In the others, the members outside the largest component are compared
-with all the rest, again tile by tile.
+that made it one component, as it does with a family of near copies.
 
-Pairs are never listed, and a family of near copies costs work in proportion to its size. Only
-documents that are almost, but not quite, alike enough must be compared with their whole circle.
+Where the members outside the largest component fill one tile at most, they are compared with all the
+rest, which costs in proportion to the circle's size. Where they are more, as with pages of one template
+or with two similar families, it would not. `prefix_filter` first regroups those into narrower circles.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.batches import Columns, map_batches, map_groups
+from macropanel.llm.batches import Columns, map_groups
 from macropanel.llm.components import connected_components
 from macropanel.llm.minmax_hash import shingle_sets
+from macropanel.llm.prefix_filter import prefix_circles
 from macropanel.operators import join_skewed
 from macropanel.runtime import Store
 
@@ -51,40 +52,32 @@ class CircleComparer:
 
         placed = sized.where("tiles > 1").join(components, "doc_id", "left")
         placed = placed.selectExpr("circle", "doc_id", "load", "coalesce(linked_id, doc_id) AS component")
-        crossings = _crossing_tiles(self._within_reach(self._store(placed)), self._store)
+        unsettled = self._unsettled(self._store(placed))
+        if unsettled.isEmpty():
+            return components
+        crossings = _crossing_tiles(self._narrowed(unsettled), self._store)
         return connected_components(self._links(crossings).union(components), self._store)
 
-    def _within_reach(self, members: DataFrame) -> DataFrame:
-        """Leaves out members that provably have no link in their circle, such as pages around one long notice.
-
-        If a document has `excess` shingles of its own for each one that it shares with anyone, its
-        similarity to another is at most 1 / (1 + its excess + the other's).
-        """
-        width = self._shingle_words
-
-        def holders(batch: pa.RecordBatch) -> Columns:
-            sets = shingle_sets(batch["text"], width)
-            sizes = np.array([len(shingles) for shingles in sets])
-            shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            owners = np.repeat(np.arange(len(sets)), sizes)[first]
-            return [shingles.view(np.int64), counts, batch["doc_id"].take(owners), sizes[owners]]
-
-        texts = self._texts.join(members.select("doc_id"), "doc_id", "left_semi")
-        # An id with several texts gets no bound, since one of them may be alike where another is not.
-        single = texts.groupBy("doc_id").count().where("count = 1").select("doc_id")
-        excesses = (
-            map_batches(texts, holders, "shingle long, holders long, doc_id long, size long")
-            .groupBy("shingle")
-            .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-            .where("holders = 1")
-            .groupBy("doc_id")
-            .agg((F.count("*") / F.greatest(F.min("size") - F.count("*"), F.lit(1))).alias("excess"))
-            .join(single, "doc_id")
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of circles with several components; one `is_crowded` if all but the largest overfill a tile."""
+        loads = members.groupBy("circle", "component").agg(F.sum("load").alias("load"))
+        circles = loads.groupBy("circle").agg(
+            F.count("*").alias("components"), (F.sum("load") - F.max("load") > 1).alias("is_crowded")
         )
-        bounded = self._store(members.join(excesses, "doc_id", "left").fillna(0, "excess"))
-        least = bounded.groupBy("circle").agg(F.min("excess").alias("least_excess"))
-        slack = float(1 / self._threshold - 1) + 1e-9
-        return self._store(join_skewed(bounded, least, ["circle"]).where(F.expr("excess + least_excess") <= slack))
+        divided = self._store(circles.where("components > 1").drop("components"))
+        return self._store(join_skewed(members, divided, ["circle"]))
+
+    def _narrowed(self, members: DataFrame) -> DataFrame:
+        """Replaces the crowded circles by `prefix_circles`. In the others, every member `is_host`."""
+        spacious = members.where("NOT is_crowded").drop("is_crowded").withColumn("is_host", F.lit(True))
+        crowd = members.where("is_crowded").select("doc_id", "component", "load")
+        if crowd.isEmpty():
+            return spacious
+        crowd = self._store(crowd.distinct())
+        docs = self._texts.join(crowd.drop("load"), "doc_id")
+        regrouped = prefix_circles(docs, self._shingle_words, self._threshold, self._store).join(crowd, "doc_id")
+        # Both kinds of circles are named after a member, and must not merge for that.
+        return self._store(spacious.unionByName(regrouped.withColumn("circle", F.xxhash64("circle"))))
 
     def _links(self, tiled: DataFrame) -> DataFrame:
         width, threshold = self._shingle_words, self._threshold
@@ -101,28 +94,33 @@ class CircleComparer:
 
 
 def _crossing_tiles(members: DataFrame, store: Store) -> DataFrame:
-    """Tiles in which every member outside the largest component of its circle meets every other member.
+    """Tiles in which every host of a circle meets every member that is not in its own component.
 
-    Both kinds of members are dealt into blocks, the outsiders' first. A tile is a pair of blocks.
+    A circle has two meetings. The hosts of its largest component receive the outsiders that are not
+    hosts, and all other hosts receive everyone. A tile is a block of hosts with a block of their guests.
     """
-    loads = members.groupBy("circle", "component").agg(F.sum("load").alias("load"))
-    unsettled = (
-        loads.groupBy("circle")
-        .agg(
-            F.max_by("component", F.struct("load", "component")).alias("largest"),
-            F.ceil(F.max("load")).alias("inner_blocks"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
-        )
-        .where("outer_blocks > 0")
+    loads = members.where("is_host").groupBy("circle", "component").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("circle").agg(F.max_by("component", F.struct("load", "component")).alias("largest"))
+    roles = """stack(3, is_host, component = largest, true,
+                        NOT is_host AND component != largest, true, false,
+                        true, false, false) AS (takes_part, at_largest, receives)"""
+    seats = (
+        join_skewed(members, store(largest), ["circle"])
+        .selectExpr("circle", "doc_id", "load", roles)
+        .where("takes_part")
+        .selectExpr("doc_id", "load", "receives", "xxhash64(circle, at_largest) AS meeting")
+    )
+    meetings = seats.groupBy("meeting").agg(
+        F.expr("ceil(sum(load) FILTER (WHERE receives)) AS host_blocks"),
+        F.expr("ceil(sum(load) FILTER (WHERE NOT receives)) AS guest_blocks"),
     )
-    blocked = join_skewed(members, store(unsettled), ["circle"]).selectExpr(
-        "circle",
-        "doc_id",
-        """if(component = largest, outer_blocks + pmod(xxhash64(doc_id), inner_blocks),
-              pmod(xxhash64(doc_id), outer_blocks)) AS block""",
-        "explode(sequence(0, outer_blocks + if(component = largest, 0, inner_blocks) - 1)) AS partner",
+    blocked = join_skewed(seats, store(meetings.dropna()), ["meeting"]).selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id), if(receives, host_blocks, guest_blocks)) AS block",
+        "explode(sequence(0, if(receives, guest_blocks, host_blocks) - 1)) AS partner",
     )
-    return blocked.selectExpr("doc_id", "xxhash64(circle, least(block, partner), greatest(block, partner)) AS tile")
+    tile = "if(receives, xxhash64(meeting, block, partner), xxhash64(meeting, partner, block)) AS tile"
+    return blocked.selectExpr("doc_id", tile).distinct()
 
 
 def _spanning_links(doc_ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> Columns:

@@ -1,16 +1,20 @@
 """Signatures by their statistics, and groups against comparing all pairs."""
 
 import string
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.llm import circles
 from macropanel.llm.components import connected_components
 from macropanel.llm.minmax_hash import Banding, signatures
 from macropanel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from macropanel.llm.prefix_filter import prefix_circles
 from macropanel.runtime import materialize, small_frame
 from tests.llm.texts import ODD_ROWS, documents, split_words, words
 from tests.support.tables import assert_same_rows
@@ -87,13 +91,49 @@ def test_families_around_the_threshold_are_grouped_as_by_all_pairs(spark, width,
     assert_same_rows(found, _by_all_pairs(rows, width))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many texts each pass over the circles sends into tiles."""
+    counts, map_groups = [], circles.map_groups
+    monkeypatch.setattr(circles, "map_groups", lambda df, *rest: counts.append(df.count()) or map_groups(df, *rest))
+    return counts
+
+
 @pytest.mark.parametrize(("edits", "groups"), [(1, 1), (9, 1_500)], ids=["near copies", "one long notice"])
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, edits, groups):
-    random, base, compared, map_groups = Random(2), words(120, 0), [], circles.map_groups
-    monkeypatch.setattr(circles, "map_groups", lambda df, *rest: compared.append(df.count()) or map_groups(df, *rest))
+def test_a_large_family_is_not_compared_pair_by_pair(spark, compared, edits, groups):
+    random, base = Random(2), words(120, 0)
     docs = documents(spark, _numbered([_edited(base, edits, random) for _ in range(1_500)]))
     assert near_duplicate_groups(docs, shingle_words=2, docs_per_tile=8).where("kept").count() == groups
-    assert compared[0] < 38 * 1_500 and compared[1] < 1_500
+    assert compared[0] < 38 * 1_500 and sum(compared[1:]) < 1_500
+
+
+def test_families_and_strays_that_fall_just_short_of_each_other_are_not_compared_pair_by_pair(spark, compared):
+    template = [f"common{n}" for n in range(172)]
+    endings = ["first"] * 500 + ["second"] * 500 + [f"stray{n}" for n in range(500)]
+    texts = [template + [f"{ending}.{at}" for at in range(28)] + [f"own{n}"] for n, ending in enumerate(endings)]
+    found = near_duplicate_groups(documents(spark, _numbered(texts)), shingle_words=2, docs_per_tile=32)
+    assert found.where("kept").count() == 502
+    assert sum(compared[1:]) < 1_500
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
+def test_every_link_between_components_reaches_a_tile_through_the_prefix_filter(spark, threshold):
+    random, pool = Random(3), [f"w{n}" for n in range(24)]
+    sets = [(n % 280, random.sample(pool[: size + 3], size)) for n in range(320) for size in [random.randint(1, 20)]]
+    sets.append((sets[0][0], sets[0][1][::-1]))
+    docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in sets])
+    component = F.expr("if(doc_id < 100, 0, doc_id) AS component")
+
+    members = prefix_circles(docs.select("*", component), 1, threshold, materialize)
+    loaded, tiles = materialize(members.select("*", component, F.lit(0.25).alias("load"))), defaultdict(set)
+    for row in circles._crossing_tiles(loaded, materialize).collect():
+        tiles[row.doc_id].add(row.tile)
+    links = [
+        (one, other)
+        for (one, a), (other, b) in combinations(sets, 2)
+        if one != other and max(one, other) >= 100 and len({*a} & {*b}) >= threshold * len({*a, *b})
+    ]
+    assert len(links) > 500 and all(tiles[one] & tiles[other] for one, other in links)
 
 
 def test_odd_rows_are_grouped_and_dropped_with_all_their_columns(odd_docs):
