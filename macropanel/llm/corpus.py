@@ -13,14 +13,19 @@ from macropanel.runtime import spread
 JUNK, TOXIC, CLEAN = range(3)
 
 
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder, in the partitions that its files give."""
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """`documents.parquet`, with at least `doc_id` and `text`."""
-    return spread(_read(spark, folder, "documents"), "doc_id")
+    return spread(read_table(spark, folder, "documents"), "doc_id")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """`pages.parquet`, with at least `page_id`, `url` and `html`."""
-    return spread(_read(spark, folder, "pages"), "page_id")
+    return spread(read_table(spark, folder, "pages"), "page_id")
 
 
 def ratings(labels: DataFrame) -> DataFrame:
@@ -35,13 +40,9 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier that the folder's `labels.parquet` and documents give."""
-    return fit_quality_model(_read(spark, folder, "documents"), ratings(_read(spark, folder, "labels")))
+    return fit_quality_model(read_table(spark, folder, "documents"), ratings(read_table(spark, folder, "labels")))
 
 
 def quality_rule_list(spark: SparkSession, folder: str) -> DecisionList:
     """The rules that the folder's `labels.parquet` and documents give."""
-    return learn_quality_rules(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
-
-
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    return learn_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -6,13 +6,13 @@ is run again, or on another cluster, makes the same files and the same sequences
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.search import with_elements_before
-from macropanel.runtime import small_frame
 
 MAX_RANGES = 100_000
 DRAWS_PER_RANGE = 16
@@ -24,11 +24,13 @@ def id_cuts(docs: DataFrame, docs_per_range: int) -> list[int]:
     size = max(docs_per_range, ids.count() // MAX_RANGES)
     draws = min(DRAWS_PER_RANGE, size)
     drawn = ids.dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(size // draws)) == 0).distinct()
-    return sorted(drawn.toArrow()["doc_id"].to_pylist())[draws - 1 :: draws]
+    ascending = F.sort_array(F.collect_list("doc_id"))
+    return drawn.select(F.filter(ascending, lambda _, place: place % draws == draws - 1)).first()[0]
 
 
 def with_id_range(docs: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """Adds `id_range`, the number of cuts below `doc_id`, without a shuffle. A null id is in range 0."""
-    table = small_frame(docs.sparkSession, [(cuts,)], "cuts array<bigint>")
+    # As one string, the cuts cross to the JVM in a single call.
+    table = docs.sparkSession.range(0, 1, 1, 1).select(F.from_json(F.lit(json.dumps(list(cuts))), "array<bigint>"))
     beside_cuts = docs.withColumn("_cuts", table.scalar())
     return with_elements_before(beside_cuts, {"id_range": ("_cuts", "doc_id")}, len(cuts)).drop("_cuts")
