@@ -73,7 +73,8 @@ def indicator_rows(
         .where(F.col("year").between(F.col("start_year"), F.col("end_year")))
         .drop("start_year", "end_year")
     )
-    return with_known_key(observations, countries, ["run_id", "country_iso3"])
+    named = pages.select("run_id", F.explode(F.array_distinct("entries.countryiso3code")).alias("country_iso3"))
+    return with_known_key(observations, countries, ["run_id", "country_iso3"], seen=named)
 
 
 def _countries_on(pages: DataFrame) -> DataFrame:

@@ -47,26 +47,34 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_known_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The facts whose key occurs in `known`."""
-    return _by_membership(facts, known, list(keys), "left_semi", "left_anti")
+def with_known_key(
+    facts: DataFrame, known: DataFrame, keys: Sequence[str], *, seen: DataFrame | None = None
+) -> DataFrame:
+    """The facts whose key occurs in `known`.
+
+    A large `known` costs an extra pass over the facts' keys. Where the facts are costly to compute, give
+    as `seen` a cheaper table that has at least all their keys.
+    """
+    return _by_membership(facts, known, facts if seen is None else seen, list(keys), "left_semi", "left_anti")
 
 
 def with_unknown_key(facts: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key has no null in it and yet does not occur in `known`."""
-    return _by_membership(facts, known, list(keys), "left_anti", "left_semi")
+    return _by_membership(facts, known, facts, list(keys), "left_anti", "left_semi")
 
 
-def _by_membership(facts: DataFrame, known: DataFrame, keys: list[str], how: JoinType, opposite: JoinType) -> DataFrame:
+def _by_membership(
+    facts: DataFrame, known: DataFrame, seen: DataFrame, keys: list[str], how: JoinType, opposite: JoinType
+) -> DataFrame:
     """If the known keys are too many to broadcast, the unknown ones rarely are; so join with those."""
-    keyed = facts.dropna(subset=[quote(key) for key in keys])
+    keyed, seen = (rows.dropna(subset=[quote(key) for key in keys]) for rows in (facts, seen))
     columns = as_columns(keys)
     known_keys = known.select(*columns).distinct()
     if is_small(known_keys):
         return keyed.join(known_keys, keys, how)
 
     # Spark would move an anti join ahead of the facts' aggregation, and so shuffle every row of a hot key.
-    sightings = keyed.select(*columns, F.lit(False).alias("_is_known")).union(known.select(*columns, F.lit(True)))
+    sightings = seen.select(*columns, F.lit(False).alias("_is_known")).union(known.select(*columns, F.lit(True)))
     unknown_keys = sightings.groupBy(*columns).agg(F.bool_or("_is_known").alias("_is_known")).where("NOT _is_known")
     return join_skewed(keyed, materialize(unknown_keys.select(*columns)), keys, opposite)
 

@@ -58,6 +58,8 @@ def test_joins_that_salting_would_falsify_are_refused(facts, lookup):
 def test_known_and_unknown_keys_split_the_rows_that_have_a_key(facts, lookup, known):
     lookup = lookup.where(known)
     assert_same_rows(operators.with_known_key(facts, lookup, ["key"]), facts.join(lookup, "key", "semi"))
+    seen = facts.select("key").union(lookup.select("key"))
+    assert_same_rows(operators.with_known_key(facts, lookup, ["key"], seen=seen), facts.join(lookup, "key", "semi"))
     assert_same_rows(operators.with_unknown_key(facts, lookup, ["key"]), facts.dropna().join(lookup, "key", "anti"))
 
 
