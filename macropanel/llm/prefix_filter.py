@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from macropanel.llm.batches import Columns, map_batches
 from macropanel.llm.hashing import row_sums
 from macropanel.llm.minmax_hash import shingle_sets
-from macropanel.llm.ragged import offsets_of, owners
+from macropanel.llm.ragged import as_lists, offsets_of, owners, run_offsets
 from macropanel.operators import join_skewed
 from macropanel.runtime import Store
 
 # Hosts are grouped by size in steps of this factor, lest one short text draw guests to all the others.
 SIZE_STEP = 1.02
 
+# The digest tells apart the sets of an id that has several texts.
+_HOLDINGS = "shingle long, least long, greatest long, sets array<struct<doc_id long, digest long, size long>>"
+
 
 def prefix_circles(docs: DataFrame, shingle_words: int, threshold: Fraction, store: Store) -> DataFrame:
     """`circle`, `doc_id` and `is_host`, for documents with a `text` and the `component` they are known to be in.
@@ -48,16 +51,23 @@ def prefix_circles(docs: DataFrame, shingle_words: int, threshold: Fraction, sto
 
 
 def _holdings(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for each shingle of each set. The `digest` tells apart the sets of an id with several texts."""
+    """A row for each distinct shingle of each batch, with the `sets` that hold it and the span of their components.
+
+    A template's shingles are thus counted and joined once for a batch, not once for each of its documents.
+    """
 
     def hold(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], shingle_words)
         shingles, offsets = np.concatenate(sets), offsets_of([len(members) for members in sets])
-        row, digests = owners(offsets), row_sums(shingles, offsets).view(np.int64)
-        ids = [batch[name].take(row) for name in ("doc_id", "component")]
-        return [*ids, digests[row], np.diff(offsets)[row], shingles.view(np.int64)]
+        digests = row_sums(shingles, offsets).view(np.int64)
+        holders = pa.StructArray.from_arrays([batch["doc_id"], digests, np.diff(offsets)], ["doc_id", "digest", "size"])
+        order = np.argsort(shingles)
+        row, runs = owners(offsets)[order], run_offsets(shingles[order])
+        components = batch["component"].to_numpy()[row]
+        span = [extreme.reduceat(components, runs[:-1]) for extreme in (np.minimum, np.maximum)]
+        return [shingles[order[runs[:-1]]].view(np.int64), *span, as_lists(holders.take(row), runs)]
 
-    return map_batches(docs, hold, "doc_id long, component long, digest long, size long, shingle long")
+    return map_batches(docs, hold, _HOLDINGS)
 
 
 def _fronts(holdings: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
@@ -68,7 +78,7 @@ def _fronts(holdings: DataFrame, threshold: Fraction, store: Store) -> DataFrame
     """
     contested = (
         holdings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("is_contested"))
+        .agg(F.sum(F.size("sets")).alias("holders"), (F.min("least") < F.max("greatest")).alias("is_contested"))
         .where("is_contested")
         .drop("is_contested")
     )
@@ -76,6 +86,7 @@ def _fronts(holdings: DataFrame, threshold: Fraction, store: Store) -> DataFrame
     part, whole = threshold.as_integer_ratio()
     return (
         join_skewed(holdings, store(contested), ["shingle"])
+        .select("shingle", "holders", F.inline("sets"))
         .withColumn("remaining", F.dense_rank().over(from_the_back).cast("bigint"))
         .where(f"{whole} * remaining >= {part} * size")
         .select(
