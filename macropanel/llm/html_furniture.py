@@ -4,26 +4,27 @@ from __future__ import annotations
 
 import re
 
-from macropanel.llm.html_tree import Element
+from macropanel.llm.html_tree import BLOCKS, HEADINGS, Element
 
 # Elements whose content is not shown as running text.
 UNSHOWN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-# Tags, ARIA roles, and words in a class or id, by which pages mark what surrounds an article.
+# Tags, ARIA roles, and words in a class, id or item property, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names such as "has-sidebar" or "category-social" describe an element; they do not say what it is.
-_DESCRIBING_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
+# Class names such as "has-sidebar" or "comments-open" describe an element; they do not say what it is.
+_DESCRIBING_NAME = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]|comments[-_](?:closed|open)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -38,11 +39,12 @@ def empty_furniture(body: Element) -> None:
         if element.tag in UNSHOWN_TAGS or (element.attributes and _is_hidden(element)):
             element.children.clear()
 
-    wrappers, in_article = _wrappers(elements), set()
+    marked = _marked(elements)
+    wrappers, in_article = _wrappers(elements, marked), set()
     for element in elements:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        marks = _marks(element)
+        marks = marked.get(element)
         heads_article = marks == {"header"} and (element in in_article or is_title(element))
         if marks and not heads_article and element not in wrappers:
             element.children.clear()
@@ -68,23 +70,52 @@ def _is_hidden(element: Element) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or is_styled_away
 
 
+def _marked(elements: list[Element]) -> dict[Element, set[str]]:
+    """The marks of the elements that have any.
+
+    The classes within a code listing only colour it. An article within one that has its own title and
+    paragraphs is a comment on that, which is how the HTML standard suggests to write comments.
+    """
+    marked, in_code, in_post = {}, set(), set()
+    for element in elements:
+        if element.tag in ("code", "pre") or (element.parent in in_code and element.tag not in BLOCKS):
+            in_code.add(element)
+        if element.parent in in_post or (element.tag == "article" and _is_post(element)):
+            in_post.add(element)
+        if element.tag == "article" and element.parent in in_post:
+            marked[element] = {"comment"}
+        elif not (element in in_code and element.parent in in_code) and (marks := _marks(element)):
+            marked[element] = marks
+    return marked
+
+
+def _is_post(article: Element) -> bool:
+    parts = article.elements()
+    return any(map(is_title, parts)) and sum(part.tag == "p" for part in parts) > 1
+
+
 def _marks(element: Element) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     if attributes := element.attributes:
-        marks |= {attributes.get("role")} & FURNITURE_ROLES
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        roles, classes, properties, anchor = (attributes.get(key) or "" for key in ("role", "class", "itemprop", "id"))
+        marks |= set(roles.lower().split()) & FURNITURE_ROLES
+        # The id of a heading is usually made from its words, as in "cookie-recipes".
+        if element.tag in HEADINGS and anchor not in FURNITURE_WORDS:
+            anchor = ""
+        for name in f"{classes} {properties} {anchor}".split():
             if not _DESCRIBING_NAME.search(name):
                 marks |= {word.lower() for word in _NAME_WORDS.findall(name)} & FURNITURE_WORDS
     return marks
 
 
-def _wrappers(elements: list[Element]) -> set[Element]:
-    """The elements that hold the main content, or else a title together with most of the page's paragraphs."""
+def _wrappers(elements: list[Element], marked: dict[Element, set[str]]) -> set[Element]:
+    """The elements that hold the main content, or else a title and most of the paragraphs outside other furniture."""
     with_main, with_title, paragraphs = set(), set(), dict.fromkeys([*elements, None], 0)
     for element in reversed(elements):
         if element in with_main or is_main(element):
             with_main |= {element, element.parent}
         if element in with_title or element.tag == "h1":
             with_title.add(element.parent)
-        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
+        if element not in marked or element in with_title or element in with_main:
+            paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
     return with_main | {element for element in with_title if paragraphs[element] > max(paragraphs[None] / 2, 1)}

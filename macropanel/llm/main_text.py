@@ -63,8 +63,10 @@ def main_text(html: str) -> str:
         is_link_list = element.tag in _LISTINGS and 2 * density.link_characters > density.characters
         if is_link_list and (element is core or density.own <= threshold):
             element.children.clear()
-    article = next((element for element in path if element.tag == "article"), None)
-    return "\n".join(text_blocks([article] if article else _with_continuations(core, threshold, densities)))
+    articles = [element for element in path if element.tag == "article"]
+    outer_titles = [part for outer in reversed(articles[1:]) for part in outer.elements() if is_title(part)]
+    parts = [*outer_titles, articles[0]] if articles else _with_continuations(core, threshold, densities)
+    return "\n".join(text_blocks(parts))
 
 
 def measure(body: Element) -> dict[Element, Density]:

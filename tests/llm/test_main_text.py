@@ -48,6 +48,15 @@ LAYOUTS = {
         f"<footer>{NOISE}</footer></article>"
     ),
     "wrapped in a form": f"<form><div class='page sidebar-left'>{LINKS}<div>{STORY}</div></div></form>",
+    "wrapped beside longer comments": (
+        f"<div class='layout sidebar-right'><div>{STORY}</div></div><div id=comments>{_paragraphs([NOISE] * 30)}</div>"
+    ),
+    "open for comments": f"{LINKS}<article class='post comments-open'><h2>Title</h2>{_paragraphs(BLOCKS)}</article>",
+    "comments as articles": f"<article>{STORY}<section>{f'<article><p>{NOISE}</article>' * 8}</section></article>",
+    "article within an article": f"<article><h1>Title</h1><article>{_paragraphs(BLOCKS)}</article></article>",
+    "comment as an item property": f"<article>{STORY}<div itemprop=comment><p>{NOISE}</div></article>",
+    "several roles": f"<article>{STORY}<div role='Complementary note'>{NOISE}</div></article>",
+    "inserted advert": f"<article>{STORY}<ins class=adsbygoogle>{NOISE}</ins></article>",
     "straight in the body": f"<title>Other</title>{LINKS}{STORY}",
     "line breaks only": f"{LINKS}<div>Title<br>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "never closed": f"<html><body><nav>{LINKS}</nav><div><h1>Title</h1><p><b>{'<p><i>'.join(BLOCKS)}",
@@ -64,6 +73,14 @@ def test_references_are_decoded_and_white_space_is_folded_within_blocks():
     assert main_text(page) == "café &amp; bar! <p>\na\nb"
 
 
+def test_anchors_of_headings_and_colours_of_code_mark_nothing():
+    page = (
+        "<article><h2 id=cookie-recipes>Cookie recipes</h2><pre><code>eggs = 2 <span class=comment># large</span>"
+        "</code></pre><h2 id=comments>Comments</h2></article>"
+    )
+    assert main_text(page) == "Cookie recipes\neggs = 2 # large"
+
+
 @pytest.mark.parametrize("page", ["", " ", LINKS, f"<div>{LINKS}</div>", f"<nav>{LINKS}</nav><footer>{NOISE}</footer>"])
 def test_a_page_without_an_article_has_no_text(page):
     assert main_text(page) == ""
