@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.keys import row_salt
 from macropanel.functions.names import as_column, as_columns, quote
-from macropanel.runtime import is_small, materialize, shuffle_partitions, small_frame
+from macropanel.runtime import estimated_bytes, input_bytes, is_small, materialize, shuffle_partitions, small_frame
 
 SAMPLED_SHARE = 0.01
 MIN_SIGHTINGS = 2
 PARTS_PER_TASK = 4
 
+# A lookup is hashed if the facts are this many times its size. A hash table cannot spill, so each is kept small.
+MIN_FACTS_PER_LOOKUP = 3
+HASHED_BYTES_PER_TASK = 8 << 20
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -26,6 +30,7 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     A small lookup is left to Spark, which broadcasts it and does not shuffle `facts` at all.
     Otherwise a sample of `facts` finds the hot keys. Their facts are dealt into parts, as many as
     their share needs, and their lookup rows are copied to each; all other keys join as usual.
+    Facts that far outweigh the lookup are not sorted: they stream past hash tables of its shares.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how!r} join would return copies of unmatched lookup rows.")
@@ -35,16 +40,17 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
 
     common = facts.select(*as_columns(keys)).union(lookup.select(*as_columns(keys))).schema
     key_hash = F.xxhash64(*(as_column(field.name).cast(field.dataType) for field in common))
-    hot = _hot_keys(facts, key_hash)
+    hot, shares = _hot_keys(facts, key_hash), _hashed_shares(facts, lookup)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return facts.join(_hashed(lookup, keys, shares), keys, how)
 
     salts = F.broadcast(small_frame(facts.sparkSession, hot.items(), "_hash bigint, _salts int"))
     dealt, copied = (side.join(salts, key_hash == F.col("_hash"), "left") for side in (facts, lookup))
     count = F.coalesce("_salts", F.lit(1))
     dealt = dealt.withColumn("_salt", F.pmod(row_salt(facts), count).cast("int")).drop(*salts.columns)
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop(*salts.columns)
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted = [*keys, "_salt"]
+    return dealt.join(_hashed(copied, salted, shares), salted, how).drop("_salt")
 
 
 def with_known_key(
@@ -79,6 +85,19 @@ def _by_membership(
     return join_skewed(keyed, materialize(unknown_keys.select(*columns)), keys, opposite)
 
 
+def _hashed_shares(facts: DataFrame, lookup: DataFrame) -> int:
+    """Into how many hash tables to cut the lookup at least, or 0 if sorting both sides is the better way."""
+    size = estimated_bytes(lookup)
+    return math.ceil(size / HASHED_BYTES_PER_TASK) if size * MIN_FACTS_PER_LOOKUP <= input_bytes(facts) else 0
+
+
+def _hashed(lookup: DataFrame, keys: list[str], shares: int) -> DataFrame:
+    """The lookup as the hashed side of a join. Spark never merges partitions whose number is stated."""
+    if shares > 1:
+        lookup = lookup.repartition(max(shares, shuffle_partitions(lookup.sparkSession)), *as_columns(keys))
+    return lookup.hint("shuffle_hash") if shares else lookup
+
+
 def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to deal each key, by its hash, that would fill more than a part of a task.
 

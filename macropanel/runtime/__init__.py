@@ -11,14 +11,23 @@ from macropanel.runtime.scratch import (
     temporary_tables,
 )
 from macropanel.runtime.session import build_session, overridden, small_frame
-from macropanel.runtime.sizing import is_small, materialize_if_large, shuffle_partitions, spread
+from macropanel.runtime.sizing import (
+    estimated_bytes,
+    input_bytes,
+    is_small,
+    materialize_if_large,
+    shuffle_partitions,
+    spread,
+)
 
 __all__ = [
     "Store",
     "build_session",
     "concurrently",
     "discard_materialized",
+    "estimated_bytes",
     "fresh_folder",
+    "input_bytes",
     "is_small",
     "materialize",
     "materialize_bucketed",

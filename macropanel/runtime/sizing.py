@@ -14,7 +14,20 @@ def is_small(df: DataFrame) -> bool:
     With that set to -1 nothing is small, and every operator takes its way for large data.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of `df` as stored. It is far too high after a join, or for a source of unknown size."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that `df` is computed from, as far as Spark knows it."""
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:
