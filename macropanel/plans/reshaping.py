@@ -96,10 +96,10 @@ def select_all_except(spark: SparkSession, source: Source) -> DataFrame:
     observations, countries = project.table("raw_indicators"), project.table("raw_countries")
     keys = ["run_id", "country_iso3"]
     unwanted = [*keys, "country_iso2", "capital_city", "capital_lat", "capital_lon", "load_ts"]
-    return operators.join_skewed(observations, countries, keys).select(
-        *operators.all_except(observations, ["load_ts", "indicator_name"]),
-        *operators.all_except(countries, unwanted, prefix="dim_", suffix="_label"),
-    )
+    # Columns are chosen first, so that the join is planned on the size of those that it carries.
+    facts = observations.select(*operators.all_except(observations, ["load_ts", "indicator_name"]))
+    labels = countries.select(*keys, *operators.all_except(countries, unwanted, prefix="dim_", suffix="_label"))
+    return operators.join_skewed(facts, labels, keys).select(*facts.columns, *labels.drop(*keys).columns)
 
 
 def group_by_leading_columns(spark: SparkSession, source: Source) -> DataFrame:

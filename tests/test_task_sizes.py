@@ -53,3 +53,11 @@ def test_a_lookup_too_large_for_the_partitions_of_the_session_gets_more(spark, h
 @pytest.mark.parametrize(("lookup_rows", "method"), [(10, "ShuffledHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_lookup_far_smaller_than_the_facts_is_hashed(spark, lookup_rows, method):
     assert method in plan_of(joins.join_skewed(spark.range(100), spark.range(lookup_rows), ["id"]))
+
+
+def test_observations_get_their_labels_unsorted_and_without_reading_excepted_columns(spark, history_dir):
+    with overridden(spark, NO_BROADCASTS):
+        labelled = JOBS["select_all_except"](spark, history_dir)
+        plan = plan_of(labelled)
+        assert labelled.where("dim_country_name_label = 'Land 0'").count() == 2 * 500 * 4
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "indicator_name" not in plan
