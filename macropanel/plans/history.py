@@ -11,6 +11,7 @@ from macropanel.models.panel import panel_by_load
 from macropanel.models.risk import score_risk
 from macropanel.operators import last_two_snapshots, revisions, stack, with_adjacent_loads
 from macropanel.project import Project, Source, read_table
+from macropanel.runtime import in_small_tasks
 
 
 def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +39,7 @@ def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .when(indicator_rows > 0, "indicators_only")
         .otherwise("not_loaded")
     )
-    return per_country.groupBy("run_id").agg(
+    per_run = per_country.groupBy("run_id").agg(
         country_rows.alias("country_rows"),
         indicator_rows.alias("indicator_rows"),
         F.sum(F.when(F.col("listings") == 0, F.col("observations")).otherwise(0)).alias("orphan_rows"),
@@ -46,6 +47,7 @@ def load_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         state.alias("state"),
         F.bool_or("is_listed").alias("is_listed"),
     )
+    return in_small_tasks(per_run)
 
 
 def snapshot_revisions(spark: SparkSession, source: Source) -> DataFrame:

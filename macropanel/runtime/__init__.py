@@ -19,6 +19,7 @@ from macropanel.runtime.sizing import (
     shuffle_partitions,
     spread,
 )
+from macropanel.runtime.tasks import in_small_tasks, small_tasks
 
 __all__ = [
     "Store",
@@ -27,6 +28,7 @@ __all__ = [
     "discard_materialized",
     "estimated_bytes",
     "fresh_folder",
+    "in_small_tasks",
     "input_bytes",
     "is_small",
     "materialize",
@@ -37,6 +39,7 @@ __all__ = [
     "shuffle_partitions",
     "side_by_side",
     "small_frame",
+    "small_tasks",
     "spread",
     "temporary_tables",
 ]

@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from macropanel.operators import joins
 from macropanel.plans import JOBS
-from macropanel.runtime import overridden, shuffle_partitions
+from macropanel.project import read_table
+from macropanel.runtime import input_bytes, materialize, overridden, shuffle_partitions, small_tasks, tasks
 from tests.support.rows import LOAD_TIMES, run
 from tests.support.tables import assert_same_rows, plan_of, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+TASKS = 24
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,48 @@ def test_observations_get_their_labels_unsorted_and_without_reading_excepted_col
         plan = plan_of(labelled)
         assert labelled.where("dim_country_name_label = 'Land 0'").count() == 2 * 500 * 4
     assert "ShuffledHashJoin" in plan and "Sort" not in plan and "indicator_name" not in plan
+
+
+@pytest.fixture
+def tasks_of(spark, history_dir, monkeypatch):
+    """Runs a job as if the history filled `TASKS` tasks, and tells the fewest that scanned or grouped it."""
+
+    def run_job(job: str) -> int:
+        expected, settings = materialize(JOBS[job](spark, history_dir)), spark.conf.getAll
+        share = input_bytes(read_table(spark, history_dir, "raw_indicators")) // TASKS
+        monkeypatch.setattr(tasks, "SCANNED_BYTES_PER_TASK", share)
+        monkeypatch.setattr(tasks, "INPUT_BYTES_PER_PARTITION", share)
+        counts, write = [], DataFrameWriter.parquet
+
+        def counting_write(writer, path):
+            if shuffles := re.findall(r"Exchange hashpartitioning\(.*indicator_code.*, (\d+)\)", plan_of(writer._df)):
+                scan = read_table(spark, history_dir, "raw_indicators")
+                counts.extend([scan.rdd.getNumPartitions(), *map(int, shuffles)])
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+        assert_same_rows(materialize(JOBS[job](spark, history_dir)), expected)
+        assert spark.conf.getAll == settings
+        return min(counts)
+
+    return run_job
+
+
+def test_a_longer_history_is_reconciled_by_more_tasks(tasks_of):
+    assert tasks_of("load_reconciliation") >= TASKS
+
+
+def test_overlapping_blocks_keep_tasks_small_until_the_last_one_ends(spark):
+    settings = spark.conf.getAll
+    first, second = (small_tasks(spark, count * tasks.INPUT_BYTES_PER_PARTITION) for count in (100, 200))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert (shuffle_partitions(spark), int(spark.conf.get(SPLIT_SIZE))) == (200, tasks.SCANNED_BYTES_PER_TASK)
+    assert spark.conf.getAll == settings
+
+
+def test_finer_settings_of_the_session_are_kept(spark):
+    partitions = shuffle_partitions(spark)
+    with overridden(spark, {SPLIT_SIZE: "1m"}), small_tasks(spark, 1):
+        assert (shuffle_partitions(spark), spark.conf.get(SPLIT_SIZE)) == (partitions, "1m")
