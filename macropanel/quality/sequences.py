@@ -15,6 +15,7 @@ from macropanel.functions.names import as_column, as_columns, as_expression, slu
 from macropanel.operators.neighbours import with_neighbour
 from macropanel.operators.series import repeat_rows
 from macropanel.quality.rule import Rule
+from macropanel.runtime import in_small_tasks
 
 # How a range's upper bound must compare with the next range's lower bound under each policy.
 GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -46,7 +47,8 @@ class SequentialValues(Rule):
         value, keys = as_column(self.column), as_columns([*self.group_by, self.column])
         before = F.lag(value).over(Window.partitionBy(*hash_first(self.group_by)).orderBy(value))
         counted = filled.groupBy(*keys).agg(F.count("*").alias("_copies")).withColumn(self._previous, before)
-        suspects = repeat_rows(counted.where(self._breaks() | (F.col("_copies") > 1)), "_copies", "_copy")
+        irregular = in_small_tasks(counted.where(self._breaks() | (F.col("_copies") > 1)))
+        suspects = repeat_rows(irregular, "_copies", "_copy")
         previous = F.when(F.col("_copy") == 0, F.col(self._previous)).otherwise(value)
         return suspects.select(*keys, previous.alias(self._previous)).where(self._breaks())
 

@@ -110,3 +110,7 @@ def test_finer_settings_of_the_session_are_kept(spark):
     partitions = shuffle_partitions(spark)
     with overridden(spark, {SPLIT_SIZE: "1m"}), small_tasks(spark, 1):
         assert (shuffle_partitions(spark), spark.conf.get(SPLIT_SIZE)) == (partitions, "1m")
+
+
+def test_the_years_of_a_longer_history_are_checked_by_more_tasks(tasks_of):
+    assert tasks_of("check_sequential_years") >= TASKS
