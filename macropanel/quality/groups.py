@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.dates import add_units, clock_time
 from macropanel.functions.names import ColumnOrName, as_column, as_columns
 from macropanel.quality.rule import Rule
+from macropanel.runtime import in_small_tasks
 
 
 def _row_count() -> Column:
@@ -30,7 +31,7 @@ class UniqueCombination(Rule):
     columns: Sequence[ColumnOrName]
 
     def findings(self, df: DataFrame) -> DataFrame:
-        return df.groupBy(*as_columns(self.columns)).agg(_row_count()).where("row_count > 1")
+        return in_small_tasks(df.groupBy(*as_columns(self.columns)).agg(_row_count()).where("row_count > 1"))
 
 
 @dataclass(frozen=True, eq=False)

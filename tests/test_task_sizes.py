@@ -114,3 +114,7 @@ def test_finer_settings_of_the_session_are_kept(spark):
 
 def test_the_years_of_a_longer_history_are_checked_by_more_tasks(tasks_of):
     assert tasks_of("check_sequential_years") >= TASKS
+
+
+def test_repeated_keys_of_a_longer_history_are_found_by_more_tasks(tasks_of):
+    assert tasks_of("check_suite") >= TASKS
