@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.project import Project, Source
+from macropanel.runtime import small_tasks
+from macropanel.runtime.files import size_in_bytes
 from macropanel.streaming import monitor
 from macropanel.streaming.latest_values import LatestValues
 from macropanel.streaming.pages import PageIngest
@@ -27,8 +29,10 @@ def stream_ingest_indicators(spark: SparkSession, source: Source, *, every: str
 def stream_latest_values(spark: SparkSession, source: Source, *, every: str | None = None) -> DataFrame:
     """Stream raw rows into the table of each observation's newest known value."""
     project = Project.of(spark, source)
-    table = LatestValues(project.warehouse)
-    table.start(read_stream(project, "raw_indicators"), every).awaitTermination()
+    table, raw = LatestValues(project.warehouse), read_stream(project, "raw_indicators")
+    # Spark splits a batch's files before it hands the batch over, so the limits must hold from the start.
+    with small_tasks(spark, size_in_bytes(spark, project.path("raw_indicators"))):
+        table.start(raw, every).awaitTermination()
     return project.warehouse.read(table.name)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from macropanel.functions.keys import hash_first
 from macropanel.functions.names import quote
 from macropanel.indicators import OBSERVATION_KEY
+from macropanel.runtime import input_bytes, small_tasks
 from macropanel.runtime.files import size_in_bytes
 from macropanel.sources.warehouse import AppendOnlyTable, Warehouse
 from macropanel.streaming.runner import start
@@ -54,10 +55,11 @@ class LatestValues:
             *OBSERVATION_KEY, "value", "load_ts AS first_load_ts", "load_ts AS last_load_ts", "1L AS deliveries"
         )
         if batch_id > max(self._pending, default=self._folded_up_to):
+            write = self._changes.append
             if self._is_fold_due():
-                self._bases.write(_merged(self._warehouse.spark.sql(self._parts).union(rows)), batch_id)
-            else:
-                self._changes.append(_merged(rows), batch_id)
+                rows, write = self._warehouse.spark.sql(self._parts).union(rows), self._bases.write
+            with small_tasks(rows.sparkSession, input_bytes(rows)):
+                write(_merged(rows), batch_id)
         self._publish()
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
