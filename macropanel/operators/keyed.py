@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.keys import hash_first
 from macropanel.functions.names import ColumnOrName, as_columns, names_except
+from macropanel.runtime import in_small_tasks
 
 
 def deduplicate(df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row of each key in the given order; null is a key like any other.
 
     Spark keeps only each task's first row per key before it shuffles, so a hot key does no harm.
+    That sorts all rows, so a large table is worked through at once, in tasks of bounded size.
     """
     window = Window.partitionBy(*hash_first(keys)).orderBy(*as_columns(order_by))
-    return df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+    return in_small_tasks(df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place"))
 
 
 def merge_actions(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

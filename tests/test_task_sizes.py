@@ -122,3 +122,7 @@ def test_repeated_keys_of_a_longer_history_are_found_by_more_tasks(tasks_of):
 
 def test_a_longer_backlog_is_upserted_by_more_tasks(tasks_of):
     assert tasks_of("stream_latest_values") >= TASKS
+
+
+def test_a_longer_history_is_deduplicated_by_more_tasks(tasks_of):
+    assert tasks_of("deduplicate_observations") >= TASKS
