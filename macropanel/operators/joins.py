Compare the loads of snapshot_revisions after the shuffle

Symptom: snapshot_revisions spilled to disk on a long history, and its tasks grew with the scan splits.
Evidence: Each scan task hashed every row twice, as the old and the new side, and combined little: 6.0 million rows became 7.8 million, with 235 MB in one task.
Fix: Shuffle each row once by its key into partitions that grow in number with the input, and pair the loads there. Keys too large for one partition are first reduced to one row per load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 394 s, shuffle 1.97 -> 1.16 GB, spill 1.51 -> 0.00 GB, read 0.45 -> 0.71 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 738 -> 201 MB; at 6 GB of input CPU 3110 -> 1669 s, shuffle 11.72 -> 7.34 GB, spill 8.42 -> 0.00 GB, read 2.72 -> 4.28 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 1443 -> 201 MB; with hot keys, at 1 GB of input CPU 688 -> 554 s, shuffle 2.03 -> 1.24 GB, spill 1.59 -> 0.00 GB, read 0.46 -> 0.91 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -1,9 +1,9 @@
-"""Joins in which a few keys may hold a large share of one side's rows."""
+"""Joins and other shuffles in which a few keys may hold a large share of a table's rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.keys import row_salt
 from macropanel.functions.names import as_column, as_columns, quote
-from macropanel.runtime import estimated_bytes, input_bytes, is_small, materialize, shuffle_partitions, small_frame
+from macropanel.runtime import (
+    estimated_bytes,
+    fits_one_task,
+    in_small_partitions,
+    input_bytes,
+    is_small,
+    materialize,
+    shuffle_partitions,
+    small_frame,
+    small_tasks,
+)
 
 SAMPLED_SHARE = 0.01
 MIN_SIGHTINGS = 2
@@ -53,6 +63,24 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     return dealt.join(_hashed(copied, salted, shares), salted, how).drop("_salt")
 
 
+def gather_skewed(df: DataFrame, keys: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`df` in small partitions that hold all rows of their keys, so that finer groupings need no shuffle.
+
+    This is for rows that a scan would only pile up without combining them. Keys that a sample finds too
+    large for one partition first go through `thin`, which must leave few rows and not change the result
+    of the steps that follow. A table that fits one task is left as it is.
+    """
+    if fits_one_task(df):
+        return df
+    key_hash = F.xxhash64(*as_columns(keys))
+    with small_tasks(df.sparkSession, input_bytes(df)):
+        hot = [hashed for hashed, parts in _hot_keys(df, key_hash).items() if parts > PARTS_PER_TASK]
+    if hot:
+        is_hot = key_hash.isin(hot)
+        df = df.where(~is_hot).unionByName(thin(df.where(is_hot)))
+    return in_small_partitions(df, as_columns(keys))
+
+
 def with_known_key(
     facts: DataFrame, known: DataFrame, keys: Sequence[str], *, seen: DataFrame | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.joins import join_skewed
+from macropanel.operators.joins import gather_skewed, join_skewed
+from macropanel.runtime import in_small_tasks
 
 
 class Load(NamedTuple):
@@ -70,7 +71,13 @@ def revisions(df: DataFrame, keys: Sequence[str], value: str, stamp: str = "load
 
     A key's value in a load is the greatest of its rows. Every row counts as the new side of its
     own load and as the old side of the next, so one aggregation compares all loads at once.
+    The two sides seldom meet in one scan of a large table, so its rows are first gathered by key, and
+    then compared at once in tasks of bounded size.
     """
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, stamp).agg(F.max(value).alias(value))
+
     previous, following = f"previous_{stamp}", f"next_{stamp}"
     comparisons = F.array(
         F.struct(F.col(stamp), F.col(previous), F.lit(True).alias("_is_new")),
@@ -83,8 +90,8 @@ def revisions(df: DataFrame, keys: Sequence[str], value: str, stamp: str = "load
         .when(~F.bool_or(is_new), "removed")
         .when(~old_value.eqNullSafe(new_value), "revised")
     )
-    return (
-        with_adjacent_loads(df, df, stamp)
+    return in_small_tasks(
+        with_adjacent_loads(gather_skewed(df.select(*keys, stamp, value), keys, greatest), df, stamp)
         .select(*keys, value, F.inline(comparisons))
         .dropna(subset=[stamp, previous])
         .groupBy(stamp, previous, *keys)

@@ -19,7 +19,7 @@ from macropanel.runtime.sizing import (
     shuffle_partitions,
     spread,
 )
-from macropanel.runtime.tasks import in_small_tasks, small_tasks
+from macropanel.runtime.tasks import fits_one_task, in_small_partitions, in_small_tasks, small_tasks
 
 __all__ = [
     "Store",
@@ -27,7 +27,9 @@ __all__ = [
     "concurrently",
     "discard_materialized",
     "estimated_bytes",
+    "fits_one_task",
     "fresh_folder",
+    "in_small_partitions",
     "in_small_tasks",
     "input_bytes",
     "is_small",

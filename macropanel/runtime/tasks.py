@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from macropanel.runtime.scratch import materialize
 from macropanel.runtime.session import overridden
@@ -38,6 +38,16 @@ def in_small_tasks(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether the whole input of `df`, as far as Spark knows its size, fits one small task."""
+    return input_bytes(df) <= SCANNED_BYTES_PER_TASK
+
+
+def in_small_partitions(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """`df` shuffled by `keys` into as many partitions as its input needs, however well the rows compress."""
+    return df.repartition(_partitions_for(input_bytes(df)), *keys)
+
+
 @contextmanager
 def small_tasks(spark: SparkSession, size: int) -> Iterator[None]:
     """Within a `with` block, give `size` bytes of input more tasks instead of larger ones.
@@ -65,8 +75,12 @@ def _finer_settings(spark: SparkSession, size: int) -> dict[str, int]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLED_BYTES_PER_TASK,
     }
     settings = {key: limit for key, limit in limits.items() if as_bytes(spark.conf.get(key)) > limit}
-    partitions = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
+    partitions = _partitions_for(size)
     if partitions > shuffle_partitions(spark):
         settings["spark.sql.shuffle.partitions"] = partitions
         settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
     return settings
+
+
+def _partitions_for(size: int) -> int:
+    return min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS) or 1

@@ -1,16 +1,17 @@
 """What one task holds must not grow with the history. All countries, runs and figures are made up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from macropanel.operators import joins
-from macropanel.plans import JOBS
+from macropanel.operators import joins, revisions
+from macropanel.plans import JOBS, history_sql
 from macropanel.project import read_table
-from macropanel.runtime import input_bytes, materialize, overridden, shuffle_partitions, small_tasks, tasks
+from macropanel.runtime import input_bytes, materialize, overridden, shuffle_partitions, small_frame, small_tasks, tasks
 from tests.support.rows import LOAD_TIMES, run
-from tests.support.tables import assert_same_rows, plan_of, write_tables
+from tests.support.tables import assert_same_rows, assert_same_table, plan_of, run_sql, write_file, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -126,3 +127,72 @@ def test_a_longer_backlog_is_upserted_by_more_tasks(tasks_of):
 
 def test_a_longer_history_is_deduplicated_by_more_tasks(tasks_of):
     assert tasks_of("deduplicate_observations") >= TASKS
+
+
+def test_the_revisions_of_a_longer_history_are_found_by_more_tasks(tasks_of):
+    assert tasks_of("snapshot_revisions") >= TASKS
+
+
+@pytest.fixture(scope="module")
+def loads_dir(tmp_path_factory) -> str:
+    """Three loads in a file each, with a hot key, repeated rows, null values and names, and keys that come and go."""
+    folder = tmp_path_factory.mktemp("loads")
+    for load, (run_id, load_ts) in enumerate(LOAD_TIMES.items()):
+        rows = [
+            (f"C{n}", year, f"I{code}", [None, 1.5, n * load][(n + year) % 3], None, [None, "", "Land"][code % 3])
+            for n in range(load, 40 + load)
+            for code in range(5)
+            for year in range(2020, 2024 + load % 2)
+        ]
+        renamed = [(*row[:4], "Figure", "LAND") for row in rows[::50]]
+        hot = [("C5", 2021, "I0", n % 97 + load, f"Figure {n % 3}", None) for n in range(len(rows) // 3)]
+        stamped = [(*row, load_ts, run_id) for row in rows + rows[::40] + renamed + hot]
+        write_file(folder / "raw_indicators.parquet" / f"{run_id}.parquet", "raw_indicators", stamped)
+    return write_tables(folder)
+
+
+@pytest.fixture
+def outgrow_tasks(monkeypatch):
+    """Makes a table fill `TASKS` tasks from now on, and gives the list that gathers the plans of stored results."""
+
+    def shrink_tasks(table) -> list[str]:
+        for limit in ("SCANNED_BYTES_PER_TASK", "INPUT_BYTES_PER_PARTITION"):
+            monkeypatch.setattr(tasks, limit, input_bytes(table) // TASKS)
+        plans, write = [], DataFrameWriter.parquet
+
+        def recording_write(writer, path):
+            plans.append(plan_of(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+        return plans
+
+    return shrink_tasks
+
+
+def test_rows_are_paired_with_their_loads_only_after_the_shuffle(spark, loads_dir, outgrow_tasks):
+    plans = outgrow_tasks(read_table(spark, loads_dir, "raw_indicators"))
+    changes = JOBS["snapshot_revisions"](spark, loads_dir)
+    assert_same_table(changes.toArrow(), run_sql(history_sql.SNAPSHOT_REVISIONS, loads_dir))
+    (plan,) = plans
+    assert "Generate inline" in plan.partition("Exchange")[0]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_revisions_of_a_large_table_keep_null_keys_and_skip_rows_without_a_load(spark, outgrow_tasks):
+    rows = [(None, 1, 1.0), (None, 2, None), ("", 1, None), ("a", 2, None), ("b", None, 3.0), ("c", 1, 4.0)]
+    rows += [("c", 2, 4.0), ("c", 2, None), *((None, 1, n / 1000) for n in range(1000))]
+    table = materialize(small_frame(spark, rows + rows, "key string, load int, value double"))
+    outgrow_tasks(table)
+    expected = [(2, 1, None, "revised", 1.0, None), (2, 1, "", "removed", None, None), (2, 1, "a", "added", None, None)]
+    assert_same_rows(revisions(table, ["key"], "value", "load"), expected)
+    assert_same_rows(revisions(table.where("load = 1"), ["key"], "value", "load"), [])
+    assert_same_rows(revisions(table.where("load = 3"), ["key"], "value", "load"), [])
+
+
+def test_a_hot_key_is_thinned_before_its_rows_are_gathered(spark, outgrow_tasks):
+    table = materialize(spark.range(20_000).selectExpr("if(id % 4 = 0, NULL, id) AS key"))
+    outgrow_tasks(table)
+    gathered = joins.gather_skewed(table, ["key"], lambda rows: rows.distinct())
+    sizes = Counter(row.task for row in gathered.selectExpr("spark_partition_id() AS task").collect())
+    assert sizes.total() == 15_001 and max(sizes.values()) < 2 * 15_000 / TASKS
