Shuffle whole series in deduplicate_observations

Symptom: deduplicate_observations shuffled over four times the bytes that it read.
Evidence: Sorting each scan task only cut 6.0 million rows to 4.3 million, added a hash to each and scattered the years of a series, so their labels compressed badly: 252 MB for 0.06 GB of input.
Fix: deduplicate takes the keys whose rows should travel together, shuffles those series unsorted and sorts once afterwards. Hot series, and tables whose tasks meet each key twice or more, still drop rows before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 572 s, shuffle 3.22 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 2386 -> 2336 s, shuffle 19.29 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 9.80 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 1 GB of input CPU 595 -> 590 s, shuffle 3.13 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -9,17 +9,33 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.keys import hash_first
 from macropanel.functions.names import ColumnOrName, as_columns, names_except
-from macropanel.runtime import in_small_tasks
+from macropanel.operators.joins import gather_skewed
+from macropanel.runtime import fits_one_task, in_small_tasks, input_bytes, small_tasks
 
+# Sorting a task's rows ahead of the shuffle pays if it holds this many for each of its keys.
+MIN_ROWS_PER_KEY = 2
 
-def deduplicate(df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]) -> DataFrame:
+
+def deduplicate(
+    df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName], *, together: Sequence[str] = ()
+) -> DataFrame:
     """The first whole row of each key in the given order; null is a key like any other.
 
     Spark keeps only each task's first row per key before it shuffles, so a hot key does no harm.
     That sorts all rows, so a large table is worked through at once, in tasks of bounded size.
+
+    `together` may name some of the keys, whose groups have few distinct keys and rows that are much alike,
+    such as the years of a series. If tasks would drop little, all but the hot groups are then shuffled
+    whole and unsorted, which compresses far better. The result is the same either way.
     """
     window = Window.partitionBy(*hash_first(keys)).orderBy(*as_columns(order_by))
-    return in_small_tasks(df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place"))
+
+    def first_rows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+
+    if together and not fits_one_task(df) and not _repeat_within_tasks(df, keys):
+        df = gather_skewed(df, together, first_rows)
+    return in_small_tasks(first_rows(df))
 
 
 def merge_actions(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,3 +54,11 @@ def merge_actions(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
         .otherwise("unchanged")
     )
     return old.join(new, "_key", "full").select("_key.*", action.alias("action"), "_new.*")
+
+
+def _repeat_within_tasks(df: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
+    """Whether the tasks that scan `df` meet their keys several times, as when each reads many small loads."""
+    key_in_task = F.xxhash64(F.spark_partition_id(), *as_columns(keys)).alias("key")
+    with small_tasks(df.sparkSession, input_bytes(df)):
+        rows, distinct = df.select(key_in_task).agg(F.count("*"), F.approx_count_distinct("key")).first()
+    return rows >= MIN_ROWS_PER_KEY * distinct

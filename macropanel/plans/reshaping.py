@@ -84,7 +84,8 @@ def deduplicate_observations(spark: SparkSession, source: Source) -> DataFrame:
     newest_first = [F.desc_nulls_last("load_ts"), F.desc_nulls_last("value")]
     tie_breaks = [F.asc_nulls_last(name) for name in ("indicator_name", "country_name", "run_id")]
     raw = read_table(spark, source, "raw_indicators")
-    return operators.deduplicate(raw, OBSERVATION_KEY, newest_first + tie_breaks)
+    series = ["country_iso3", "indicator_code"]
+    return operators.deduplicate(raw, OBSERVATION_KEY, newest_first + tie_breaks, together=series)
 
 
 def select_all_except(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from macropanel.operators import joins, revisions
-from macropanel.plans import JOBS, history_sql
+from macropanel.operators import deduplicate, joins, revisions
+from macropanel.plans import JOBS, history_sql, reshaping_sql
 from macropanel.project import read_table
 from macropanel.runtime import input_bytes, materialize, overridden, shuffle_partitions, small_frame, small_tasks, tasks
 from tests.support.rows import LOAD_TIMES, run
@@ -196,3 +197,30 @@ def test_a_hot_key_is_thinned_before_its_rows_are_gathered(spark, outgrow_tasks)
     gathered = joins.gather_skewed(table, ["key"], lambda rows: rows.distinct())
     sizes = Counter(row.task for row in gathered.selectExpr("spark_partition_id() AS task").collect())
     assert sizes.total() == 15_001 and max(sizes.values()) < 2 * 15_000 / TASKS
+
+
+def test_loads_in_separate_files_are_deduplicated_series_by_series(spark, loads_dir, outgrow_tasks):
+    plans = outgrow_tasks(read_table(spark, loads_dir, "raw_indicators"))
+    newest = JOBS["deduplicate_observations"](spark, loads_dir)
+    assert_same_table(newest.toArrow(), run_sql(reshaping_sql.DEDUPLICATE_OBSERVATIONS, loads_dir))
+    (plan,) = plans
+    assert re.match(r" hashpartitioning\(country_iso3#\d+, indicator_code#\d+, \d+\)", plan.partition("Exchange")[2])
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan.partition("Union")[2])
+
+
+def test_many_loads_in_one_file_are_still_thinned_before_the_shuffle(spark, loads_dir, outgrow_tasks):
+    compacted = materialize(read_table(spark, loads_dir, "raw_indicators").coalesce(1))
+    plans, series = outgrow_tasks(compacted), ["country_iso3", "indicator_code"]
+    deduplicate(compacted, [*series, "year"], ["load_ts"], together=series)
+    (plan,) = plans
+    assert re.match(r" .*\n.*WindowGroupLimit .*Partial", plan.partition("Exchange")[2])
+
+
+def test_groups_that_travel_together_keep_null_keys_and_lose_repeated_rows(spark, outgrow_tasks):
+    kept = [(site, year, 2, None) for site in (None, "", "a", "A") for year in (None, 1, 2)]
+    beaten = [(None, None, 1, "old"), ("", 1, None, "undated"), *kept[:3]]
+    table = materialize(small_frame(spark, beaten + kept, "site string, year int, version int, note string"))
+    outgrow_tasks(table)
+    for rows, expected in ((table, kept), (table.where("version > 2"), [])):
+        newest = deduplicate(rows, ["site", "year"], [F.desc_nulls_last("version")], together=["site"])
+        assert_same_rows(newest, expected)
