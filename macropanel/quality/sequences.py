Count the years of check_sequential_years in blocks

Symptom: check_sequential_years shuffled over three times the size of its table.
Evidence: Counting per series and year combined almost nothing, so 5.8 million rows carried the full series key through two shuffles, of 66 and 120 MB, the second with a hash on each row.
Fix: On a large table, SequentialValues counts sixteen consecutive whole numbers in one row and unfolds them after the last shuffle. The counting tasks get half the input, since their rows are wider. It is still one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 388 s, shuffle 2.27 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 2375 -> 1205 s, shuffle 14.61 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 252 -> 147 MB; with hot keys, at 1 GB of input CPU 582 -> 414 s, shuffle 2.42 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from macropanel.functions.dates import add_units, clock_time
 from macropanel.functions.keys import hash_first
@@ -15,11 +16,15 @@ from macropanel.functions.names import as_column, as_columns, as_expression, slu
 from macropanel.operators.neighbours import with_neighbour
 from macropanel.operators.series import repeat_rows
 from macropanel.quality.rule import Rule
-from macropanel.runtime import in_small_tasks
+from macropanel.runtime import fits_one_task, in_small_partitions, in_small_tasks
 
 # How a range's upper bound must compare with the next range's lower bound under each policy.
 GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
+# The counts of this many values take about the room of their group's key, which doubles the weight of a row.
+VALUES_PER_BLOCK = 16
+BLOCK_WEIGHT = 2
+
 
 @dataclass(frozen=True, eq=False)
 class SequentialValues(Rule):
@@ -46,12 +51,33 @@ class SequentialValues(Rule):
         """Equal values are counted before the shuffle; all but the first of them follow a copy of themselves."""
         value, keys = as_column(self.column), as_columns([*self.group_by, self.column])
         before = F.lag(value).over(Window.partitionBy(*hash_first(self.group_by)).orderBy(value))
-        counted = filled.groupBy(*keys).agg(F.count("*").alias("_copies")).withColumn(self._previous, before)
-        irregular = in_small_tasks(counted.where(self._breaks() | (F.col("_copies") > 1)))
+        kind = filled.select(value).schema[0].dataType
+        if isinstance(kind, IntegralType) and self.interval == 1 and self.group_by and not fits_one_task(filled):
+            counts, row_weight = self._count_in_blocks(filled, kind), BLOCK_WEIGHT
+        else:
+            counts, row_weight = filled.groupBy(*keys).agg(F.count("*").alias("_copies")), 1
+        counted = counts.withColumn(self._previous, before)
+        irregular = in_small_tasks(counted.where(self._breaks() | (F.col("_copies") > 1)), row_weight)
         suspects = repeat_rows(irregular, "_copies", "_copy")
         previous = F.when(F.col("_copy") == 0, F.col(self._previous)).otherwise(value)
         return suspects.select(*keys, previous.alias(self._previous)).where(self._breaks())
 
+    def _count_in_blocks(self, filled: DataFrame, kind: IntegralType) -> DataFrame:
+        """The `_copies` of each whole number in each group, partitioned by group.
+
+        Consecutive numbers are counted in one row, so a group's key is shuffled once for all of them.
+        """
+        value, groups = as_column(self.column), as_columns(self.group_by)
+        offset = F.pmod(value, F.lit(VALUES_PER_BLOCK))
+        counts = F.array(*(F.count_if(offset == at) for at in range(VALUES_PER_BLOCK)))
+        blocks = filled.groupBy(*groups, (value - offset).alias("_start")).agg(counts.alias("_counts"))
+        return (
+            in_small_partitions(blocks, groups)
+            .select(*groups, "_start", F.posexplode("_counts").alias("_offset", "_copies"))
+            .where("_copies > 0")
+            .select(*groups, F.expr("_start + _offset").cast(kind).alias(self.column), "_copies")
+        )
+
     @property
     def _previous(self) -> str:
         return f"previous_{slugify(self.column)}"

@@ -29,12 +29,12 @@ _open_blocks: list[SparkSession] = []
 _changed_settings = ExitStack()
 
 
-def in_small_tasks(df: DataFrame) -> DataFrame:
+def in_small_tasks(df: DataFrame, row_weight: int = 1) -> DataFrame:
     """`materialize` with `small_tasks`. A result whose whole input fits one such task is left as it is."""
     size = input_bytes(df)
     if size <= SCANNED_BYTES_PER_TASK:
         return df
-    with small_tasks(df.sparkSession, size):
+    with small_tasks(df.sparkSession, size, row_weight):
         return materialize(df)
 
 
@@ -49,14 +49,15 @@ def in_small_partitions(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, size: int) -> Iterator[None]:
+def small_tasks(spark: SparkSession, size: int, row_weight: int = 1) -> Iterator[None]:
     """Within a `with` block, give `size` bytes of input more tasks instead of larger ones.
 
     Settings that are already finer stay. Blocks may overlap in several threads; the settings are put
-    back when the last one ends.
+    back when the last one ends. A step whose rows may take `row_weight` times the usual memory gets
+    tasks that much smaller.
     """
     with _lock:
-        if settings := _finer_settings(spark, size):
+        if settings := _finer_settings(spark, size, row_weight):
             _changed_settings.enter_context(overridden(spark, settings))
         _open_blocks.append(spark)
     try:
@@ -68,14 +69,14 @@ def small_tasks(spark: SparkSession, size: int) -> Iterator[None]:
                 _changed_settings.close()
 
 
-def _finer_settings(spark: SparkSession, size: int) -> dict[str, int]:
+def _finer_settings(spark: SparkSession, size: int, row_weight: int) -> dict[str, int]:
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     limits = {
-        "spark.sql.files.maxPartitionBytes": SCANNED_BYTES_PER_TASK,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLED_BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionBytes": SCANNED_BYTES_PER_TASK // row_weight,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLED_BYTES_PER_TASK // row_weight,
     }
     settings = {key: limit for key, limit in limits.items() if as_bytes(spark.conf.get(key)) > limit}
-    partitions = _partitions_for(size)
+    partitions = _partitions_for(size * row_weight)
     if partitions > shuffle_partitions(spark):
         settings["spark.sql.shuffle.partitions"] = partitions
         settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from macropanel.operators import deduplicate, joins, revisions
-from macropanel.plans import JOBS, history_sql, reshaping_sql
+from macropanel.plans import JOBS, checks_sql, history_sql, reshaping_sql
 from macropanel.project import read_table
+from macropanel.quality import SequentialValues
 from macropanel.runtime import input_bytes, materialize, overridden, shuffle_partitions, small_frame, small_tasks, tasks
 from tests.support.rows import LOAD_TIMES, run
 from tests.support.tables import assert_same_rows, assert_same_table, plan_of, run_sql, write_file, write_tables
@@ -224,3 +225,29 @@ def test_groups_that_travel_together_keep_null_keys_and_lose_repeated_rows(spark
     for rows, expected in ((table, kept), (table.where("version > 2"), [])):
         newest = deduplicate(rows, ["site", "year"], [F.desc_nulls_last("version")], together=["site"])
         assert_same_rows(newest, expected)
+
+
+@pytest.mark.parametrize("folder", ["history_dir", "loads_dir", "awkward_dir"])
+def test_the_years_of_a_series_are_unfolded_only_after_the_last_shuffle(spark, request, folder, outgrow_tasks):
+    path = request.getfixturevalue(folder)
+    plans = outgrow_tasks(read_table(spark, path, "raw_indicators"))
+    breaks = JOBS["check_sequential_years"](spark, path)
+    assert_same_table(breaks.toArrow(), run_sql(checks_sql.CHECK_SEQUENTIAL_YEARS, path))
+    (plan,) = plans
+    assert "Generate posexplode" in plan.partition("Exchange")[0] and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("kind", "bits"), [("tinyint", 8), ("int", 32), ("bigint", 64), ("double", 32)])
+def test_sequences_of_a_large_table_hold_across_blocks_nulls_and_extremes(spark, outgrow_tasks, kind, bits):
+    low, high = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    levels = {"whole": range(-40, 40), None: [None, -17, -15, 15, 16, 16, 16, 48], "": [low, low + 1, high, high]}
+    rows = [("unknown", None), *((site, level) for site in levels for level in levels[site])]
+    table = materialize(small_frame(spark, rows, f"site string, `sea.level` {kind}"))
+    outgrow_tasks(table)
+    rule = SequentialValues("sea.level", group_by=["site"], few_values=True)
+    found = rule.findings(table)
+    gaps = [(None, -15, -17), (None, 15, -15), (None, 48, 16), ("", high, low + 1)]
+    repeats = [(None, 16, 16), (None, 16, 16), ("", high, high)]
+    assert_same_rows([(site, int(level), int(before)) for site, level, before in found.collect()], gaps + repeats)
+    assert found.dtypes == [*table.dtypes, ("previous_sealevel", kind)]
+    assert_same_rows(rule.findings(table.where("site = 'absent'")), [])
